@@ -1,0 +1,50 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 10 * 2**20
+# Only the busiest keys are split, which bounds the broadcast of their shard counts. Any other key
+# holds less than 1 / MAX_SPLIT_KEYS of the rows and is handled whole.
+MAX_SPLIT_KEYS = 100_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate: file sizes for a scan, and huge where it cannot tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a lookup, broadcasting it only if its size allows.
+
+    A larger lookup gets a shuffle of its own. Adaptive execution splits a hot key over several
+    tasks only where both sides of a join come straight from a shuffle, which a lookup that was
+    just aggregated by the join key would not.
+    """
+    small = estimated_bytes(lookup) <= BROADCAST_BYTES
+    return rows.join(F.broadcast(lookup) if small else lookup.hint("rebalance"), on, how)
+
+
+def shard_hot_keys(
+    rows: DataFrame, context: DataFrame, key: str, salt: str, shard_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `shard` column, so that groups by key and shard stay small.
+
+    A key with more than `shard_rows` rows is spread over as many shards as it needs, by the hash
+    of the `salt` column. Its `context` rows are repeated in each of these shards. Context rows
+    whose key does not occur in `rows` are not needed and are left behind.
+    """
+    load = rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards"))
+    busiest = load.where("_shards > 1").orderBy(F.desc("_shards"), key).limit(MAX_SPLIT_KEYS)
+    shards = F.coalesce("_shards", F.lit(1))
+    spread = rows.join(F.broadcast(busiest), key, "left").withColumn(
+        "shard", F.pmod(F.hash(salt), shards)
+    )
+    repeated = (
+        context.join(load, key, "left_semi")
+        .join(F.broadcast(busiest), key, "left")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    )
+    return spread.drop("_shards"), repeated.drop("_shards")
