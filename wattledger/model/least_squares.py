@@ -68,6 +68,20 @@ def _co_moments(training: DataFrame) -> DataFrame:
     )
 
 
+def _shortest(slopes: np.ndarray, free: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Move the slopes along the `free` directions to where all coefficients are smallest.
+
+    Such a move leaves the fit as it is, because the state effects make up for it. Directions that
+    shift no state either are told apart first, so that rounding noise cannot pull along them.
+    """
+    features, prices = np.hsplit(between, [len(FEATURES)])
+    spread, turn = np.linalg.eigh(free.T @ features @ free)
+    free, shifts_states = free @ turn, spread > _NOISE
+    state_pull = (free * shifts_states).T @ (prices - features @ slopes)
+    length = free.T @ free + np.diag(spread * shifts_states)
+    return slopes + free @ np.linalg.solve(length, state_pull - free.T @ slopes)
+
+
 def _solve(moments: list[Row]) -> Fit:
     """The best fit with the smallest sum of squared coefficients, the intercept aside."""
     size, months, states = len(FEATURES), moments[0].months, moments[0].states
@@ -84,13 +98,10 @@ def _solve(moments: list[Row]) -> Fit:
     directions = to_unit @ axes[:, known] / np.sqrt(strength[known])
     slopes = directions @ (directions.T @ within[:, size:])
 
-    # Along the other directions slopes and state effects trade off freely; take the shortest mix.
     free = np.hstack([to_unit @ axes[:, ~known], np.eye(size)[:, ~moves & differs_by_state]])
     if free.size:
-        length = np.eye(size) + between[:, :size]
-        free /= np.sqrt((free.T @ length @ free).diagonal())
-        pull = free.T @ (between[:, size:] - length @ slopes)
-        slopes += free @ np.linalg.lstsq(free.T @ length @ free, pull, rcond=None)[0]
+        free /= np.abs(free).T @ np.sqrt(within.diagonal() + between.diagonal())
+        slopes = _shortest(slopes, free, between)
 
     means = np.array(moments[0].means)
     return Fit(months, np.vstack([means[size:] - means[:size] @ slopes, slopes]), directions)

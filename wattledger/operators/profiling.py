@@ -18,8 +18,9 @@ _SUMMARY = ("column_name", "value_count", "mean_value", "std_value", "min_value"
 # The margin allowed for it is more than five times that.
 _SKETCH_SIZE = 16384
 RANK_MARGIN = 0.001
-# 2**14 HyperLogLog registers give distinct counts with a standard error of 0.8%.
-_REGISTER_BITS = 14
+# A theta sketch keeps the 2**14 smallest hashes. It counts that many values exactly and more with
+# a standard error of 0.8%, and neither the order of the rows nor repeats can change its estimate.
+_THETA_BITS = 14
 
 
 def _sketch(value: str) -> str:
@@ -39,6 +40,11 @@ def _named(array: str, names: Iterable[str]) -> list[Column]:
     return [F.expr(f"{array}[{index}] AS {name}") for index, name in enumerate(names)]
 
 
+def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """NaN counts as a missing value."""
+    return rows.selectExpr(*[f"nanvl(double({name}), null) AS {name}" for name in columns])
+
+
 def _summaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, even of an empty table, with exact moments and a quantile sketch."""
     statistics = {
@@ -49,8 +55,7 @@ def _summaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "max_value": "max({})",
         "sketch": _sketch("{}"),
     }
-    doubles = rows.selectExpr(*[f"double({name}) AS {name}" for name in columns])
-    return doubles.select(row_per("column_name", columns, **statistics))
+    return _as_doubles(rows, columns).select(row_per("column_name", columns, **statistics))
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,7 +106,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     summaries = _summaries(rows, columns).withColumn("brackets", _sketched_quantiles(bounds))
     summaries = materialize(summaries.drop("sketch"), "summaries")
     values = (
-        rows.select(row_per("column_name", columns, value="double({})"))
+        _as_doubles(rows, columns)
+        .select(row_per("column_name", columns, value="{}"))
         .where(F.col("value").isNotNull())
         .join(F.broadcast(summaries), "column_name")
     )
@@ -121,9 +127,9 @@ def abs_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     It is null for fewer than two such rows and where either column is constant over them.
     """
     size = len(columns)
-    values = F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
     moments = (
-        rows.select(values.alias("values"))
+        _as_doubles(rows, columns)
+        .select(F.array(*columns).alias("values"))
         .select("values", F.posexplode("values").alias("low", "x"))
         .where("x IS NOT NULL")
         .select("low", "x", F.posexplode("values").alias("high", "y"))
@@ -184,8 +190,8 @@ def reporting_counts(lines: DataFrame) -> DataFrame:
     sketches = _sketches_per_year_and_fuel(
         lines,
         line_count="count(*)",
-        plants=f"hll_sketch_agg(plant_id, {_REGISTER_BITS})",
-        states=f"hll_sketch_agg(state, {_REGISTER_BITS})",
+        plants=f"theta_sketch_agg(plant_id, {_THETA_BITS})",
+        states=f"theta_sketch_agg(state, {_THETA_BITS})",
     )
-    estimates = {name: F.hll_sketch_estimate(name) for name in ("plants", "states")}
+    estimates = {name: F.theta_sketch_estimate(name) for name in ("plants", "states")}
     return sketches.where("line_count > 0").withColumns(estimates)
