@@ -72,7 +72,9 @@ def _column_letters(number: int) -> str:
 def _string_item(text: str) -> str:
     """Longer texts are split into two formatted runs."""
     first, rest = (escape(part, {"\r": "&#13;"}) for part in (text[:4], text[4:]))
-    return f"<r><rPr><b/></rPr><t>{first}</t></r><r><t>{rest}</t></r>" if rest else f"<t>{first}</t>"
+    if not rest:
+        return f"<t>{first}</t>"
+    return f"<r><rPr><b/></rPr><t>{first}</t></r><r><t>{rest}</t></r>"
 
 
 def pack_workbook(sheet_data: dict[str, str], string_items: Sequence[str] = ()) -> bytes:

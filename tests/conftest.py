@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.dirty_tables import write_dirty_tables
+from wattledger.queries.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.store import Store
 
@@ -15,7 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The tests run many short jobs, for which optimising compilation never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("wattledger-tests", "local[*]", settings)
@@ -43,6 +47,29 @@ def data_dir(request, sample_tables) -> str:
     return str(request.getfixturevalue("dirty_dir"))
 
 
+@pytest.fixture(scope="module")
+def query_result(spark, request):
+    """Look up a query's result, for a module whose tests are parametrized by query `name`.
+
+    Small queries leave most cores idle, so the first lookup starts all selected ones side by side.
+    """
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    started = {}
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    def result(name: str, folder: str):
+        if folder not in started:
+            started[folder] = {other: pool.submit(run, other, folder) for other in names}
+        return started[folder].pop(name).result()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store.at(spark, tmp_path / "out")

@@ -10,7 +10,9 @@ from tests.builders import csv_file, pack_workbook, workbook
 from wattledger.sources.cell_codecs import DECODING_ERRORS, csv_rows, workbook_sheets
 
 TEXTS = st.text(" \n\t\r,\"'<>&aZ09.é電𝔷", max_size=12)
-VALUES = st.one_of(st.none(), TEXTS, st.integers(), st.floats(allow_nan=False, allow_infinity=False))
+VALUES = st.one_of(
+    st.none(), TEXTS, st.integers(), st.floats(allow_nan=False, allow_infinity=False)
+)
 SMALL_BOOK = workbook({"data": [["state", "mwh"], ["Côte d'Ab", 12.5]]})
 
 
@@ -42,7 +44,8 @@ def test_csv_field_of_any_length():
 def test_cells_without_addresses_and_of_every_kind():
     rows = (
         '<row><c><v>1.50</v></c><c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c></row>'
-        '<row r="5"><c r="AA5" t="str"><f>A1</f><v>text</v></c><c t="s"><v>0</v></c><c s="2"/></row>'
+        '<row r="5"><c r="AA5" t="str"><f>A1</f><v>text</v></c>'
+        '<c t="s"><v>0</v></c><c s="2"/></row>'
         '<row><c t="s"><v>1</v></c></row>'
     )
     strings = ["<t>電力</t><rPh><t>でんりょく</t></rPh>", "<t>a_x000A_b_x005F_x0041_</t>"]
@@ -54,7 +57,8 @@ def test_cells_without_addresses_and_of_every_kind():
 
 
 @pytest.mark.parametrize(
-    "rows", ['<row r="9999999999"><c><v>1</v></c></row>', '<row><c t="s"><v>7</v></c></row>', "<row>"]
+    "rows",
+    ['<row r="9999999999"><c><v>1</v></c></row>', '<row><c t="s"><v>7</v></c></row>', "<row>"],
 )
 def test_impossible_sheets_are_decoding_errors(rows):
     with pytest.raises(DECODING_ERRORS):

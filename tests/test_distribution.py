@@ -20,9 +20,8 @@ def executed_plan(rows) -> str:
 
 @pytest.fixture
 def many_slices(configure):
-    configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
-    )
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "23"})
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +97,9 @@ def test_small_lookup_is_broadcast(lopsided, configure):
     assert "BroadcastHashJoin" in executed_plan(joined)
 
 
-def test_large_lookup_is_shuffled_and_its_hot_key_split(lopsided, many_slices, configure, monkeypatch):
+def test_large_lookup_is_shuffled_and_its_hot_key_split(
+    lopsided, many_slices, configure, monkeypatch
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure(
         {

@@ -23,5 +23,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_tables(query_result, empty_dir, name):
+    assert query_result(name, empty_dir).num_rows == FIXED_ROWS.get(name, 0)

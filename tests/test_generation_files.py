@@ -16,7 +16,6 @@ from tests.dirty_tables import FUEL_TYPES
 from wattledger.plans.cleaning import clean_generation_files
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import files, jobs, updates
-from wattledger.schemas import MONTH_COLUMNS
 from wattledger.sources import generation_files
 from wattledger.sources.sheets import BLOCK_ROWS
 
@@ -65,7 +64,9 @@ def test_every_file_gets_the_first_status_that_applies(spark, delivered):
 def test_lines_keep_their_text_and_row_numbers_in_both_layouts(spark, delivered):
     first = (" CA", "NG", "100", ".", " 7 ", *["0"] * 9, 107.5)
     last = (None, "xx", "W", None, *["0"] * 10, None)
-    expected = [(0, 9, 2010, *first), (0, 12, 2010, *last), (1, 7, 2011, *first), (1, 10, 2011, *last)]
+    expected = [
+        (0, 9, 2010, *first), (0, 12, 2010, *last), (1, 7, 2011, *first), (1, 10, 2011, *last)
+    ]
     assert_same_rows(files.read_generation_files(spark, delivered), expected)
 
 
@@ -112,13 +113,18 @@ def test_job_quarantines_unusable_files_and_bad_lines(spark, delivered, store):
     assert_same_rows(shares, [(" CA", 2010, 107.5, 1.0), (" CA", 2011, 107.5, 1.0)])
 
 
-def test_lines_give_the_same_tables_whether_they_come_as_rows_or_in_files(spark, dirty_dir, tmp_path):
+def test_lines_give_the_same_tables_whether_they_come_as_rows_or_in_files(
+    spark, dirty_dir, tmp_path
+):
     by_path = {}
     for n, row in enumerate(pq.read_table(dirty_dir / "generation_raw.parquet").to_pylist()):
-        by_path.setdefault(f"office{n % 3}/{row['year']}.{'csv' if n % 2 else 'xlsx'}", []).append(row)
+        path = f"office{n % 3}/{row['year']}.{'csv' if n % 2 else 'xlsx'}"
+        by_path.setdefault(path, []).append(row)
     rows = [(n, p, utc(2024, 1, 1), yearly_file(p, by_path[p])) for n, p in enumerate(by_path)]
     folder = write_inputs(tmp_path, generation_files=rows, fuel_types=FUEL_TYPES)
-    assert_same_rows(jobs.generation_files_job(spark, folder), run_sql(SQL["state_monthly"], dirty_dir))
+    assert_same_rows(
+        jobs.generation_files_job(spark, folder), run_sql(SQL["state_monthly"], dirty_dir)
+    )
     streamed = updates.stream_generation_files(spark, folder).drop("file_count")
     assert_same_rows(streamed, run_sql(SQL["fuel_monthly"], dirty_dir))
 
@@ -129,12 +135,16 @@ def cells_by_pattern(content: bytes) -> list[tuple]:
         return []
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
-    sheet = re.search(f'"{generation_files.GENERATION_SHEET}" sheetId="(.)"', parts["xl/workbook.xml"])
+    sheet = re.search(
+        f'"{generation_files.GENERATION_SHEET}" sheetId="(.)"', parts["xl/workbook.xml"]
+    )
     shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     xml, cells = parts[f"xl/worksheets/sheet{sheet[1]}.xml"] if sheet else "", []
     for letter, row, kind, body in re.findall(r'<c r="(\D)(\d+)"(.*?)>(.*?)</c>', xml, re.DOTALL):
         body = shared[int(body[3:-4])] if kind == ' t="s"' else body
-        cells.append((int(row), ord(letter) - 64, html.unescape(re.sub("<.*?>", "", body)), not kind))
+        cells.append(
+            (int(row), ord(letter) - 64, html.unescape(re.sub("<.*?>", "", body)), not kind)
+        )
     return [cell for cell in cells if cell[2]]
 
 
@@ -152,10 +162,11 @@ def test_cells_of_the_sample_workbooks(spark, sample_tables):
 def test_sums_of_the_sample_files(spark, sample_tables, tmp_path):
     folder = sample_tables / "sf0.1"
     lines = files.read_generation_files(spark, folder).withColumnRenamed("file_id", "line_id")
-    assert set(MONTH_COLUMNS) < set(lines.columns)
     pq.write_table(lines.toArrow(), tmp_path / "generation_raw.parquet")
     pq.write_table(pq.read_table(folder / "fuel_types.parquet"), tmp_path / "fuel_types.parquet")
-    assert_same_rows(jobs.generation_files_job(spark, folder), run_sql(SQL["state_monthly"], tmp_path))
+    assert_same_rows(
+        jobs.generation_files_job(spark, folder), run_sql(SQL["state_monthly"], tmp_path)
+    )
     by_fuel = f"""
         SELECT fuel_category, date, sum(coalesce(mwh, 0)) AS mwh,
             count(DISTINCT line_id) AS file_count

@@ -40,7 +40,9 @@ def test_yearly_load_resumes_and_never_counts_a_batch_twice(spark, dirty_dir, st
     assert_same_rows(loaded, run_sql(SQL["incremental_year_load"], dirty_dir))
 
 
-def test_revisions_give_the_same_table_in_any_order_and_when_repeated(spark, dirty_dir, store, tmp_path):
+def test_revisions_give_the_same_table_in_any_order_and_when_repeated(
+    spark, dirty_dir, store, tmp_path
+):
     revisions = pq.read_table(dirty_dir / "price_revisions.parquet")
     for step, part in enumerate([revisions.slice(400), revisions.slice(0, 400), revisions]):
         folder = shutil.copytree(dirty_dir, tmp_path / f"step{step}")
@@ -49,7 +51,9 @@ def test_revisions_give_the_same_table_in_any_order_and_when_repeated(spark, dir
 
     table = incremental.price_table(store)
     assert spark.read.parquet(table.locations()[0]).isEmpty()
-    assert_same_rows(table.read().drop("issued_at"), run_sql(SQL["upsert_price_revisions"], dirty_dir))
+    assert_same_rows(
+        table.read().drop("issued_at"), run_sql(SQL["upsert_price_revisions"], dirty_dir)
+    )
     ignored = """
         SELECT * FROM price_revisions WHERE NOT coalesce(
             state_description IN (SELECT state_name FROM state_codes) AND sector_name IS NOT NULL

@@ -12,7 +12,7 @@ from wattledger import cli
 from wattledger.plans import refresh, training
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import jobs
-from wattledger.schemas import TARGET_SECTORS
+from wattledger.schemas import MEASURES, TARGET_SECTORS
 from wattledger.sources.price_workbooks import SHEET_HEADERS
 from wattledger.sources.store import Store
 from wattledger.streaming import requests, revisions
@@ -74,13 +74,15 @@ def test_training_exports_and_quarantines(spark, dirty_dir, trained):
     assert_same_rows(states, [("HOLE",), ("VL ",), ("vl",), ("ZZ",)])
     years = store.read("quarantine/no_inflation").selectExpr("year(date)").distinct()
     assert_same_rows(years, [(1900,), (2000,), (2002,), (2009,), (2019,), (2022,)])
-    conflicts = f"SELECT state, sector, price FROM ({SQL['price_rejects']}) WHERE reason = 'conflict'"
+    rejects = SQL["price_rejects"]
+    conflicts = f"SELECT state, sector, price FROM ({rejects}) WHERE reason = 'conflict'"
     stored = store.read("quarantine/conflicting_prices").drop("date")
     assert_same_rows(stored, run_sql(conflicts, dirty_dir))
 
 
 def test_exploration_stores_nine_answers(spark, dirty_dir, trained, tmp_path):
-    assert run("explore", panel=trained / "panel_csv", facts=trained / "facts_csv", output=tmp_path) == 0
+    exports = {"panel": trained / "panel_csv", "facts": trained / "facts_csv"}
+    assert run("explore", output=tmp_path, **exports) == 0
     names = [path.name for path in tmp_path.iterdir()]
     assert len(names) == 9
     assert_tables_match_their_sql(Store.at(spark, tmp_path), dirty_dir, names)
@@ -92,7 +94,9 @@ def test_dashboard_stores_both_feeds(dirty_dir, trained, store):
     assert_same_rows(feeds, run_sql(SQL["dashboard_feed_job"], dirty_dir))
 
 
-def test_diagnostics_describe_the_model_that_training_saved(spark, dirty_dir, cleaned, trained, store):
+def test_diagnostics_describe_the_model_that_training_saved(
+    spark, dirty_dir, cleaned, trained, store
+):
     assert run("diagnose", input=dirty_dir, cleaned=cleaned, output=store.folder.path) == 0
     assert_tables_match_their_sql(store, dirty_dir, ["describe_facts", "abs_correlation_matrix"])
     saved = training.Trained.load(Store.at(spark, trained)).model
@@ -102,7 +106,9 @@ def test_diagnostics_describe_the_model_that_training_saved(spark, dirty_dir, cl
 
 def test_estimation_stores_every_part_of_the_answer(dirty_dir, trained, store):
     assert run("estimate", input=dirty_dir, trained=trained, output=store.folder.path) == 0
-    priced = store.read("matched_months").dropna(subset="population")
+    matched = store.read("matched_months")
+    assert_same_rows(matched.drop(*MEASURES), run_sql(SQL["closest_months"], dirty_dir))
+    priced = matched.dropna(subset="all_sectors")
     assert_same_rows(priced, run_sql(SQL["matched_month_prices"], dirty_dir))
     parsed = SQL["parse_scenarios"]
     failed = f"""
@@ -135,7 +141,9 @@ def test_from_delivered_files_to_a_model(spark, tmp_path):
         mwh = [100 * (month * year % 17) for month in range(1, 13)]
         (tmp_path / "yearly" / name).write_bytes(yearly_file(name, [line(year, "VL", "NG", mwh)]))
         for month, value in enumerate(mwh, 1):
-            prices += [[year, month, "Velaria", s, 5 + value / 1000] for s in TARGET_SECTORS.values()]
+            prices += [
+                [year, month, "Velaria", s, 5 + value / 1000] for s in TARGET_SECTORS.values()
+            ]
     sheets = {"prices": prices, "codes": [["State", "shorthand"], ["Velaria", "VL"]]}
     (tmp_path / "prices.xlsx").write_bytes(workbook(sheets))
     lookups = {
@@ -167,10 +175,10 @@ def test_commands_for_updates_streams_and_questions(dirty_dir, trained, store):
     assert counted == requests.answers_table(store).read().count() == 400
 
 
-def test_unusable_input_ends_a_job_before_it_writes(spark, tmp_path, caplog):
+def test_unusable_input_ends_a_job_before_it_writes(cleaned, tmp_path, caplog):
     inputs = write_inputs(tmp_path / "in", census=[("VL", 1, 2, 3)] * 2, inflation=[])
     assert run("clean", input=inputs, output=tmp_path / "out") == 1
-    assert run("train", input=inputs, cleaned=tmp_path / "out", output=tmp_path / "out") == 1
+    assert run("train", input=inputs, cleaned=cleaned, output=tmp_path / "out") == 1
     assert "generation_raw is missing" in caplog.text
     assert "state = 'VL' occurs 2 times" in caplog.text
     assert not (tmp_path / "out").exists()

@@ -63,7 +63,8 @@ def test_holdout_errors(spark, data_dir, comparison):
 def test_error_histograms(spark, data_dir, comparison):
     usable = comparison[comparison.relative_error >= 1e-9]
     expected = []
-    for scope, rows, shift, bins in [("test", usable[usable.is_test], 2, 20), ("all", usable, 0, 50)]:
+    scopes = [("test", usable[usable.is_test], 2, 20), ("all", usable, 0, 50)]
+    for scope, rows, shift, bins in scopes:
         values = np.log10(rows.relative_error) + shift
         edges = np.histogram_bin_edges(values, bins)
         for target in TARGETS:
@@ -172,9 +173,9 @@ def test_estimate_job_answers(spark, data_dir, answers, matches):
         match_dates=("date", lambda dates: ",".join(map(str, dates))),
         priced_matches=("all_sectors", "count"),
     )
-    typical = by_sql("typical_values", data_dir).set_index(["state", "feature"]).mean_value.unstack()
+    typical = by_sql("typical_values", data_dir).set_index(["state", "feature"]).mean_value
     expected = answers.merge(months, how="left").merge(
-        typical.add_prefix("typical_").reset_index(), how="left"
+        typical.unstack().add_prefix("typical_").reset_index(), how="left"
     )
     assert_same_rows(jobs.scenario_estimate_job(spark, data_dir), expected)
 

@@ -28,8 +28,9 @@ def random_facts(states: int = 6, months: int = 30, noise: float = 0.5) -> pd.Da
     facts["date"] = [date(2009 + m // 12, m % 12 + 1, 1) for m in range(months)] * states
     facts["fold"] = (np.arange(len(number)) % 4).astype("int32")
     facts["is_test"] = facts.fold == 0
+    exact = 10 + number + facts[list(FEATURES)] @ SLOPES
     for target in TARGETS:
-        facts[target] = 10 + number + facts[list(FEATURES)] @ SLOPES + rng.normal(0, noise, len(number))
+        facts[target] = exact + rng.normal(0, noise, len(number))
     return facts
 
 
@@ -42,7 +43,9 @@ AWKWARD_FACTS = {
     "fuel that nobody has": lambda f: f.assign(geo=0.0),
     "feature equal everywhere": lambda f: f.assign(nuclear=1234567.1),
     "level populations": lambda f: f.assign(population=(state_number(f) + 1) ** 2 * 1000),
-    "two level features": lambda f: f.assign(geo=state_number(f) * 0.7, wind=state_number(f) % 2 * 3.0),
+    "two level features": lambda f: f.assign(
+        geo=state_number(f) * 0.7, wind=state_number(f) % 2 * 3.0
+    ),
     "collinear fuels": lambda f: f.assign(solar=f.wind * 2 + f.geo),
     "collinear within states": lambda f: f.assign(solar=f.wind / 2 + state_number(f)),
     "state without training rows": lambda f: f.assign(is_test=f.is_test | (f.state == "S2")),
@@ -106,7 +109,9 @@ def test_saved_model_predicts_the_same_and_keeps_its_feature_order(spark, store)
     fitted = fit_price_model(split)
     fitted.save(store.table("model"))
     rows = split.unionByName(split.withColumn("state", F.concat("state", F.lit(" unseen"))))
-    assert_same_rows(PriceModel.load(store.table("model")).predict(rows), fitted.predict(rows), 0, 0)
+    assert_same_rows(
+        PriceModel.load(store.table("model")).predict(rows), fitted.predict(rows), 0, 0
+    )
     order = [row.feature for row in store.read("model").orderBy("slot").collect()]
     assert order == ["intercept", *FEATURES, *[f"state_S{n}" for n in range(6)]]
 

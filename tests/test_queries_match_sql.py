@@ -4,9 +4,8 @@ import pytest
 
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
-from wattledger.queries.catalog import QUERIES
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir))
+def test_query_matches_its_sql(query_result, data_dir, name):
+    assert_same_rows(query_result(name, data_dir), run_sql(SQL[name], data_dir))

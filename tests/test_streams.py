@@ -15,7 +15,7 @@ from tests.deliveries import yearly_file
 from tests.dirty_tables import FUEL_TYPES
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import updates
-from wattledger.queries.scenarios import WhatIf
+from wattledger.queries.support import train_and_reload
 from wattledger.sources.store import StoredTable
 from wattledger.streaming import files, requests, revisions, state_months
 from wattledger.streaming.runner import StreamRunner, await_streams
@@ -86,7 +86,9 @@ def test_state_monthly(spark, inbox, runner, dirty_dir):
     stream_in_parts(inbox, "generation_raw", start, "state_monthly")
     stored = state_months.monthly_table(runner.store).read()
     assert_same_rows(stored, run_sql(SQL["stream_state_monthly"], dirty_dir))
-    faults = run_sql(f"{SQL['generation_rejects']} AND reason IN ('unknown_fuel', 'bad_number')", dirty_dir)
+    faults = run_sql(
+        f"{SQL['generation_rejects']} AND reason IN ('unknown_fuel', 'bad_number')", dirty_dir
+    )
     quarantined = spark.read.parquet((runner.store.folder / "quarantine/lines").path)
     assert_same_rows(quarantined.select(faults.column_names), faults)
 
@@ -118,7 +120,7 @@ def test_price_revisions(inbox, runner, dirty_dir, stop_after):
 
 def test_request_outcomes_count_by_utc_hour(spark, inbox, store, dirty_dir, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    states = WhatIf(spark, dirty_dir).panel.select("state").distinct()
+    states = EnergyData.at(spark, dirty_dir).panel.select("state").distinct()
 
     def start():
         runner = StreamRunner(store, max_files_per_batch=1)
@@ -130,7 +132,7 @@ def test_request_outcomes_count_by_utc_hour(spark, inbox, store, dirty_dir, conf
 
 
 def test_each_request_is_answered_once(spark, inbox, runner, dirty_dir):
-    trained = WhatIf(spark, dirty_dir).trained
+    trained = train_and_reload(EnergyData.at(spark, dirty_dir), runner.store)
 
     def start():
         return requests.stream_scenario_answers(inbox.data.folder, trained, runner)
@@ -183,4 +185,6 @@ def test_a_resent_file_replaces_its_earlier_version(spark, runner, tmp_path):
     send(5, "a/2015.csv", 7, "NG", "1000")
     send(6, "a/2005.csv", 5)
     assert januaries() == {("fossil", 0.2, 1), ("solar", 6, 1)}
-    assert_same_rows(files.unusable_files_table(runner.store).read(), [(6, "a/2005.csv", "unreadable")])
+    assert_same_rows(
+        files.unusable_files_table(runner.store).read(), [(6, "a/2005.csv", "unreadable")]
+    )

@@ -104,7 +104,7 @@ def import_lookups(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit, evaluate and save the price model, and export the panel and the facts as CSV."""
     store = Store.at(spark, args.output)
-    return training.train_price_model(_cleaned_data(spark, args), store, args.seed)
+    return training.train_from_cleaned(_cleaned_data(spark, args), store, args.seed)
 
 
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,9 +166,8 @@ def follow_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer and count what-if requests as they arrive."""
     inputs, runner = Folder(spark, args.input), _runner(spark, args)
     trained = training.Trained.load(Store.at(spark, args.trained))
-    states = trained.panel.select("state").distinct()
     answers = requests.stream_scenario_answers(inputs, trained, runner)
-    await_streams(answers + requests.stream_request_outcomes(inputs, states, runner))
+    await_streams(answers + requests.stream_request_outcomes(inputs, trained.states, runner))
 
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:

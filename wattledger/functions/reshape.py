@@ -29,12 +29,11 @@ def sum_per_fuel(value: str) -> list[Column]:
     return [F.expr(f"sum(if(fuel_category = '{fuel}', {value}, null)) AS {fuel}") for fuel in FUELS]
 
 
-def computed_once(**expressions: str) -> Column:
-    """Project costly SQL expressions so that later filters read them instead of repeating them.
+def computed_once(*named: Column) -> Column:
+    """Project costly expressions so that later filters read them instead of repeating them.
 
     Catalyst pushes a filter through a plain projection by copying the projected expressions into
     it. For a dozen parsed cells that doubles the work and makes the generated method too large for
     the JIT compiler. A generator of exactly one row is a projection that filters cannot pass.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return F.inline(F.expr(f"array(struct({fields}))"))
+    return F.inline(F.array(F.struct(*named)))

@@ -31,7 +31,8 @@ def target_metrics(scored: DataFrame, *keys: str) -> DataFrame:
         rmse="sqrt(avg(if(is_test, pow({} - predicted_{}, 2), null)))",
         deviation="stddev_pop(if(is_test, {}, null))",
     )
-    r2 = f"if(deviation < {_EXACT}, double(rmse < {_EXACT}), 1 - pow(try_divide(rmse, deviation), 2))"
+    explained = "1 - pow(try_divide(rmse, deviation), 2)"
+    r2 = f"if(deviation < {_EXACT}, double(rmse < {_EXACT}), {explained})"
     return scored.groupBy(*keys).agg(moments).withColumn("r2", F.expr(r2)).drop("deviation")
 
 

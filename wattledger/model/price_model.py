@@ -84,7 +84,8 @@ class PriceModel:
 
 def fit_shared_part(split: DataFrame) -> Fit | None:
     """Intercepts and slopes from the facts whose `is_test` is false; None if there are none."""
-    return fit_each(split.where("NOT is_test").repartition("state").withColumn("fit", F.lit(0))).get(0)
+    training = split.where("NOT is_test").repartition("state")
+    return fit_each(training.withColumn("fit", F.lit(0))).get(0)
 
 
 def complete_model(fit: Fit | None, split: DataFrame) -> PriceModel:

@@ -31,7 +31,8 @@ def green_siting_ranking(
     baselines = latest.groupBy("state").agg(*each("avg", FEATURES))
     priced = baselines.join(facts.select("state").distinct(), "state", "left_semi")
     after_entry = {
-        fuel: F.col(fuel) + F.when(F.col("fuel") == fuel, added_mwh).otherwise(0.0) for fuel in fuels
+        fuel: F.col(fuel) + F.when(F.col("fuel") == fuel, added_mwh).otherwise(0.0)
+        for fuel in fuels
     }
     entries = (
         model.predict(priced, "base_")

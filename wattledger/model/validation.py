@@ -46,7 +46,9 @@ def _predict(testing: DataFrame, training: DataFrame, fits: DataFrame, how: str)
             *[F.expr(f"avg({t}) AS mean_{t}") for t in TARGETS],
         )
     )
-    predictions = [f"{_shared_part(t)} + coalesce(effect_{t}, 0d) AS predicted_{t}" for t in TARGETS]
+    predictions = [
+        f"{_shared_part(t)} + coalesce(effect_{t}, 0d) AS predicted_{t}" for t in TARGETS
+    ]
     return (
         testing.join(states, ["fit", "state"], how)
         .join(weights, "fit", "left")

@@ -1,7 +1,6 @@
 """What is usual for a state: statistics of its own months, and standard scores against them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.functions.month_matching import CONSTANT_SPAN
 from wattledger.functions.numbers import each, round_thousands
@@ -56,7 +55,7 @@ def standardized_history(panel: DataFrame) -> DataFrame:
     return zero_filled(panel).selectExpr(*STATE_MONTH, *scores)
 
 
-def scenario_zscores(scenarios: DataFrame, statistics: DataFrame) -> DataFrame:
+def standardize_scenarios(scenarios: DataFrame, statistics: DataFrame) -> DataFrame:
     """Each scenario in standard scores of its state's `state_statistics`.
 
     `outside_count` is the number of its values that lie outside anything recorded in the state.

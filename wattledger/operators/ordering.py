@@ -92,9 +92,11 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
 def preview_rows(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame:
     """The first `count` rows by an ascending, unique `key`, with their `position`."""
     key_first = F.struct(*key, *[name for name in rows.columns if name not in key])
-    head = rows.orderBy(*key).limit(count).agg(F.sort_array(F.collect_list(key_first)).alias("rows"))
     return (
-        head.select(F.posexplode("rows"))
+        rows.orderBy(*key)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(key_first)).alias("rows"))
+        .select(F.posexplode("rows"))
         .select((F.col("pos") + 1).alias("position"), "col.*")
         .select("position", *rows.columns)
     )

@@ -68,6 +68,20 @@ def state_month_facts(panel: DataFrame, sector_prices: DataFrame) -> DataFrame:
     return zero_filled(join_prices(panel, sector_prices))
 
 
+def priced_history(panel: DataFrame, prices: DataFrame) -> DataFrame:
+    """The whole zero-filled panel, with the prices of the facts or of `sector_prices` added.
+
+    Its rows with prices are the facts; in the other months all four prices are null.
+    """
+    labels = zero_filled(prices.select(*STATE_MONTH, *TARGETS))
+    return zero_filled(panel).join(labels, STATE_MONTH, "left")
+
+
+def only_priced(history: DataFrame) -> DataFrame:
+    """The rows of `priced_history`, or of matches that carry its prices, that are facts."""
+    return history.dropna(subset=list(TARGETS))
+
+
 def state_coverage(panel: DataFrame, sector_prices: DataFrame) -> DataFrame:
     """Per state, how many months have generation, prices, both or neither."""
     generated = panel.select(*STATE_MONTH, F.lit(True).alias("generated"))

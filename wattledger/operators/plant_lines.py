@@ -1,4 +1,4 @@
-"""Judge raw plant lines: one per plant, fuel code and year, with twelve month cells as text."""
+"""Clean raw plant lines: one per plant, fuel code and year, with twelve month cells as text."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +17,6 @@ def _cell_value(cell: str) -> str:
     )
 
 
-def _only_decimal_characters() -> Column:
-    """One scan over all twelve cells, which is much cheaper than a pattern match on each."""
-    return F.concat_ws("", *MONTH_COLUMNS).rlike(DECIMAL_CHARACTERS)
-
-
-def _all_finite(values: list[str]) -> Column:
-    return F.expr(f"greatest(0d, {', '.join(f'abs({value})' for value in values)}) < double('inf')")
-
-
 def _generating_fuels(fuel_types: DataFrame) -> DataFrame:
     counts = F.col("fuel_category").isin(*FUELS) & (F.col("fuel_code") != PUMPED_STORAGE)
     return fuel_types.where(counts).select("fuel_code", "fuel_category")
@@ -39,17 +30,27 @@ def clean_lines(
     Month cells become numbers, an empty state and a non-finite annual total become null, and all
     other columns pass through. Repeated lines stay. Works on streams too.
     """
-    wanted = raw.where(years.holds("year") & _only_decimal_characters())
+    # One scan over all twelve cells is much cheaper than a pattern match on each.
+    only_decimal_characters = F.concat_ws("", *MONTH_COLUMNS).rlike(DECIMAL_CHARACTERS)
+    wanted = raw.where(years.holds("year") & only_decimal_characters)
     categorized = join_lookup(wanted, _generating_fuels(fuel_types), "fuel_code")
     typed = categorized.select(
         *[name for name in categorized.columns if name not in MONTH_COLUMNS],
-        computed_once(**{cell: _cell_value(cell) for cell in MONTH_COLUMNS}),
+        computed_once(*[F.expr(f"{_cell_value(cell)} AS {cell}") for cell in MONTH_COLUMNS]),
     )
-    return typed.where(_all_finite(list(MONTH_COLUMNS))).withColumns(
+    sizes = ", ".join(f"abs({cell})" for cell in MONTH_COLUMNS)
+    return typed.where(f"greatest(0d, {sizes}) < double('inf')").withColumns(
         {"state": F.expr("nullif(state, '')"), "annual_mwh": finite("annual_mwh")}
     )
 
 
+def _has_only_ordinary_cells() -> Column:
+    """A quick test that clears nearly all good lines without parsing a single number."""
+    cells = ", ".join(f"coalesce({cell}, '')" for cell in MONTH_COLUMNS)
+    ordinary = r"(?:-?[0-9]{1,99}+(?:\.[0-9]*+)?+|\.| *+)"
+    return F.expr(f"concat_ws(';', {cells}, '')").rlike(rf"\A(?:{ordinary};){{12}}\z")
+
+
 def _first_bad_cell() -> Column:
     """The earliest month cell that is not a reading, as a struct of `name` and `text`."""
     cells = ", ".join(f"struct('{cell}' AS name, {cell} AS text)" for cell in MONTH_COLUMNS)
@@ -69,7 +70,6 @@ def rejected_lines(
     """
     in_range = F.coalesce(years.holds("year"), F.lit(False))
     known_fuel = F.col("fuel_category").isNotNull()
-    readable = _only_decimal_characters() & _all_finite([_cell_value(c) for c in MONTH_COLUMNS])
     reason = (
         F.when(~in_range, "out_of_range")
         .when(F.col("fuel_code") == PUMPED_STORAGE, "excluded_fuel")
@@ -83,12 +83,11 @@ def rejected_lines(
     )
     return (
         join_lookup(raw, _generating_fuels(fuel_types), "fuel_code", "left")
-        .where(~(in_range & known_fuel & readable))
-        .select(
-            *raw.columns,
-            reason.alias("reason"),
-            culprit["name"].alias("bad_column"),
-            culprit["text"].alias("bad_value"),
+        .where(~(in_range & known_fuel & _has_only_ordinary_cells()))
+        .select(*raw.columns, computed_once(reason.alias("reason"), culprit.alias("culprit")))
+        .where(F.isnotnull("culprit"))
+        .selectExpr(
+            *raw.columns, "reason", "culprit.name AS bad_column", "culprit.text AS bad_value"
         )
     )
 

@@ -14,10 +14,10 @@ from wattledger.schemas import (
     PRICE_YEARS,
     STATE_MONTH,
     TARGET_SECTORS,
-    TARGETS,
     UNMODELLED_SECTORS,
     YearRange,
 )
+from wattledger.scratch import materialize
 
 
 def with_state_code(
@@ -142,18 +142,19 @@ def modelled_prices(prices: DataFrame, inflation: DataFrame) -> DataFrame:
     return with_price_level(usable_prices(prices).where(is_modelled("sector")), inflation)
 
 
-def agreed_real_prices() -> list[Column]:
-    """Aggregates over `modelled_prices`: each target's real price if all its rows agree.
+def _price_bounds(sector: str) -> tuple[str, str]:
+    """SQL for a sector's lowest and highest price, which tell a conflict in constant memory."""
+    price = f"if(sector = '{sector}', price, null)"
+    return f"min({price})", f"max({price})"
 
-    Comparing the smallest with the largest finds a conflict in constant memory, however often a
-    row is repeated.
-    """
-    columns = []
-    for target in TARGETS:
-        price = f"if(sector = '{TARGET_SECTORS[target]}', price, null)"
-        agreed = f"if(min({price}) = max({price}), min({price}) / max(adj), null)"
-        columns.append(F.expr(f"{agreed} AS {target}"))
-    return columns
+
+def agreed_real_prices() -> list[Column]:
+    """Aggregates over `modelled_prices`: each target's real price if all its rows agree."""
+    bounds = {target: _price_bounds(sector) for target, sector in TARGET_SECTORS.items()}
+    return [
+        F.expr(f"if({low} = {high}, {low} / max(adj), null) AS {target}")
+        for target, (low, high) in bounds.items()
+    ]
 
 
 def sector_prices(prices: DataFrame, inflation: DataFrame) -> DataFrame:
@@ -161,15 +162,23 @@ def sector_prices(prices: DataFrame, inflation: DataFrame) -> DataFrame:
     return modelled_prices(prices, inflation).groupBy(*STATE_MONTH).agg(*agreed_real_prices())
 
 
-def _disputed_keys(prices: DataFrame, key: list[str]) -> DataFrame:
-    disputed = (F.min("price") != F.max("price")).alias("disputed")
-    return prices.groupBy(*key).agg(disputed).where("disputed")
+def _disputed_keys(prices: DataFrame, inflation: DataFrame) -> DataFrame:
+    """The keys with conflicting prices, stored so that the usual handful is known to be small."""
+    bounds = {sector: _price_bounds(sector) for sector in TARGET_SECTORS.values()}
+    sectors = [f"if({low} < {high}, '{sector}', null)" for sector, (low, high) in bounds.items()]
+    disputed = (
+        modelled_prices(prices, inflation)
+        .groupBy(*STATE_MONTH)
+        .agg(F.expr(f"explode(array({', '.join(sectors)})) AS sector"))
+        .where(F.isnotnull("sector"))
+    )
+    return materialize(disputed, "disputed-prices")
 
 
 def conflicting_prices(prices: DataFrame, inflation: DataFrame) -> DataFrame:
     """The modelled prices that another row contradicts for the same state, month and sector."""
-    modelled = modelled_prices(prices, inflation).drop("adj")
-    return join_lookup(modelled, _disputed_keys(modelled, PRICE_KEY), PRICE_KEY, "left_semi")
+    disputed = _disputed_keys(prices, inflation)
+    return join_lookup(usable_prices(prices), disputed, PRICE_KEY, "left_semi")
 
 
 def rejected_prices(
@@ -189,11 +198,12 @@ def rejected_prices(
         .when(F.col("adj").isNull(), "no_inflation")
     )
     judged = with_price_level(dated, inflation, "left").withColumn("fault", own_fault)
-    key = ["state", "date", "sector_name"]
-    disputed = _disputed_keys(judged.where(F.col("fault").isNull()), key)
-    reason = F.coalesce("fault", F.when(F.col("disputed"), "conflict"))
+    clean = clean_prices(raw, state_codes, YearRange(PRICE_YEARS.first, last_year))
+    disputed = _disputed_keys(clean, inflation).selectExpr(
+        *STATE_MONTH, "sector AS sector_name", "'conflict' AS dispute"
+    )
     return (
-        join_lookup(judged, disputed, key, "left")
-        .select(*raw.columns, "state", reason.alias("reason"))
+        join_lookup(judged, disputed, [*STATE_MONTH, "sector_name"], "left")
+        .select(*raw.columns, "state", F.coalesce("fault", "dispute").alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -145,7 +145,8 @@ def abs_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame
         f"int(id div {size}) AS a", f"int(id % {size}) AS b"
     )
     names = F.lit(list(columns))
-    return cells.join(moments, F.expr("low = least(a, b) AND high = greatest(a, b)"), "left").select(
+    either_way = F.expr("low = least(a, b) AND high = greatest(a, b)")
+    return cells.join(moments, either_way, "left").select(
         names[F.col("a")].alias("column_a"),
         names[F.col("b")].alias("column_b"),
         F.expr("coalesce(pairs, 0) AS pair_count"),

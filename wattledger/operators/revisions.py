@@ -98,7 +98,7 @@ def revised_fact_prices(
         f"WHEN '{sector}' THEN struct('{target}' AS target, {target} AS price)"
         for target, sector in TARGET_SECTORS.items()
     )
-    kind = "CASE WHEN old_price = 0 THEN 'filled' WHEN new_price = 0 THEN 'lost' ELSE 'corrected' END"
+    kind = "if(old_price = 0, 'filled', if(new_price = 0, 'lost', 'corrected'))"
     return (
         with_real_price(winners, inflation)
         .join(panel, STATE_MONTH, "left_semi")

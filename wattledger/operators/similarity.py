@@ -12,28 +12,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from wattledger.functions import month_matching
 from wattledger.operators.joins import shard_hot_keys
-from wattledger.operators.panel import zero_filled
-from wattledger.schemas import FEATURES, STATE_MONTH
+from wattledger.schemas import FEATURES, FUELS, STATE_MONTH
 
 SHARD_ROWS = 20_000
 # Scenarios compared at once; their scores against all months should fit the processor's cache.
 _BLOCK_ROWS = 512
 
-_MATCH = pa.schema(
-    {
-        "scenario_id": pa.int64(),
-        "match_rank": pa.int32(),
-        "state": pa.string(),
-        "date": pa.date32(),
-        "population": pa.int64(),
-        "score": pa.float64(),
-    }
-)
-
 Kernel = Callable[[np.ndarray, np.ndarray], month_matching.Matches]
 
 
@@ -42,67 +31,95 @@ def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
 
 
 def _search(
-    scenarios: DataFrame, panel: DataFrame, kernel: Kernel, features: Sequence[str] = FEATURES
+    scenarios: DataFrame,
+    history: DataFrame,
+    kernel: Kernel,
+    carry: Sequence[str],
+    score: str = "r",
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
+    """Rows of `scenario_id`, `match_rank`, `state`, `date`, the score and the `carry` columns."""
+    needed = dict.fromkeys([*STATE_MONTH, *features, *carry])
+    history = history.fillna(0.0, list(FUELS)).select(*needed)
+    fields = [
+        scenarios.schema["scenario_id"],
+        StructField("match_rank", IntegerType()),
+        *[history.schema[name] for name in STATE_MONTH],
+        StructField(score, DoubleType()),
+        *[history.schema[name] for name in carry],
+    ]
+    arrow_schema = to_arrow_schema(StructType(fields))
+
     def match(requested: pa.Table, months: pa.Table) -> pa.Table:
         if not requested.num_rows or not months.num_rows:
-            return _MATCH.empty_table()
+            return arrow_schema.empty_table()
         months = months.sort_by("date")
         wanted, offered = _matrix(requested, features), _matrix(months, features)
         starts = range(0, len(wanted), _BLOCK_ROWS)
         found = [kernel(wanted[start : start + _BLOCK_ROWS], offered) for start in starts]
         chosen, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+        winners = months.select([*STATE_MONTH, *carry]).take(chosen.ravel())
         per_scenario = chosen.shape[1]
         columns = [
             np.repeat(requested["scenario_id"].to_numpy(), per_scenario),
             np.tile(np.arange(1, per_scenario + 1, dtype=np.int32), len(wanted)),
-            *months.select([*STATE_MONTH, "population"]).take(chosen.ravel()).columns,
+            *[winners[name] for name in STATE_MONTH],
             pa.array(scores.ravel(), mask=np.isnan(scores.ravel())),
+            *[winners[name] for name in carry],
         ]
-        return pa.Table.from_arrays(columns, schema=_MATCH)
+        return pa.Table.from_arrays(columns, schema=arrow_schema)
 
     requested, months = shard_hot_keys(
         scenarios.select("scenario_id", "state", *features),
-        zero_filled(panel).select(*STATE_MONTH, *features),
+        history,
         key="state",
         salt="scenario_id",
         shard_rows=SHARD_ROWS,
     )
     groups = requested.groupBy("state", "shard").cogroup(months.groupBy("state", "shard"))
-    return groups.applyInArrow(match, from_arrow_schema(_MATCH))
-
-
-def _correlated(scenarios: DataFrame, panel: DataFrame, kernel: Kernel) -> DataFrame:
-    return _search(scenarios, panel, kernel).drop("population").withColumnRenamed("score", "r")
+    return groups.applyInArrow(match, StructType(fields))
 
 
-def closest_months(scenarios: DataFrame, panel: DataFrame, count: int = 5) -> DataFrame:
+def closest_months(
+    scenarios: DataFrame, history: DataFrame, count: int = 5, carry: Sequence[str] = ()
+) -> DataFrame:
     """The months whose pattern of generation and population is most like each scenario's.
 
     Both sides are put in standard scores of the state's history, and `r` is the Pearson
     correlation across the eight scores. An undefined `r` ranks last; ties go to the earlier month.
-    `scenarios` is read more than once, so pass a stored table.
+
+    `history` is the panel, perhaps with more columns. Those named in `carry` come back with each
+    match, which spares a join in which popular months would be hot keys. `scenarios` is read more
+    than once, so pass a stored table.
     """
-    return _correlated(scenarios, panel, partial(month_matching.most_alike, count=count))
+    return _search(scenarios, history, partial(month_matching.most_alike, count=count), carry)
 
 
-def closest_months_approx(scenarios: DataFrame, panel: DataFrame, count: int = 5) -> DataFrame:
+def closest_months_approx(
+    scenarios: DataFrame, history: DataFrame, count: int = 5, carry: Sequence[str] = ()
+) -> DataFrame:
     """`closest_months` with a cheaper single-precision scan.
 
     Every `r` returned is exact, and within about 1e-6 of the exact search's at the same rank.
     """
-    return _correlated(scenarios, panel, partial(month_matching.nearly_most_alike, count=count))
+    kernel = partial(month_matching.nearly_most_alike, count=count)
+    return _search(scenarios, history, kernel, carry)
 
 
 def closest_months_prefiltered(
-    scenarios: DataFrame, panel: DataFrame, pool: int = 10, count: int = 5
+    scenarios: DataFrame,
+    history: DataFrame,
+    count: int = 5,
+    carry: Sequence[str] = (),
+    pool: int = 10,
 ) -> DataFrame:
     """`closest_months` with the `pool` months nearest in population as a scenario's history."""
     kernel = partial(month_matching.most_alike_in_pool, count=count, pool=pool)
-    return _correlated(scenarios, panel, kernel)
+    return _search(scenarios, history, kernel, carry)
 
 
 def nearest_population_months(scenarios: DataFrame, panel: DataFrame, count: int = 10) -> DataFrame:
     """The months whose population is nearest to each scenario's; ties go to the earlier."""
     kernel = partial(month_matching.nearest_in_population, count=count)
-    return _search(scenarios, panel, kernel, ["population"]).withColumnRenamed("score", "distance")
+    nearest = _search(scenarios, panel, kernel, ["population"], "distance", ["population"])
+    return nearest.select("scenario_id", "match_rank", *STATE_MONTH, "population", "distance")

@@ -1,7 +1,7 @@
 """The input tables of one folder, and the lazy chain of tables that follows from them.
 
     generation_raw -> lines -> state_monthly -> panel ----+
-                                                          +-> joined -> facts
+                                                          +-> joined, facts, history
     prices_raw -> prices -> sector_prices ----------------+
 """
 
@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.generation import state_monthly
-from wattledger.operators.panel import join_prices, population_panel, zero_filled
+from wattledger.operators.panel import join_prices, population_panel, priced_history, zero_filled
 from wattledger.operators.plant_lines import clean_lines
 from wattledger.operators.prices import clean_prices, sector_prices
 from wattledger.schemas import GENERATION_YEARS, PRICE_YEARS, YearRange
@@ -86,3 +86,8 @@ class EnergyData:
     def facts(self) -> DataFrame:
         """`joined` with every gap as 0."""
         return zero_filled(self.joined)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The facts, and the rest of the panel with null prices."""
+        return priced_history(self.panel, self.sector_prices)

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 
 from wattledger.operators.history import typical_values
-from wattledger.operators.scenarios import (
-    answer_summary,
-    matched_month_prices,
-    parse_requests,
-    passed,
-)
+from wattledger.operators.scenarios import answer_summary, parse_requests, passed
 from wattledger.operators.similarity import closest_months
 from wattledger.plans.training import Trained
+from wattledger.schemas import MEASURES
 from wattledger.scratch import materialize
 from wattledger.sources.store import Store
 
@@ -18,18 +14,16 @@ from wattledger.sources.store import Store
 def estimate_scenarios(requests: DataFrame, trained: Trained, store: Store) -> DataFrame:
     """Store `estimates`, `matched_months`, `typical_values` and `failed_requests`.
 
-    Returns one summary row per request. A matched month without facts is stored with null values.
+    Returns one summary row per request. A matched month without facts is stored with null prices.
     """
-    panel = trained.panel
-    parsed = materialize(parse_requests(requests, panel.select("state").distinct()), "requests")
+    parsed = materialize(parse_requests(requests, trained.states), "requests")
     scenarios = passed(parsed)
-    matches = closest_months(scenarios, panel)
     requested = scenarios.select("state").distinct()
     stored = store.write_all(
         {
             "estimates": trained.model.estimate(scenarios),
-            "matched_months": matched_month_prices(matches, trained.facts, "left"),
-            "typical_values": typical_values(panel).join(requested, "state", "left_semi"),
+            "matched_months": closest_months(scenarios, trained.history, carry=MEASURES),
+            "typical_values": typical_values(trained.history).join(requested, "state", "left_semi"),
             "failed_requests": parsed.where("NOT is_pass").select(*requests.columns, "reason"),
         }
     )

@@ -26,7 +26,7 @@ def _clean(data: EnergyData, store: Store) -> None:
 
 def _train(data: EnergyData, store: Store) -> None:
     (store / CLEANED).require(["state_monthly", "clean_prices"])
-    training.train_price_model(replace(data, cleaned=store / CLEANED), store / TRAINED)
+    training.train_from_cleaned(replace(data, cleaned=store / CLEANED), store / TRAINED)
 
 
 def _estimate(data: EnergyData, store: Store) -> None:
@@ -58,7 +58,8 @@ def summarize_refresh(store: Store) -> DataFrame:
     trained = store / TRAINED
     model = PriceModel.load(trained.table(training.MODEL))
     squared_errors = " + ".join(f"pow({target} - predicted_{target}, 2)" for target in TARGETS)
-    months = training.exported_panel(trained).groupBy("state").agg(F.count("*").alias("panel_months"))
+    panel = training.exported_panel(trained)
+    months = panel.groupBy("state").agg(F.count("*").alias("panel_months"))
     errors = (
         model.predict(split_train_test(training.exported_facts(trained)))
         .groupBy("state")

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from wattledger.model.evaluation import holdout_metrics
 from wattledger.model.features import SEED, split_train_test
 from wattledger.model.price_model import PriceModel, fit_price_model
-from wattledger.operators.panel import months_without_census
-from wattledger.operators.prices import conflicting_prices, prices_without_inflation
+from wattledger.operators.panel import (
+    months_without_census,
+    population_panel,
+    priced_history,
+    state_month_facts,
+)
+from wattledger.operators.prices import conflicting_prices, prices_without_inflation, sector_prices
 from wattledger.plans.dataset import EnergyData
 from wattledger.schemas import FACTS_SCHEMA, PANEL_SCHEMA
 from wattledger.scratch import materialize
@@ -42,58 +47,75 @@ def exported_facts(store: Store) -> DataFrame:
     return read_export(store.folder / FACTS_EXPORT, FACTS_SCHEMA)
 
 
+def save_trained(model: PriceModel, panel: DataFrame, facts: DataFrame, store: Store) -> None:
+    """Store the model and both exports, for `Trained.load`."""
+    writes = [
+        partial(model.save, store.table(MODEL)),
+        partial(export_panel, panel, store),
+        partial(export_facts, facts, store),
+    ]
+    run_together(store.folder.spark, writes)
+
+
 @dataclass(frozen=True)
 class Trained:
-    """What answering a scenario takes: the model, the panel and the facts."""
+    """What answering a scenario takes: the model, and the panel with the prices of the facts."""
 
     model: PriceModel
-    panel: DataFrame
-    facts: DataFrame
-
-    def save(self, store: Store) -> None:
-        """Store the model and both exports."""
-        run_together(
-            store.folder.spark,
-            [
-                partial(self.model.save, store.table(MODEL)),
-                partial(export_panel, self.panel, store),
-                partial(export_facts, self.facts, store),
-            ],
-        )
+    history: DataFrame
 
     @classmethod
     def load(cls, store: Store) -> "Trained":
-        """Read what `save` stored. Each export is parsed once, however often it is used."""
+        """Read a training run's output. The exports are parsed and joined once for all uses."""
         store.require([MODEL, PANEL_EXPORT, FACTS_EXPORT])
-        parts = [
-            partial(PriceModel.load, store.table(MODEL)),
-            partial(materialize, exported_panel(store), "panel"),
-            partial(materialize, exported_facts(store), "facts"),
-        ]
-        return cls(*run_together(store.folder.spark, parts))
-
-
-def train_price_model(data: EnergyData, store: Store, seed: int = SEED) -> DataFrame:
+        history = priced_history(exported_panel(store), exported_facts(store))
+        return cls(PriceModel.load(store.table(MODEL)), materialize(history, "history"))
+
+    @property
+    def states(self) -> DataFrame:
+        """The distinct states that a request may name."""
+        return self.history.select("state").distinct()
+
+
+def train_price_model(
+    monthly: DataFrame,
+    prices: DataFrame,
+    census: DataFrame,
+    inflation: DataFrame,
+    store: Store,
+    seed: int = SEED,
+) -> DataFrame:
     """Fit and save the model, export panel and facts, and return the stored hold-out `metrics`.
 
-    Rows that cannot be used, for lack of a census count or a price level or because their prices
-    conflict, go to `quarantine/`.
+    `monthly` and `prices` are the tables `state_monthly` and `clean_prices`. Rows that cannot be
+    used, for lack of a census count or a price level or because their prices conflict, go to
+    `quarantine/`.
     """
-    data.check("census", "inflation")
-    census, inflation = data.input("census"), data.input("inflation")
     check_unique_key(census, "state")
     check_unique_key(inflation, "year")
-
-    facts = materialize(data.facts, "facts")
-    split = split_train_test(facts, seed)
-    model = fit_price_model(split)
-    Trained(model, data.panel, facts).save(store)
-    stored = store.write_all(
-        {
-            "metrics": holdout_metrics(model.predict(split)),
-            "quarantine/no_census": months_without_census(data.state_monthly, census),
-            "quarantine/no_inflation": prices_without_inflation(data.prices, inflation),
-            "quarantine/conflicting_prices": conflicting_prices(data.prices, inflation),
+    panel = population_panel(monthly, census)
+
+    def train() -> DataFrame:
+        facts = materialize(state_month_facts(panel, sector_prices(prices, inflation)), "facts")
+        split = split_train_test(facts, seed)
+        model = fit_price_model(split)
+        save_trained(model, panel, facts, store)
+        return store.write("metrics", holdout_metrics(model.predict(split)))
+
+    def quarantine() -> None:
+        unusable = {
+            "no_census": months_without_census(monthly, census),
+            "no_inflation": prices_without_inflation(prices, inflation),
+            "conflicting_prices": conflicting_prices(prices, inflation),
         }
-    )
-    return stored["metrics"]
+        (store / "quarantine").write_all(unusable)
+
+    metrics, _ = run_together(store.folder.spark, [train, quarantine])
+    return metrics
+
+
+def train_from_cleaned(data: EnergyData, store: Store, seed: int = SEED) -> DataFrame:
+    """Check the lookups of `data`, then run `train_price_model` on its clean tables."""
+    data.check("census", "inflation")
+    lookups = data.input("census"), data.input("inflation")
+    return train_price_model(data.state_monthly, data.prices, *lookups, store, seed)

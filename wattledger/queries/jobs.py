@@ -3,15 +3,14 @@
 To keep the outputs, call the functions in `wattledger.plans` or use the command line.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.plans import cleaning, estimation, refresh, reports, training
 from wattledger.plans.dataset import EnergyData
-from wattledger.queries.scenarios import WhatIf
-from wattledger.queries.support import scratch_store
+from wattledger.queries.support import scratch_store, stored_panel_and_facts, train_and_reload
+from wattledger.scratch import materialize
 from wattledger.sources.store import run_together
 
 
@@ -40,18 +39,19 @@ def price_workbooks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, write both exports and return the hold-out metrics."""
-    data, cleaned = EnergyData.at(spark, data_dir), scratch_store(spark, "cleaning")
-    cleaned.write_all({"state_monthly": data.state_monthly, "clean_prices": data.prices})
-    store = scratch_store(spark, "training")
-    return training.train_price_model(replace(data, cleaned=cleaned), store)
+    data, store = EnergyData.at(spark, data_dir), scratch_store(spark, "training")
+    monthly = materialize(data.state_monthly, "state-monthly")
+    lookups = data.input("census"), data.input("inflation")
+    return training.train_price_model(monthly, data.prices, *lookups, store)
 
 
 def exploratory_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every exploratory question from the CSV exports and return the control totals."""
-    tables, store = WhatIf(spark, data_dir), scratch_store(spark, "exploration")
+    store = scratch_store(spark, "exploration")
+    panel, facts = stored_panel_and_facts(EnergyData.at(spark, data_dir))
     exports = [
-        partial(training.export_panel, tables.panel, store),
-        partial(training.export_facts, tables.facts, store),
+        partial(training.export_panel, panel, store),
+        partial(training.export_facts, facts, store),
     ]
     run_together(spark, exports)
     panel, facts = training.exported_panel(store), training.exported_facts(store)
@@ -73,10 +73,9 @@ def dashboard_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the saved model and exports, and return one row for each."""
-    what_if, store = WhatIf(spark, data_dir), scratch_store(spark, "estimation")
-    what_if.trained.save(store)
-    requests = what_if.data.input("scenario_requests")
-    return estimation.estimate_scenarios(requests, training.Trained.load(store), store)
+    data, store = EnergyData.at(spark, data_dir), scratch_store(spark, "estimation")
+    trained = train_and_reload(data, store)
+    return estimation.estimate_scenarios(data.input("scenario_requests"), trained, store)
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

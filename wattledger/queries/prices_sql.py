@@ -67,7 +67,8 @@ WITH judged AS (
              WHEN adj IS NULL THEN 'no_inflation' END AS fault
     FROM prices_raw p JOIN state_codes ON state_description = state_name
         LEFT JOIN ({PRICE_LEVELS}) ON year = level_year
-    WHERE coalesce(year, 0) <= 2023 AND coalesce(sector_name, '') NOT IN ('other', 'transportation'))
+    WHERE coalesce(year, 0) <= 2023
+        AND coalesce(sector_name, '') NOT IN ('other', 'transportation'))
 SELECT * EXCLUDE (fault), coalesce(fault, 'conflict') AS reason FROM judged a
 WHERE fault IS NOT NULL OR EXISTS (
     SELECT 1 FROM judged b WHERE b.fault IS NULL AND a.price <> b.price AND a.state = b.state

@@ -1,53 +1,35 @@
 """What-if questions: typed requests, their predicted prices and their most similar months."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.model import siting
 from wattledger.model.features import split_train_test
 from wattledger.model.price_model import PriceModel, fit_price_model
-from wattledger.operators import history, scenarios, similarity
-from wattledger.operators.panel import panel_states, state_month_facts
+from wattledger.operators import scenarios, similarity
+from wattledger.operators.history import standardize_scenarios, state_statistics
+from wattledger.operators.panel import only_priced, panel_states
 from wattledger.plans.dataset import EnergyData
-from wattledger.plans.training import Trained
 from wattledger.queries.support import scratch_store
+from wattledger.schemas import MEASURES, TARGETS
 from wattledger.scratch import materialize
 
 
-class WhatIf:
-    """The tables behind the what-if questions, each stored once when it is first needed."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.data = EnergyData.at(spark, data_dir)
+def _passed_requests(data: EnergyData, history: DataFrame) -> DataFrame:
+    states = history.select("state").distinct()
+    return scenarios.passed(scenarios.parse_requests(data.input("scenario_requests"), states))
 
-    @cached_property
-    def panel(self) -> DataFrame:
-        """Generation and population by state and month."""
-        return materialize(self.data.panel, "panel")
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The panel's months that have prices."""
-        return materialize(state_month_facts(self.panel, self.data.sector_prices), "facts")
-
-    @cached_property
-    def trained(self) -> Trained:
-        """The fitted model, with the panel and the facts."""
-        return Trained(fit_price_model(split_train_test(self.facts)), self.panel, self.facts)
+def _search_inputs(
+    spark: SparkSession, data_dir: str, with_prices: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The passed scenarios and the history to search, both stored because they are read often."""
+    data = EnergyData.at(spark, data_dir)
+    history = materialize(data.history if with_prices else data.panel, "history")
+    return materialize(_passed_requests(data, history), "scenarios"), history
 
-    @cached_property
-    def scenarios(self) -> DataFrame:
-        """The requests that passed."""
-        states = self.panel.select("state").distinct()
-        parsed = scenarios.parse_requests(self.data.input("scenario_requests"), states)
-        return materialize(scenarios.passed(parsed), "scenarios")
 
-    @cached_property
-    def matched_months(self) -> DataFrame:
-        """The facts of each scenario's closest months."""
-        matches = similarity.closest_months(self.scenarios, self.panel)
-        return scenarios.matched_month_prices(matches, self.facts)
+def _fit(history: DataFrame) -> PriceModel:
+    return fit_price_model(split_train_test(only_priced(history)))
 
 
 def parse_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,63 +42,60 @@ def parse_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four prices of every scenario, from the model as saved and loaded again."""
-    what_if, saved = WhatIf(spark, data_dir), scratch_store(spark, "scoring").table("model")
-    what_if.trained.model.save(saved)
-    return PriceModel.load(saved).estimate(what_if.scenarios)
+    data, saved = EnergyData.at(spark, data_dir), scratch_store(spark, "scoring").table("model")
+    history = materialize(data.history, "history")
+    _fit(history).save(saved)
+    return PriceModel.load(saved).estimate(_passed_requests(data, history))
 
 
 def scenario_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each scenario is for its state."""
     data = EnergyData.at(spark, data_dir)
-    statistics = materialize(history.state_statistics(data.panel), "state-statistics")
+    statistics = materialize(state_statistics(data.panel), "state-statistics")
     parsed = scenarios.parse_requests(data.input("scenario_requests"), statistics.select("state"))
-    return history.scenario_zscores(scenarios.passed(parsed), statistics)
+    return standardize_scenarios(scenarios.passed(parsed), statistics)
 
 
 def nearest_population_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten months in which the state's population was nearest to each scenario's."""
-    what_if = WhatIf(spark, data_dir)
-    return similarity.nearest_population_months(what_if.scenarios, what_if.panel)
+    return similarity.nearest_population_months(*_search_inputs(spark, data_dir))
 
 
 def closest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five months of its state that are most like each scenario."""
-    what_if = WhatIf(spark, data_dir)
-    return similarity.closest_months(what_if.scenarios, what_if.panel)
+    return similarity.closest_months(*_search_inputs(spark, data_dir))
 
 
 def closest_months_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Very nearly the five most alike months, from a cheaper scan."""
-    what_if = WhatIf(spark, data_dir)
-    return similarity.closest_months_approx(what_if.scenarios, what_if.panel)
+    return similarity.closest_months_approx(*_search_inputs(spark, data_dir))
 
 
 def closest_months_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most alike months among the ten nearest in population."""
-    what_if = WhatIf(spark, data_dir)
-    return similarity.closest_months_prefiltered(what_if.scenarios, what_if.panel)
+    return similarity.closest_months_prefiltered(*_search_inputs(spark, data_dir))
 
 
 def matched_month_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual generation and prices of each scenario's closest months."""
-    return WhatIf(spark, data_dir).matched_months
+    asked, history = _search_inputs(spark, data_dir, with_prices=True)
+    return only_priced(similarity.closest_months(asked, history, carry=MEASURES))
 
 
 def prefiltered_month_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual generation and prices of the closest months among those near in population."""
-    what_if = WhatIf(spark, data_dir)
-    matches = similarity.closest_months_prefiltered(what_if.scenarios, what_if.panel)
-    return scenarios.matched_month_prices(matches, what_if.facts)
+    asked, history = _search_inputs(spark, data_dir, with_prices=True)
+    return only_priced(similarity.closest_months_prefiltered(asked, history, carry=MEASURES))
 
 
 def scenario_history_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's predicted prices against those paid in its closest months."""
-    what_if = WhatIf(spark, data_dir)
-    estimates = what_if.trained.model.estimate(what_if.scenarios)
-    return scenarios.scenario_history_gap(estimates, what_if.matched_months)
+    asked, history = _search_inputs(spark, data_dir, with_prices=True)
+    matched = similarity.closest_months(asked, history, carry=TARGETS)
+    return scenarios.scenario_history_gap(_fit(history).estimate(asked), matched)
 
 
 def green_siting_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by what a new solar or wind producer would earn there."""
-    trained = WhatIf(spark, data_dir).trained
-    return siting.green_siting_ranking(trained.model, trained.panel, trained.facts)
+    history = materialize(EnergyData.at(spark, data_dir).history, "history")
+    return siting.green_siting_ranking(_fit(history), history, only_priced(history))

@@ -1,11 +1,29 @@
 """What the ready-made questions share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.scratch import scratch_folder
+from wattledger.model.features import split_train_test
+from wattledger.model.price_model import fit_price_model
+from wattledger.operators.panel import state_month_facts
+from wattledger.plans.dataset import EnergyData
+from wattledger.plans.training import Trained, save_trained
+from wattledger.scratch import materialize, scratch_folder
 from wattledger.sources.store import Store
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:
     """An empty store in the checkpoint folder, for a job that is run for its result alone."""
     return Store(scratch_folder(spark, purpose))
+
+
+def stored_panel_and_facts(data: EnergyData) -> tuple[DataFrame, DataFrame]:
+    """Both tables from one pass over the plant lines."""
+    panel = materialize(data.panel, "panel")
+    return panel, materialize(state_month_facts(panel, data.sector_prices), "facts")
+
+
+def train_and_reload(data: EnergyData, store: Store) -> Trained:
+    """Save a fitted model and both exports, and load them as a separate job would."""
+    panel, facts = stored_panel_and_facts(data)
+    save_trained(fit_price_model(split_train_test(facts)), panel, facts, store)
+    return Trained.load(store)

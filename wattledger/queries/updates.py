@@ -6,9 +6,7 @@ from wattledger.operators import revisions
 from wattledger.operators.panel import panel_states
 from wattledger.plans import incremental
 from wattledger.plans.dataset import EnergyData
-from wattledger.plans.training import Trained
-from wattledger.queries.scenarios import WhatIf
-from wattledger.queries.support import scratch_store
+from wattledger.queries.support import scratch_store, train_and_reload
 from wattledger.schemas import FUELS
 from wattledger.streaming import files, requests, state_months
 from wattledger.streaming import revisions as revision_stream
@@ -73,10 +71,9 @@ def stream_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers after streaming all requests past a saved model."""
-    what_if, runner = WhatIf(spark, data_dir), _runner(spark)
-    what_if.trained.save(runner.store)
-    trained = Trained.load(runner.store)
-    await_streams(requests.stream_scenario_answers(what_if.data.folder, trained, runner))
+    data, runner = EnergyData.at(spark, data_dir), _runner(spark)
+    trained = train_and_reload(data, runner.store)
+    await_streams(requests.stream_scenario_answers(data.folder, trained, runner))
     return requests.answers_table(runner.store).read()
 
 

@@ -1,4 +1,4 @@
-"""Decode one `.xlsx` or `.csv` file into rows of cells. Runs inside tasks; judges nothing."""
+"""Decode one `.xlsx` or `.csv` file into rows of cells. Runs inside tasks."""
 
 import csv
 import io

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import decimal_value, whole_value
+from wattledger.functions.reshape import computed_once
 from wattledger.sources.sheets import OK, has_any, sheet_blocks, sheet_table
 
 # The two sheets and the headers that each must have in its first row.
@@ -24,7 +25,9 @@ SHEET_HEADERS = {
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """Unpack both sheets of every workbook in one pass, for the functions below."""
-    return sheet_blocks(workbooks.select("workbook_id", "file_path", "content"), list(SHEET_HEADERS))
+    return sheet_blocks(
+        workbooks.select("workbook_id", "file_path", "content"), list(SHEET_HEADERS)
+    )
 
 
 def _sheet(decoded: DataFrame, name: str) -> DataFrame:
@@ -53,15 +56,14 @@ def unusable_sheets(decoded: DataFrame) -> DataFrame:
 
 def workbook_prices(decoded: DataFrame) -> DataFrame:
     """The price rows with `workbook_id` and `row_no`, typed and named like the raw price table."""
-    return _sheet(decoded, "prices").select(
-        "workbook_id",
-        "row_no",
+    typed = computed_once(
         *[whole_value(F.col(name)).alias(name) for name in ("year", "month")],
         F.col("stateDescription").alias("state_description"),
         F.col("sectorName").alias("sector_name"),
         *[decimal_value(F.col(name)).alias(name) for name in ("price", "customers", "revenue")],
         decimal_value(F.col("sales")).alias("sales_gwh"),
     )
+    return _sheet(decoded, "prices").select("workbook_id", "row_no", typed)
 
 
 def workbook_state_codes(decoded: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables and cells out of many workbooks and CSV files, which Spark has no reader for.
 
 Python only unpacks each file into blocks of rows. Every block carries its sheet's header, so Spark
-can match headers, pick columns and judge files without joining rows back to their file.
+can match headers, pick columns and vet files without joining rows back to their file.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -37,7 +37,10 @@ def read_file_folder(folder: Folder) -> DataFrame:
     """Every file below a folder as `file_id`, `file_path`, `received_at` and `content`."""
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(folder.path).selectExpr(
-        "xxhash64(path) AS file_id", "path AS file_path", "modificationTime AS received_at", "content"
+        "xxhash64(path) AS file_id",
+        "path AS file_path",
+        "modificationTime AS received_at",
+        "content",
     )
 
 

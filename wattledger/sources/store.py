@@ -100,23 +100,32 @@ class StoredTable:
             self.replace(self.read())
         self._write(rows, CHANGES)
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        locations = self.locations()
-        if not locations:
-            raise InputError(f"no finished table in {self.folder.path}")
-        rows = self._scan(locations)
-        if len(locations) == 1 or not self.key:
-            return rows
+    def _newest_rows(self, paths: list[str]) -> DataFrame:
+        if len(paths) == 1 or not self.key:
+            return self._scan(paths)
         version = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, VERSION_DIGITS)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         return (
-            rows.withColumn("_version", version)
+            self._scan(paths)
+            .withColumn("_version", version)
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_version", "_age")
         )
 
+    def read(self) -> DataFrame:
+        """The table as of its last finished write."""
+        locations = self.locations()
+        if not locations:
+            raise InputError(f"no finished table in {self.folder.path}")
+        *later, oldest = locations
+        if not (self.key and later and oldest.endswith(FULL)):
+            return self._newest_rows(locations)
+        # While the changed keys are few enough to broadcast, the full version is never shuffled.
+        full, changed = self._scan([oldest]), self._scan(later)
+        same_key = [full[name].eqNullSafe(changed[name]) for name in self.key]
+        return full.join(changed, same_key, "left_anti").unionByName(self._newest_rows(later))
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions at once, so that small ones do not wait for large ones."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.dates import utc_hour_start
-from wattledger.operators.scenarios import matched_month_prices, parse_requests, passed
+from wattledger.operators.scenarios import parse_requests, passed
 from wattledger.operators.similarity import closest_months
 from wattledger.plans.training import Trained
 from wattledger.scratch import held_in_memory, materialize
@@ -34,21 +34,21 @@ def _unanswered(requests: DataFrame, answers: StoredTable) -> DataFrame:
     if not answers.exists():
         return requests
     made = F.unix_micros("requested_at")
-    span = [F.timestamp_micros(F.lit(end)) for end in requests.agg(F.min(made), F.max(made)).first()]
+    ends = requests.agg(F.min(made), F.max(made)).first()
+    span = [F.timestamp_micros(F.lit(end)) for end in ends]
     earlier = answers.read().where(F.col("requested_at").between(*span))
     return requests.join(earlier, "scenario_id", "left_anti")
 
 
 def _answers(parsed: DataFrame, trained: Trained) -> DataFrame:
     scenarios = passed(parsed)
-    best = closest_months(scenarios, trained.panel, count=1)
-    priced = matched_month_prices(best, trained.facts, "left").selectExpr(
+    best = closest_months(scenarios, trained.history, count=1, carry=["all_sectors"]).selectExpr(
         "scenario_id", "date AS best_date", "all_sectors AS best_price"
     )
     return (
         parsed.select("scenario_id", "requested_at", "is_pass", "reason")
         .join(trained.model.estimate(scenarios), "scenario_id", "left")
-        .join(priced, "scenario_id", "left")
+        .join(best, "scenario_id", "left")
     )
 
 
@@ -56,7 +56,7 @@ def stream_scenario_answers(
     folder: Folder, trained: Trained, runner: StreamRunner
 ) -> list[StreamingQuery]:
     """Append the answer to each new request to `answers_table`, using a fixed model."""
-    states = materialize(trained.panel.select("state").distinct(), "states")
+    states = materialize(trained.states, "states")
     answers = answers_table(runner.store)
 
     def answer(batch: DataFrame) -> None:

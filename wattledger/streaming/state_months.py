@@ -63,8 +63,9 @@ def stream_state_month_facts(data: EnergyData, runner: StreamRunner) -> list[Str
     prices = clean_prices(
         runner.read(data.folder, "prices_raw"), data.input("state_codes"), data.price_years
     )
+    labels = modelled_prices(prices, data.input("inflation"))
     months = (
-        lines.unionByName(modelled_prices(prices, data.input("inflation")), allowMissingColumns=True)
+        lines.unionByName(labels, allowMissingColumns=True)
         .groupBy(*STATE_MONTH)
         .agg(*sum_per_fuel("coalesce(mwh, 0)"), *agreed_real_prices(), F.max("adj").alias("adj"))
         .where(F.coalesce(*FUELS).isNotNull() & F.isnotnull("adj"))
