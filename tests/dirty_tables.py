@@ -40,6 +40,7 @@ ODD_LEVELS = {2002: 0.0, 2009: NAN, 2019: INF, 2022: -1.0}
 ODD_CELLS = [".", " . ", "", "  ", None, " 12 ", "+3", "-4.5", "1e2", "2.5E-1", "7.", ".5", "-0"]
 BAD_CELLS = ["W", "1,204", "NaN", "12f", "5d", "Infinity", "1e999", "0x1p3", "1 2", "\t5", "5\n"]
 BAD_CELLS += ["..", "-", "e", "1e", "-.", "１２", "\u00a05", "1_000", "--1", "1.2.3"]
+SEPARATORS = [",", ", ", " ", "\t", "\u00a0", " \n", "\u2003", "\u3000,", "\x1f"]
 
 
 def _lines(rng: random.Random) -> list[dict]:
@@ -115,7 +116,9 @@ def _request_text(rng: random.Random) -> str | None:
     if rng.random() < 0.3:
         tokens[rng.randrange(9)] = rng.choice([*BAD_CELLS, "", "0", "1E3", "+.5", "3e15", "ZZ"])
     tokens = rng.choice([tokens] * 12 + [tokens[1:], [*tokens, ""], [*tokens, "1"]])
-    text = rng.choice([",", ", ", " ", "\t", "\u00a0", " \n", "\u2003", "\u3000,", "\x1f"]).join(tokens)
+    text = rng.choice(SEPARATORS).join(
+        tokens
+    )
     return rng.choice([text] * 20 + [f" {text}\u0085", None, "", "what would it cost?", text * 200])
 
 

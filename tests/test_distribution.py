@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
-from wattledger.operators import joins, ordering, profiling, similarity
+from wattledger.operators import ordering, profiling, similarity, skew
 from wattledger.queries import scenarios
 from wattledger.scratch import materialize
 
@@ -71,7 +71,7 @@ def test_quartiles_are_exact(spark, many_slices, size):
 
 def test_hot_key_is_split_and_finds_its_context_in_every_shard(spark, lopsided):
     context = spark.range(2000).selectExpr("int(id) AS value")
-    rows, repeated = joins.shard_hot_keys(lopsided, context, "value", "id", shard_rows=1000)
+    rows, repeated = skew.shard_hot_keys(lopsided, context, "value", "id", shard_rows=1000)
     sizes = rows.groupBy("value", "shard").count()
     assert sizes.agg(F.sum("count")).first()[0] == 30_000
     assert sizes.agg(F.max("count")).first()[0] < 1100
@@ -79,9 +79,9 @@ def test_hot_key_is_split_and_finds_its_context_in_every_shard(spark, lopsided):
 
 
 def test_keys_beyond_the_split_limit_stay_whole_and_lose_no_rows(spark, lopsided, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 3)
     context = spark.range(1000).selectExpr("int(id) AS value")
-    rows, repeated = joins.shard_hot_keys(lopsided, context, "value", "id", shard_rows=10)
+    rows, repeated = skew.shard_hot_keys(lopsided, context, "value", "id", shard_rows=10)
     assert rows.join(repeated, ["value", "shard"]).count() == 30_000
 
 
@@ -93,14 +93,14 @@ def test_search_gives_the_same_months_when_states_are_sharded(spark, dirty_dir,
 
 def test_small_lookup_is_broadcast(lopsided, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    joined = joins.join_lookup(lopsided, lopsided.groupBy("value").count(), "value")
+    joined = skew.join_lookup(lopsided, lopsided.groupBy("value").count(), "value")
     assert "BroadcastHashJoin" in executed_plan(joined)
 
 
 def test_large_lookup_is_shuffled_and_its_hot_key_split(
     lopsided, many_slices, configure, monkeypatch
 ):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -108,6 +108,6 @@ def test_large_lookup_is_shuffled_and_its_hot_key_split(
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    plan = executed_plan(joins.join_lookup(lopsided, lopsided.groupBy("value").count(), "value"))
+    plan = executed_plan(skew.join_lookup(lopsided, lopsided.groupBy("value").count(), "value"))
     assert "skew=true" in plan
     assert "BroadcastHashJoin" not in plan

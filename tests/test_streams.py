@@ -13,6 +13,7 @@ from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
 from tests.deliveries import yearly_file
 from tests.dirty_tables import FUEL_TYPES
+from wattledger.operators import skew
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import updates
 from wattledger.queries.support import train_and_reload
@@ -108,12 +109,14 @@ def test_facts_wait_for_both_sides(inbox, runner, dirty_dir):
     assert_same_rows(facts.read(), run_sql(SQL["state_month_facts"], dirty_dir))
 
 
-@pytest.mark.parametrize("stop_after", ["revision_log", "revised_prices"])
-def test_price_revisions(inbox, runner, dirty_dir, stop_after):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_price_revisions(inbox, runner, dirty_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+
     def start():
         return revisions.stream_price_revisions(inbox.data, runner)
 
-    stream_in_parts(inbox, "price_revisions", start, stop_after)
+    stream_in_parts(inbox, "price_revisions", start, "revised_prices")
     stored = revisions.revised_prices_table(runner.store).read()
     assert_same_rows(stored, run_sql(SQL["stream_price_revisions"], dirty_dir))
 
@@ -126,7 +129,7 @@ def test_request_outcomes_count_by_utc_hour(spark, inbox, store, dirty_dir, conf
         runner = StreamRunner(store, max_files_per_batch=1)
         return requests.stream_request_outcomes(inbox.data.folder, states, runner)
 
-    stream_in_parts(inbox, "scenario_requests", start, "request_log")
+    stream_in_parts(inbox, "scenario_requests", start, "request_outcomes")
     stored = requests.outcomes_table(store).read()
     assert_same_rows(stored, run_sql(SQL["stream_request_outcomes"], dirty_dir))
 

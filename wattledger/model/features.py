@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import join_lookup
 from wattledger.operators.ordering import with_row_number
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import FEATURES, MEASURES, STATE_MONTH
 
 FOLDS = 4

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from wattledger.functions.month_matching import CONSTANT_SPAN
 from wattledger.functions.numbers import each, round_thousands
 from wattledger.functions.reshape import row_per
-from wattledger.operators.joins import join_lookup
 from wattledger.operators.panel import zero_filled
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import FEATURES, STATE_MONTH
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import year_at_month_end
 from wattledger.functions.numbers import row_total
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import CENSUS_COUNTS, FUELS, MONTH_COLUMNS, STATE_MONTH, TARGETS
 
 

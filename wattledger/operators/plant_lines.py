@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import DECIMAL_CHARACTERS, finite
 from wattledger.functions.reshape import computed_once
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import FUELS, GENERATION_YEARS, MONTH_COLUMNS, PUMPED_STORAGE, YearRange
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import is_valid_month, month_start
 from wattledger.functions.numbers import finite
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import (
     PRICE_KEY,
     PRICE_MEASURES,

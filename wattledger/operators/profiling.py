@@ -7,26 +7,37 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.reshape import row_per
 from wattledger.operators.ordering import with_running_total
-from wattledger.schemas import FUELS, MONTH_COLUMNS
+from wattledger.schemas import MONTH_COLUMNS
 from wattledger.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 OUTPUT_QUANTILES = {**QUARTILES, "p99": 0.99}
 _SUMMARY = ("column_name", "value_count", "mean_value", "std_value", "min_value")
+_YEAR_AND_FUEL = ("year", "fuel_category")
 
-# A KLL sketch of this size misplaces a quantile by under 0.0002 of the rows in 99 of 100 runs.
-# The margin allowed for it is more than five times that.
-_SKETCH_SIZE = 16384
+# A KLL sketch of this size misplaces no quantile by more than 0.0004 of the rows in 99 of 100 runs.
+# For any one quantile the margin is over ten standard errors.
+_SKETCH_SIZE = 8192
 RANK_MARGIN = 0.001
 # A theta sketch keeps the 2**14 smallest hashes. It counts that many values exactly and more with
 # a standard error of 0.8%, and neither the order of the rows nor repeats can change its estimate.
 _THETA_BITS = 14
+# Sketches are large, so those of this many tasks are merged first, and then the results.
+_TASKS_PER_MERGE = 256
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
 
 
 def _sketch(value: str) -> str:
     return f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
 
 
+def _merged_sketch() -> Column:
+    return F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")
+
+
 def _sketched_quantiles(levels: Iterable[float]) -> Column:
     """An array of quantiles from the column `sketch`; null if it has seen no value."""
     ranks = ", ".join(f"{level!r}d" for level in levels)
@@ -47,15 +58,34 @@ def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _summaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, even of an empty table, with exact moments and a quantile sketch."""
-    statistics = {
-        "value_count": "count({})",
-        "mean_value": "avg({})",
-        "std_value": "stddev_samp({})",
-        "min_value": "min({})",
-        "max_value": "max({})",
-        "sketch": _sketch("{}"),
-    }
-    return _as_doubles(rows, columns).select(row_per("column_name", columns, **statistics))
+    statistics = row_per(
+        "column_name",
+        columns,
+        n="count({})",
+        mean="avg({})",
+        variance="var_pop({})",
+        low="min({})",
+        high="max({})",
+        sketch=_sketch("{}"),
+    )
+    parts = _as_doubles(rows, columns).withColumn("part", _merge_group()).groupBy("part")
+    whole = "OVER (PARTITION BY column_name)"
+    squares = "sum(n * (variance + pow(mean - overall, 2)))"
+    summaries = (
+        parts.agg(statistics)
+        .withColumn("overall", F.expr(f"try_divide(sum(n * mean) {whole}, sum(n) {whole})"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("value_count"),
+            F.max("overall").alias("mean_value"),
+            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            _merged_sketch(),
+        )
+    )
+    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    return names.join(summaries, "column_name", "left").fillna(0, ["value_count"])
 
 
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -154,31 +184,24 @@ def abs_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
-def _sketches_per_year_and_fuel(rows: DataFrame, **aggregates: str) -> DataFrame:
-    """Evaluate SQL aggregates per year and fuel, including fuels without a row in the year.
-
-    Spark sorts the input of sketch aggregates once a task holds more than 128 groups. Grouping by
-    year alone, with one filtered aggregate per fuel, stays below that.
-    """
-    filtered = {
-        name: f"{sql} FILTER (WHERE fuel_category = '{{}}')" for name, sql in aggregates.items()
-    }
-    return rows.groupBy("year").agg(row_per("fuel_category", FUELS, **filtered))
-
-
 def plant_output_quantiles(lines: DataFrame) -> DataFrame:
     """Count, extremes and sketched quantiles of single month cells, per year and fuel."""
-    cells = lines.select("year", "fuel_category", F.explode(F.array(*MONTH_COLUMNS)).alias("mwh"))
-    sketches = _sketches_per_year_and_fuel(
-        cells, sketch=_sketch("mwh"), min_mwh="min(mwh)", max_mwh="max(mwh)"
-    )
     return (
-        sketches.where("min_mwh IS NOT NULL")
+        lines.withColumn("part", _merge_group())
+        .select(*_YEAR_AND_FUEL, "part", F.explode(F.array(*MONTH_COLUMNS)).alias("mwh"))
+        .where(F.isnotnull("mwh"))
+        .groupBy(*_YEAR_AND_FUEL, "part")
+        .agg(
+            F.expr(_sketch("mwh")).alias("sketch"),
+            F.min("mwh").alias("min_mwh"),
+            F.max("mwh").alias("max_mwh"),
+        )
+        .groupBy(*_YEAR_AND_FUEL)
+        .agg(_merged_sketch(), F.min("min_mwh").alias("min_mwh"), F.max("max_mwh").alias("max_mwh"))
         .withColumn("quantiles", _sketched_quantiles(OUTPUT_QUANTILES.values()))
         .select(
-            "year",
-            "fuel_category",
-            F.expr("kll_sketch_get_n_double(sketch) AS value_count"),
+            *_YEAR_AND_FUEL,
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
             "min_mwh",
             *_named("quantiles", OUTPUT_QUANTILES),
             "max_mwh",
@@ -188,11 +211,16 @@ def plant_output_quantiles(lines: DataFrame) -> DataFrame:
 
 def reporting_counts(lines: DataFrame) -> DataFrame:
     """Per year and fuel, the number of lines and estimates of the distinct plants and states."""
-    sketches = _sketches_per_year_and_fuel(
-        lines,
-        line_count="count(*)",
-        plants=f"theta_sketch_agg(plant_id, {_THETA_BITS})",
-        states=f"theta_sketch_agg(state, {_THETA_BITS})",
+    counted = {"plants": "plant_id", "states": "state"}
+    sketches = [F.theta_sketch_agg(counted[name], _THETA_BITS).alias(name) for name in counted]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_BITS)).alias(name)
+        for name in counted
+    ]
+    return (
+        lines.withColumn("part", _merge_group())
+        .groupBy(*_YEAR_AND_FUEL, "part")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .groupBy(*_YEAR_AND_FUEL)
+        .agg(F.sum("lines").alias("line_count"), *estimates)
     )
-    estimates = {name: F.theta_sketch_estimate(name) for name in ("plants", "states")}
-    return sketches.where("line_count > 0").withColumns(estimates)

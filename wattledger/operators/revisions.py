@@ -40,11 +40,14 @@ def ignored_revisions(
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """Per key, the revision issued last (then the highest id), and the key's `revision_count`."""
+    """Per key, the revision issued last, then the one with the highest id.
+
+    `revision_count` counts the key's rows, so drop copies first if it matters.
+    """
     winner = F.max(F.struct("issued_at", "revision_id", *PRICE_MEASURES))
     return (
         revisions.groupBy(*PRICE_KEY)
-        .agg(winner.alias("winner"), F.count_distinct("revision_id").alias("revision_count"))
+        .agg(winner.alias("winner"), F.count("*").alias("revision_count"))
         .select(*PRICE_KEY, "winner.*", "revision_count")
     )
 

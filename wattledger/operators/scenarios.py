@@ -1,11 +1,13 @@
 """What-if requests: from typed text to scenarios, and from their matches to answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import decimal_value
 from wattledger.functions.reshape import row_per
-from wattledger.operators.joins import join_lookup
+from wattledger.operators.skew import drop_copies, join_lookup
 from wattledger.schemas import FEATURES, TARGETS
 
 SCENARIO_COLUMNS = ("scenario_id", *FEATURES, "state")
@@ -18,12 +20,13 @@ def _tokens(text: Column) -> Column:
     return F.when(text.contains(","), by_comma).otherwise(by_space)
 
 
-def parse_requests(requests: DataFrame, states: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, states: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per `scenario_id`, with `is_pass`, `reason`, the eight features and the `state`.
 
     `query_text` should give the MWh of the seven fuels, the population and one of the distinct
     `states`, in any case. Otherwise `reason` is the first of 'token_count', 'bad_number' and
-    'unknown_state' that applies, and the values are null. The request's own columns stay.
+    'unknown_state' that applies, and the values are null. The `keep` columns stay. Works on
+    streams too.
     """
     is_complete = F.size("tokens") == len(FEATURES) + 1
     numbers = {name: decimal_value(F.get("tokens", index)) for index, name in enumerate(FEATURES)}
@@ -32,8 +35,7 @@ def parse_requests(requests: DataFrame, states: DataFrame) -> DataFrame:
         requests.withColumn("tokens", _tokens(F.coalesce("query_text", F.lit(""))))
         .withColumn("tokens", F.when(is_complete, F.col("tokens")))
         .withColumns({**numbers, "state": F.upper(F.get("tokens", len(FEATURES)))})
-        .drop("tokens")
-        .dropDuplicates(["scenario_id"])
+        .select(*SCENARIO_COLUMNS, *keep)
     )
     reason = (
         F.when(F.isnull("state"), "token_count")
@@ -41,10 +43,11 @@ def parse_requests(requests: DataFrame, states: DataFrame) -> DataFrame:
         .when(F.isnull("is_known"), "unknown_state")
     )
     values = [f"if(reason IS NULL, {name}, null) AS {name}" for name in (*FEATURES, "state")]
+    known = states.selectExpr("state", "true AS is_known")
     return (
-        join_lookup(parsed, states.selectExpr("state", "true AS is_known"), "state", "left")
+        join_lookup(drop_copies(parsed, "scenario_id"), known, "state", "left")
         .withColumn("reason", reason)
-        .selectExpr(*requests.columns, "reason IS NULL AS is_pass", "reason", *values)
+        .selectExpr("scenario_id", *keep, "reason IS NULL AS is_pass", "reason", *values)
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from wattledger.functions import month_matching
-from wattledger.operators.joins import shard_hot_keys
+from wattledger.operators.skew import shard_hot_keys
 from wattledger.schemas import FEATURES, FUELS, STATE_MONTH
 
 SHARD_ROWS = 20_000

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groups that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ BROADCAST_BYTES = 10 * 2**20
 # Only the busiest keys are split, which bounds the broadcast of their shard counts. Any other key
 # holds less than 1 / MAX_SPLIT_KEYS of the rows and is handled whole.
 MAX_SPLIT_KEYS = 100_000
+# The number of tasks that share a hot key when a stream joins a lookup too large to broadcast.
+STREAM_LANES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,10 +23,29 @@ def join_lookup(
 
     A larger lookup gets a shuffle of its own. Adaptive execution splits a hot key over several
     tasks only where both sides of a join come straight from a shuffle, which a lookup that was
-    just aggregated by the join key would not.
+    just aggregated by the join key would not. Stateful streams run without adaptive execution, so
+    for a stream the key is salted instead.
     """
-    small = estimated_bytes(lookup) <= BROADCAST_BYTES
-    return rows.join(F.broadcast(lookup) if small else lookup.hint("rebalance"), on, how)
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on, how)
+    if not rows.isStreaming:
+        return rows.join(lookup.hint("rebalance"), on, how)
+    salted = rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES)
+    copies = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {STREAM_LANES - 1}))"))
+    keys = [on] if isinstance(on, str) else on
+    return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key`; on a stream, however much later the copies come.
+
+    A batch job combines copies in its map tasks, but a stream would send them all to one task. So
+    a stream first drops those that share an input partition, which spreads a hot key evenly.
+    """
+    if rows.isStreaming:
+        salted = rows.withColumn("_lane", F.spark_partition_id())
+        rows = salted.dropDuplicates([key, "_lane"]).drop("_lane")
+    return rows.dropDuplicates([key])
 
 
 def shard_hot_keys(

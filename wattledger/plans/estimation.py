@@ -16,15 +16,17 @@ def estimate_scenarios(requests: DataFrame, trained: Trained, store: Store) -> D
 
     Returns one summary row per request. A matched month without facts is stored with null prices.
     """
-    parsed = materialize(parse_requests(requests, trained.states), "requests")
+    as_typed = ["requested_at", "query_text"]
+    parsed = materialize(parse_requests(requests, trained.states, as_typed), "requests")
     scenarios = passed(parsed)
+    failed = parsed.where("NOT is_pass").select("scenario_id", *as_typed, "reason")
     requested = scenarios.select("state").distinct()
     stored = store.write_all(
         {
             "estimates": trained.model.estimate(scenarios),
             "matched_months": closest_months(scenarios, trained.history, carry=MEASURES),
             "typical_values": typical_values(trained.history).join(requested, "state", "left_semi"),
-            "failed_requests": parsed.where("NOT is_pass").select(*requests.columns, "reason"),
+            "failed_requests": failed,
         }
     )
     return answer_summary(

@@ -36,8 +36,7 @@ def parse_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as eight numbers and a state, or the reason why it is unusable."""
     data = EnergyData.at(spark, data_dir)
     states = materialize(panel_states(data.lines, data.input("census")), "states")
-    parsed = scenarios.parse_requests(data.input("scenario_requests"), states)
-    return parsed.drop("requested_at", "query_text")
+    return scenarios.parse_requests(data.input("scenario_requests"), states)
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond this many groups a task sorts its input to sketch it; years times fuels exceed 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # Streams keep state for every key, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole job compiles more classes than the default cache of 100 holds.
@@ -20,6 +27,6 @@ SETTINGS = {
 def build_session(
     name: str = "wattledger", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave `master` out under `spark-submit`."""
+    """Start or reuse a session; `settings` override ours. Omit `master` under `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -88,9 +88,11 @@ class StoredTable:
         """Make `rows` the whole table and return them as stored."""
         return self._write(rows, FULL)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without a key and return them as stored."""
-        return self._write(rows, CHANGES)
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Add a stream's batch to a table without a key, unless the last write already did."""
+        kind = f"batch{batch}-{CHANGES}"
+        if not any(name.endswith(kind) for name in self._live_versions()[:1]):
+            self._write(rows, kind)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, one per key, over stored rows of the same key. Repeating is harmless."""

@@ -58,7 +58,7 @@ def stream_generation_files(data: EnergyData, runner: StreamRunner) -> list[Stre
     deliveries = runner.store.table("deliveries", ["file_id", "fuel_category"])
     totals, quarantine = totals_table(runner.store), unusable_files_table(runner.store)
 
-    def take_in(files: DataFrame) -> None:
+    def take_in(files: DataFrame, _batch: int) -> None:
         with held_in_memory(decode_files(files, data.years)) as decoded:
             deliveries.upsert(_file_sums(decoded, data))
             unusable = decoded.where(~F.col("status").isin(OK, "superseded"))

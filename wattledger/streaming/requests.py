@@ -1,8 +1,6 @@
 """What-if requests as they arrive: each is answered and counted once, however often it comes.
 
-Spark's streaming `dropDuplicates` would hold every id in executor state forever and send all
-copies of a request to one task. Here copies are combined in the map tasks of each batch, and the
-memory of earlier requests is a stored table.
+A repeat may come at any time, so the streams' state keeps the id of every request, but no more.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from wattledger.plans.training import Trained
 from wattledger.scratch import held_in_memory, materialize
 from wattledger.sources.folders import Folder
 from wattledger.sources.store import Store, StoredTable
-from wattledger.streaming.runner import StreamRunner, log_and_recall
+from wattledger.streaming.runner import StreamRunner
 
 
 def answers_table(store: Store) -> StoredTable:
@@ -29,15 +27,9 @@ def outcomes_table(store: Store) -> StoredTable:
     return store.table("request_outcomes", ["hour_start", "outcome"])
 
 
-def _unanswered(requests: DataFrame, answers: StoredTable) -> DataFrame:
-    """Copies share their time, so only answers from the batch's time span need to be read."""
-    if not answers.exists():
-        return requests
-    made = F.unix_micros("requested_at")
-    ends = requests.agg(F.min(made), F.max(made)).first()
-    span = [F.timestamp_micros(F.lit(end)) for end in ends]
-    earlier = answers.read().where(F.col("requested_at").between(*span))
-    return requests.join(earlier, "scenario_id", "left_anti")
+def _new_requests(folder: Folder, states: DataFrame, runner: StreamRunner) -> DataFrame:
+    requests = runner.read(folder, "scenario_requests")
+    return parse_requests(requests, materialize(states, "states"), keep=["requested_at"])
 
 
 def _answers(parsed: DataFrame, trained: Trained) -> DataFrame:
@@ -56,33 +48,27 @@ def stream_scenario_answers(
     folder: Folder, trained: Trained, runner: StreamRunner
 ) -> list[StreamingQuery]:
     """Append the answer to each new request to `answers_table`, using a fixed model."""
-    states = materialize(trained.states, "states")
     answers = answers_table(runner.store)
 
-    def answer(batch: DataFrame) -> None:
-        fresh = parse_requests(_unanswered(batch, answers), states).drop("query_text")
-        with held_in_memory(fresh) as parsed:
-            answers.append(_answers(parsed, trained))
+    def answer(requests: DataFrame, batch: int) -> None:
+        with held_in_memory(requests) as parsed:
+            # The ids enter the state only as the batch is read, so a replay must read it too.
+            parsed.count()
+            answers.append_once(_answers(parsed, trained), batch)
 
-    return [runner.for_each_batch(runner.read(folder, "scenario_requests"), "answers", answer)]
+    return [runner.for_each_batch(_new_requests(folder, trained.states, runner), "answers", answer)]
 
 
 def stream_request_outcomes(
     folder: Folder, states: DataFrame, runner: StreamRunner
 ) -> list[StreamingQuery]:
     """Keep `outcomes_table` current. A late request counts in the hour in which it was made."""
-    states = materialize(states, "states")
-    log, counts = runner.store.table("request_log"), outcomes_table(runner.store)
-
-    def count(batch: DataFrame) -> None:
-        outcomes = parse_requests(batch, states).select(
-            "scenario_id",
+    counts = (
+        _new_requests(folder, states, runner)
+        .groupBy(
             utc_hour_start("requested_at").alias("hour_start"),
             F.coalesce("reason", F.lit("pass")).alias("outcome"),
         )
-        logged = log_and_recall(log, outcomes, counts.key)
-        requests = F.count_distinct("scenario_id").alias("requests")
-        counts.upsert(logged.groupBy(*counts.key).agg(requests))
-
-    requests = runner.read(folder, "scenario_requests")
-    return [runner.for_each_batch(requests, "request_outcomes", count)]
+        .agg(F.count("*").alias("requests"))
+    )
+    return [runner.keep_current(counts, outcomes_table(runner.store))]

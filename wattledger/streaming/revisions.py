@@ -1,13 +1,13 @@
 """The latest revised price of every key, while revisions arrive out of order and more than once."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.operators.revisions import clean_revisions, latest_revisions, with_real_price
+from wattledger.operators.skew import drop_copies
 from wattledger.plans.dataset import EnergyData
 from wattledger.schemas import PRICE_KEY
 from wattledger.sources.store import Store, StoredTable
-from wattledger.streaming.runner import StreamRunner, log_and_recall
+from wattledger.streaming.runner import StreamRunner
 
 _COLUMNS = (*PRICE_KEY, "revision_id", "issued_at", "price", "real_price", "revision_count")
 
@@ -20,15 +20,11 @@ def revised_prices_table(store: Store) -> StoredTable:
 def stream_price_revisions(data: EnergyData, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep `revised_prices_table` current.
 
-    Recognising a repeat at any later time takes a memory of every revision. That memory is the
-    stored `revision_log`, not executor state, and a batch recomputes only the keys it touches.
+    The state is each key's winner and count, and the ids seen so far: a repeat may come at any
+    time, so no id can be forgotten.
     """
-    log, table = runner.store.table("revision_log"), revised_prices_table(runner.store)
-
-    def take_in(batch: DataFrame) -> None:
-        winners = latest_revisions(log_and_recall(log, batch.distinct(), PRICE_KEY))
-        table.upsert(with_real_price(winners, data.input("inflation")).select(*_COLUMNS))
-
     raw = runner.read(data.folder, "price_revisions")
     revisions = clean_revisions(raw, data.input("state_codes"), data.price_years)
-    return [runner.for_each_batch(revisions, "revised_prices", take_in)]
+    winners = latest_revisions(drop_copies(revisions, "revision_id"))
+    prices = with_real_price(winners, data.input("inflation")).select(*_COLUMNS)
+    return [runner.keep_current(prices, revised_prices_table(runner.store))]

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattledger.operators.joins import join_lookup
 from wattledger.schemas import INPUT_SCHEMAS
 from wattledger.sources.folders import Folder
 from wattledger.sources.inputs import input_location
@@ -47,11 +46,14 @@ class StreamRunner:
         return writer.option("checkpointLocation", checkpoint.path).start()
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame], None]
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch of new or changed rows to `handle`, which must be idempotent."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-        return self._start(writer, name)
+        """Hand each batch of new or changed rows and its number to an idempotent `handle`."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name)
+
+    def keep_current(self, aggregate: DataFrame, table: StoredTable) -> StreamingQuery:
+        """Upsert the rows of a streaming aggregate into `table` whenever they change."""
+        return self.for_each_batch(aggregate, table.folder.name, lambda rows, _: table.upsert(rows))
 
     def append_files(self, rows: DataFrame, name: str) -> StreamingQuery:
         """Append each row exactly once to a plain Parquet folder in the store."""
@@ -68,12 +70,3 @@ def await_streams(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def log_and_recall(log: StoredTable, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Append a batch to a log, and return all logged rows of the keys that the batch touches.
-
-    A replayed batch is logged twice, so whatever is computed from the log must ignore repeats.
-    """
-    touched = log.append(batch).select(*key).distinct()
-    return join_lookup(log.read(), touched, key, "left_semi")

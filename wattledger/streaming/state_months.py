@@ -48,7 +48,7 @@ def stream_state_monthly(data: EnergyData, runner: StreamRunner) -> list[Streami
     )
     faulty = faulty_lines(raw, data.input("fuel_types"), data.years)
     return [
-        runner.for_each_batch(totals, "state_monthly", monthly_table(runner.store).upsert),
+        runner.keep_current(totals, monthly_table(runner.store)),
         runner.append_files(faulty, "quarantine/lines"),
     ]
 
@@ -71,4 +71,4 @@ def stream_state_month_facts(data: EnergyData, runner: StreamRunner) -> list[Str
         .where(F.coalesce(*FUELS).isNotNull() & F.isnotnull("adj"))
     )
     facts = zero_filled(population_panel(months, data.input("census"))).select(*FACTS_SCHEMA.names)
-    return [runner.for_each_batch(facts, "state_month_facts", facts_table(runner.store).upsert)]
+    return [runner.keep_current(facts, facts_table(runner.store))]
