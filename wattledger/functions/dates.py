@@ -23,11 +23,6 @@ def period_start(date: str, years: int) -> Column:
     return F.year(date) - F.year(date) % years
 
 
-def year_at_month_end(date: str) -> Column:
-    """The time in years at the end of the date's month, so December is the next whole year."""
-    return F.year(date) + F.month(date) / 12
-
-
 def utc_year(instant: str) -> Column:
     """The calendar year of a timestamp in UTC."""
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int")))

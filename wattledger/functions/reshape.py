@@ -11,8 +11,8 @@ from wattledger.schemas import FUELS
 def row_per(label: str, names: Iterable[str], **templates: str) -> Column:
     """A generator of one row per name: an unpivot of several column families at once.
 
-    Each template is SQL in which `{}` stands for the name. For example,
-    `row_per("target", TARGETS, actual="{}", predicted="predicted_{}")`.
+    Unlike `unpivot`, it keeps the rows' partitioning. Each template is SQL in which `{}` stands for
+    the name, as in `row_per("target", TARGETS, actual="{}", predicted="predicted_{}")`.
     """
     rows = []
     for name in names:

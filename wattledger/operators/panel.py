@@ -1,25 +1,27 @@
 """The state-month panel (generation and population) and the facts (panel and prices)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.dates import year_at_month_end
 from wattledger.functions.numbers import row_total
 from wattledger.operators.skew import join_lookup
 from wattledger.schemas import CENSUS_COUNTS, FUELS, MONTH_COLUMNS, STATE_MONTH, TARGETS
 
+# The time in years at the end of a row's month, so that December is the next whole year.
+_MONTH_END = "(year(date) + month(date) / 12)"
+
 
 def _complete(census: DataFrame) -> DataFrame:
     return census.dropna(subset=list(CENSUS_COUNTS))
 
 
-def _decade_line(time: Column, start: int) -> Column:
-    """The straight line through the counts of `start` and of ten years later.
+def _decade_line(start: int) -> str:
+    """SQL for the straight line through the counts of `start` and of ten years later.
 
     The result is truncated afterwards, so the order of these operations decides single persons.
     """
-    earlier = F.col(f"pop_{start}").cast("double")
-    return (F.col(f"pop_{start + 10}") - earlier) / 10 * (time - start) + earlier
+    earlier, later = f"double(pop_{start})", f"double(pop_{start + 10})"
+    return f"({later} - {earlier}) / 10 * ({_MONTH_END} - {start}) + {earlier}"
 
 
 def population_panel(monthly: DataFrame, census: DataFrame) -> DataFrame:
@@ -27,11 +29,9 @@ def population_panel(monthly: DataFrame, census: DataFrame) -> DataFrame:
 
     States without all three counts are left out; see `months_without_census`.
     """
-    time = year_at_month_end("date")
-    population = F.when(time <= 2010, _decade_line(time, 2000)).otherwise(_decade_line(time, 2010))
-    return join_lookup(monthly, _complete(census), "state").select(
-        *monthly.columns, population.cast("long").alias("population")
-    )
+    population = f"bigint(if({_MONTH_END} <= 2010, {_decade_line(2000)}, {_decade_line(2010)}))"
+    counted = join_lookup(monthly, _complete(census), "state")
+    return counted.selectExpr(*monthly.columns, f"{population} AS population")
 
 
 def panel_states(lines: DataFrame, census: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def _cell_value(cell: str) -> str:
 
 
 def _generating_fuels(fuel_types: DataFrame) -> DataFrame:
-    counts = F.col("fuel_category").isin(*FUELS) & (F.col("fuel_code") != PUMPED_STORAGE)
+    counts = f"fuel_category IN {FUELS} AND fuel_code != '{PUMPED_STORAGE}'"
     return fuel_types.where(counts).select("fuel_code", "fuel_category")
 
 
@@ -31,8 +31,8 @@ def clean_lines(
     other columns pass through. Repeated lines stay. Works on streams too.
     """
     # One scan over all twelve cells is much cheaper than a pattern match on each.
-    only_decimal_characters = F.concat_ws("", *MONTH_COLUMNS).rlike(DECIMAL_CHARACTERS)
-    wanted = raw.where(years.holds("year") & only_decimal_characters)
+    all_cells = f"concat_ws('', {', '.join(MONTH_COLUMNS)})"
+    wanted = raw.where(years.holds("year")).where(f"{all_cells} RLIKE r'{DECIMAL_CHARACTERS}'")
     categorized = join_lookup(wanted, _generating_fuels(fuel_types), "fuel_code")
     typed = categorized.select(
         *[name for name in categorized.columns if name not in MONTH_COLUMNS],

@@ -106,12 +106,12 @@ def with_price_level(prices: DataFrame, inflation: DataFrame, how: str = "inner"
 
 
 def _is_retail(sector: str) -> Column:
-    return F.col(sector).isNull() | ~F.col(sector).isin(*UNMODELLED_SECTORS)
+    return F.expr(f"{sector} IS NULL OR {sector} NOT IN {UNMODELLED_SECTORS}")
 
 
 def is_modelled(sector: str) -> Column:
     """Whether the column holds one of the four modelled sectors, exactly as written."""
-    return F.col(sector).isin(*TARGET_SECTORS.values())
+    return F.expr(f"{sector} IN {tuple(TARGET_SECTORS.values())}")
 
 
 def usable_prices(prices: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.dates import period_start
 from wattledger.functions.numbers import each, ratio_to_positive, row_ratios, row_total
+from wattledger.functions.reshape import row_per
 from wattledger.operators.national import KWH_PER_MWH, SEASONS_AFTER
 from wattledger.operators.ordering import top_per_group, with_dense_rank
 from wattledger.operators.panel import zero_filled
 from wattledger.schemas import FUELS, GREEN_FUELS, STATE_MONTH
 
 PERIOD_YEARS = 5
+EARLY_YEARS = range(2000, 2005)
+LATE_YEARS = range(2020, 2025)
 
 
 def generation_series(panel: DataFrame) -> DataFrame:
@@ -30,15 +33,16 @@ def state_mix_by_period(panel: DataFrame, period_years: int = PERIOD_YEARS) -> D
     )
 
 
-def green_growth_leaders(panel: DataFrame, early: int = 2000, late: int = 2020) -> DataFrame:
+def green_growth_leaders(
+    panel: DataFrame, early: range = EARLY_YEARS, late: range = LATE_YEARS
+) -> DataFrame:
     """Rank the states by their gain in mean monthly green MWh from one period to another."""
-    period, green = period_start("date", PERIOD_YEARS), row_total(GREEN_FUELS)
+    year, green = F.year("date"), row_total(GREEN_FUELS)
     gains = (
-        panel.where(period.isin(early, late))
-        .groupBy("state")
+        panel.groupBy("state")
         .agg(
-            F.avg(F.when(period == early, green)).alias("early_mwh"),
-            F.avg(F.when(period == late, green)).alias("late_mwh"),
+            F.avg(F.when(year.isin(*early), green)).alias("early_mwh"),
+            F.avg(F.when(year.isin(*late), green)).alias("late_mwh"),
         )
         .withColumn("gain_mwh", F.col("late_mwh") - F.col("early_mwh"))
         .where(F.col("gain_mwh").isNotNull())
@@ -86,7 +90,7 @@ def state_seasonal_peaks(panel: DataFrame, after_year: int = SEASONS_AFTER) -> D
         zero_filled(panel.where(F.year("date") > after_year))
         .groupBy("state", F.month("date").alias("month"))
         .agg(*each("sum", FUELS))
-        .unpivot(["state", "month"], list(FUELS), "fuel", "mwh")
+        .select("state", "month", row_per("fuel", FUELS, mwh="{}"))
         .withColumn("level", F.round("mwh", 3))
     )
     return (

@@ -5,10 +5,12 @@
     prices_raw -> prices -> sector_prices ----------------+
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.operators.generation import state_monthly
 from wattledger.operators.panel import join_prices, population_panel, priced_history, zero_filled
@@ -65,6 +67,11 @@ class EnergyData:
         """`state_monthly` with each month's population."""
         return population_panel(self.state_monthly, self.input("census"))
 
+    def panel_of(self, years: Iterable[int]) -> DataFrame:
+        """The panel for just these years, so that the scan of the raw lines can skip the others."""
+        lines = self.lines.where(F.col("year").isin(*years))
+        return population_panel(state_monthly(lines), self.input("census"))
+
     @cached_property
     def prices(self) -> DataFrame:
         """The clean nominal prices."""

@@ -7,6 +7,11 @@ from wattledger.operators.clustering import cluster_fuel_mixes
 from wattledger.plans.dataset import EnergyData
 
 
+def _seasonal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = EnergyData.at(spark, data_dir)
+    return data.panel_of(range(national.SEASONS_AFTER + 1, data.years.last + 1))
+
+
 def national_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation per month over all states and fuels."""
     return national.national_monthly_total(EnergyData.at(spark, data_dir).panel)
@@ -24,12 +29,12 @@ def monthly_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's generation by month of the year, in comparable standard scores."""
-    return national.seasonal_profile(EnergyData.at(spark, data_dir).panel)
+    return national.seasonal_profile(_seasonal_panel(spark, data_dir))
 
 
 def seasonal_peak_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's generation by month of the year, relative to its strongest month."""
-    return national.seasonal_peak_ratio(EnergyData.at(spark, data_dir).panel)
+    return national.seasonal_peak_ratio(_seasonal_panel(spark, data_dir))
 
 
 def per_capita_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,8 @@ def state_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which states added the most green generation between the early 2000s and 2020s."""
-    return states.green_growth_leaders(EnergyData.at(spark, data_dir).panel)
+    compared = [*states.EARLY_YEARS, *states.LATE_YEARS]
+    return states.green_growth_leaders(EnergyData.at(spark, data_dir).panel_of(compared))
 
 
 def fuel_share_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def state_per_capita_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_seasonal_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest and the weakest month for each fuel in each state."""
-    return states.state_seasonal_peaks(EnergyData.at(spark, data_dir).panel)
+    return states.state_seasonal_peaks(_seasonal_panel(spark, data_dir))
 
 
 def decade_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ class YearRange:
 
     def holds(self, column: str) -> Column:
         """Whether the year in `column` lies in the range."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= {self.first:d} AND {column} <= {self.last:d}")
 
 
 GENERATION_YEARS = YearRange(2001, 2023)

@@ -10,6 +10,7 @@ A stopped job therefore leaves the old table or the new one, never a mix. Nothin
 `StoredTable.superseded` lists what a retention policy may remove. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from wattledger.sources.folders import Folder
 from wattledger.sources.inputs import InputError
 
+log = logging.getLogger(__name__)
+
 FULL = "full"
 CHANGES = "changes"
 COMPLETE = "_SUCCESS"
@@ -73,6 +76,7 @@ class StoredTable:
         version = self.folder / f"{number:0{VERSION_DIGITS}d}-{kind}"
         write(version.path)
         version.mark(COMPLETE)
+        log.info("stored %s", version.path)
         return version.path
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
