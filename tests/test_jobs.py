@@ -119,6 +119,14 @@ def test_estimation_stores_every_part_of_the_answer(dirty_dir, trained, store):
     assert_same_rows(store.read("typical_values"), run_sql(typical, dirty_dir))
 
 
+def test_requests_typed_on_the_command_line(trained, store):
+    typed = ["9000, 0, 500, 0, 20, 70, 300, 9500000, vl", "how much?"]
+    assert run("what-if", *typed, trained=trained, output=store.folder.path) == 0
+    assert_same_rows(store.read("estimates").select("scenario_id", "state"), [(1, "VL")])
+    assert store.read("matched_months").count() == 5
+    assert store.read("failed_requests").first().reason == "token_count"
+
+
 def test_refresh_resumes_after_a_stop(spark, dirty_dir, store):
     def stop(*_):
         raise RuntimeError("stopped")

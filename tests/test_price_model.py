@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from wattledger.errors import InputError
 from wattledger.model import evaluation, robust, validation
 from wattledger.model.features import split_train_test
 from wattledger.model.price_model import PriceModel, fit_price_model
 from wattledger.schemas import FEATURES, FUELS, TARGETS
-from wattledger.sources.inputs import InputError
 
 SLOPES = np.linspace(-2e-5, 3e-5, len(FEATURES))
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tests.builders import frame, write_inputs
 from tests.compare import assert_same_rows
 from wattledger import scratch
+from wattledger.errors import InputError
 from wattledger.schemas import PANEL_SCHEMA
 from wattledger.sources import store as store_module
 from wattledger.sources.csv_exports import read_export, write_export
 from wattledger.sources.folders import Folder
-from wattledger.sources.inputs import InputError, check_inputs, check_unique_key
+from wattledger.sources.inputs import check_inputs, check_unique_key
 
 
 def pairs(spark, **values):
@@ -78,10 +79,23 @@ def test_csv_export_loses_nothing_and_is_replaced_by_the_next(spark, store):
     assert first.startswith(" a ,2001-02-01,0.30000000000000004,,0.0,")
 
 
+HEADER = ",".join(PANEL_SCHEMA.names) + "\n"
+SWAPPED_HEADER = HEADER.replace("solar,wind", "wind,solar")
+CSV_ROW = "VL,2001-01-01,1,2,3,4,5,6,7,8\n"
+
+
+def test_csv_with_another_header_is_refused_at_once(spark, tmp_path):
+    (tmp_path / "panel.csv").write_text(SWAPPED_HEADER + CSV_ROW)
+    with pytest.raises(InputError, match="has the header"):
+        read_export(Folder(spark, str(tmp_path / "panel.csv")), PANEL_SCHEMA)
+    with pytest.raises(InputError, match="does not exist"):
+        read_export(Folder(spark, str(tmp_path / "absent")), PANEL_SCHEMA)
+
+
 @pytest.mark.parametrize("columns", [["*"], ["state"]])
-def test_csv_with_another_header_is_refused(spark, tmp_path, columns):
-    swapped = ",".join(PANEL_SCHEMA.names).replace("solar,wind", "wind,solar")
-    (tmp_path / "panel.csv").write_text(f"{swapped}\nVL,2001-01-01,1,2,3,4,5,6,7,8\n")
+def test_one_wrong_header_among_good_files_fails_the_read(spark, tmp_path, columns):
+    (tmp_path / "a.csv").write_text(HEADER + CSV_ROW * 9)
+    (tmp_path / "b.csv").write_text(SWAPPED_HEADER + CSV_ROW)
     with pytest.raises(Exception, match="header does not conform"):
         read_export(Folder(spark, str(tmp_path)), PANEL_SCHEMA).select(*columns).collect()
 

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batches, their order, stops and replays."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -145,7 +146,7 @@ def test_each_request_is_answered_once(spark, inbox, runner, dirty_dir):
     assert_same_rows(requests.answers_table(runner.store).read(), in_one_batch)
 
 
-def test_running_stream_picks_up_new_files(inbox, store, dirty_dir):
+def test_running_stream_picks_up_new_files_however_old(inbox, store, dirty_dir):
     inbox.deliver("price_revisions", 0, 1)
     (query,) = revisions.stream_price_revisions(inbox.data, StreamRunner(store, every_seconds=1))
     try:
@@ -153,6 +154,7 @@ def test_running_stream_picks_up_new_files(inbox, store, dirty_dir):
         # Files whose names start with an underscore are not read while they are being written.
         late = inbox.folder / "price_revisions.parquet" / "_late.parquet"
         shutil.copy(dirty_dir / "price_revisions.parquet", late)
+        os.utime(late, (1e9, 1e9))
         late.rename(late.with_name("late.parquet"))
         query.processAllAvailable()
     finally:

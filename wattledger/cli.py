@@ -6,7 +6,9 @@ from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.errors import InputError
 from wattledger.model.features import SEED
 from wattledger.plans import cleaning, estimation, incremental, refresh, reports, training
 from wattledger.plans.dataset import EnergyData
@@ -16,7 +18,7 @@ from wattledger.session import build_session
 from wattledger.sources import lookup_workbook
 from wattledger.sources.csv_exports import read_export
 from wattledger.sources.folders import Folder
-from wattledger.sources.inputs import InputError, input_location, standard_fuel_types
+from wattledger.sources.inputs import input_location, standard_fuel_types
 from wattledger.sources.sheets import read_file_folder
 from wattledger.sources.store import Store, StoredTable
 from wattledger.streaming import files, requests, revisions, state_months
@@ -48,6 +50,7 @@ OPTIONS = {
     "--through": {"type": int, "help": "last year of arrival that is complete"},
     "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
     "--max-files": {"type": int, "help": "most input files per batch"},
+    "requests": {"nargs": "+", "help": "MWh of the seven fuels, population and state, as one text"},
     "stream": {"choices": TABLE_STREAMS},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -134,6 +137,15 @@ def estimate(spark: SparkSession, args: Namespace) -> DataFrame:
     return estimation.estimate_scenarios(data.input("scenario_requests"), trained, store)
 
 
+def what_if(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the what-if requests typed on the command line."""
+    typed = spark.tvf.posexplode(F.lit(args.requests)).selectExpr(
+        "bigint(pos + 1) AS scenario_id", "current_timestamp() AS requested_at", "col AS query_text"
+    )
+    trained = training.Trained.load(Store.at(spark, args.trained))
+    return estimation.estimate_scenarios(typed, trained, Store.at(spark, args.output))
+
+
 def refresh_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, train and estimate as one chain that can resume after a stop."""
     store = Store.at(spark, args.output)
@@ -191,6 +203,7 @@ COMMANDS = {
     diagnose: ("--input", "--cleaned", "--output", "--seed"),
     dashboard: ("--panel", "--output"),
     estimate: ("--input", "--trained", "--output"),
+    what_if: ("requests", "--trained", "--output"),
     refresh_all: ("--input", "--output", "--run", *YEARS),
     load_batches: ("--input", "--output", "--through", *YEARS),
     apply_revisions: ("--input", "--output", *YEARS),
@@ -225,5 +238,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if result is not None:
-        result.show()
+        result.show(truncate=False)
     return 0

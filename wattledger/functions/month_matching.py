@@ -45,7 +45,8 @@ def _patterns(values: np.ndarray, months: np.ndarray) -> np.ndarray:
 
 def _highest(correlations: np.ndarray, count: int) -> Matches:
     """Rank at nine decimals, so that rounding noise cannot split a tie."""
-    chosen = _best(np.rint(np.fmax(correlations, _UNDEFINED) * 1e9), count)
+    merit = np.fmax(correlations, _UNDEFINED)
+    chosen = _best(merit.round(9, out=merit), count)
     return chosen, np.clip(np.take_along_axis(correlations, chosen, axis=1), -1.0, 1.0)
 
 

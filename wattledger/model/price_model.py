@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import InputError
 from wattledger.functions.numbers import round_cents
 from wattledger.model.features import STATE_PREFIX, with_state_slot
 from wattledger.model.least_squares import TERMS, Fit, fit_each, linear_sql
 from wattledger.operators.skew import join_lookup
 from wattledger.schemas import TARGETS
 from wattledger.scratch import materialize
-from wattledger.sources.inputs import InputError
 from wattledger.sources.store import StoredTable
 
 

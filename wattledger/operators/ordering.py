@@ -3,6 +3,7 @@
 A window partitioned by year or by decade sends every state through a single task. Here the rows
 are range-partitioned in sort order instead. Each slice is numbered on its own and then shifted by
 what the slices before it hold, so only one row per slice and group ever meets in a window.
+These rows, at most slices plus groups, are then broadcast, so the groups must be few, like years.
 """
 
 from collections.abc import Sequence
@@ -36,7 +37,7 @@ def _with_offsets(sliced: DataFrame, groups: Sequence[str], size: Column) -> Dat
         size.alias("_size"), F.min("_serial").alias("_first")
     )
     offset = _sum_of_earlier("_size", Window.partitionBy(*groups).orderBy("_slice"))
-    return sliced.join(slices.withColumn("_offset", offset), [*groups, "_slice"])
+    return sliced.join(F.broadcast(slices.withColumn("_offset", offset)), [*groups, "_slice"])
 
 
 def with_row_number(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -75,7 +76,7 @@ def with_dense_rank(
     )
     in_slice = Window.partitionBy(*groups, "_slice").orderBy("_value")
     rank = F.col("_offset") + F.dense_rank().over(in_slice)
-    return sliced.join(offsets, [*groups, "_slice"]).select(
+    return sliced.join(F.broadcast(offsets), [*groups, "_slice"]).select(
         *rows.columns, rank.cast("int").alias(name)
     )
 

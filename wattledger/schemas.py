@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from wattledger.errors import InputError
+
 FUELS = ("fossil", "geo", "hydro", "nuclear", "secondary", "solar", "wind")
 GREEN_FUELS = ("geo", "hydro", "solar", "wind")
 
@@ -77,7 +79,7 @@ class YearRange:
 
     def __post_init__(self) -> None:
         if not 1900 <= self.first <= self.last <= 2200:
-            raise ValueError(f"{self.first} to {self.last} is not a range within 1900 to 2200")
+            raise InputError(f"{self.first} to {self.last} is not a range within 1900 to 2200")
 
     def holds(self, column: str) -> Column:
         """Whether the year in `column` lies in the range."""

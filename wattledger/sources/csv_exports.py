@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wattledger.errors import InputError
 from wattledger.sources.folders import Folder
 from wattledger.sources.store import StoredTable
 
@@ -27,8 +28,12 @@ def write_export(rows: DataFrame, folder: Folder, schema: StructType) -> str:
 def read_export(folder: Folder, schema: StructType) -> DataFrame:
     """Read the current export in `folder`, or plain CSV files there, with a declared schema.
 
-    A file whose header differs from the schema, or a value of the wrong type, fails the read.
+    One header is checked at once. Any other file whose header differs from the schema, and any
+    value of the wrong type, fails the job that reads it.
     """
-    paths = StoredTable(folder).locations() or [folder.path]
+    paths = StoredTable(folder).locations() or [folder.existing_path()]
+    first_line, header = folder.spark.read.text(paths).first(), ",".join(schema.names)
+    if first_line is not None and first_line.value != header:
+        raise InputError(f"{folder.path} has the header {first_line.value!r}, not {header!r}")
     reader = folder.spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from wattledger.errors import InputError
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -29,6 +31,12 @@ class Folder:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
+    def existing_path(self) -> str:
+        """The path, after checking that something is there."""
+        if not self.exists():
+            raise InputError(f"{self.path} does not exist")
+        return self.path
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         file_system, path = self._hadoop()

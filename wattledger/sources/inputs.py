@@ -6,14 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.errors import InputError
 from wattledger.schemas import FUEL_CODES, INPUT_SCHEMAS
 from wattledger.sources.folders import Folder
 
 
-class InputError(ValueError):
-    """An input is missing or cannot be what a job needs."""
-
-
 def input_location(folder: Folder, name: str) -> Folder:
     """Where the input table of that name lies."""
     return folder / f"{name}.parquet"

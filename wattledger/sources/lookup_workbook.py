@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.errors import InputError
 from wattledger.functions.numbers import decimal_value, whole_value
 from wattledger.schemas import CENSUS_COUNTS
-from wattledger.sources.inputs import InputError
 from wattledger.sources.sheets import OK, has_any, sheet_blocks, sheet_table
 
 INFLATION_SHEET = "Sheet1"

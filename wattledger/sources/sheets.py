@@ -36,7 +36,7 @@ _CELL = pa.schema(
 def read_file_folder(folder: Folder) -> DataFrame:
     """Every file below a folder as `file_id`, `file_path`, `received_at` and `content`."""
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(folder.path).selectExpr(
+    return reader.load(folder.existing_path()).selectExpr(
         "xxhash64(path) AS file_id",
         "path AS file_path",
         "modificationTime AS received_at",

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattledger.errors import InputError
 from wattledger.sources.folders import Folder
-from wattledger.sources.inputs import InputError
 
 log = logging.getLogger(__name__)
 

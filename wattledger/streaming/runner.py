@@ -30,7 +30,8 @@ class StreamRunner:
 
     def read(self, folder: Folder, name: str) -> DataFrame:
         """An input table as a stream of its files, with its declared schema."""
-        reader = folder.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # By default Spark ignores a new file that is dated a week before the newest it has seen.
+        reader = folder.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         location = input_location(folder, name)
