@@ -69,17 +69,16 @@ def state_month_facts(panel: DataFrame, sector_prices: DataFrame) -> DataFrame:
 
 
 def priced_history(panel: DataFrame, prices: DataFrame) -> DataFrame:
-    """The whole zero-filled panel, with the prices of the facts or of `sector_prices` added.
+    """The panel and the facts in one table, from the panel and `sector_prices` or the facts.
 
-    Its rows with prices are the facts; in the other months all four prices are null.
+    A month with any price has all four, gaps as 0; in the other months all four are null.
     """
-    labels = zero_filled(prices.select(*STATE_MONTH, *TARGETS))
-    return zero_filled(panel).join(labels, STATE_MONTH, "left")
+    return panel.join(zero_filled(prices.select(*STATE_MONTH, *TARGETS)), STATE_MONTH, "left")
 
 
-def only_priced(history: DataFrame) -> DataFrame:
-    """The rows of `priced_history`, or of matches that carry its prices, that are facts."""
-    return history.dropna(subset=list(TARGETS))
+def only_facts(history: DataFrame) -> DataFrame:
+    """The facts among the rows of `priced_history`, or of matches that carry its columns."""
+    return zero_filled(history.dropna(subset=list(TARGETS)))
 
 
 def state_coverage(panel: DataFrame, sector_prices: DataFrame) -> DataFrame:

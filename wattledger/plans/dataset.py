@@ -96,5 +96,5 @@ class EnergyData:
 
     @cached_property
     def history(self) -> DataFrame:
-        """The facts, and the rest of the panel with null prices."""
+        """The whole panel, with the prices of the months that are facts."""
         return priced_history(self.panel, self.sector_prices)

@@ -7,7 +7,7 @@ from wattledger.model.features import split_train_test
 from wattledger.model.price_model import PriceModel, fit_price_model
 from wattledger.operators import scenarios, similarity
 from wattledger.operators.history import standardize_scenarios, state_statistics
-from wattledger.operators.panel import only_priced, panel_states
+from wattledger.operators.panel import only_facts, panel_states
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries.support import scratch_store
 from wattledger.schemas import MEASURES, TARGETS
@@ -29,7 +29,7 @@ def _search_inputs(
 
 
 def _fit(history: DataFrame) -> PriceModel:
-    return fit_price_model(split_train_test(only_priced(history)))
+    return fit_price_model(split_train_test(only_facts(history)))
 
 
 def parse_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def closest_months_prefiltered(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_month_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual generation and prices of each scenario's closest months."""
     asked, history = _search_inputs(spark, data_dir, with_prices=True)
-    return only_priced(similarity.closest_months(asked, history, carry=MEASURES))
+    return only_facts(similarity.closest_months(asked, history, carry=MEASURES))
 
 
 def prefiltered_month_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual generation and prices of the closest months among those near in population."""
     asked, history = _search_inputs(spark, data_dir, with_prices=True)
-    return only_priced(similarity.closest_months_prefiltered(asked, history, carry=MEASURES))
+    return only_facts(similarity.closest_months_prefiltered(asked, history, carry=MEASURES))
 
 
 def scenario_history_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def scenario_history_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_siting_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by what a new solar or wind producer would earn there."""
     history = materialize(EnergyData.at(spark, data_dir).history, "history")
-    return siting.green_siting_ranking(_fit(history), history, only_priced(history))
+    return siting.green_siting_ranking(_fit(history), history, only_facts(history))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.model.features import split_train_test
 from wattledger.model.price_model import fit_price_model
-from wattledger.operators.panel import state_month_facts
+from wattledger.operators.panel import only_facts
 from wattledger.plans.dataset import EnergyData
 from wattledger.plans.training import Trained, save_trained
+from wattledger.schemas import TARGETS
 from wattledger.scratch import materialize, scratch_folder
 from wattledger.sources.store import Store
 
@@ -17,9 +18,9 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
 
 
 def stored_panel_and_facts(data: EnergyData) -> tuple[DataFrame, DataFrame]:
-    """Both tables from one pass over the plant lines."""
-    panel = materialize(data.panel, "panel")
-    return panel, materialize(state_month_facts(panel, data.sector_prices), "facts")
+    """Both tables from one pass over the inputs."""
+    history = materialize(data.history, "history")
+    return history.drop(*TARGETS), only_facts(history)
 
 
 def train_and_reload(data: EnergyData, store: Store) -> Trained:
