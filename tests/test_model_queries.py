@@ -7,12 +7,20 @@ import pytest
 from tests import brute_force
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
-from wattledger.queries import jobs, model, scenarios, updates
 from wattledger.schemas import FEATURES, TARGETS
 
 PRICES = list(TARGETS)
 
 
+def of_query(name: str):
+    return pytest.mark.parametrize("name", [name])
+
+
+@pytest.fixture
+def result(query_result, name, data_dir):
+    return query_result(name, data_dir)
+
+
 def by_sql(name: str, data_dir: str) -> pd.DataFrame:
     return run_sql(SQL[name], data_dir).to_pandas()
 
@@ -46,21 +54,25 @@ def matches(data_dir, facts):
     return found.merge(facts, on=["state", "date"], how="left")
 
 
-def test_coefficients(spark, data_dir, dense):
-    assert_same_rows(model.model_coefficients(spark, data_dir), dense.table(), 1e-7, 1e-16)
+@of_query("model_coefficients")
+def test_coefficients(result, dense):
+    assert_same_rows(result, dense.table(), 1e-7, 1e-16)
 
 
-def test_actual_vs_predicted(spark, data_dir, comparison):
-    assert_same_rows(model.actual_vs_predicted(spark, data_dir), comparison, rtol=0)
+@of_query("actual_vs_predicted")
+def test_actual_vs_predicted(result, comparison):
+    assert_same_rows(result, comparison, rtol=0)
 
 
-def test_holdout_errors(spark, data_dir, comparison):
+@of_query("holdout_errors")
+def test_holdout_errors(result, comparison):
     held_out = comparison[comparison.is_test]
     expected = held_out.assign(log_percent_error=2 + np.log10(held_out.relative_error))
-    assert_same_rows(model.holdout_errors(spark, data_dir), expected, atol=1e-7)
+    assert_same_rows(result, expected, atol=1e-7)
 
 
-def test_error_histograms(spark, data_dir, comparison):
+@of_query("error_histograms")
+def test_error_histograms(result, comparison):
     usable = comparison[comparison.relative_error >= 1e-9]
     expected = []
     scopes = [("test", usable[usable.is_test], 2, 20), ("all", usable, 0, 50)]
@@ -70,10 +82,11 @@ def test_error_histograms(spark, data_dir, comparison):
         for target in TARGETS:
             counts = np.histogram(values[rows.target == target], edges)[0]
             expected += [(scope, target, n + 1, *edges[n : n + 2], counts[n]) for n in range(bins)]
-    assert_same_rows(model.error_histograms(spark, data_dir), expected, atol=1e-6)
+    assert_same_rows(result, expected, atol=1e-6)
 
 
-def test_error_by_price_band(spark, data_dir, comparison):
+@of_query("error_by_price_band")
+def test_error_by_price_band(result, comparison):
     rows = comparison[comparison.actual != 0]
     rows = rows.assign(band_start=rows.actual // 5 * 5, squared=(rows.actual - rows.predicted) ** 2)
     expected = rows.groupby(["target", "band_start"], as_index=False).agg(
@@ -82,20 +95,22 @@ def test_error_by_price_band(spark, data_dir, comparison):
         mean_predicted=("predicted", "mean"),
         rmse=("squared", lambda squares: squares.mean() ** 0.5),
     )
-    assert_same_rows(model.error_by_price_band(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_cross_validated_metrics(spark, data_dir, facts):
+@of_query("cross_validated_metrics")
+def test_cross_validated_metrics(result, facts):
     expected = []
     for fold in range(4):
         train, test = facts[facts.fold != fold], facts[facts.fold == fold]
         scores = brute_force.rmse_and_r2(brute_force.DenseModel(train, facts.state), test)
         for target, rmse, r2 in zip(TARGETS, *scores, strict=True):
             expected.append((fold, target, len(train), len(test), rmse, r2))
-    assert_same_rows(model.cross_validated_metrics(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_yearly_backtest(spark, data_dir, facts):
+@of_query("yearly_backtest")
+def test_yearly_backtest(result, facts):
     years, expected = pd.to_datetime(facts.date).dt.year, []
     for year in sorted(set(years[years > 2010])):
         train = facts[years < year]
@@ -105,13 +120,14 @@ def test_yearly_backtest(spark, data_dir, facts):
         baseline = np.sqrt(((test[PRICES].to_numpy() - means) ** 2).mean(axis=0))
         for target, *errors in zip(TARGETS, rmse, baseline, strict=True):
             expected.append((year, target, len(train), len(test), *errors))
-    assert_same_rows(model.yearly_backtest(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_robust_fit_is_within_a_thousandth_of_the_least_loss(spark, data_dir, facts, dense):
+@of_query("robust_price_fit")
+def test_robust_fit_is_within_a_thousandth_of_the_least_loss(result, facts, dense):
     train = facts[~facts.is_test]
     plain_errors = train[PRICES] - dense.predict(train)
-    rows = model.robust_price_fit(spark, data_dir).collect()
+    rows = list(result.to_pandas().itertuples())
     assert sorted(row.target for row in rows) == PRICES
     for row in rows:
         least = brute_force.huber_lower_bound(dense.design(train), train[row.target].to_numpy())
@@ -121,15 +137,17 @@ def test_robust_fit_is_within_a_thousandth_of_the_least_loss(spark, data_dir, fa
         assert row.test_mae > 0
 
 
-def test_training_job_metrics(spark, data_dir, facts, dense):
+@of_query("price_model_training_job")
+def test_training_job_metrics(result, facts, dense):
     rmse, r2 = brute_force.rmse_and_r2(dense, facts[facts.is_test])
     sizes = (~facts.is_test).sum(), facts.is_test.sum()
     expected = [(target, *sizes, a, b) for target, a, b in zip(TARGETS, rmse, r2, strict=True)]
     expected.append(("overall", *sizes, np.sqrt((rmse**2).mean()), r2.mean()))
-    assert_same_rows(jobs.price_model_training_job(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_diagnostics_job_error_bands(spark, data_dir, comparison):
+@of_query("model_diagnostics_job")
+def test_diagnostics_job_error_bands(result, comparison):
     names = ["under_1", "1_to_10", "10_to_100", "over_100"]
     bands = pd.cut(comparison.relative_error, [0, 0.01, 0.1, 1, np.inf], right=False, labels=names)
     expected = (
@@ -138,10 +156,11 @@ def test_diagnostics_job_error_bands(spark, data_dir, comparison):
         .agg(row_count=("is_test", "size"), test_rows=("is_test", "sum"))
     )
     expected["share"] = expected.row_count / (len(comparison) / 4)
-    assert_same_rows(jobs.model_diagnostics_job(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_green_siting_ranking(spark, data_dir, facts, dense):
+@of_query("green_siting_ranking")
+def test_green_siting_ranking(result, data_dir, facts, dense):
     panel = by_sql("population_panel", data_dir).fillna(0).sort_values("date")
     latest = panel[panel.state.isin(facts.state)].groupby("state").tail(12)
     base = latest.groupby("state", as_index=False)[list(FEATURES)].mean()
@@ -151,24 +170,27 @@ def test_green_siting_ranking(spark, data_dir, facts, dense):
         offer = base.assign(fuel=fuel, base_price=dense.predict(base)[:, 0], entry_price=entry)
         position = offer.entry_price.round(6).rank(method="first", ascending=False)
         offers.append(offer.assign(monthly_revenue=entry * 100_000, position=position))
-    assert_same_rows(scenarios.green_siting_ranking(spark, data_dir), pd.concat(offers))
+    assert_same_rows(result, pd.concat(offers))
 
 
-def test_score_scenarios(spark, data_dir, answers):
-    assert_same_rows(scenarios.score_scenarios(spark, data_dir), answers[answers.is_pass])
+@of_query("score_scenarios")
+def test_score_scenarios(result, answers):
+    assert_same_rows(result, answers[answers.is_pass])
 
 
-def test_scenario_history_gap(spark, data_dir, answers, matches):
+@of_query("scenario_history_gap")
+def test_scenario_history_gap(result, answers, matches):
     paid = matches.melt("scenario_id", PRICES, "target", "paid").replace({"paid": {0: np.nan}})
     history = paid.groupby(["scenario_id", "target"], as_index=False).paid.agg(
         priced_matches="count", history_mean="mean", history_min="min", history_max="max"
     )
     expected = answers.melt("scenario_id", PRICES, "target", "predicted").merge(history)
     expected["ratio"] = expected.predicted / expected.history_mean
-    assert_same_rows(scenarios.scenario_history_gap(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_estimate_job_answers(spark, data_dir, answers, matches):
+@of_query("scenario_estimate_job")
+def test_estimate_job_answers(result, data_dir, answers, matches):
     months = matches.groupby("scenario_id", as_index=False).agg(
         match_dates=("date", lambda dates: ",".join(map(str, dates))),
         priced_matches=("all_sectors", "count"),
@@ -177,18 +199,20 @@ def test_estimate_job_answers(spark, data_dir, answers, matches):
     expected = answers.merge(months, how="left").merge(
         typical.unstack().add_prefix("typical_").reset_index(), how="left"
     )
-    assert_same_rows(jobs.scenario_estimate_job(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_answers(spark, data_dir, answers, matches):
+@of_query("stream_scenario_answers")
+def test_streamed_answers(result, data_dir, answers, matches):
     times = run_sql("SELECT DISTINCT scenario_id, requested_at FROM scenario_requests", data_dir)
     best = matches.loc[matches.match_rank == 1, ["scenario_id", "date", "all_sectors"]]
     best.columns = ["scenario_id", "best_date", "best_price"]
     expected = answers.merge(times.to_pandas()).merge(best, how="left")
-    assert_same_rows(updates.stream_scenario_answers(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_full_refresh_summary(spark, data_dir, facts, comparison, answers):
+@of_query("full_refresh_job")
+def test_full_refresh_summary(result, data_dir, facts, comparison, answers):
     held_out = comparison[comparison.is_test]
     squares = (held_out.actual - held_out.predicted) ** 2
     expected = pd.DataFrame(
@@ -201,4 +225,4 @@ def test_full_refresh_summary(spark, data_dir, facts, comparison, answers):
             "mean_estimate": answers.groupby("state").all_sectors.mean(),
         }
     ).fillna({"fact_months": 0, "test_months": 0, "scenarios": 0})
-    assert_same_rows(jobs.full_refresh_job(spark, data_dir), expected.reset_index())
+    assert_same_rows(result, expected.reset_index())

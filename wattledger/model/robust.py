@@ -22,8 +22,10 @@ from wattledger.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Each pass tries these blends of the safe curvature (1, always descends) and Newton's (0, fast).
-_DAMPINGS = (1.0, 0.1, 0.001)
+# A step's damping blends the safe curvature (1, always descends) with Newton's (0, fast). It falls
+# tenfold after a step that lowers the loss, and rises tenfold after one that does not.
+_FIRST_DAMPING = 0.01
+_LEAST_DAMPING = 0.001
 # A target is done when the boldest step promises less than this fraction of its loss.
 _TOLERANCE = 1e-6
 
@@ -95,7 +97,7 @@ class _Point:
         return np.linalg.lstsq(curvature, self.gradient, rcond=None)[0]
 
     def is_settled(self) -> bool:
-        return self.gradient @ self.step(min(_DAMPINGS)) / 2 <= _TOLERANCE * self.loss
+        return self.gradient @ self.step(_LEAST_DAMPING) / 2 <= _TOLERANCE * self.loss
 
 
 def _assess(
@@ -119,18 +121,19 @@ def _assess(
 
 def _robust_weights(states: DataFrame, start: Fit, max_passes: int) -> np.ndarray:
     best: dict[int, _Point] = {}
+    damping = dict.fromkeys(range(len(TARGETS)), _FIRST_DAMPING * 10)
     trials = list(enumerate(start.weights.T))
     for _ in range(max_passes):
-        improved = {}
-        for point in _assess(states, trials, start.directions):
-            if point.target not in best or point.loss < best[point.target].loss:
-                best[point.target] = improved[point.target] = point
-        trials = [
-            (point.target, point.weights + np.r_[0, start.directions @ point.step(damping)])
-            for point in improved.values()
-            if not point.is_settled()
-            for damping in _DAMPINGS
-        ]
+        assessed, trials = _assess(states, trials, start.directions), []
+        for point in assessed:
+            target = point.target
+            if target not in best or point.loss < best[target].loss:
+                best[target], damping[target] = point, max(damping[target] / 10, _LEAST_DAMPING)
+            else:
+                damping[target] *= 10
+            if damping[target] <= 1 and not best[target].is_settled():
+                move = start.directions @ best[target].step(damping[target])
+                trials.append((target, best[target].weights + np.r_[0, move]))
         if not trials:
             break
     else:
@@ -138,7 +141,7 @@ def _robust_weights(states: DataFrame, start: Fit, max_passes: int) -> np.ndarra
     return np.column_stack([best[target].weights for target in range(len(TARGETS))])
 
 
-def fit_plain_and_robust(split: DataFrame, max_passes: int = 100) -> tuple[PriceModel, PriceModel]:
+def fit_plain_and_robust(split: DataFrame, max_passes: int = 200) -> tuple[PriceModel, PriceModel]:
     """The least-squares model, and the model of least Huber loss found by starting from it.
 
     The loss of an error is quadratic up to one cent and linear beyond.

@@ -53,9 +53,17 @@ def state_monthly(lines: DataFrame) -> DataFrame:
 
     The result is partitioned by state, which later joins, windows and sums by state reuse.
     """
-    totals = fuel_totals(_with_state(lines)).repartition("state")
-    months = dated_rows(totals, "state", "fuel_category")
-    return months.groupBy("state", "date").agg(*sum_per_fuel("mwh"))
+    months = f"array({', '.join(MONTH_COLUMNS)})"
+    per_fuel = [f"first({months}) FILTER (WHERE fuel_category = '{f}') AS {f}" for f in FUELS]
+    in_month = [f"element_at({fuel}, month) AS {fuel}" for fuel in FUELS]
+    return (
+        fuel_totals(_with_state(lines))
+        .repartition("state")
+        .groupBy("state", "year")
+        .agg(*map(F.expr, per_fuel))
+        .selectExpr("*", "explode(sequence(1, 12)) AS month")
+        .selectExpr("state", "make_date(year, month, 1) AS date", *in_month)
+    )
 
 
 def state_annual(lines: DataFrame) -> DataFrame:
