@@ -28,11 +28,12 @@ def join_lookup(
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
+    keys = [on] if isinstance(on, str) else on
     if not rows.isStreaming:
-        return rows.join(lookup.hint("rebalance"), on, how)
+        # By hash and not in turn, so that a task that is run again sends each row the same way.
+        return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)
     salted = rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES)
     copies = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {STREAM_LANES - 1}))"))
-    keys = [on] if isinstance(on, str) else on
     return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
