@@ -21,6 +21,12 @@ def decimal_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_CHARACTERS) & (F.abs(value) < float("inf")), value)
 
 
+def decimal_values(texts: Column) -> Column:
+    """An array of texts as numbers. Unless all are ASCII decimals, it is null or holds a null."""
+    plain = F.array_join(texts, "").rlike(DECIMAL_CHARACTERS)
+    return F.when(plain, texts.try_cast("array<double>"))
+
+
 def whole_value(text: Column, kind: str = "int") -> Column:
     """The whole number that `text` spells, such as '2005' or '2005.0', otherwise null."""
     value = decimal_value(text)

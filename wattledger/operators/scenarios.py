@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.numbers import decimal_value
+from wattledger.functions.numbers import decimal_values, finite
 from wattledger.functions.reshape import row_per
 from wattledger.operators.skew import drop_copies, join_lookup
 from wattledger.schemas import FEATURES, TARGETS
@@ -29,11 +29,12 @@ def parse_requests(requests: DataFrame, states: DataFrame, keep: Sequence[str] =
     streams too.
     """
     is_complete = F.size("tokens") == len(FEATURES) + 1
-    numbers = {name: decimal_value(F.get("tokens", index)) for index, name in enumerate(FEATURES)}
+    numbers = {name: finite(f"numbers[{index}]") for index, name in enumerate(FEATURES)}
     # Parsing comes before the shuffle, so that long pastes travel only if the text is asked for.
     parsed = (
         requests.withColumn("tokens", _tokens(F.coalesce("query_text", F.lit(""))))
         .withColumn("tokens", F.when(is_complete, F.col("tokens")))
+        .withColumn("numbers", decimal_values(F.slice("tokens", 1, len(FEATURES))))
         .withColumns({**numbers, "state": F.upper(F.get("tokens", len(FEATURES)))})
         .select(*SCENARIO_COLUMNS, *keep)
     )
