@@ -111,3 +111,15 @@ def test_large_lookup_is_shuffled_and_its_hot_key_split(
     plan = executed_plan(skew.join_lookup(lopsided, lopsided.groupBy("value").count(), "value"))
     assert "skew=true" in plan
     assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_large_lookup_is_salted_without_adaptive_execution(
+    spark, lopsided, configure, monkeypatch, how
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lookup = spark.range(400, 2000).selectExpr("int(id) AS value", "id * 2 AS twice")
+    joined = skew.join_lookup(lopsided, lookup, "value", how)
+    assert "_lane" in executed_plan(joined)
+    assert_same_rows(joined, lopsided.join(lookup, "value", how))

@@ -7,8 +7,8 @@ BROADCAST_BYTES = 10 * 2**20
 # Only the busiest keys are split, which bounds the broadcast of their shard counts. Any other key
 # holds less than 1 / MAX_SPLIT_KEYS of the rows and is handled whole.
 MAX_SPLIT_KEYS = 100_000
-# The number of tasks that share a hot key when a stream joins a lookup too large to broadcast.
-STREAM_LANES = 32
+# The number of tasks that share a hot key in a salted join.
+SALT_LANES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,6 +16,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _is_adaptive(rows: DataFrame) -> bool:
+    enabled = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return enabled and not rows.isStreaming
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -23,17 +28,17 @@ def join_lookup(
 
     A larger lookup gets a shuffle of its own. Adaptive execution splits a hot key over several
     tasks only where both sides of a join come straight from a shuffle, which a lookup that was
-    just aggregated by the join key would not. Stateful streams run without adaptive execution, so
-    for a stream the key is salted instead.
+    just aggregated by the join key would not. Where adaptive execution is off, as it is in
+    stateful streams and their batches, the key is salted instead.
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
     keys = [on] if isinstance(on, str) else on
-    if not rows.isStreaming:
+    if _is_adaptive(rows):
         # By hash and not in turn, so that a task that is run again sends each row the same way.
         return rows.join(lookup.repartition(F.xxhash64(*keys)), keys, how)
-    salted = rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES)
-    copies = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {STREAM_LANES - 1}))"))
+    salted = rows.withColumn("_lane", F.spark_partition_id() % SALT_LANES)
+    copies = lookup.withColumn("_lane", F.expr(f"explode(sequence(0, {SALT_LANES - 1}))"))
     return salted.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
