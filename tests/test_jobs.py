@@ -127,6 +127,15 @@ def test_requests_typed_on_the_command_line(trained, store):
     assert store.read("failed_requests").first().reason == "token_count"
 
 
+def test_price_history_of_a_chosen_state(dirty_dir, store):
+    folders = {"input": dirty_dir, "output": store.folder.path}
+    assert run("price-history", "Côte d'Ab", sectors="residential", **folders) == 0
+    expected = f"""
+        SELECT state, date, sector, price FROM ({SQL["clean_prices"]})
+        WHERE state = 'AB' AND sector = 'residential'"""
+    assert_same_rows(store.read("price_series"), run_sql(expected, dirty_dir))
+
+
 def test_refresh_resumes_after_a_stop(spark, dirty_dir, store):
     def stop(*_):
         raise RuntimeError("stopped")

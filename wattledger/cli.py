@@ -13,6 +13,7 @@ from wattledger.model.features import SEED
 from wattledger.plans import cleaning, estimation, incremental, refresh, reports, training
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries.catalog import QUERIES
+from wattledger.queries.prices import CUSTOMER_SECTORS, price_series
 from wattledger.schemas import FACTS_SCHEMA, GENERATION_YEARS, PANEL_SCHEMA, PRICE_YEARS, YearRange
 from wattledger.session import build_session
 from wattledger.sources import lookup_workbook
@@ -50,7 +51,9 @@ OPTIONS = {
     "--through": {"type": int, "help": "last year of arrival that is complete"},
     "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
     "--max-files": {"type": int, "help": "most input files per batch"},
+    "--sectors": {"nargs": "+", "default": CUSTOMER_SECTORS, "help": "as written in the prices"},
     "requests": {"nargs": "+", "help": "MWh of the seven fuels, population and state, as one text"},
+    "state": {"help": "full name or code"},
     "stream": {"choices": TABLE_STREAMS},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -187,6 +190,12 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return Store.at(spark, args.output).write(args.query, QUERIES[args.query](spark, args.input))
 
 
+def price_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store one state's nominal prices in the chosen sectors."""
+    series = price_series(spark, args.input, args.state, args.sectors)
+    return Store.at(spark, args.output).write("price_series", series).orderBy("date", "sector")
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the old version folders of a stored table, for a retention policy to remove."""
     for path in StoredTable(Folder(spark, args.table)).superseded():
@@ -210,6 +219,7 @@ COMMANDS = {
     follow: ("stream", "--input", "--output", *YEARS, *PACE),
     follow_requests: ("--input", "--trained", "--output", *PACE),
     ask: ("query", "--input", "--output"),
+    price_history: ("state", "--sectors", "--input", "--output"),
     superseded: ("--table",),
 }
 

@@ -85,6 +85,7 @@ def non_fossil_share_trend(panel: DataFrame) -> DataFrame:
         F.try_divide(non_fossil, total).alias("non_fossil_share"),
         F.try_divide(row_total(GREEN_FUELS), total).alias("green_share"),
     )
+    # One row per year is left, so the window needs no partition.
     year_before = F.max("non_fossil_share").over(Window.orderBy("year").rangeBetween(-1, -1))
     return shares.withColumn("share_change", F.col("non_fossil_share") - year_before)
 

@@ -10,6 +10,8 @@ from wattledger.operators import prices
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries.support import scratch_store
 
+CUSTOMER_SECTORS = ("commercial", "residential", "industrial", "transportation")
+
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated retail prices by state code, without regional totals."""
@@ -32,7 +34,7 @@ def price_series(
     spark: SparkSession,
     data_dir: str,
     state: str = "Velaria",
-    sectors: Sequence[str] = ("commercial", "residential", "industrial", "transportation"),
+    sectors: Sequence[str] = CUSTOMER_SECTORS,
 ) -> DataFrame:
     """One state's nominal price history, looked up by full name or by code."""
     data = EnergyData.at(spark, data_dir)
