@@ -24,15 +24,22 @@ def _is_adaptive(rows: DataFrame) -> bool:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a lookup, broadcasting it only if its size allows.
-
-    A larger lookup gets a shuffle of its own. Adaptive execution splits a hot key over several
-    tasks only where both sides of a join come straight from a shuffle, which a lookup that was
-    just aggregated by the join key would not. Where adaptive execution is off, as it is in
-    stateful streams and their batches, the key is salted instead.
-    """
+    """Join `rows` to a lookup, broadcasting it only if its size allows."""
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
+    return join_spread(rows, lookup, on, how)
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a lookup of any size, with hot keys of `rows` spread over several tasks.
+
+    The lookup gets a shuffle of its own. Adaptive execution splits a hot key only where both sides
+    of a join come straight from a shuffle, which a lookup that was just aggregated by the join key
+    would not. Where adaptive execution is off, as it is in stateful streams and their batches, the
+    key is salted instead.
+    """
     keys = [on] if isinstance(on, str) else on
     if _is_adaptive(rows):
         # By hash and not in turn, so that a task that is run again sends each row the same way.

@@ -1,5 +1,6 @@
 """Folders on any file system that the session can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file, such as a vocabulary."""
+        file_system, path = Folder(self.spark, self.existing_path())._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def mark(self, marker: str) -> None:
         """Leave an empty file of that name in the folder."""
         file_system, path = (self / marker)._hadoop()
