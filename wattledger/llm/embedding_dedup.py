@@ -100,14 +100,16 @@ def _tiled_codes(nodes: DataFrame, block_rows: int) -> DataFrame:
     """Each vector's codes, once for every `tile` of its block."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rounded = quantise(unit_rows(as_matrix(batch["embedding"])))
-            yield (
-                batch.drop_columns("embedding")
-                .append_column("codes", pa.array(map(bytes, rounded.codes), pa.binary()))
-                .append_column("scale", pa.array(rounded.scales))
-                .append_column("error", pa.array(rounded.errors))
-            )
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
+                rounded = quantise(unit_rows(as_matrix(alike["embedding"])))
+                yield (
+                    alike.drop_columns("embedding")
+                    .append_column("codes", pa.array(map(bytes, rounded.codes), pa.binary()))
+                    .append_column("scale", pa.array(rounded.scales))
+                    .append_column("error", pa.array(rounded.errors))
+                )
 
     groups = nodes.groupBy("group").agg(
         F.min("node").alias("name"), F.ceil(F.count("*") / block_rows).alias("blocks")
