@@ -81,7 +81,7 @@ GENERATORS = {
         Generator("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
         Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
         Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{9,15}+|(?:[\x20.-][0-9]{4,6}+){2,3}+)(?![0-9])"),
-        Generator("phone", r"[(0-9](?<![0-9(].)[0-9]{1,4}+\)?+(?:[\x20./-]?[0-9]){5,10}+(?![0-9])"),
+        Generator("phone", r"[(0-9](?<![0-9(].)[0-9]{1,4}+\)?+(?:[\x20./-]?[0-9]){4,10}+(?![0-9])"),
     ),
 }
 
