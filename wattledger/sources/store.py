@@ -5,6 +5,7 @@ marker is there:
 
     state_monthly/00000001-full/      the whole table; replaces everything before it
     state_monthly/00000002-changes/   rows added to it, or replacing those with the same key
+    state_monthly/_key=state,date     that key, so that no reader needs to know it
 
 A stopped job therefore leaves the old table or the new one, never a mix. Nothing is deleted;
 `StoredTable.superseded` lists what a retention policy may remove. A table has one writer at a time.
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 FULL = "full"
 CHANGES = "changes"
 COMPLETE = "_SUCCESS"
+KEY_MARKER = "_key="
+# An upserted row that has true in this column takes its key out of the table.
+WITHDRAWN = "_withdrawn"
 VERSION_DIGITS = 8
 # A read merges at most this many folders; the next upsert folds them into one.
 MAX_LIVE_VERSIONS = 32
@@ -92,25 +96,33 @@ class StoredTable:
         """Make `rows` the whole table and return them as stored."""
         return self._write(rows, FULL)
 
+    def append(self, rows: DataFrame, label: str = "added") -> None:
+        """Add `rows` to a table without a key."""
+        self._write(rows, f"{label}-{CHANGES}")
+
     def append_once(self, rows: DataFrame, batch: int) -> None:
-        """Add a stream's batch to a table without a key, unless the last write already did."""
-        kind = f"batch{batch}-{CHANGES}"
-        if not any(name.endswith(kind) for name in self._live_versions()[:1]):
-            self._write(rows, kind)
+        """Append a stream's batch, unless the last write already did."""
+        if not any(f"-batch{batch}-" in name for name in self._live_versions()[:1]):
+            self.append(rows, f"batch{batch}")
+
+    def _stored_key(self) -> list[str]:
+        markers = [name for name in self.folder.names() if name.startswith(KEY_MARKER)]
+        return markers[0].removeprefix(KEY_MARKER).split(",") if markers else self.key
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, one per key, over stored rows of the same key. Repeating is harmless."""
-        if not self.key:
-            raise ValueError(f"upserting into {self.folder.path} needs a key")
+        if not self.key or self.key != self._stored_key():
+            raise ValueError(f"upserting into {self.folder.path} needs its key, not {self.key}")
+        self.folder.mark(KEY_MARKER + ",".join(self.key))
         if len(self._live_versions()) >= MAX_LIVE_VERSIONS:
-            self.replace(self.read())
+            self.replace(self._merged())
         self._write(rows, CHANGES)
 
-    def _newest_rows(self, paths: list[str]) -> DataFrame:
-        if len(paths) == 1 or not self.key:
+    def _newest_rows(self, paths: list[str], key: list[str]) -> DataFrame:
+        if len(paths) == 1 or not key:
             return self._scan(paths)
         version = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, VERSION_DIGITS)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
         return (
             self._scan(paths)
             .withColumn("_version", version)
@@ -119,18 +131,22 @@ class StoredTable:
             .drop("_version", "_age")
         )
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished write."""
-        locations = self.locations()
+    def _merged(self) -> DataFrame:
+        locations, key = self.locations(), self._stored_key()
         if not locations:
             raise InputError(f"no finished table in {self.folder.path}")
         *later, oldest = locations
-        if not (self.key and later and oldest.endswith(FULL)):
-            return self._newest_rows(locations)
+        if not (key and later and oldest.endswith(FULL)):
+            return self._newest_rows(locations, key)
         # While the changed keys are few enough to broadcast, the full version is never shuffled.
         full, changed = self._scan([oldest]), self._scan(later)
-        same_key = [full[name].eqNullSafe(changed[name]) for name in self.key]
-        return full.join(changed, same_key, "left_anti").unionByName(self._newest_rows(later))
+        same_key = [full[name].eqNullSafe(changed[name]) for name in key]
+        return full.join(changed, same_key, "left_anti").unionByName(self._newest_rows(later, key))
+
+    def read(self) -> DataFrame:
+        """The table as of its last finished write."""
+        rows = self._merged()
+        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN) if WITHDRAWN in rows.columns else rows
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
