@@ -5,8 +5,10 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import line, utc, write_inputs
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
+from tests.dirty_tables import FUEL_TYPES
 from wattledger.plans import incremental
 from wattledger.plans.dataset import EnergyData
 from wattledger.schemas import FUELS
@@ -15,8 +17,8 @@ from wattledger.sources.store import StoredTable
 
 def test_yearly_load_resumes_and_never_counts_a_batch_twice(spark, dirty_dir, store, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    lines, table = EnergyData.at(spark, dirty_dir).lines, incremental.annual_table(store)
-    assert incremental.load_yearly_batches(lines, store, through=2003) == [2001, 2002, 2003]
+    data, table = EnergyData.at(spark, dirty_dir), incremental.annual_table(store)
+    assert incremental.load_yearly_batches(data, store, through=2003) == [2001, 2002, 2003]
 
     upsert = StoredTable.upsert
 
@@ -26,13 +28,13 @@ def test_yearly_load_resumes_and_never_counts_a_batch_twice(spark, dirty_dir, st
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(StoredTable, "upsert", upsert_then_stop)
-        incremental.load_yearly_batches(lines, store)
+        incremental.load_yearly_batches(data, store)
     assert incremental.loaded_batches(store) == [2001, 2002, 2003, 2004]
 
-    assert incremental.load_yearly_batches(lines, store)[0] == 2005
+    assert incremental.load_yearly_batches(data, store)[0] == 2005
     written = table.locations()
     assert_same_rows(spark.read.parquet(written[0]).select("year").distinct(), [(2023,)])
-    assert incremental.load_yearly_batches(lines, store) == []
+    assert incremental.load_yearly_batches(data, store) == []
     assert table.locations() == written
 
     batches = ["size(batch_years) AS batches", "array_max(batch_years) AS last_batch"]
@@ -40,6 +42,40 @@ def test_yearly_load_resumes_and_never_counts_a_batch_twice(spark, dirty_dir, st
     assert_same_rows(loaded, run_sql(SQL["incremental_year_load"], dirty_dir))
 
 
+DELIVERIES = [
+    line(2022, "VL", "NG", annual_mwh=mwh, received_at=utc(*day))
+    for mwh, day in [(100, (2023, 2, 1)), (50, (2023, 9, 1)), (7, (2024, 2, 1))]
+]
+
+
+def load(spark, folder, store, lines) -> list[tuple]:
+    inputs = write_inputs(folder, generation_raw=lines, fuel_types=FUEL_TYPES)
+    incremental.load_yearly_batches(EnergyData.at(spark, inputs), store)
+    return store.read("state_annual").select("fossil", "line_count", "batch_years").collect()
+
+
+@pytest.mark.parametrize("offer_earlier_lines", [True, False])
+def test_later_lines_of_a_loaded_year_count(spark, tmp_path, store, offer_earlier_lines):
+    totals = [(100, 1, [2023]), (150, 2, [2023]), (157, 3, [2023, 2024])]
+    for step, expected in enumerate(totals):
+        lines = DELIVERIES[0 if offer_earlier_lines else step : step + 1]
+        assert load(spark, tmp_path / f"step{step}", store, lines) == [expected]
+    written = incremental.annual_table(store).locations()
+    assert load(spark, tmp_path / "again", store, DELIVERIES) == totals[-1:]
+    assert incremental.annual_table(store).locations() == written
+
+
+def test_a_stop_between_ledger_and_merge_loses_no_line(spark, tmp_path, store):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    load(spark, tmp_path / "first", store, DELIVERIES[:1])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredTable, "upsert", stop)
+        load(spark, tmp_path / "stopped", store, DELIVERIES)
+    assert load(spark, tmp_path / "resumed", store, DELIVERIES) == [(157, 3, [2023, 2024])]
+
+
 def test_revisions_give_the_same_table_in_any_order_and_when_repeated(
     spark, dirty_dir, store, tmp_path
 ):

@@ -4,6 +4,8 @@ Each merge is one atomic write of the changed rows, and each row records what we
 stop can lose no bookkeeping, and input that is offered again changes nothing.
 """
 
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.dates import utc_year
 from wattledger.functions.reshape import sum_per_fuel
 from wattledger.operators import revisions
+from wattledger.operators.skew import join_lookup
 from wattledger.plans.dataset import EnergyData
 from wattledger.schemas import FUELS, PRICE_KEY
 from wattledger.scratch import materialize
@@ -19,12 +22,12 @@ from wattledger.sources.store import Store, StoredTable, run_together
 
 
 def annual_table(store: Store) -> StoredTable:
-    """Annual MWh by state and year, with `line_count` and the `batch_years` that brought them."""
+    """Annual MWh by state and year, with `line_count`, `batch_years` and the ids of its `merges`."""
     return store.table("state_annual", ["state", "year"])
 
 
 def loaded_batches(store: Store) -> list[int]:
-    """The delivery years that the annual table already holds."""
+    """The delivery years that the annual table holds lines of."""
     table = annual_table(store)
     if not table.exists():
         return []
@@ -43,28 +46,75 @@ def _added_to(stored: DataFrame, batch: DataFrame) -> DataFrame:
             "year",
             *fuels,
             "new.line_count + coalesce(old.line_count, 0) AS line_count",
-            "concat(coalesce(old.batch_years, array()), new.batch_years) AS batch_years",
+            "array_union(coalesce(old.batch_years, array()), new.batch_years) AS batch_years",
+            "concat(coalesce(old.merges, array()), new.merges) AS merges",
         )
     )
 
 
-def load_yearly_batches(lines: DataFrame, store: Store, through: int | None = None) -> list[int]:
-    """Merge clean lines into the annual table, one batch per UTC year of arrival, oldest first.
+def _changed_batches(raw: DataFrame, receipts: StoredTable, through: int | None) -> DataFrame:
+    """A receipt for each batch whose lines differ from last time. Only ids and times are read."""
+    offered = raw.groupBy(utc_year("received_at").alias("batch")).agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_id")).alias("checksum")
+    )
+    if through is not None:
+        offered = offered.where(F.col("batch") <= through)
+    changed = offered.subtract(receipts.read()) if receipts.exists() else offered
+    return materialize(changed, "receipts")
+
 
-    A batch is loaded once, so set `through` to the last year that is over. Late lines change the
-    years they belong to; other years are not rewritten. Returns the batches loaded by this call.
+def _unloaded_lines(lines: DataFrame, batches: list[int], store: Store) -> DataFrame:
+    """The lines of `batches` that the table lacks, each with the id of the `merge` it will be in.
+
+    They enter the ledger ahead of their merges. An entry counts only once the annual table names
+    its merge, so a stop between the two writes neither loses nor doubles a line.
     """
-    table = annual_table(store)
-    pending = lines.withColumn("batch", utc_year("received_at")).where(
-        F.isnotnull("state") & ~F.col("batch").isin(loaded_batches(store))
+    table, ledger = annual_table(store), store.table("loaded_lines")
+    is_wanted = F.col("batch").isin(batches)
+    pending = (
+        lines.where(F.col("received_at") >= datetime(min(batches, default=1970), 1, 1, tzinfo=UTC))
+        .withColumn("batch", utc_year("received_at"))
+        .where(F.isnotnull("state") & is_wanted)
+        .select("line_id", "batch", "state", "year", "fuel_category", "annual_mwh")
     )
-    if through is not None:
-        pending = pending.where(F.col("batch") <= through)
+    if table.exists():
+        finished = table.read().select(F.explode("merges").alias("merge")).distinct()
+        entries = ledger.read().where(is_wanted)
+        loaded = join_lookup(entries, materialize(finished, "merges"), "merge", "left_semi")
+        pending = pending.join(loaded, "line_id", "left_anti")
+    merge = F.xxhash64(F.lit(uuid.uuid4().hex), "batch")
+    pending = materialize(pending.withColumn("merge", merge), "pending-lines")
+    ledger.append(pending.select("line_id", "batch", "merge"))
+    return pending
+
+
+def load_yearly_batches(data: EnergyData, store: Store, through: int | None = None) -> list[int]:
+    """Merge new clean lines into the annual table, one batch per UTC year of arrival, oldest first.
+
+    Each `line_id` counts once, whether the input holds all deliveries so far or only the latest,
+    and a year may be loaded while it is still open. Unchanged batches are not cleaned again, and
+    those after `through` wait. Late lines change the years they belong to; other years are not
+    rewritten. Returns the batches that brought new lines.
+    """
+    table, receipts = annual_table(store), store.table("batch_receipts", ["batch"])
+    changed = _changed_batches(data.input("generation_raw"), receipts, through)
+    batches = [row.batch for row in changed.collect()]
+    if None in batches:
+        raise InputError("generation_raw has lines without received_at, which belong to no batch")
+    if table.exists() and not batches:
+        return []
     # One pass over the lines prepares all pending batches, however many there are.
-    totals = pending.groupBy("state", "year", "batch").agg(
-        *sum_per_fuel("coalesce(annual_mwh, 0)"), F.count("*").alias("line_count")
+    totals = (
+        _unloaded_lines(data.lines, batches, store)
+        .groupBy("state", "year", "batch")
+        .agg(
+            *sum_per_fuel("coalesce(annual_mwh, 0)"),
+            F.count("*").alias("line_count"),
+            F.array("batch").alias("batch_years"),
+            F.array(F.max("merge")).alias("merges"),
+        )
     )
-    staged = materialize(totals.withColumn("batch_years", F.array("batch")), "batches", "batch")
+    staged = materialize(totals, "batches", "batch")
     touched_years = dict(staged.groupBy("batch").agg(F.collect_set("year")).collect())
 
     for batch, years in sorted(touched_years.items()):
@@ -74,6 +124,7 @@ def load_yearly_batches(lines: DataFrame, store: Store, through: int | None = No
         table.upsert(rows)
     if not table.exists():
         table.replace(staged.drop("batch"))
+    receipts.upsert(changed)
     return sorted(touched_years)
 
 
