@@ -7,15 +7,16 @@ so the eight slopes follow from how features and prices move together within sta
 fits. What is left to solve is 8 by 8, and the state effects stay a distributed table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattledger.functions.numbers import each
+from wattledger.errors import InputError
 from wattledger.schemas import FEATURES, MEASURES
 
 TERMS = ("intercept", *FEATURES)
@@ -42,32 +43,91 @@ def linear_sql(weights: Sequence[str]) -> str:
     return f"({' + '.join([weights[0], *products])})"
 
 
-def _co_moments(training: DataFrame) -> DataFrame:
-    """Per fit and feature: its scatter with every measure, within states and between states."""
+def _scatter(deviations: np.ndarray) -> np.ndarray:
+    rows = deviations.reshape(-1, len(MEASURES))
+    return rows[:, : len(FEATURES)].T @ rows
+
+
+def _part_moments(months: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The parts that occur, the count and means by state and part, and each part's scatter."""
+    rows = months.flatten().to_numpy().reshape(-1, 1 + len(MEASURES))
+    (parts, part_of), values = np.unique(rows[:, 0], return_inverse=True), rows[:, 1:]
+    cell_of = months.value_parent_indices().to_numpy()[:: rows.shape[1]] * len(parts) + part_of
+    counts = np.bincount(cell_of, minlength=len(months) * len(parts))[:, np.newaxis]
+    sums = np.column_stack([np.bincount(cell_of, column, len(counts)) for column in values.T])
+    means = sums / np.maximum(counts, 1)
+    centred = values - means[cell_of]
+    scatters = np.array([_scatter(centred[part_of == part]) for part in range(len(parts))])
+    by_state = len(months), len(parts), -1
+    return parts, counts.reshape(by_state), means.reshape(by_state), scatters
+
+
+def _merged_moments(
+    fit: int, states: pa.Array, counts: np.ndarray, means: np.ndarray, scatters: np.ndarray
+) -> pa.RecordBatch:
+    months = counts.sum(axis=1)
+    overall = (counts * means).sum(axis=1) / np.maximum(months, 1)
+    within = scatters.sum(axis=0) + _scatter(np.sqrt(counts) * (means - overall[:, np.newaxis]))
+    seen = np.flatnonzero(months)
+    columns = {
+        "fit": np.full(len(seen), fit, np.int32),
+        "state": states.take(seen),
+        "months": months[seen, 0],
+        **dict(zip(MEASURES, overall[seen].T, strict=True)),
+        "within": pa.array([within.ravel(), *[None] * (len(seen) - 1)]),
+    }
+    return pa.record_batch(columns)
+
+
+def state_moments(facts: DataFrame, part: Column, fits: Mapping[int, Collection[int]]) -> DataFrame:
+    """Per `fit` and `state`, the number of training `months` and the mean of every measure.
+
+    Each fit trains on the zero-filled facts whose `part`, such as a year, is among its own. A fact
+    is summed once, in its part, and fits merge those sums. Some rows also carry the scatter
+    `within` a whole batch of states.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with np.errstate(over="ignore", invalid="ignore"):
+                parts, counts, means, scatters = _part_moments(batch["months"])
+                for fit, wanted in fits.items():
+                    if (own := np.isin(parts, list(wanted))).any():
+                        merged = counts[:, own], means[:, own], scatters[own]
+                        yield _merged_moments(fit, batch["state"], *merged)
 
-    def vector(template: str) -> str:
-        return f"array({', '.join(template.format(name) for name in MEASURES)})"
-
-    per_state = (
-        training.select("fit", "state", *MEASURES, F.posexplode(F.array(*FEATURES)).alias("i", "x"))
-        .groupBy("fit", "state", "i")
-        .agg(
-            F.count("*").alias("months"),
-            F.expr(f"{vector('covar_pop(x, {})')} AS covariances"),
-            *each("avg", ["x", *MEASURES]),
-        )
+    # A state has one row per month, so its list is as long as the year range at most.
+    months = F.flatten(F.collect_list(F.array(part, *MEASURES))).alias("months")
+    states = facts.repartition("state").groupBy("state").agg(months)
+    means = ", ".join(f"{name} double" for name in MEASURES)
+    schema = f"fit int, state string, months long, {means}, within array<double>"
+    return states.mapInArrow(summarize, schema)
+
+
+def _co_moments(states: DataFrame) -> DataFrame:
+    """Per fit and feature: its scatter with every measure, within states and between states."""
+    pairs = (
+        states.select("*", F.posexplode(F.array(*FEATURES)).alias("i", "x"))
+        .select("*", F.posexplode(F.array(*MEASURES)).alias("j", "y"))
+        .groupBy("fit", "i", "j")
     )
-    within = ", ".join(f"sum(months * covariances[{index}])" for index in range(len(MEASURES)))
-    return per_state.groupBy("fit", "i").agg(
+    return pairs.agg(
         F.expr("sum(months) AS months"),
         F.expr("count(*) AS states"),
         F.expr("max(abs(x)) AS magnitude"),
-        F.expr(f"array({within}) AS within"),
-        F.expr(f"{vector('count(*) * covar_pop(x, {})')} AS between"),
-        F.expr(f"{vector('avg({})')} AS means"),
+        F.expr(f"sum(within[i * {len(MEASURES)} + j]) AS within"),
+        F.expr("count(*) * covar_pop(x, y) AS between"),
+        F.expr("avg(y) AS mean"),
     )
 
 
+def _check_finite(scatter: np.ndarray) -> None:
+    overflowed = ~np.isfinite(scatter)
+    faulty = overflowed.diagonal() if overflowed.diagonal().any() else overflowed.any(axis=0)
+    if faulty.any():
+        raise InputError(f"{', '.join(compress(MEASURES, faulty))}: values too large to fit to")
+
+
 def _shortest(slopes: np.ndarray, free: np.ndarray, between: np.ndarray) -> np.ndarray:
     """Move the slopes along the `free` directions to where all coefficients are smallest.
 
@@ -85,9 +145,12 @@ def _shortest(slopes: np.ndarray, free: np.ndarray, between: np.ndarray) -> np.n
 def _solve(moments: list[Row]) -> Fit:
     """The best fit with the smallest sum of squared coefficients, the intercept aside."""
     size, months, states = len(FEATURES), moments[0].months, moments[0].states
-    within = np.array([feature.within for feature in moments])
-    between = np.array([feature.between for feature in moments])
-    noise = (_NOISE * np.array([feature.magnitude for feature in moments])) ** 2
+    within, between, magnitudes, means = (
+        np.reshape([pair[name] for pair in moments], (size, len(MEASURES)))
+        for name in ("within", "between", "magnitude", "mean")
+    )
+    _check_finite(within + between)
+    noise = (_NOISE * magnitudes[:, 0]) ** 2
     moves = within.diagonal() > noise * months
     differs_by_state = between.diagonal() > noise * states
 
@@ -103,14 +166,10 @@ def _solve(moments: list[Row]) -> Fit:
         free /= np.abs(free).T @ np.sqrt(within.diagonal() + between.diagonal())
         slopes = _shortest(slopes, free, between)
 
-    means = np.array(moments[0].means)
-    return Fit(months, np.vstack([means[size:] - means[:size] @ slopes, slopes]), directions)
+    return Fit(months, np.vstack([means[0, size:] - means[0, :size] @ slopes, slopes]), directions)
 
 
-def fit_each(training: DataFrame) -> dict[int, Fit]:
-    """One solution for each value of the integer column `fit` among zero-filled facts.
-
-    Partition the rows by state beforehand, and each state's sums are complete before the shuffle.
-    """
-    moments = sorted(_co_moments(training).collect(), key=lambda row: (row.fit, row.i))
+def fit_each(states: DataFrame) -> dict[int, Fit]:
+    """One solution for each fit in `state_moments`."""
+    moments = sorted(_co_moments(states).collect(), key=lambda row: (row.fit, row.i, row.j))
     return {fit: _solve(list(rows)) for fit, rows in groupby(moments, key=lambda row: row.fit)}

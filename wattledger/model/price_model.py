@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.errors import InputError
 from wattledger.functions.numbers import round_cents
 from wattledger.model.features import STATE_PREFIX, with_state_slot
-from wattledger.model.least_squares import TERMS, Fit, fit_each, linear_sql
+from wattledger.model.least_squares import TERMS, Fit, fit_each, linear_sql, state_moments
 from wattledger.operators.skew import join_lookup
 from wattledger.schemas import TARGETS
 from wattledger.scratch import materialize
@@ -84,8 +84,7 @@ class PriceModel:
 
 def fit_shared_part(split: DataFrame) -> Fit | None:
     """Intercepts and slopes from the facts whose `is_test` is false; None if there are none."""
-    training = split.where("NOT is_test").repartition("state")
-    return fit_each(training.withColumn("fit", F.lit(0))).get(0)
+    return fit_each(state_moments(split.where("NOT is_test"), F.lit(0), {0: [0]})).get(0)
 
 
 def complete_model(fit: Fit | None, split: DataFrame) -> PriceModel:

@@ -1,8 +1,7 @@
 """Refit the model on many subsets of the facts at once, to see how far its scores can be trusted.
 
-Rows are partitioned by state first and only then repeated for the fits they take part in. The
-copies are summed where they arise and never reach a shuffle. The facts are read several times, so
-pass a stored table.
+Each fact is summed once, with its state's other facts of the same fold or year. The fits and the
+states' effects follow from those sums. The facts are read again for testing, so pass a stored table.
 """
 
 import pyarrow as pa
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 from wattledger.functions.reshape import row_per
 from wattledger.model.evaluation import target_metrics
 from wattledger.model.features import FOLDS
-from wattledger.model.least_squares import TERMS, fit_each, linear_sql
+from wattledger.model.least_squares import TERMS, fit_each, linear_sql, state_moments
 from wattledger.schemas import TARGETS
+from wattledger.scratch import materialize
 
 _FITS = pa.schema({"fit": pa.int32(), "train_rows": pa.int64(), "weights": pa.list_(pa.float64())})
 
@@ -38,13 +38,11 @@ def _predict(testing: DataFrame, training: DataFrame, fits: DataFrame, how: str)
     An inner join drops the states without training rows; a left join gives them effect 0.
     """
     weights = F.broadcast(fits)
-    states = (
-        training.join(weights, "fit")
-        .groupBy("fit", "state")
-        .agg(
-            *[F.expr(f"avg({t} - {_shared_part(t)}) AS effect_{t}") for t in TARGETS],
-            *[F.expr(f"avg({t}) AS mean_{t}") for t in TARGETS],
-        )
+    states = training.join(weights, "fit").selectExpr(
+        "fit",
+        "state",
+        *[f"{t} - {_shared_part(t)} AS effect_{t}" for t in TARGETS],
+        *[f"{t} AS mean_{t}" for t in TARGETS],
     )
     predictions = [
         f"{_shared_part(t)} + coalesce(effect_{t}, 0d) AS predicted_{t}" for t in TARGETS
@@ -58,8 +56,8 @@ def _predict(testing: DataFrame, training: DataFrame, fits: DataFrame, how: str)
 
 def cross_validated_metrics(split: DataFrame) -> DataFrame:
     """Hold out each fold in turn: `rmse` and `r2` per fold and target."""
-    folds = F.explode(F.lit(list(range(FOLDS))))
-    training = split.repartition("state").withColumn("fit", folds).where("fit != fold")
+    other_folds = {fold: set(range(FOLDS)) - {fold} for fold in range(FOLDS)}
+    training = materialize(state_moments(split, F.col("fold"), other_folds), "moments")
     testing = split.withColumns({"fit": F.col("fold"), "is_test": F.lit(True)})
     fits = _fit_table(training)
     metrics = target_metrics(_predict(testing, training, fits, "left"), "fit").drop("train_rows")
@@ -81,8 +79,8 @@ def yearly_backtest(facts: DataFrame, after_year: int = 2010) -> DataFrame:
     the state's mean price so far.
     """
     last_year = facts.agg(F.coalesce(F.year(F.max("date")), F.lit(after_year))).first()[0]
-    years = F.expr(f"explode(sequence({after_year + 1:d}, {max(last_year, after_year + 1):d}))")
-    training = facts.repartition("state").withColumn("fit", years).where("year(date) < fit")
+    earlier_years = {year: range(year) for year in range(after_year + 1, last_year + 1)}
+    training = materialize(state_moments(facts, F.year("date"), earlier_years), "moments")
     testing = facts.withColumn("fit", F.year("date")).where(F.col("fit") > after_year)
     errors = row_per(
         "target",
