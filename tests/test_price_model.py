@@ -161,3 +161,21 @@ def test_robust_fit_reaches_the_least_loss(spark, noise, zero_share, case):
     for row in robust.compare_fits(split, *robust.fit_plain_and_robust(split)).collect():
         least = brute_force.huber_lower_bound(design, train[row.target].to_numpy())
         assert least * (1 - 1e-9) <= row.robust_loss <= min(least * 1.001, row.plain_loss)
+
+
+def test_robust_fit_of_exact_prices_is_the_plain_one(spark):
+    plain, found = robust.fit_plain_and_robust(spark.createDataFrame(random_facts(noise=0)))
+    assert_same_rows(found.coefficients(), plain.coefficients())
+
+
+def test_a_stalled_robust_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(robust, "_TOLERANCE", -1.0)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        robust.fit_plain_and_robust(spark.createDataFrame(random_facts()))
+
+
+def test_an_overflowing_feature_is_named(spark):
+    facts = random_facts()
+    facts.loc[1, "hydro"] = 1e200
+    with pytest.raises(InputError, match="^hydro: values too large"):
+        fit_price_model(spark.createDataFrame(facts))

@@ -5,7 +5,6 @@ directly. What remains is a convex problem in eight slopes, which damped Newton
 passes. A pass returns only sums of a fixed size: losses, gradients and curvatures.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,14 +19,14 @@ from wattledger.model.price_model import PriceModel, complete_model, fit_shared_
 from wattledger.schemas import FEATURES, MEASURES, TARGETS
 from wattledger.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # A step's damping blends the safe curvature (1, always descends) with Newton's (0, fast). It falls
 # tenfold after a step that lowers the loss, and rises tenfold after one that does not.
 _FIRST_DAMPING = 0.01
 _LEAST_DAMPING = 0.001
 # A target is done when the boldest step promises less than this fraction of its loss.
 _TOLERANCE = 1e-6
+# A total loss below this is an exact fit, of which only rounding noise is left.
+_NEGLIGIBLE_LOSS = 1e-6
 
 
 class _StateMonths:
@@ -97,7 +96,8 @@ class _Point:
         return np.linalg.lstsq(curvature, self.gradient, rcond=None)[0]
 
     def is_settled(self) -> bool:
-        return self.gradient @ self.step(_LEAST_DAMPING) / 2 <= _TOLERANCE * self.loss
+        promise = self.gradient @ self.step(_LEAST_DAMPING) / 2
+        return promise <= _TOLERANCE * max(self.loss, _NEGLIGIBLE_LOSS)
 
 
 def _assess(
@@ -119,11 +119,12 @@ def _assess(
     ]
 
 
-def _robust_weights(states: DataFrame, start: Fit, max_passes: int) -> np.ndarray:
+def _robust_weights(states: DataFrame, start: Fit) -> np.ndarray:
+    """Step until every target has settled. Raises if even the safe step cannot get there."""
     best: dict[int, _Point] = {}
     damping = dict.fromkeys(range(len(TARGETS)), _FIRST_DAMPING * 10)
     trials = list(enumerate(start.weights.T))
-    for _ in range(max_passes):
+    while trials:
         assessed, trials = _assess(states, trials, start.directions), []
         for point in assessed:
             target = point.target
@@ -131,20 +132,20 @@ def _robust_weights(states: DataFrame, start: Fit, max_passes: int) -> np.ndarra
                 best[target], damping[target] = point, max(damping[target] / 10, _LEAST_DAMPING)
             else:
                 damping[target] *= 10
-            if damping[target] <= 1 and not best[target].is_settled():
-                move = start.directions @ best[target].step(damping[target])
-                trials.append((target, best[target].weights + np.r_[0, move]))
-        if not trials:
-            break
-    else:
-        log.warning("the robust fit was still improving after %d passes", max_passes)
+            if best[target].is_settled():
+                continue
+            if damping[target] > 1:
+                raise ArithmeticError(f"the robust fit of {TARGETS[target]} stalled")
+            move = start.directions @ best[target].step(damping[target])
+            trials.append((target, best[target].weights + np.r_[0, move]))
     return np.column_stack([best[target].weights for target in range(len(TARGETS))])
 
 
-def fit_plain_and_robust(split: DataFrame, max_passes: int = 200) -> tuple[PriceModel, PriceModel]:
+def fit_plain_and_robust(split: DataFrame) -> tuple[PriceModel, PriceModel]:
     """The least-squares model, and the model of least Huber loss found by starting from it.
 
-    The loss of an error is quadratic up to one cent and linear beyond.
+    The loss of an error is quadratic up to one cent and linear beyond. A target that gains nothing
+    keeps its least-squares coefficients.
     """
     start = fit_shared_part(split)
     plain = complete_model(start, split)
@@ -153,7 +154,7 @@ def fit_plain_and_robust(split: DataFrame, max_passes: int = 200) -> tuple[Price
     # A state has one row per month, so its list is as long as the year range at most.
     months = F.flatten(F.collect_list(F.array(*MEASURES))).alias("months")
     states = materialize(split.where("NOT is_test").groupBy("state").agg(months), "state-months")
-    weights = _robust_weights(states, start, max_passes)
+    weights = _robust_weights(states, start)
 
     def state_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +164,19 @@ def fit_plain_and_robust(split: DataFrame, max_passes: int = 200) -> tuple[Price
 
     schema = ", ".join(["state string", *[f"{target} double" for target in TARGETS]])
     effects = materialize(states.mapInArrow(state_effects, schema), "state-effects")
-    return plain, PriceModel(weights, effects)
+    return plain, _better_of(split, plain, PriceModel(weights, effects))
+
+
+def _better_of(split: DataFrame, plain: PriceModel, found: PriceModel) -> PriceModel:
+    gains = compare_fits(split, plain, found).where("robust_loss < plain_loss * (1 - 1e-9)")
+    improved = [row.target for row in gains.collect()]
+    if len(improved) == len(TARGETS):
+        return found
+    weights = np.where(np.isin(TARGETS, improved), found.weights, plain.weights)
+    effects = plain.state_effects.drop(*improved).join(
+        found.state_effects.select("state", *improved), "state"
+    )
+    return PriceModel(weights, materialize(effects.select("state", *TARGETS), "state-effects"))
 
 
 def compare_fits(split: DataFrame, plain: PriceModel, robust: PriceModel) -> DataFrame:
@@ -178,8 +191,7 @@ def compare_fits(split: DataFrame, plain: PriceModel, robust: PriceModel) -> Dat
         TARGETS,
         train_rows="count_if(NOT is_test)",
         plain_loss=training_loss("plain"),
-        # Without any error above a cent the two models coincide and differ only by rounding.
-        robust_loss=f"least({training_loss('robust')}, {training_loss('plain')})",
+        robust_loss=training_loss("robust"),
         test_mae="avg(if(is_test, abs({} - robust_{}), null))",
     )
     scored = robust.predict(plain.predict(split, "plain_"), "robust_")

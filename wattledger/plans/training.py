@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wattledger.model.evaluation import holdout_metrics
 from wattledger.model.features import SEED, split_train_test
 from wattledger.model.price_model import PriceModel, fit_price_model
+from wattledger.model.robust import compare_fits, fit_plain_and_robust
 from wattledger.operators.panel import (
     months_without_census,
     population_panel,
@@ -119,3 +120,23 @@ def train_from_cleaned(data: EnergyData, store: Store, seed: int = SEED) -> Data
     data.check("census", "inflation")
     lookups = data.input("census"), data.input("inflation")
     return train_price_model(data.state_monthly, data.prices, *lookups, store, seed)
+
+
+def save_robust_model(facts: DataFrame, store: Store, seed: int = SEED) -> DataFrame:
+    """Fit and save the outlier-resistant model; store and return its `gain` over the plain one."""
+    split = materialize(split_train_test(facts, seed), "split")
+    plain, resistant = fit_plain_and_robust(split)
+    resistant.save(store.table(MODEL))
+    return store.write("gain", compare_fits(split, plain, resistant))
+
+
+def train_robust_from_cleaned(data: EnergyData, store: Store, seed: int = SEED) -> DataFrame:
+    """`save_robust_model` with both exports, so that requests can be answered from the store."""
+    data.check("census", "inflation")
+    check_unique_key(data.input("census"), "state")
+    check_unique_key(data.input("inflation"), "year")
+    facts = materialize(data.facts, "facts")
+    gain = save_robust_model(facts, store, seed)
+    export_panel(data.panel, store)
+    export_facts(facts, store)
+    return gain

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.model import evaluation, features, robust, validation
+from wattledger.model import evaluation, features, validation
 from wattledger.model.price_model import fit_price_model
 from wattledger.plans.dataset import EnergyData
+from wattledger.plans.training import save_robust_model
 from wattledger.queries.support import scratch_store
 from wattledger.schemas import STATE_MONTH
 from wattledger.scratch import materialize
+from wattledger.sources.store import Store
 
 
 def _stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +69,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.yearly_backtest(_stored_facts(spark, data_dir))
 
 
-def robust_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the outlier-resistant model, and report its gain over the plain one."""
-    split = _stored_split(spark, data_dir)
-    plain, resistant = robust.fit_plain_and_robust(split)
-    resistant.save(scratch_store(spark, "robust").table("model"))
-    return robust.compare_fits(split, plain, resistant)
+def robust_price_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The gain of the outlier-resistant model over the plain one. It is saved under `output`."""
+    store = Store.at(spark, output) if output else scratch_store(spark, "robust")
+    return save_robust_model(EnergyData.at(spark, data_dir).facts, store)
