@@ -51,7 +51,7 @@ def test_sliced_windows_equal_plain_ones(lopsided, many_slices, groups):
     )
 
 
-@pytest.mark.parametrize("size", [1, 2, 5, 8001, 300_002])
+@pytest.mark.parametrize("size", [1, 2, 5, 999, 8001, 300_002])
 def test_quartiles_are_exact(spark, many_slices, size):
     rng = np.random.default_rng(size)
     table = pd.DataFrame(
@@ -69,6 +69,17 @@ def test_quartiles_are_exact(spark, many_slices, size):
     assert_same_rows(described, expected.set_axis(described.columns, axis=1))
 
 
+def test_quartiles_recover_from_brackets_that_miss(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "_SKETCH_SIZE", 8)
+    attempts, attempt = [], profiling._describe_within
+    monkeypatch.setattr(
+        profiling, "_describe_within", lambda *args: attempts.append(args) or attempt(*args)
+    )
+    described = profiling.describe(spark.range(100_002), ["id"], margin=1e-9)
+    assert_same_rows(described.select("p25", "p50", "p75"), [(25_000.25, 50_000.5, 75_000.75)])
+    assert len(attempts) > 1
+
+
 def test_hot_key_is_split_and_finds_its_context_in_every_shard(spark, lopsided):
     context = spark.range(2000).selectExpr("int(id) AS value")
     rows, repeated = skew.shard_hot_keys(lopsided, context, "value", "id", shard_rows=1000)

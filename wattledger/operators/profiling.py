@@ -1,5 +1,6 @@
 """Profiles of numeric columns: summaries, quantiles, correlations and distinct counts."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -105,35 +106,46 @@ def _candidate_counts(values: DataFrame) -> DataFrame:
     """
     passed_lower = " + ".join(f"int(value >= brackets[{2 * i}])" for i in range(len(QUARTILES)))
     passed_upper = " + ".join(f"int(value > brackets[{2 * i + 1}])" for i in range(len(QUARTILES)))
-    # In a short column the margin is less than a few rows, too little to hold both neighbours.
-    is_candidate = f"{passed_lower} > {passed_upper} OR value_count * {RANK_MARGIN}d < 8"
     return values.groupBy(
         "column_name",
         F.expr(f"{passed_lower} + {passed_upper} AS stretch"),
-        F.expr(f"if({is_candidate}, value, null) AS candidate"),
-    ).agg(F.count("*").alias("copies"), F.max("value_count").alias("value_count"))
+        F.expr(f"if({passed_lower} > {passed_upper}, value, null) AS candidate"),
+    ).agg(
+        F.count("*").alias("copies"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.max("value_count").alias("value_count"),
+    )
 
 
 def _exact_quantile(level: float) -> Column:
-    """Aggregate over counted candidates: linear between the values around the level's position."""
+    """Aggregate over counted candidates: linear between the values around the level's position.
+
+    It is null if one of those values lies in the middle of a lump.
+    """
     position = f"({level!r}d * (value_count - 1))"
-    exact = "coalesce(candidate, raise_error('a quantile lies outside its sketched bracket'))"
     below, above = (
-        F.expr(f"max(if({index} BETWEEN reached - copies AND reached - 1, {exact}, null))")
+        F.expr(
+            f"max(CASE WHEN {index} = reached - copies THEN low WHEN {index} = reached - 1 THEN high "
+            f"WHEN {index} BETWEEN reached - copies AND reached - 1 THEN candidate END)"
+        )
         for index in (f"floor({position})", f"ceil({position})")
     )
     return below + (above - below) * F.expr(f"max({position} - floor({position}))")
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column, nulls skipped.
+def _brackets(margin: float) -> Column:
+    """A lower and an upper bound for each quartile; infinite where the margin passes an end."""
+    ranks = [level + side * margin for level in QUARTILES.values() for side in (-1, 1)]
+    bounds = (
+        _sketched_quantiles([rank])[0] if 0 < rank < 1 else F.lit((rank - 0.5) * math.inf)
+        for rank in ranks
+    )
+    return F.array(*bounds)
 
-    Spark's exact `percentile` gathers a whole column in one task. Here a first pass brackets each
-    quartile with a sketch, and a second pass sorts only the values inside the brackets, spread
-    over all tasks. `rows` is read twice, so pass a stored table.
-    """
-    bounds = [level + side * RANK_MARGIN for level in QUARTILES.values() for side in (-1, 1)]
-    summaries = _summaries(rows, columns).withColumn("brackets", _sketched_quantiles(bounds))
+
+def _describe_within(rows: DataFrame, columns: Sequence[str], margin: float) -> DataFrame:
+    summaries = _summaries(rows, columns).withColumn("brackets", _brackets(margin))
     summaries = materialize(summaries.drop("sketch"), "summaries")
     values = (
         _as_doubles(rows, columns)
@@ -151,6 +163,20 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.select(*_SUMMARY, *QUARTILES, "max_value")
 
 
+def describe(rows: DataFrame, columns: Sequence[str], margin: float = RANK_MARGIN) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each column, nulls skipped.
+
+    Spark's exact `percentile` gathers a whole column in one task. Here a first pass brackets each
+    quartile with a sketch, `margin` of the rows to either side, and a second pass sorts only the
+    values inside the brackets, spread over all tasks. Should a bracket miss, both are repeated with
+    wider ones. `rows` is read at least twice, so pass a stored table.
+    """
+    described = _describe_within(rows, columns, margin).toArrow()
+    if any(described[name].null_count > described["min_value"].null_count for name in QUARTILES):
+        return describe(rows, columns, max(10 * margin, RANK_MARGIN))
+    return rows.sparkSession.createDataFrame(described)
+
+
 def abs_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Absolute Pearson correlation of every ordered pair of columns, over rows that have both.
 
