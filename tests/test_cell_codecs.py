@@ -70,3 +70,10 @@ def test_damage_anywhere_raises_nothing_but_decoding_errors():
         for damage in (b"", b"\x00", b"\xff", b"\x0c", b"\x0e", bytes([byte ^ 1])):
             with contextlib.suppress(*DECODING_ERRORS):
                 workbook_sheets(SMALL_BOOK[:place] + damage + SMALL_BOOK[place + 1 :], ["data"])
+
+
+def test_escaped_surrogates_are_decoded_only_in_pairs():
+    strings = ["<t>_xD83D__xde00_ _xD83D_ _xDE00__xD83D__x0041_</t>"]
+    content = pack_workbook({"data": '<row><c t="s"><v>0</v></c></row>'}, strings)
+    text = "\U0001f600 _xD83D_ _xDE00__xD83D_A"
+    assert workbook_sheets(content, ["data"])["data"] == [(1, [(1, text, False)])]

@@ -17,7 +17,7 @@ from wattledger.plans.cleaning import clean_generation_files
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import files, jobs, updates
 from wattledger.sources import generation_files
-from wattledger.sources.sheets import BLOCK_ROWS
+from wattledger.sources.sheets import BLOCK_ROWS, sheet_blocks
 
 LINES = [
     line(0, " CA", "NG", ["100", ".", " 7 "], annual_mwh=107.5),
@@ -70,6 +70,13 @@ def test_lines_keep_their_text_and_row_numbers_in_both_layouts(spark, delivered)
     assert_same_rows(files.read_generation_files(spark, delivered), expected)
 
 
+def test_headers_can_be_read_without_the_rows_below_them(spark):
+    content = workbook({"data": [["name"], *[["row"]] * (BLOCK_ROWS + 1)]})
+    delivered = frame(spark, "price_workbooks", [(1, "a.xlsx", content)])
+    blocks = sheet_blocks(delivered, ["data"], with_rows=False)
+    assert blocks.select("header", "rows").collect() == [(["name"], [])]
+
+
 def test_header_map_covers_good_and_bad_headers(spark, delivered):
     found = {row[:2]: row[2:] for row in files.generation_header_map(spark, delivered).collect()}
     assert {file_id for file_id, _ in found} == {0, 1, 12, 13}

@@ -29,8 +29,11 @@ DECODING_ERRORS = (
 
 # The last row and the last column of a sheet in the workbook format.
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
-# Workbooks write characters that XML cannot hold as _xHHHH_. Surrogates are no characters.
-_ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+# Workbooks write characters that XML cannot hold as UTF-16 units _xHHHH_. A surrogate is a
+# character only in a pair.
+_ESCAPE = re.compile(
+    r"_x((?i:d[89ab][0-9a-f]{2}))__x((?i:d[c-f][0-9a-f]{2}))_|_x((?i:(?!d[89a-f])[0-9a-f]{4}))_"
+)
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
@@ -43,8 +46,12 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
+def _character(escape: re.Match) -> str:
+    return bytes.fromhex("".join(escape.groups(""))).decode("utf-16-be")
+
+
 def _unescaped(text: str) -> str:
-    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    return _ESCAPE.sub(_character, text) if "_x" in text else text
 
 
 def _runs(item: ElementTree.Element) -> str:

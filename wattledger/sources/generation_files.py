@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import decimal_value
 from wattledger.operators.ordering import top_per_group
+from wattledger.operators.skew import join_lookup
 from wattledger.schemas import GENERATION_YEARS, MONTH_COLUMNS, MONTH_NAMES, YearRange
+from wattledger.scratch import materialize
 from wattledger.sources.sheets import OK, has_any, sheet_blocks, sheet_table
 
 # The layout of the files: the sheet, the header's row below the titles, and the header spellings.
@@ -39,34 +41,40 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
     return top_per_group(deliveries, ["file_path"], newest_first, 1).select("file_id")
 
 
-def _file_blocks(files: DataFrame, years: YearRange) -> DataFrame:
-    """Decode the files, except those that their name or a later delivery already rules out."""
-    latest = latest_deliveries(files).withColumn("is_latest", F.lit(True))
-    skipped = (
-        F.when(F.isnull("is_latest"), "superseded")
-        .when(F.isnull("year"), "bad_name")
-        .when(~years.holds("year"), "out_of_range")
-    )
-    wanted = (
+def _superseded(files: DataFrame) -> DataFrame:
+    """The ids of displaced deliveries, stored so that the usual handful is known to be small."""
+    older = files.select("file_id").join(latest_deliveries(files), "file_id", "left_anti")
+    return materialize(older.withColumn("displaced", F.lit("superseded")), "superseded-files")
+
+
+def _file_blocks(files: DataFrame, years: YearRange, with_rows: bool = True) -> DataFrame:
+    """Decode the files. One that its name or a later delivery rules out leaves its content behind."""
+    misnamed = F.when(F.isnull("year"), "bad_name").when(~years.holds("year"), "out_of_range")
+    unless_skipped = F.when(F.isnull("skipped"), F.col("content"))
+    named = (
         files.select("file_id", "file_path", "received_at", "content")
-        .join(latest, "file_id", "left")
         .withColumn("year", F.regexp_extract("file_path", _FILE_NAME, 1).try_cast("int"))
-        .withColumn("skipped", skipped)
-        .withColumn("content", F.when(F.isnull("skipped"), F.col("content")))
-        .drop("is_latest")
+        .withColumn("skipped", misnamed)
+        .withColumn("content", unless_skipped)
+    )
+    wanted = (
+        join_lookup(named, _superseded(files), "file_id", "left")
+        .withColumn("skipped", F.coalesce("displaced", "skipped"))
+        .withColumn("content", unless_skipped)
+        .drop("displaced")
     )
     is_old = F.col("year") <= LAST_YEAR_OF_OLD_LAYOUT
     header_row = F.when(is_old, OLD_HEADER_ROW).otherwise(NEW_HEADER_ROW)
     is_csv = F.col("file_path").endswith(".csv")
-    blocks = sheet_blocks(wanted, [GENERATION_SHEET], header_row, is_csv)
+    blocks = sheet_blocks(wanted, [GENERATION_SHEET], header_row, is_csv, with_rows)
     return blocks.withColumn("fault", F.coalesce("skipped", "fault")).drop("skipped")
 
 
 def header_map(files: DataFrame, years: YearRange = GENERATION_YEARS) -> DataFrame:
     """Each header cell of each readable file, with the `column_name` it maps to, if any."""
     return (
-        _file_blocks(files, years)
-        .where("fault IS NULL AND block_no = 0")
+        _file_blocks(files, years, with_rows=False)
+        .where(F.isnull("fault"))
         .select("file_id", F.posexplode("header").alias("index", "raw_header"))
         .where(F.col("raw_header").isNotNull())
         .select(

@@ -5,6 +5,7 @@ can match headers, pick columns and vet files without joining rows back to their
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,16 @@ _CELL = pa.schema(
 
 
 def read_file_folder(folder: Folder) -> DataFrame:
-    """Every file below a folder as `file_id`, `file_path`, `received_at` and `content`."""
+    """Every file below a folder as `file_id`, `file_path`, `received_at` and `content`.
+
+    Spark lists empty files but does not scan them. They are added here, without a time.
+    """
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(folder.existing_path()).selectExpr(
+    scanned = reader.load(folder.existing_path())
+    paths = [unquote(address).replace(":///", ":/", 1) for address in scanned.inputFiles()]
+    listed = folder.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
+    return scanned.unionByName(empty, allowMissingColumns=True).selectExpr(
         "xxhash64(path) AS file_id",
         "path AS file_path",
         "modificationTime AS received_at",
@@ -49,7 +57,8 @@ def _map_files(
 ) -> DataFrame:
     """Turn the `inputs` columns of each file into records of `added`, keeping its other columns.
 
-    Decoding costs far more than moving the compressed bytes, so files are first spread evenly.
+    Decoding costs far more than moving the compressed bytes, so files are first spread by their
+    first column, an id. Spark skips that shuffle where a join on the id has just done the same.
     """
     kept = [field for field in files.schema if field.name not in inputs]
 
@@ -66,7 +75,7 @@ def _map_files(
 
     spark = files.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+    spread = files.repartition(max(tasks, spark.sparkContext.defaultParallelism), files.columns[0])
     return spread.mapInArrow(decode_batches, StructType(kept + from_arrow_schema(added).fields))
 
 
@@ -114,10 +123,12 @@ def sheet_blocks(
     sheets: Sequence[str],
     header_row: Column | int = 1,
     is_csv: Column | bool = False,
+    with_rows: bool = True,
 ) -> DataFrame:
     """Replace each `content` by blocks of the rows below the header, at least one per sheet.
 
-    A sheet that cannot be read gives one block whose `fault` is 'unreadable' or 'no_sheet'.
+    A sheet that cannot be read gives one block whose `fault` is 'unreadable' or 'no_sheet'. Unless
+    `with_rows`, a sheet gives one block that holds only its header.
     """
 
     def decode(content: bytes | None, header_at: int, as_csv: bool) -> list[tuple]:
@@ -125,7 +136,8 @@ def sheet_blocks(
         blocks = []
         for sheet in sheets:
             if found and sheet in found:
-                blocks += _blocks(sheet, found[sheet], header_at)
+                rows = [row for row in found[sheet] if with_rows or row[0] == header_at]
+                blocks += _blocks(sheet, rows, header_at)
             else:
                 blocks.append((sheet, "unreadable" if found is None else "no_sheet", [], 0, []))
         return blocks
