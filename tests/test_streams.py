@@ -95,6 +95,14 @@ def test_state_monthly(spark, inbox, runner, dirty_dir):
     assert_same_rows(quarantined.select(faults.column_names), faults)
 
 
+def test_state_monthly_keeps_one_state_row_per_state_and_year(inbox, runner):
+    inbox.deliver("generation_raw", 0)
+    streams = state_months.stream_state_monthly(inbox.data, runner)
+    await_streams(streams)
+    (state,) = streams[0].lastProgress.stateOperators
+    assert 12 * state.numRowsTotal == runner.store.read("state_monthly").count() > 0
+
+
 def test_facts_wait_for_both_sides(inbox, runner, dirty_dir):
     def start():
         return state_months.stream_state_month_facts(inbox.data, runner)
@@ -187,6 +195,8 @@ def test_a_resent_file_replaces_its_earlier_version(spark, runner, tmp_path):
     send(4, "a/2015.csv", 9, "SUN", "3")
     stop_after_writing("deliveries", start)
     assert januaries() == {("fossil", 0.2, 1), ("solar", 6, 1), ("wind", 14, 1)}
+    last_write = spark.read.parquet(files.totals_table(runner.store).locations()[0])
+    assert_same_rows(last_write.selectExpr("year(date)").distinct(), [(2015,)])
     send(5, "a/2015.csv", 7, "NG", "1000")
     send(6, "a/2005.csv", 5)
     assert januaries() == {("fossil", 0.2, 1), ("solar", 6, 1)}

@@ -21,12 +21,12 @@ def row_per(label: str, names: Iterable[str], **templates: str) -> Column:
     return F.inline(F.expr(f"array({', '.join(rows)})"))
 
 
-def sum_per_fuel(value: str) -> list[Column]:
+def sum_per_fuel(value: str, suffix: str = "") -> list[Column]:
     """Aggregates that pivot `value` by `fuel_category`; a fuel without a row stays null.
 
     They need one aggregation where `pivot` needs two, and they also work on streams.
     """
-    return [F.expr(f"sum(if(fuel_category = '{fuel}', {value}, null)) AS {fuel}") for fuel in FUELS]
+    return [F.expr(f"sum(if(fuel_category = '{f}', {value}, null)) AS {f}{suffix}") for f in FUELS]
 
 
 def computed_once(*named: Column) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions.numbers import each
 from wattledger.operators.generation import dated_rows, sum_lines
 from wattledger.operators.plant_lines import clean_lines
 from wattledger.plans.dataset import EnergyData
@@ -17,13 +16,13 @@ from wattledger.sources.generation_files import (
     latest_deliveries,
 )
 from wattledger.sources.sheets import OK
-from wattledger.sources.store import Store, StoredTable
+from wattledger.sources.store import WITHDRAWN, Store, StoredTable
 from wattledger.streaming.runner import StreamRunner
 
 
 def totals_table(store: Store) -> StoredTable:
     """MWh by fuel and month, with the `file_count` behind each fuel and year."""
-    return store.table("fuel_monthly")
+    return store.table("fuel_monthly", ["fuel_category", "date"])
 
 
 def unusable_files_table(store: Store) -> StoredTable:
@@ -38,24 +37,31 @@ def _file_sums(decoded: DataFrame, data: EnergyData) -> DataFrame:
 
 
 def _current_totals(deliveries: DataFrame) -> DataFrame:
-    """Add up the latest delivery of each path, which displaces earlier ones even if unusable."""
+    """Add up the latest delivery of each path, which displaces earlier ones even if unusable.
+
+    A fuel and year that only displaced files have is withdrawn.
+    """
+    latest = latest_deliveries(deliveries).withColumn("is_latest", F.lit(True))
+    sums = [F.expr(f"sum({month}) FILTER (WHERE is_latest) AS {month}") for month in MONTH_COLUMNS]
     totals = (
         deliveries.where(F.isnotnull("fuel_category"))
-        .join(latest_deliveries(deliveries), "file_id", "left_semi")
+        .join(latest, "file_id", "left")
         .groupBy("fuel_category", "year")
-        .agg(*each("sum", MONTH_COLUMNS), F.count("*").alias("file_count"))
+        .agg(*sums, F.count("is_latest").alias("file_count"))
+    )
+    return dated_rows(totals, "fuel_category", "file_count").select(
+        "fuel_category", "date", "mwh", "file_count", (F.col("file_count") == 0).alias(WITHDRAWN)
     )
-    months = dated_rows(totals, "fuel_category", "file_count")
-    return months.select("fuel_category", "date", "mwh", "file_count")
 
 
 def stream_generation_files(data: EnergyData, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep `totals_table` current and record unusable files in `unusable_files_table`.
 
-    A file is decoded once and leaves at most seven rows of sums in `deliveries`. The totals are
-    added up afresh from those, so withdrawing a replaced file leaves no rounding residue.
+    A file is decoded once and leaves at most seven rows of sums in `deliveries`. The years that a
+    batch touches are added up afresh from those, so a replaced file leaves no rounding residue.
+    Other years are neither read nor rewritten.
     """
-    deliveries = runner.store.table("deliveries", ["file_id", "fuel_category"])
+    deliveries = runner.store.table("deliveries", ["year", "file_id", "fuel_category"])
     totals, quarantine = totals_table(runner.store), unusable_files_table(runner.store)
 
     def take_in(files: DataFrame, _batch: int) -> None:
@@ -65,7 +71,8 @@ def stream_generation_files(data: EnergyData, runner: StreamRunner) -> list[Stre
             quarantine.upsert(
                 unusable.selectExpr("file_id", "file_path", "status AS reason").distinct()
             )
-        totals.replace(_current_totals(deliveries.read()))
+            years = decoded.where(data.years.holds("year")).agg(F.collect_set("year")).first()[0]
+        totals.upsert(_current_totals(deliveries.read().where(F.col("year").isin(years))))
 
     files = runner.read(data.folder, "generation_files")
     return [runner.for_each_batch(files, "fuel_monthly", take_in)]

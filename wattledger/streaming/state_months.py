@@ -1,20 +1,22 @@
 """State-month tables that follow plant lines and prices as they arrive.
 
-Both are streaming aggregations. Their state is one fixed-size row per state and month, so it grows
-with the result and not with the input. They emit whole changed rows, which makes a replay harmless.
+Both are streaming aggregations. Their state is one fixed-size row per state and year or month, so it
+grows with the result and not with the input. They emit whole changed rows, so a replay is harmless.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions.reshape import sum_per_fuel
+from wattledger.functions.reshape import row_per, sum_per_fuel
 from wattledger.operators.generation import dated_rows
 from wattledger.operators.panel import population_panel, zero_filled
 from wattledger.operators.plant_lines import clean_lines, faulty_lines
 from wattledger.operators.prices import agreed_real_prices, clean_prices, modelled_prices
 from wattledger.plans.dataset import EnergyData
-from wattledger.schemas import FACTS_SCHEMA, FUELS, STATE_MONTH
+from wattledger.schemas import FACTS_SCHEMA, FUELS, MONTH_COLUMNS, STATE_MONTH
 from wattledger.sources.store import Store, StoredTable
 from wattledger.streaming.runner import StreamRunner
 
@@ -29,22 +31,29 @@ def facts_table(store: Store) -> StoredTable:
     return store.table("state_month_facts", STATE_MONTH)
 
 
-def _line_months(raw: DataFrame, data: EnergyData, *keep: str) -> DataFrame:
-    lines = clean_lines(raw, data.input("fuel_types"), data.years).where(F.isnotnull("state"))
-    return dated_rows(lines, "state", "fuel_category", *keep)
+def _state_lines(raw: DataFrame, data: EnergyData) -> DataFrame:
+    return clean_lines(raw, data.input("fuel_types"), data.years).where(F.isnotnull("state"))
 
 
 def stream_state_monthly(data: EnergyData, runner: StreamRunner) -> list[StreamingQuery]:
-    """Keep `monthly_table` current, and append faulty lines to `quarantine/lines`."""
+    """Keep `monthly_table` current, and append faulty lines to `quarantine/lines`.
+
+    Lines are summed by state and year, and only the years that changed are turned into months.
+    """
     raw = runner.read(data.folder, "generation_raw")
+    sums = [sum_per_fuel(f"coalesce({month}, 0)", f"_{month}") for month in MONTH_COLUMNS]
+    date = f"make_date(year, int(array_position(array{MONTH_COLUMNS}, '{{}}')), 1)"
+    months = row_per("month", MONTH_COLUMNS, date=date, **{fuel: f"{fuel}_{{}}" for fuel in FUELS})
     totals = (
-        _line_months(raw, data, "received_at")
-        .groupBy(*STATE_MONTH)
+        _state_lines(raw, data)
+        .groupBy("state", "year")
         .agg(
-            *sum_per_fuel("coalesce(mwh, 0)"),
+            *chain.from_iterable(sums),
             F.count("*").alias("line_count"),
             F.max("received_at").alias("last_received_at"),
         )
+        .select("state", months, "line_count", "last_received_at")
+        .drop("month")
     )
     faulty = faulty_lines(raw, data.input("fuel_types"), data.years)
     return [
@@ -57,9 +66,11 @@ def stream_state_month_facts(data: EnergyData, runner: StreamRunner) -> list[Str
     """Keep `facts_table` current while lines and prices arrive independently of each other.
 
     A join of the two streams would have to keep every input row forever. Aggregating their union
-    keeps only the sums and price bounds, and a month is published once it has both.
+    keeps only the sums and price bounds, and a month is published once it has both. The state is
+    by month, since each price changes only one.
     """
-    lines = _line_months(runner.read(data.folder, "generation_raw"), data)
+    raw = runner.read(data.folder, "generation_raw")
+    lines = dated_rows(_state_lines(raw, data), "state", "fuel_category")
     prices = clean_prices(
         runner.read(data.folder, "prices_raw"), data.input("state_codes"), data.price_years
     )
