@@ -60,6 +60,23 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, store, monkeypatch
         assert len(table.locations()) <= 3
 
 
+def test_reading_by_name_uses_the_key_of_the_upserts(spark, store):
+    store.table("table", ["key"]).upsert(pairs(spark, a=10, b=1))
+    store.table("table", ["key"]).upsert(pairs(spark, a=15))
+    assert_same_rows(store.read("table"), [("a", 15), ("b", 1)])
+    with pytest.raises(ValueError, match="needs its key"):
+        store.table("table", ["value"]).upsert(pairs(spark, a=15))
+
+
+def test_a_withdrawn_key_stays_away_until_it_is_upserted_again(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LIVE_VERSIONS", 2)
+    steps = [({"a": 1, "b": 2}, "ab"), ({"a": 0}, "b"), ({"c": 3}, "bc"), ({"a": 4}, "abc")]
+    for changes, keys in steps:
+        rows = pairs(spark, **changes).withColumn(store_module.WITHDRAWN, F.col("value") == 0)
+        store.table("table", ["key"]).upsert(rows)
+        assert_same_rows(store.read("table").drop("value"), [(key,) for key in keys])
+
+
 def test_missing_tables_are_named(store):
     with pytest.raises(InputError, match="no finished table"):
         store.read("absent")
@@ -84,6 +101,14 @@ SWAPPED_HEADER = HEADER.replace("solar,wind", "wind,solar")
 CSV_ROW = "VL,2001-01-01,1,2,3,4,5,6,7,8\n"
 
 
+def test_each_csv_file_may_have_its_own_line_ends(spark, tmp_path):
+    text = HEADER + CSV_ROW + CSV_ROW.replace("VL", '"c\rr"')
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    (tmp_path / "b.csv").write_bytes(text.replace("\n", "\r\n").encode())
+    expected = [(state, date(2001, 1, 1), *range(1, 9)) for state in ("VL", "c\rr")] * 2
+    assert_same_rows(read_export(Folder(spark, str(tmp_path)), PANEL_SCHEMA), expected)
+
+
 def test_csv_with_another_header_is_refused_at_once(spark, tmp_path):
     (tmp_path / "panel.csv").write_text(SWAPPED_HEADER + CSV_ROW)
     with pytest.raises(InputError, match="has the header"):
@@ -115,7 +140,15 @@ def test_repeated_lookup_key_is_refused(spark):
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     for file in scratch.materialize(spark.range(3), "numbers").inputFiles():
-        assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+        root, run = spark.conf.get(scratch.CHECKPOINT_SETTING), spark.sparkContext.applicationId
+        assert f"{root}/run-{run}/numbers-" in file
+
+
+def test_a_local_checkpoint_folder_on_a_cluster_is_warned_of():
+    settings = {scratch.CHECKPOINT_SETTING: "file:///mnt/scratch"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.warns(UserWarning, match="mounted on every executor"):
+        scratch.scratch_root(session)
 
 
 @pytest.mark.parametrize(("master", "allowed"), [("local[2]", True), ("yarn", False)])

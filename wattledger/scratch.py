@@ -8,6 +8,7 @@ import atexit
 import functools
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,16 +29,18 @@ def _single_machine_root() -> str:
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may leave it unset."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return shared
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    on_cluster = spark.sparkContext.master.partition("[")[0] != "local"
+    if on_cluster and not shared:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_machine_root()
+    if on_cluster and shared.startswith("file:"):
+        warnings.warn(f"{shared} is a local path; it must be mounted on every executor", stacklevel=1)
+    return shared or _single_machine_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, uniquely named folder under the checkpoint folder."""
-    return Folder(spark, scratch_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    """A new, uniquely named folder inside this run's own, which retention can expire as a whole."""
+    run = Folder(spark, scratch_root(spark)) / f"run-{spark.sparkContext.applicationId}"
+    return run / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -21,7 +20,7 @@ _DIALECT = {
 
 def write_export(rows: DataFrame, folder: Folder, schema: StructType) -> str:
     """Replace the export in `folder` and return the path that holds its CSV files."""
-    writer = rows.select(*schema.names).write.options(**_DIALECT)
+    writer = rows.select(*schema.names).write.options(**_DIALECT, lineSep="\n")
     return StoredTable(folder).commit(writer.csv)
 
 
@@ -29,7 +28,7 @@ def read_export(folder: Folder, schema: StructType) -> DataFrame:
     """Read the current export in `folder`, or plain CSV files there, with a declared schema.
 
     One header is checked at once. Any other file whose header differs from the schema, and any
-    value of the wrong type, fails the job that reads it.
+    value of the wrong type, fails the job that reads it. Each file may end its lines in its own way.
     """
     paths = StoredTable(folder).locations() or [folder.existing_path()]
     first_line, header = folder.spark.read.text(paths).first(), ",".join(schema.names)
