@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wattledger.operators import skew
 from wattledger.operators.plant_lines import rejected_lines
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries.catalog import QUERIES
@@ -52,6 +53,8 @@ def test_seasons_skip_the_early_years_at_the_scan(spark, tables):
         ("clean_prices", 0),
         ("fuel_monthly", 1),
         ("state_fuel_share", 1),
+        ("annual_by_fuel", 2),
+        ("monthly_by_fuel", 2),
         ("state_monthly", 2),
         ("typical_values", 2),
         ("standardized_history", 2),
@@ -66,6 +69,19 @@ def test_number_of_shuffles(spark, tables, name, shuffles):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def test_a_states_price_series_skips_other_states_at_the_scan(spark, tables):
+    (prices,) = scans_of(QUERIES["price_series"](spark, tables), "prices_raw")
+    assert re.search(r"PushedFilters: .*\(state_description, ?\[?Velaria", prices)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_file_contents_are_shuffled_once(spark, tables, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "999"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    operators = explained(QUERIES["generation_file_audit"](spark, tables), "formatted").split("\n\n")
+    assert sum("Exchange\nInput" in text and "content#" in text for text in operators) == 1
+
+
 def test_leaders_are_cut_before_their_shuffle(spark, tables):
     plan = explained(QUERIES["fuel_share_leaders"](spark, tables), "simple")
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,6 +1,7 @@
 """Trends over all states of the panel: totals, seasons and output per person.
 
-Each starts with one sum over states. What follows works on a few rows per month or year.
+Each starts with one sum over states. What follows works on a few rows per month or year. Those that
+need neither states nor population also take `panel_totals`, which is much cheaper than the panel.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import row_total
+from wattledger.operators.generation import fuel_monthly
 from wattledger.operators.skew import join_lookup
 from wattledger.schemas import CENSUS_COUNTS, FUELS, MONTH_COLUMNS, STATE_MONTH, TARGETS
 
@@ -39,6 +40,13 @@ def panel_states(lines: DataFrame, census: DataFrame) -> DataFrame:
     return join_lookup(lines.select("state").distinct(), _complete(census), "state", "left_semi")
 
 
+def panel_totals(lines: DataFrame, census: DataFrame) -> DataFrame:
+    """Rows of `date` and the fuels that add up to the same as the panel, without building it."""
+    counted = join_lookup(lines, _complete(census).select("state"), "state", "left_semi")
+    fuels = [f"if(fuel_category = '{fuel}', mwh, null) AS {fuel}" for fuel in FUELS]
+    return fuel_monthly(counted).selectExpr("date", *fuels)
+
+
 def months_without_census(monthly: DataFrame, census: DataFrame) -> DataFrame:
     """The state-months that the panel leaves out for lack of census counts."""
     return join_lookup(monthly, _complete(census), "state", "left_anti")

@@ -94,7 +94,9 @@ def price_series(
     named = F.when(F.col("state_name") == state, F.col("shorthand"))
     code = state_codes.agg(F.coalesce(F.max(named), F.lit(state))).scalar()
     names = state_codes.where(F.col("shorthand") == code)
-    chosen = raw.where(F.col("sector_name").isin(*sectors))
+    # A state has one name, or a few if it was renamed. As literals they reach the scan.
+    is_named = F.col("state_description").isin([row.state_name for row in names.collect()])
+    chosen = raw.where(is_named & F.col("sector_name").isin(*sectors))
     return clean_prices(chosen, names, years).select(*PRICE_KEY, "price")
 
 

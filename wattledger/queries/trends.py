@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import costs, national, states
 from wattledger.operators.clustering import cluster_fuel_mixes
+from wattledger.operators.panel import panel_totals
 from wattledger.plans.dataset import EnergyData
 
 
@@ -12,6 +13,12 @@ def _seasonal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.panel_of(range(national.SEASONS_AFTER + 1, data.years.last + 1))
 
 
+def _totals(spark: SparkSession, data_dir: str, after_year: int = 0) -> DataFrame:
+    data = EnergyData.at(spark, data_dir)
+    years = range(max(after_year + 1, data.years.first), data.years.last + 1)
+    return panel_totals(data.lines.where(data.lines["year"].isin(*years)), data.input("census"))
+
+
 def national_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation per month over all states and fuels."""
     return national.national_monthly_total(EnergyData.at(spark, data_dir).panel)
@@ -19,22 +26,22 @@ def national_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each fuel generated per year."""
-    return national.annual_by_fuel(EnergyData.at(spark, data_dir).panel)
+    return national.annual_by_fuel(_totals(spark, data_dir))
 
 
 def monthly_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each fuel generated per month, as one long series."""
-    return national.monthly_by_fuel(EnergyData.at(spark, data_dir).panel)
+    return national.monthly_by_fuel(_totals(spark, data_dir))
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's generation by month of the year, in comparable standard scores."""
-    return national.seasonal_profile(_seasonal_panel(spark, data_dir))
+    return national.seasonal_profile(_totals(spark, data_dir, national.SEASONS_AFTER))
 
 
 def seasonal_peak_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's generation by month of the year, relative to its strongest month."""
-    return national.seasonal_peak_ratio(_seasonal_panel(spark, data_dir))
+    return national.seasonal_peak_ratio(_totals(spark, data_dir, national.SEASONS_AFTER))
 
 
 def per_capita_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +56,12 @@ def per_capita_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_fossil_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the non-fossil and the green share changed from year to year."""
-    return national.non_fossil_share_trend(EnergyData.at(spark, data_dir).panel)
+    return national.non_fossil_share_trend(_totals(spark, data_dir))
 
 
 def fuel_peak_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each fuel peaked, and where the latest year stands."""
-    return national.fuel_peak_and_change(EnergyData.at(spark, data_dir).panel)
+    return national.fuel_peak_and_change(_totals(spark, data_dir))
 
 
 def generation_series(spark: SparkSession, data_dir: str) -> DataFrame:
