@@ -1,14 +1,18 @@
 """The jobs as a team would run them: from the command line, each reading what another stored."""
 
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests import brute_force
 from tests.builders import line, workbook, write_inputs
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
 from tests.deliveries import yearly_file
 from wattledger import cli
+from wattledger.model.features import split_train_test
 from wattledger.plans import refresh, training
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries import jobs
@@ -127,6 +131,72 @@ def test_requests_typed_on_the_command_line(trained, store):
     assert store.read("failed_requests").first().reason == "token_count"
 
 
+def test_the_number_of_similar_months_can_be_chosen(trained, store):
+    typed = "9000, 0, 500, 0, 20, 70, 300, 9500000, VL"
+    assert run("what-if", typed, trained=trained, output=store.folder.path, months=8) == 0
+    assert store.read("matched_months").count() == 8
+
+
+def test_the_saved_robust_model_has_the_reported_errors(spark, dirty_dir, cleaned, store):
+    assert run("train-robust", input=dirty_dir, cleaned=cleaned, output=store.folder.path) == 0
+    split = split_train_test(training.exported_facts(store))
+    scored = training.Trained.load(store).model.predict(split).toPandas()
+    gains = store.read("gain").collect()
+    assert len(gains) == 4
+    for gain in gains:
+        errors = scored[gain.target] - scored[f"predicted_{gain.target}"]
+        assert gain.robust_loss == pytest.approx(brute_force.huber_loss(errors[~scored.is_test]))
+        assert gain.test_mae == pytest.approx(errors[scored.is_test].abs().mean())
+        assert gain.robust_loss < gain.plain_loss
+
+
+def test_training_on_streamed_months_equals_training_on_cleaned_ones(
+    spark, dirty_dir, trained, store, tmp_path
+):
+    skipped = shutil.ignore_patterns("generation_raw.parquet")
+    inputs = shutil.copytree(dirty_dir, tmp_path / "in", ignore=skipped)
+    (inputs / "generation_raw.parquet").mkdir()
+    lines = pq.read_table(dirty_dir / "generation_raw.parquet")
+    for part in range(2):
+        delivery = lines.take(list(range(part, len(lines), 2)))
+        pq.write_table(delivery, inputs / "generation_raw.parquet" / f"{part}.parquet")
+        assert run("follow", "state-monthly", input=inputs, output=store.folder.path) == 0
+    store.write("clean_prices", EnergyData.at(spark, inputs).prices)
+    assert run("train", input=inputs, cleaned=store.folder.path, output=tmp_path / "model") == 0
+    models = (Store.at(spark, folder).read("model") for folder in (tmp_path / "model", trained))
+    assert_same_rows(*models)
+
+
+def test_an_empty_delivered_file_is_quarantined(store, tmp_path):
+    office = tmp_path / "yearly" / "north 100% office"
+    office.mkdir(parents=True)
+    (office / "2014.csv").write_bytes(yearly_file("2014.csv", [line(2014, "VL", "NG", ["1"])]))
+    (office / "2015.xlsx").touch()
+    assert run("clean-files", files=office.parent, output=store.folder.path) == 0
+    unusable = store.read("quarantine/files").select("file_path", "reason")
+    assert_same_rows(unusable, [(f"file:{office}/2015.xlsx", "unreadable")])
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "column"),
+    [
+        ("ask fuel_monthly", "generation_raw", "netgen_may"),
+        ("follow state-monthly", "generation_raw", "netgen_may"),
+        ("follow facts", "prices_raw", "price"),
+        ("follow-requests --trained=unused", "scenario_requests", "query_text"),
+        ("price-history VL", "prices_raw", "price"),
+        ("apply-revisions", "prices_raw", "price"),
+    ],
+)
+def test_a_missing_column_is_refused(spark, dirty_dir, tmp_path, caplog, command, table, column):
+    inputs = shutil.copytree(dirty_dir, tmp_path / "in")
+    path = inputs / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    assert run(*command.split(), input=inputs, output=tmp_path / "out") == 1
+    assert f"{table}.{column} is missing" in caplog.text
+    assert not (tmp_path / "out").exists()
+
+
 def test_price_history_of_a_chosen_state(dirty_dir, store):
     folders = {"input": dirty_dir, "output": store.folder.path}
     assert run("price-history", "Côte d'Ab", sectors="residential", **folders) == 0

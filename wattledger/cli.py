@@ -19,7 +19,7 @@ from wattledger.session import build_session
 from wattledger.sources import lookup_workbook
 from wattledger.sources.csv_exports import read_export
 from wattledger.sources.folders import Folder
-from wattledger.sources.inputs import input_location, standard_fuel_types
+from wattledger.sources.inputs import input_location, present_inputs, standard_fuel_types
 from wattledger.sources.sheets import read_file_folder
 from wattledger.sources.store import Store, StoredTable
 from wattledger.streaming import files, requests, revisions, state_months
@@ -27,11 +27,18 @@ from wattledger.streaming.runner import StreamRunner, await_streams
 
 log = logging.getLogger(__name__)
 
+# Each stream, and the input tables that it reads.
 TABLE_STREAMS = {
-    "files": files.stream_generation_files,
-    "state-monthly": state_months.stream_state_monthly,
-    "facts": state_months.stream_state_month_facts,
-    "revisions": revisions.stream_price_revisions,
+    "files": (files.stream_generation_files, ("generation_files", "fuel_types")),
+    "state-monthly": (state_months.stream_state_monthly, ("generation_raw", "fuel_types")),
+    "facts": (
+        state_months.stream_state_month_facts,
+        (*cleaning.CLEANING_INPUTS, "census", "inflation"),
+    ),
+    "revisions": (
+        revisions.stream_price_revisions,
+        ("price_revisions", "state_codes", "inflation"),
+    ),
 }
 
 OPTIONS = {
@@ -48,7 +55,8 @@ OPTIONS = {
     "--last-year": {"type": int, "default": GENERATION_YEARS.last, "help": "last year to keep"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the training and test split"},
     "--run": {"required": True, "help": "name of this run; repeat it to resume"},
-    "--through": {"type": int, "help": "last year of arrival that is complete"},
+    "--through": {"type": int, "help": "last year of arrival to load"},
+    "--months": {"type": int, "default": estimation.SIMILAR_MONTHS, "help": "months to match"},
     "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
     "--max-files": {"type": int, "help": "most input files per batch"},
     "--sectors": {"nargs": "+", "default": CUSTOMER_SECTORS, "help": "as written in the prices"},
@@ -113,6 +121,12 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.train_from_cleaned(_cleaned_data(spark, args), store, args.seed)
 
 
+def train_robust(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Like train, with a model on which zero-filled and extreme prices pull less."""
+    store = Store.at(spark, args.output)
+    return training.train_robust_from_cleaned(_cleaned_data(spark, args), store, args.seed)
+
+
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the answer table of every exploratory question."""
     panel = read_export(Folder(spark, args.panel), PANEL_SCHEMA)
@@ -137,7 +151,8 @@ def estimate(spark: SparkSession, args: Namespace) -> DataFrame:
     data, store = EnergyData.at(spark, args.input), Store.at(spark, args.output)
     data.check("scenario_requests")
     trained = training.Trained.load(Store.at(spark, args.trained))
-    return estimation.estimate_scenarios(data.input("scenario_requests"), trained, store)
+    asked = data.input("scenario_requests")
+    return estimation.estimate_scenarios(asked, trained, store, args.months)
 
 
 def what_if(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,7 +161,7 @@ def what_if(spark: SparkSession, args: Namespace) -> DataFrame:
         "bigint(pos + 1) AS scenario_id", "current_timestamp() AS requested_at", "col AS query_text"
     )
     trained = training.Trained.load(Store.at(spark, args.trained))
-    return estimation.estimate_scenarios(typed, trained, Store.at(spark, args.output))
+    return estimation.estimate_scenarios(typed, trained, Store.at(spark, args.output), args.months)
 
 
 def refresh_all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,10 +172,10 @@ def refresh_all(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load_batches(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge each new year of deliveries into the yearly state table."""
+    """Merge newly delivered lines into the yearly state table."""
     data, store = _raw_data(spark, args), Store.at(spark, args.output)
     data.check("generation_raw", "fuel_types")
-    log.info("loaded batches: %s", incremental.load_yearly_batches(data.lines, store, args.through))
+    log.info("loaded batches: %s", incremental.load_yearly_batches(data, store, args.through))
     return incremental.annual_table(store).read()
 
 
@@ -168,18 +183,23 @@ def apply_revisions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge price revisions into the stored price table."""
     data, store = _raw_data(spark, args), Store.at(spark, args.output)
     data.check("price_revisions", "state_codes")
+    if not incremental.price_table(store).exists():
+        data.check("prices_raw")
     incremental.apply_price_revisions(data, store)
     return incremental.price_table(store).read()
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as input files arrive."""
-    await_streams(TABLE_STREAMS[args.stream](_raw_data(spark, args), _runner(spark, args)))
+    data, (start, inputs) = _raw_data(spark, args), TABLE_STREAMS[args.stream]
+    data.check(*inputs)
+    await_streams(start(data, _runner(spark, args)))
 
 
 def follow_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer and count what-if requests as they arrive."""
     inputs, runner = Folder(spark, args.input), _runner(spark, args)
+    EnergyData(inputs).check("scenario_requests")
     trained = training.Trained.load(Store.at(spark, args.trained))
     answers = requests.stream_scenario_answers(inputs, trained, runner)
     await_streams(answers + requests.stream_request_outcomes(inputs, trained.states, runner))
@@ -187,11 +207,14 @@ def follow_requests(spark: SparkSession, args: Namespace) -> None:
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one ready-made query on the input tables and store its result under its name."""
+    data = EnergyData.at(spark, args.input)
+    data.check(*present_inputs(data.folder))
     return Store.at(spark, args.output).write(args.query, QUERIES[args.query](spark, args.input))
 
 
 def price_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store one state's nominal prices in the chosen sectors."""
+    EnergyData.at(spark, args.input).check("prices_raw", "state_codes")
     series = price_series(spark, args.input, args.state, args.sectors)
     return Store.at(spark, args.output).write("price_series", series).orderBy("date", "sector")
 
@@ -208,11 +231,12 @@ COMMANDS = {
     clean_workbooks: ("--files", "--output", "--last-year"),
     import_lookups: ("--files", "--output"),
     train: ("--input", "--cleaned", "--output", "--seed"),
+    train_robust: ("--input", "--cleaned", "--output", "--seed"),
     explore: ("--panel", "--facts", "--output"),
     diagnose: ("--input", "--cleaned", "--output", "--seed"),
     dashboard: ("--panel", "--output"),
-    estimate: ("--input", "--trained", "--output"),
-    what_if: ("requests", "--trained", "--output"),
+    estimate: ("--input", "--trained", "--output", "--months"),
+    what_if: ("requests", "--trained", "--output", "--months"),
     refresh_all: ("--input", "--output", "--run", *YEARS),
     load_batches: ("--input", "--output", "--through", *YEARS),
     apply_revisions: ("--input", "--output", *YEARS),

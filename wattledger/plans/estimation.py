@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wattledger.errors import InputError
 from wattledger.operators.history import typical_values
 from wattledger.operators.scenarios import answer_summary, parse_requests, passed
 from wattledger.operators.similarity import closest_months
@@ -10,12 +11,19 @@ from wattledger.schemas import MEASURES
 from wattledger.scratch import materialize
 from wattledger.sources.store import Store
 
+SIMILAR_MONTHS = 5
 
-def estimate_scenarios(requests: DataFrame, trained: Trained, store: Store) -> DataFrame:
+
+def estimate_scenarios(
+    requests: DataFrame, trained: Trained, store: Store, months: int = SIMILAR_MONTHS
+) -> DataFrame:
     """Store `estimates`, `matched_months`, `typical_values` and `failed_requests`.
 
-    Returns one summary row per request. A matched month without facts is stored with null prices.
+    Returns one summary row per request. Each is matched with its `months` most similar ones, and a
+    matched month without facts is stored with null prices.
     """
+    if months < 1:
+        raise InputError("the number of similar months must be at least 1")
     as_typed = ["requested_at", "query_text"]
     parsed = materialize(parse_requests(requests, trained.states, as_typed), "requests")
     scenarios = passed(parsed)
@@ -24,7 +32,7 @@ def estimate_scenarios(requests: DataFrame, trained: Trained, store: Store) -> D
     stored = store.write_all(
         {
             "estimates": trained.model.estimate(scenarios),
-            "matched_months": closest_months(scenarios, trained.history, carry=MEASURES),
+            "matched_months": closest_months(scenarios, trained.history, months, carry=MEASURES),
             "typical_values": typical_values(trained.history).join(requested, "state", "left_semi"),
             "failed_requests": failed,
         }

@@ -18,13 +18,20 @@ def input_location(folder: Folder, name: str) -> Folder:
 
 def read_input(folder: Folder, name: str) -> DataFrame:
     """Scan an input table with its declared schema, which spares the job that infers one."""
-    return folder.spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_location(folder, name).path)
+    path = input_location(folder, name).existing_path()
+    return folder.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
+def present_inputs(folder: Folder) -> list[str]:
+    """The input tables that the folder has."""
+    return [name for name in INPUT_SCHEMAS if input_location(folder, name).exists()]
 
 
 def check_inputs(folder: Folder, names: Iterable[str]) -> None:
     """Fail early, naming every missing table and every missing or mistyped column.
 
-    Without this check a column that the files lack would silently read as null.
+    Without this check a column that the files lack would silently read as null. A table whose
+    first file has yet to arrive passes.
     """
     faults = []
     for name in names:
@@ -32,6 +39,8 @@ def check_inputs(folder: Folder, names: Iterable[str]) -> None:
         if not location.exists():
             faults.append(f"{name} is missing from {folder.path}")
             continue
+        if all(entry.startswith(("_", ".")) for entry in location.names()):
+            continue
         found = dict(folder.spark.read.parquet(location.path).dtypes)
         for field in INPUT_SCHEMAS[name]:
             actual, declared = found.get(field.name, "missing"), field.dataType.simpleString()
