@@ -16,6 +16,7 @@ leave out those that cannot have a partner, so that lines of any length are affo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.reshape import computed_once
 from wattledger.llm.arrays import let
 from wattledger.llm.tables import (
     WHITE_SPACE,
@@ -116,9 +117,9 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             "numbers", lambda at: F.struct(at.alias("number"), _trimmed(lines[at]).alias("line"))
         )
 
+    texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     found = (
-        docs.select(document_key().alias("doc"), whole_text().alias("text"))
-        .join(numbers, "doc")
+        texts.join(numbers, "doc")
         .select("doc", F.inline(let(F.split("text", "\n"), picked)))
         .select(F.struct("doc", "number").alias("first"), "line")
     )
@@ -128,23 +129,29 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 def _shared_blocks(suspects: DataFrame) -> DataFrame:
     """Each `block` whose `surroundings` another line shares.
 
-    A pair of lines is cut by the shorter one's length, into blocks as wide as its square root.
+    A pair of lines is cut by the shorter one's length, into blocks as wide as its square root. The
+    blocks before the edit are counted from a line's start, and those after it from its end.
     """
-    line, length = F.col("line"), F.col("length")
-    shorter, width, start = F.col("shorter"), F.col("width"), F.col("start")
-    tail = F.greatest(shorter - start - width, F.lit(0))
-    around = fingerprint(shorter, F.left(line, start), F.substr(line, length - tail + 1))
+    line, length, shorter = F.col("line"), F.col("length"), F.col("shorter")
+
+    def cut(text: Column) -> Column:
+        pattern = F.format_string("(?s).{1,%d}+", F.sqrt(shorter).cast("int") + 1)
+        return F.regexp_extract_all(text, pattern, 0)
+
+    def described(own: Column, at: Column) -> Column:
+        heads, tails = F.col("head_hashes"), F.col("tail_hashes")
+        around = F.slice(heads, 1, at), F.slice(tails, at + 2, F.size(tails))
+        block = F.concat(F.left(F.col("heads")[at], length - shorter), own)
+        return F.struct(fingerprint(shorter, at, *around).alias("surroundings"), block.alias("block"))
+
+    ends = cut(F.left(line, shorter)).alias("heads"), cut(F.right(line, shorter)).alias("tails")
+    hashes = [F.expr(f"transform({end}s, x -> xxhash64(x)) AS {end}_hashes") for end in ("head", "tail")]
     blocks = (
         suspects.withColumn("length", F.length(line))
         .withColumn("shorter", F.explode(F.array(length, length - 1)))
-        .withColumn("width", F.sqrt(shorter).cast("int") + 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), shorter, width)))
-        .select(
-            "key",
-            "first",
-            around.alias("surroundings"),
-            F.substr(line, start + 1, length - tail - start).alias("block"),
-        )
+        .select("*", computed_once(*ends))
+        .select("*", computed_once(*hashes))
+        .select("key", "first", F.inline(F.transform("tails", described)))
     )
     by_hash = blocks.withColumn("hash", F.col("surroundings.high"))
     return stored(_with_company(by_hash, "hash").drop("hash"), "shared-blocks")
