@@ -18,7 +18,7 @@ SYLLABLES = {
     "east": "ка ри сто вел ун дра ми ос гер та".split(),
 }
 # Texts that every operator must cope with.
-ODD_TEXTS = [None, "", " \t\r\n", "x", "﻿é 😀 a b c\x00d\x1ce", "\n\n", "12 34"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\ufeffé 😀 a\u00a0b\u2028c\x00d\x1ce", "\n\n", "12 34"]
 
 
 def words(rng: random.Random, count: int, lang: str = "north") -> list[str]:

@@ -63,12 +63,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Left alone, those files would fill the executors' disks until some later garbage collection.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows, purpose)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, purpose)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def stored_with_serial(rows: DataFrame, name: str, purpose: str) -> DataFrame:
