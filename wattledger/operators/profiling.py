@@ -1,8 +1,11 @@
 """Profiles of numeric columns: summaries, quantiles, correlations and distinct counts."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,10 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 OUTPUT_QUANTILES = {**QUARTILES, "p99": 0.99}
 _SUMMARY = ("column_name", "value_count", "mean_value", "std_value", "min_value")
 _YEAR_AND_FUEL = ("year", "fuel_category")
+_PAIR_MOMENTS = {
+    **dict.fromkeys(("low", "high", "n"), "long"),
+    **dict.fromkeys(("min_x", "max_x", "x", "min_y", "max_y", "y", "xx", "xy", "yy"), "double"),
+}
 
 # A KLL sketch of this size misplaces no quantile by more than 0.0004 of the rows in 99 of 100 runs.
 # For any one quantile the margin is over ten standard errors.
@@ -177,24 +184,38 @@ def describe(rows: DataFrame, columns: Sequence[str], margin: float = RANK_MARGI
     return rows.sparkSession.createDataFrame(described)
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns, the centred moments of the rows that have both."""
+    for batch in batches:
+        columns, pairs = [column.to_numpy(zero_copy_only=False) for column in batch.columns], []
+        present = ~np.isnan(columns)
+        for low, high in combinations_with_replacement(range(len(columns)), 2):
+            if (both := present[low] & present[high]).any():
+                x, y = columns[low][both], columns[high][both]
+                dx, dy = x - x.mean(), y - y.mean()
+                sides = x.min(), x.max(), x.mean(), y.min(), y.max(), y.mean()
+                pairs.append((low, high, len(x), *sides, dx @ dx, dx @ dy, dy @ dy))
+        if pairs:
+            yield pa.record_batch(list(map(pa.array, zip(*pairs))), names=list(_PAIR_MOMENTS))
+
+
 def abs_correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Absolute Pearson correlation of every ordered pair of columns, over rows that have both.
 
     It is null for fewer than two such rows and where either column is constant over them.
     """
-    size = len(columns)
+    size, pair = len(columns), "OVER (PARTITION BY low, high)"
+    offsets = [f"{v} - sum(n * {v}) {pair} / sum(n) {pair} AS d{v}" for v in "xy"]
+    xx, xy, yy = (f"sum({a}{b} + n * d{a} * d{b})" for a, b in ("xx", "xy", "yy"))
     moments = (
         _as_doubles(rows, columns)
-        .select(F.array(*columns).alias("values"))
-        .select("values", F.posexplode("values").alias("low", "x"))
-        .where("x IS NOT NULL")
-        .select("low", "x", F.posexplode("values").alias("high", "y"))
-        .where("high >= low AND y IS NOT NULL")
+        .mapInArrow(_pair_moments, ", ".join(map(" ".join, _PAIR_MOMENTS.items())))
+        .selectExpr("*", *offsets)
         .groupBy("low", "high")
         .agg(
-            F.expr("count(*) AS pairs"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
+            F.expr("sum(n) AS pairs"),
+            F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS both_vary"),
+            F.expr(f"try_divide({xy}, sqrt({xx}) * sqrt({yy})) AS r"),
         )
     )
     cells = rows.sparkSession.range(size * size, numPartitions=1).selectExpr(
