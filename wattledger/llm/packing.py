@@ -21,7 +21,7 @@ from wattledger.operators.ordering import with_row_number
 
 POOL_PIECES = 100_000
 _ID_BYTES = 4
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 
 
 def cut_documents(

@@ -1,22 +1,29 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded only once per worker."""
 
 import os
+import re
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wattledger.errors import InputError
-from wattledger.llm.batches import text_slices
 from wattledger.sources.folders import Folder
 
-_REMEMBERED_BYTES = 24 * 2**20
-# The library spends some hundred bytes on each token that it returns.
-_BYTES_PER_CALL = 2**16
+_REMEMBERED_BYTES = 128 * 2**20
+_BYTES_PER_ENTRY = 128
 # In UTF-8, all white space begins with one of these bytes.
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
+# A byte-level vocabulary spells unprintable bytes, in their order, with the characters from 256 on.
+_UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,63 +41,80 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level tokenizer never merges across the space in front of a word. Texts are cut there,
-    and only parts not seen before are encoded. Any other tokenizer gets the texts uncut.
+    A byte-level tokenizer splits a text into words before it merges bytes. Texts are cut where it is
+    sure to split, and only parts not seen before are encoded. Other tokenizers get the texts uncut.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_leads(self._tokenizer)
-        self._forget()
+        self._cuts_words = _splits_into_words(self._tokenizer)
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, none of which is null, and the offsets of each one's ids."""
-        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        parts, first_parts = self._cut(texts.cast(pa.large_string()))
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        fresh = map(self._ids_of, text_slices(coded.dictionary[known:], _BYTES_PER_CALL))
-        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids, *fresh])
-        ids = self._known_ids.take(coded.indices[known:])
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_parts]
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _ids_of(self, parts: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._known_ids.type)
-
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        parts, first_parts = self._cut(texts.cast(pa.large_binary()))
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._known.get
+        table = pa.array([known(part) or self._learn(part) for part in distinct], pa.large_binary())
+        _, offsets, ids = table.take(coded.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[first_parts] // 4
+        return np.frombuffer(ids, np.uint32, bounds[-1]), bounds
+
+    def _learn(self, part: bytes) -> bytes:
+        text = part.decode()
+        if self._cuts_words and text.removeprefix(" ").isalpha():
+            # A single word needs only its merges, which take a third of the time.
+            merged = self._tokenizer.model.tokenize(part.decode("latin-1").translate(_SPELLING))
+            ids = [token.id for token in merged]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._known_bytes += len(part) + 4 * len(ids) + _BYTES_PER_ENTRY
+        return self._known.setdefault(part, array("I", ids).tobytes())
+
+    def _cut(self, texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
         """The same bytes under finer offsets, and the number of each text's first part."""
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data, edges = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        # What follows a text's last byte belongs to the next text.
-        is_cut[edges - 1] = False
+        if self._cuts_words:
+            is_cut[_word_edges(data)] = True
+            # What follows a text's last byte belongs to the next text.
+            is_cut[edges - 1] = False
+            for token in self._tokenizer.get_added_tokens_decoder().values():
+                holders = pc.match_substring_regex(texts, re.escape(token.content))
+                for row in pc.indices_nonzero(holders).to_pylist():
+                    is_cut[edges[row] : edges[row + 1]] = False
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
         return parts, np.searchsorted(cuts, bounds)
 
 
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_at_spaces = (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(f"{token.content}a".removeprefix(" ").isalpha() for token in added)
     )
-    leads = np.full(256, splits_at_spaces)
-    leads[[*_WHITE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return leads
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 where a byte-level tokenizer splits, whatever the rest of the text.
+
+    They are after the last letter of a word and before the last blank of a run. A space then joins
+    the word after it, while any other blank stands alone.
+    """
+    signs = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    blanks = signs[_IS_BLANK[data[signs]] & ~np.isin(data[signs + 1], _WHITE_SPACE_LEADS)]
+    after_letters = signs[_IS_LETTER[data[signs - 1]]]
+    return np.concatenate([after_letters, blanks, blanks[data[blanks] != ord(" ")] + 1])
