@@ -78,7 +78,9 @@ def test_a_states_price_series_skips_other_states_at_the_scan(spark, tables):
 def test_file_contents_are_shuffled_once(spark, tables, configure, monkeypatch, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "999"})
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    operators = explained(QUERIES["generation_file_audit"](spark, tables), "formatted").split("\n\n")
+    operators = explained(
+        QUERIES["generation_file_audit"](spark, tables), "formatted"
+    ).split("\n\n")
     assert sum("Exchange\nInput" in text and "content#" in text for text in operators) == 1
 
 

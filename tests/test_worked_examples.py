@@ -80,7 +80,10 @@ def test_cost_extremes_skip_zero_filled_prices_and_break_ties_by_state(facts_of)
         month("C", 2001, 1, industrial=6),
         month("C", 2001, 2),
     )
-    expected = [("industrial", 2001, "cheapest", 1, "A", 4), ("industrial", 2001, "dearest", 1, "C", 6)]
+    expected = [
+        ("industrial", 2001, "cheapest", 1, "A", 4),
+        ("industrial", 2001, "dearest", 1, "C", 6),
+    ]
     assert_same_rows(costs.sector_cost_extremes(facts, count=1), expected)
 
 
@@ -162,7 +165,11 @@ def test_seasonal_scores_and_ratios(seasons):
     score = 1 / sqrt(3)
     profile, ratios = national.seasonal_profile(seasons), national.seasonal_peak_ratio(seasons)
     assert_same_rows(
-        profile.dropna(), [("wind", 1, 30, score), ("wind", 2, 30, score), ("wind", 3, 0, -2 * score)]
+        profile.dropna(), [
+            ("wind", 1, 30, score),
+            ("wind", 2, 30, score),
+            ("wind", 3, 0, -2 * score),
+        ]
     )
     assert_same_rows(ratios.dropna(), [("wind", 1, 30, 1), ("wind", 2, 30, 1), ("wind", 3, 0, 0)])
 

@@ -1,7 +1,8 @@
 """Refit the model on many subsets of the facts at once, to see how far its scores can be trusted.
 
 Each fact is summed once, with its state's other facts of the same fold or year. The fits and the
-states' effects follow from those sums. The facts are read again for testing, so pass a stored table.
+states' effects follow from those sums. The facts are read again for testing, so pass a stored
+table.
 """
 
 import pyarrow as pa

@@ -133,7 +133,8 @@ def _exact_quantile(level: float) -> Column:
     position = f"({level!r}d * (value_count - 1))"
     below, above = (
         F.expr(
-            f"max(CASE WHEN {index} = reached - copies THEN low WHEN {index} = reached - 1 THEN high "
+            f"max(CASE WHEN {index} = reached - copies THEN low "
+            f"WHEN {index} = reached - 1 THEN high "
             f"WHEN {index} BETWEEN reached - copies AND reached - 1 THEN candidate END)"
         )
         for index in (f"floor({position})", f"ceil({position})")

@@ -22,7 +22,7 @@ from wattledger.sources.store import Store, StoredTable, run_together
 
 
 def annual_table(store: Store) -> StoredTable:
-    """Annual MWh by state and year, with `line_count`, `batch_years` and the ids of its `merges`."""
+    """Annual MWh by state and year, with `line_count`, `batch_years` and ids of its `merges`."""
     return store.table("state_annual", ["state", "year"])
 
 

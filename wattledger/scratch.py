@@ -33,7 +33,9 @@ def scratch_root(spark: SparkSession) -> str:
     if on_cluster and not shared:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     if on_cluster and shared.startswith("file:"):
-        warnings.warn(f"{shared} is a local path; it must be mounted on every executor", stacklevel=1)
+        warnings.warn(
+            f"{shared} is a local path; it must be mounted on every executor", stacklevel=1
+        )
     return shared or _single_machine_root()
 
 

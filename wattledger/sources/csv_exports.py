@@ -28,7 +28,8 @@ def read_export(folder: Folder, schema: StructType) -> DataFrame:
     """Read the current export in `folder`, or plain CSV files there, with a declared schema.
 
     One header is checked at once. Any other file whose header differs from the schema, and any
-    value of the wrong type, fails the job that reads it. Each file may end its lines in its own way.
+    value of the wrong type, fails the job that reads it. Each file may end its lines in its own
+    way.
     """
     paths = StoredTable(folder).locations() or [folder.existing_path()]
     first_line, header = folder.spark.read.text(paths).first(), ",".join(schema.names)

@@ -48,7 +48,7 @@ def _superseded(files: DataFrame) -> DataFrame:
 
 
 def _file_blocks(files: DataFrame, years: YearRange, with_rows: bool = True) -> DataFrame:
-    """Decode the files. One that its name or a later delivery rules out leaves its content behind."""
+    """Decode the files. Those that their name or a later delivery rules out are not shuffled."""
     misnamed = F.when(F.isnull("year"), "bad_name").when(~years.holds("year"), "out_of_range")
     unless_skipped = F.when(F.isnull("skipped"), F.col("content"))
     named = (

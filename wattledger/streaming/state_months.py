@@ -1,7 +1,8 @@
 """State-month tables that follow plant lines and prices as they arrive.
 
-Both are streaming aggregations. Their state is one fixed-size row per state and year or month, so it
-grows with the result and not with the input. They emit whole changed rows, so a replay is harmless.
+Both are streaming aggregations. Their state is one fixed-size row per state and year or month, so
+it grows with the result and not with the input. They emit whole changed rows, so a replay is
+harmless.
 """
 
 from itertools import chain
