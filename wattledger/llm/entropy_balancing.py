@@ -40,10 +40,14 @@ def balanced_rate(cells: DataFrame, targets: np.ndarray, cap: float) -> Column:
     """
     multipliers = np.zeros(len(targets))
     dual, stride = _evaluate(cells, multipliers, targets, cap), 1.0
+    # By weak duality, the dual of feasible targets never falls below this.
+    floor = -dual.value * cap * math.log(cap) - _TOLERANCE * targets.sum()
     for _ in range(_PASSES_BEFORE_GIVING_UP):
         miss = np.abs(dual.achieved - targets) / np.maximum(dual.achieved, targets)
         if miss.max(initial=0) <= _TOLERANCE:
             return _rate(_tilt(multipliers), cap)
+        if dual.value < floor:
+            break
         step = stride * _newton_step(dual, targets, _DAMPING * miss.max())
         # The step predicts a relative rise in rate, which its exponential would overshoot.
         moved = multipliers + np.minimum(step, np.log1p(np.abs(step)))
