@@ -14,7 +14,9 @@ _WORDS = ("alex", "the", "for", "sam", "river", "und", "maple", "para", "office"
 _PLAIN = ("W ", "W, ", "W. ", "W\n")
 _ENDS = (" W", ". W", ", W", "\nW", "!")
 _CARDS = ("N##############C", "N### #### #### ###C", "N###-####-####-###C", "3### ###### ####C")
-_MISTYPED_CARDS = ("################", "#### #### #### ####", "####-####-####-####")
+# Sixteen digits without a valid check digit count as a card only if grouped or announced as one.
+_GROUPED, _UNGROUPED = ("#### #### #### ####", "####-####-####-####"), ("################",)
+_MISTYPED_CARDS = _GROUPED + _UNGROUPED
 _PHONES = ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0## #### ####", "0# ## ## ## ##")
 _REFERENCES = ("order ", "invoice no. ", "tracking number ", "serial: ", "ticket ", "id=", "ref ")
 # Each case: the kind or none for a look-alike; its values; what stands before; what stands after.
@@ -24,17 +26,28 @@ _CASES = (
     ("ip", ("O.O.O.O", "2HHH:HHH:HHHH::HH:HHHH"), (*_PLAIN, "IP: ", "client "), _ENDS),
     ("ip", ("HHHH:HHHH:HHHH:H:HHH:HHHH:HHHH:HHHH",), (*_PLAIN, "address "), _ENDS),
     ("card", (*_CARDS, "N###.####.####.###C"), (*_PLAIN, "card ", "Visa: "), (*_ENDS, " ##/##")),
-    ("card", _MISTYPED_CARDS, (*_PLAIN, "credit card number "), _ENDS),
-    ("card", ("4###########C",), ("card ", "Visa "), _ENDS),
+    ("card", _GROUPED, _PLAIN, _ENDS),
+    ("card", (*_MISTYPED_CARDS, "4###########C"), ("card ", "Visa ", "credit card number "), _ENDS),
     ("phone", ("+1 (###) ###-####", "+N# ## #### ####"), (*_PLAIN, "call "), _ENDS),
     ("phone", (*_PHONES, "0###/######"), (*_PLAIN, "call me on ", "Tel. ", "fax: "), _ENDS),
     ("phone", ("N#########", "N##-####", "N## ### ###"), ("call ", "phone: ", "mobile "), _ENDS),
     (None, (*_MISTYPED_CARDS, "N#########", "N##-N##-####", "N##-####"), _REFERENCES, _ENDS),
+    (None, _UNGROUPED, _PLAIN, _ENDS),
     (None, ("N.#.N###.N##", "##.#.#####.###"), (*_PLAIN, "version ", "v", "build "), _ENDS),
     (None, ("20##-0N-1#", "1#.0N.20##", "1#/0N/19##", "19##-20##"), _PLAIN, _ENDS),
-    (None, ("20##0N1#1#3#2#", "20##-0N-1# 1#:3#:2#", "1#:3#:2#", "HH:HH:HH:HH:HH:HH"), _PLAIN, _ENDS),
+    (
+        None,
+        ("20##0N1#1#3#2#", "20##-0N-1# 1#:3#:2#", "1#:3#:2#", "HH:HH:HH:HH:HH:HH"),
+        _PLAIN,
+        _ENDS,
+    ),
     (None, ("978-#-###-#####-#", "978##########", "1############"), (*_PLAIN, "ISBN "), _ENDS),
-    (None, ("N ### ### ###", "N#.###.###", "N## ### ###"), (*_PLAIN, "$"), (*_ENDS, " kWh", " USD")),
+    (
+        None,
+        ("N ### ### ###", "N#.###.###", "N## ### ###"),
+        (*_PLAIN, "$"),
+        (*_ENDS, " kWh", " USD"),
+    ),
     (None, ("#.################", "N#.######", "## ## ## ## ## ## ## ##"), _PLAIN, _ENDS),
     (None, ("20## 20## 20## 20##", "1##################", "W################W"), _PLAIN, _ENDS),
     (None, ("HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH",), (*_PLAIN, 'W = "'), (*_ENDS, '"')),
@@ -59,7 +72,8 @@ def invented_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
         return F.replace(chosen, F.lit("W"), _pick(F.lit(list(_WORDS)), f"{part} word")).alias(part)
 
     value = _with_check_digit(_filled(_pick(F.col("case.value"), "value")))
-    return drawn.select("case.kind", context("lead"), value.alias("value"), context("trail")).select(
+    parts = drawn.select("case.kind", context("lead"), value.alias("value"), context("trail"))
+    return parts.select(
         F.concat("lead", "value", "trail").alias("text"),
         F.filter(F.array(span), lambda own: own["kind"].isNotNull()).alias("spans"),
     )
@@ -89,9 +103,13 @@ def _filled(template: Column) -> Column:
 
 def _with_check_digit(value: Column) -> Column:
     completions = F.transform(
-        F.sequence(F.lit(0), F.lit(9)), lambda digit: F.replace(value, F.lit("C"), digit.cast("string"))
+        F.sequence(F.lit(0), F.lit(9)), lambda digit: F.replace(
+            value, F.lit("C"), digit.cast("string")
+        )
     )
     valid = F.filter(
-        completions, lambda card: F.call_function("luhn_check", F.regexp_replace(card, "[^0-9]", ""))
+        completions, lambda card: F.call_function(
+            "luhn_check", F.regexp_replace(card, "[^0-9]", "")
+        )
     )
     return F.when(value.endswith("C"), valid[0]).otherwise(value)
