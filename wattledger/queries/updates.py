@@ -16,7 +16,7 @@ from wattledger.streaming.runner import StreamRunner, await_streams
 def incremental_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly state table after merging each year's deliveries into it in turn."""
     store = scratch_store(spark, "yearly-load")
-    incremental.load_yearly_batches(EnergyData.at(spark, data_dir).lines, store)
+    incremental.load_yearly_batches(EnergyData.at(spark, data_dir), store)
     batches = ["size(batch_years) AS batches", "array_max(batch_years) AS last_batch"]
     loaded = incremental.annual_table(store).read()
     return loaded.selectExpr("state", "year", *FUELS, "line_count", *batches)
