@@ -4,7 +4,7 @@ Every link is found by a signature tree. One tree over a whole corpus would prun
 upper bitmaps fill up, so Spark deals the sets into tiles of bounded size and a task searches each:
 
 1. Texts with too many shingles that nobody else has are set aside, and copies become one set.
-2. Sets with the same smallest hashes share a tile. This connects most near copies at linear cost.
+2. Sets with the same smallest hash share a tile. This connects most near copies at linear cost.
 3. For the links still missing, a set visits every tile where a set of another group shares enough
    of its rarest shingles. By the prefix filter, no similar pair can escape that.
 
@@ -34,12 +34,11 @@ from wattledger.llm.tables import (
     stored_with_serial,
     whole_text,
 )
-from wattledger.operators.skew import join_spread
+from wattledger.operators.skew import join_lookup, join_spread
 
 # The usual load of a tile, in shingles. Each set counts for some more, which bounds their number.
 TILE_LOAD = 2**19
 _LOAD_PER_SET = 64
-_TILES_PER_SET = 2
 # Prefixes grow by one shingle in this many, and as many more must match; chance then rarely does.
 _PREFIX_BONUS = 32
 
@@ -106,14 +105,14 @@ def _grouped_texts(docs: DataFrame, width: int, similarity: float) -> DataFrame:
         raise InputError("width must be at least 1, and threshold above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = _distinct_texts(docs, width, threshold)
-    sets = texts.where("may_link").select("node", "size", "shingles")
-    seats = _seats(texts.where("may_link"))
-    seated = seats.select("tile", "node", *[F.col("node").alias(name) for name in ("component", "side")])
-    components = connected_components(_search(seated, sets, threshold))
-    members = _members(seats, components)
-    visits = _visits(_prefixes(sets, members, threshold), threshold)
-    missing = _search(_meetings(visits, members), sets, threshold)
-    components = connected_components(missing.union(components.select("node", "component")))
+    searched = _search(_first_seats(texts.where("may_link")), threshold)
+    once = F.when(F.col("seat") == 0, F.col("shingles"))
+    searched = stored(searched.withColumn("shingles", once), "tiles")
+    sets, components = searched.where("seat = 0"), connected_components(_links(searched))
+    prefixes = _prefixes(sets, _members(sets, components), threshold)
+    meetings = _meetings(_visits(prefixes, threshold), prefixes)
+    missing = _links(_search(meetings.join(sets.select("node", "shingles"), "node"), threshold))
+    components = connected_components(missing.union(components))
 
     own = F.struct(id_rank(F.col("doc_id")).alias("rank"), "key", "doc_id")
     labelled = with_component(texts.select("node", "key", "size", own.alias("own")), components)
@@ -125,9 +124,9 @@ def _grouped_texts(docs: DataFrame, width: int, similarity: float) -> DataFrame:
 def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The `key` and `size` of texts that are proven to have too many shingles of their own.
 
-    The proof looks at a fixed range of hashes, twice as wide as the share that a set may lack.
+    The proof looks at a fixed range of hashes, half again as wide as the share that a set may lack.
     """
-    last_hash = min(int(2 * (1 - threshold) * 2**64), 2**64 - 1) - 2**63
+    last_hash = min(int(3 * (1 - threshold) * 2**63), 2**64 - 1) - 2**63
     owners = (
         texts.select("key.*", _shingles(F.col("text"), width))
         .withColumn("size", F.size("shingles").cast("long"))
@@ -154,7 +153,7 @@ def _distinct_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     summary = {
         "size": F.coalesce("size", F.size("shingles")),
         "may_link": F.size("shingles") > 0,
-        "lowest": F.slice("shingles", 1, _TILES_PER_SET),
+        "lowest": F.slice("shingles", 1, 2),
     }
     return stored_with_serial(distinct.withColumns(summary), "node", "shingle-sets")
 
@@ -163,35 +162,46 @@ def _tiles_needed() -> Column:
     return F.ceil(F.sum(F.col("size") + _LOAD_PER_SET) / TILE_LOAD).alias("tiles")
 
 
-def _seats(sets: DataFrame) -> DataFrame:
-    """A `tile` for each of a set's lowest hashes. A hash with too many sets is split."""
+def _first_seats(sets: DataFrame) -> DataFrame:
+    """Each set in the `tile` of its lowest hash, and on a `side` of its own.
+
+    A hash with too many sets is split over several tiles. Its sets then take a second `seat` by
+    their next hash, which is split in another way and so ties the pieces together.
+    """
     tiles = sets.agg(_tiles_needed()).first().tiles or 1
-    hashes = sets.select("node", "size", F.posexplode("lowest").alias("seat", "hash"))
-    split = join_spread(hashes, hashes.groupBy("hash").agg(_tiles_needed()), "hash")
+    seats = sets.select("node", "size", "shingles", F.posexplode("lowest").alias("seat", "hash"))
+    crowded = stored(seats.groupBy("hash").agg(_tiles_needed()).where("tiles > 1"), "crowded-hashes")
     piece = F.pmod(F.xxhash64("hash", "node"), F.col("tiles"))
-    tile = F.pmod(F.xxhash64("hash", piece), F.lit(tiles * _TILES_PER_SET))
-    return stored(split.select("node", "size", "seat", tile.alias("tile")), "seats")
+    return (
+        join_lookup(seats, crowded, "hash", "left")
+        .where("seat = 0 OR tiles > 1")
+        .withColumn("tile", F.pmod(F.xxhash64("hash", piece), F.lit(tiles)))
+        .selectExpr("tile", "seat", "node", "size", "shingles", "node AS component", "node AS side")
+    )
 
 
-def _search(seated: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between the components that the signature tree of each `tile` connects."""
+def _search(seated: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add each set's `label`: the smallest `component` that its tile's tree connects it with."""
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
-        before = tile["component"].to_numpy()
-        after = connect(list_rows(tile["shingles"]), before, tile["side"].to_numpy(), threshold)
-        a, b = np.unique([before[before != after], after[before != after]], axis=1)
-        return pa.table({"a": a, "b": b})
+        components, sides = tile["component"].to_numpy(), tile["side"].to_numpy()
+        labels = connect(list_rows(tile["shingles"]), components, sides, threshold)
+        return tile.append_column("label", pa.array(labels))
+
+    labelled = seated.withColumn("label", F.col("component"))
+    return seated.groupBy("tile").applyInArrow(search_tile, labelled.schema.simpleString())
+
 
-    return seated.join(sets, "node").groupBy("tile").applyInArrow(search_tile, "a long, b long")
+def _links(searched: DataFrame) -> DataFrame:
+    return searched.selectExpr("component AS a", "label AS b")
 
 
-def _members(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """Each set's first `tile`, its `component`, and that component's `standing` by size."""
-    members = with_component(seats.where("seat = 0").drop("seat"), components)
+def _members(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Each set's `tile`, its `component`, and that component's `standing` by size."""
+    members = with_component(sets.select("node", "size", "tile"), components)
     counted = join_spread(members, members.groupBy("component").count(), "component")
-    standing = F.struct("count", "component").alias("standing")
-    return stored(counted.select("node", "size", "tile", "component", standing), "members")
+    return counted.select(*members.columns, F.struct("count", "component").alias("standing"))
 
 
 def _least_matches(threshold: Fraction) -> Column:
@@ -199,16 +209,16 @@ def _least_matches(threshold: Fraction) -> Column:
 
 
 def _prefixes(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of each set's rarest shingles that another component has too.
+    """Those of each set's rarest shingles that a set with another label has too.
 
-    Shingles of a single component count as the rarest of all, so they are not joined back.
+    Shingles under a single label count as the rarest of all, so they are not joined back. Near
+    copies lie together by now, so that map tasks do most of the counting.
     """
     shingle = F.explode("shingles").alias("shingle")
     contested = (
-        sets.join(members.select("node", "component"), "node")
-        .select("component", shingle)
+        sets.select("label", shingle)
         .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), (F.min("component") < F.max("component")).alias("shared"))
+        .agg(F.count("*").alias("sets"), (F.min("label") < F.max("label")).alias("shared"))
         .where("shared")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
@@ -244,15 +254,15 @@ def _visits(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(visits.drop("count"), "visits")
 
 
-def _meetings(visits: DataFrame, members: DataFrame) -> DataFrame:
+def _meetings(visits: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Visitors on one `side` and hosts on the other. A tile with many visitors is repeated."""
-    lanes = visits.groupBy("tile").agg(_tiles_needed())
+    hosts, lanes = prefixes.select(*visits.columns).distinct(), visits.groupBy("tile").agg(_tiles_needed())
 
     def seated(rows: DataFrame, lane: Column, side: int) -> DataFrame:
         placed = join_spread(rows, lanes, "tile").withColumn("lane", lane)
         tile = F.xxhash64("tile", "lane").alias("tile")
-        return placed.select(tile, "node", "component", F.lit(side).alias("side"))
+        return placed.select(tile, "node", "size", "component", F.lit(side).alias("side"))
 
     every_lane = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     one_lane = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    return seated(members, every_lane, 0).union(seated(visits, one_lane, 1))
+    return seated(hosts, every_lane, 0).union(seated(visits, one_lane, 1))

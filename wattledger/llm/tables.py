@@ -23,9 +23,18 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def join_key(**parts: Column) -> Column:
+    """A struct of longs, typed just as it is when read back from a table.
+
+    Otherwise a join with that table would cast it, and shuffle rows that are already in place.
+    """
+    fields = ", ".join(f"{name}: long" for name in parts)
+    return F.struct(*parts.values()).cast(f"struct<{fields}>")
+
+
 def fingerprint(*values: Column) -> Column:
     """A 128-bit stand-in for `values`, so that equal ones meet without being shuffled."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    return join_key(high=F.xxhash64(*values), low=F.xxhash64(F.lit(1), *values))
 
 
 def id_rank(doc_id: Column) -> Column:
@@ -35,7 +44,7 @@ def id_rank(doc_id: Column) -> Column:
 
 def document_key() -> Column:
     """Sorts by `doc_id`, and tells apart different texts whose id is the same or missing."""
-    return F.struct(id_rank(F.col("doc_id")).alias("rank"), F.xxhash64(whole_text()).alias("hash"))
+    return join_key(rank=id_rank(F.col("doc_id")), hash=F.xxhash64(whole_text()))
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
