@@ -25,7 +25,8 @@ def smallest_reachable(ids: list, links: list[tuple[int, int]]) -> list:
     return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
 
 
-def jaccard_groups(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
+def jaccard_links(rows: list[tuple], width: int, threshold: str) -> tuple[list[int], list[tuple]]:
+    """The size of each row's set, and the pairs of row numbers that link."""
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
@@ -36,8 +37,12 @@ def jaccard_groups(rows: list[tuple], width: int, threshold: str) -> list[tuple]
         common = len(sets[a] & sets[b])
         if common and common >= least * (len(sets[a]) + len(sets[b]) - common):
             links.append((a, b))
-    ids = [doc_id for doc_id, _ in rows]
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    return list(map(len, sets)), links
+
+
+def jaccard_groups(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
+    ids, (sizes, links) = [doc_id for doc_id, _ in rows], jaccard_links(rows, width, threshold)
+    return list(zip(ids, sizes, smallest_reachable(ids, links)))
 
 
 def kept_words(rows: list[tuple], window: int) -> list[tuple]:
@@ -62,7 +67,9 @@ def kept_words(rows: list[tuple], window: int) -> list[tuple]:
 def within_one_edit(a: str, b: str) -> bool:
     if abs(len(a) - len(b)) > 1:
         return False
-    same = next((at for at, pair in enumerate(zip(a, b)) if pair[0] != pair[1]), min(len(a), len(b)))
+    same = next(
+        (at for at, pair in enumerate(zip(a, b)) if pair[0] != pair[1]), min(len(a), len(b))
+    )
     a, b = a[same:], b[same:]
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 

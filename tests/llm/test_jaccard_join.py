@@ -11,9 +11,10 @@ from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose
 from wattledger.errors import InputError
 from wattledger.llm import jaccard_join, signature_tree
 from wattledger.llm.components import connected_components
-from wattledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from wattledger.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 
 RESULT = ("doc_id", "n_shingles", "component_id")
+COLLIDING_TOKENS = st.integers(0, 11).map(lambda n: n << n % 3 * 20)
 
 
 def corpus_with_near_copies(rng) -> list[tuple]:
@@ -28,17 +29,42 @@ def corpus_with_near_copies(rng) -> list[tuple]:
         texts.append(edited(rng, texts[-1], 1))
     texts += [f"{prose(rng, rng.randint(0, 25))} {passage}" for _ in range(150)]
     ids = rng.sample(range(-50, 5_000), len(texts))
-    return [*zip(ids, texts), (None, texts[40]), (None, "nobody's"), (ids[30], texts[-1]), (ids[50], texts[50])]
-
-
-@pytest.mark.parametrize(("width", "threshold", "tile_load"), [(4, "0.85", 2**19), (5, "0.8", 400), (1, "0.5", 2_000)])
-def test_groups_equal_brute_force(spark, as_on_large_tables, monkeypatch, rng, width, threshold, tile_load):
+    return [
+        *zip(ids, texts),
+        (None, texts[40]),
+        (None, "nobody's"),
+        (ids[30], texts[-1]),
+        (ids[50], texts[50]),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_load"), [(4, "0.85", 2**19), (5, "0.8", 400), (1, "0.5", 2_000)]
+)
+def test_groups_equal_brute_force(
+    spark, as_on_large_tables, monkeypatch, rng, width, threshold, tile_load
+):
     monkeypatch.setattr(jaccard_join, "TILE_LOAD", tile_load)
     rows = corpus_with_near_copies(rng)
     groups = near_duplicate_groups(documents(spark, rows), width, float(threshold))
     assert bag(groups, *RESULT) == bag(brute_force.jaccard_groups(rows, width, threshold))
 
 
+def test_every_link_is_counted_once(spark, as_on_large_tables, monkeypatch, rng):
+    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 1_500)
+    rows = corpus_with_near_copies(rng)
+    ends = np.ravel(brute_force.jaccard_links(rows, 5, "0.8")[1])
+    expected = zip([doc_id for doc_id, _ in rows], np.bincount(ends, minlength=len(rows)).tolist())
+    assert bag(count_links(documents(spark, rows)), "doc_id", "n_links") == bag(expected)
+
+
+def test_very_long_texts_are_compared_whole(spark, rng):
+    head, tail = prose(rng, 150_000), prose(rng, 50_000)
+    rows = [(1, f"{head} {tail}"), (2, edited(rng, f"{head} {tail}", 500)), (3, head), (4, "short")]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert bag(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def text(letter: str, count: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(count))
@@ -63,20 +89,27 @@ def test_bad_settings_are_refused(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11).map(lambda n: n << n % 3 * 20), min_size=1), min_size=1, max_size=40))
+@given(st.lists(st.sets(COLLIDING_TOKENS, min_size=1), min_size=1, max_size=40))
 def test_the_tree_loses_no_link_when_tokens_share_bits(sets):
     rows = np.arange(len(sets))
-    links = [(a, b) for a, b in combinations(rows, 2) if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    labels = signature_tree.connect([np.array(sorted(own)) for own in sets], rows, rows, Fraction(3, 5))
+    pairs = combinations(rows, 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    labels = signature_tree.connect(
+        [np.array(sorted(own)) for own in sets], rows, rows, Fraction(3, 5)
+    )
     assert labels.tolist() == brute_force.smallest_reachable(rows.tolist(), links)
 
 
 def test_the_tree_verifies_few_pairs(monkeypatch):
     random, verified, verify = np.random.default_rng(0), [], signature_tree._verify
-    monkeypatch.setattr(signature_tree, "_verify", lambda *pair: verified.append(1) or verify(*pair))
+    monkeypatch.setattr(
+        signature_tree, "_verify", lambda *pair: verified.append(1) or verify(*pair)
+    )
     unrelated = [np.unique(random.integers(2**62, size=100)) for _ in range(300)]
     copies = [np.append(unrelated[0], 2**62 + number) for number in range(300)]
-    labels = signature_tree.connect(unrelated + copies, np.arange(600), np.arange(600), Fraction(4, 5))
+    labels = signature_tree.connect(
+        unrelated + copies, np.arange(600), np.arange(600), Fraction(4, 5)
+    )
     assert labels.tolist() == [*range(300), *[0] * 300]
     assert len(verified) == 300
 
@@ -85,5 +118,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, rng):
     chain = rng.sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(200, 400)], (900, 900)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
-    expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in [*range(201, 400), 500]]
+    expected = [(node, 0) for node in range(1, 100)] + [
+        (node, 200) for node in [*range(201, 400), 500]
+    ]
     assert bag(found) == bag(expected)

@@ -8,7 +8,7 @@ upper bitmaps fill up, so Spark deals the sets into tiles of bounded size and a
 3. For the links still missing, a set visits every tile where a set of another group shares enough
    of its rarest shingles. By the prefix filter, no similar pair can escape that.
 
-Tasks emit spanning links only, never all pairs. Shingles are compared by 64-bit hashes.
+Tasks emit spanning links or counts, never all pairs. Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -22,14 +22,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.llm.batches import list_array, list_rows, map_texts, row_hashes, sliding, word_hashes
+from wattledger.llm.batches import (
+    list_array,
+    list_rows,
+    map_texts,
+    row_hashes,
+    sliding,
+    word_hashes,
+)
 from wattledger.llm.components import connected_components, with_component
-from wattledger.llm.signature_tree import connect
+from wattledger.llm.signature_tree import connect, similar_pairs
 from wattledger.llm.tables import (
+    WORD,
     carry,
     deliver,
     fingerprint,
     id_rank,
+    join_key,
     stored,
     stored_with_serial,
     whole_text,
@@ -64,16 +73,43 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Null ids come last, and hashes decide ties. Rows without words stay, once per id and text.
     """
-    content = F.xxhash64(F.col("row").cast("string"))
-    rows = (
-        carry(docs, key=fingerprint(whole_text()), rank=id_rank(F.col("doc_id")))
-        .withColumn("alone", F.when(~F.col("row.text").rlike(r"\S").eqNullSafe(True), F.col("rank")))
-        .groupBy(F.struct("key", "alone").alias("slot"))
-        .agg(F.min_by("row", F.struct("rank", content)).alias("row"))
-    )
+    # Copies of a text compete for one slot, except that rows without words have one per id.
+    alone = F.when(~whole_text().rlike(WORD), id_rank(F.col("doc_id")))
+    first = F.struct(id_rank(F.col("row.doc_id")), F.xxhash64(F.col("row").cast("string")))
+    slots = carry(docs, slot=_slot(fingerprint(whole_text()), alone))
+    rows = slots.groupBy("slot").agg(F.min_by("row", first).alias("row"))
     followers = _grouped_texts(docs, width, threshold).where("leader.key != key")
-    slots = followers.select(F.struct("key", F.lit(None).cast("long").alias("alone")).alias("slot"))
-    return deliver(rows.join(slots, "slot", "left_anti"))
+    lost = followers.select(_slot(F.col("key"), F.lit(None)).alias("slot"))
+    return deliver(rows.join(lost, "slot", "left_anti"))
+
+
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Add `n_links`, the number of other rows that each links with in `near_duplicate_groups`.
+
+    Every link between different texts is verified, so a large group of near copies costs the square
+    of its size. Finding only the groups avoids that.
+    """
+    least = _exact_threshold(width, threshold)
+    texts = _distinct_texts(docs, width, least)
+    # With tiles in the place of components, two sets meet either at home or on exactly one visit.
+    by_tile = dict.fromkeys(("label", "standing"), F.col("tile"))
+    sets = stored(_first_seats(texts).where("seat = 0").withColumns(by_tile), "tiles")
+    prefixes = _prefixes(sets, sets.select("node", "size", "tile", "component", "standing"), least)
+    meetings = _meetings(_visits(prefixes, least), prefixes, sets)
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("size")
+        copies, sides, links = tile["copies"].to_pylist(), tile["side"].to_numpy(), [0] * len(tile)
+        for a, b in similar_pairs(list_rows(tile["shingles"]), sides, sides, least):
+            links[a], links[b] = links[a] + copies[b], links[b] + copies[a]
+        return pa.table({"node": tile["node"], "links": links})
+
+    tiles = meetings.union(sets.select(*meetings.columns)).groupBy("tile")
+    counts = tiles.applyInArrow(count_tile, "node long, links long")
+    totals = texts.join(counts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    linked = totals.selectExpr("key", "coalesce(links, 0) + if(size > 0, copies - 1, 0) AS links")
+    joined = join_spread(carry(docs, key=fingerprint(whole_text())), linked, "key")
+    return deliver(joined, n_links=F.col("links"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
@@ -89,6 +125,16 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
     return list_array(sets)
 
 
+def _slot(key: Column, alone: Column) -> Column:
+    return join_key(high=key["high"], low=key["low"], alone=alone)
+
+
+def _exact_threshold(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0 < threshold <= 1:
+        raise InputError("width must be at least 1, and threshold above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _shingles(text: Column, width: int) -> Column:
     return map_texts(partial(shingle_sets, width=width), text, "array<long>").alias("shingles")
 
@@ -101,17 +147,15 @@ def _least_overlap(threshold: Fraction) -> Column:
 
 def _grouped_texts(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """For the `key` of each distinct text, its set's `size` and the `leader` of its group."""
-    if width < 1 or not 0 < similarity <= 1:
-        raise InputError("width must be at least 1, and threshold above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(10**6)
+    threshold = _exact_threshold(width, similarity)
     texts = _distinct_texts(docs, width, threshold)
-    searched = _search(_first_seats(texts.where("may_link")), threshold)
+    searched = _search(_first_seats(texts), threshold)
     once = F.when(F.col("seat") == 0, F.col("shingles"))
     searched = stored(searched.withColumn("shingles", once), "tiles")
     sets, components = searched.where("seat = 0"), connected_components(_links(searched))
     prefixes = _prefixes(sets, _members(sets, components), threshold)
-    meetings = _meetings(_visits(prefixes, threshold), prefixes)
-    missing = _links(_search(meetings.join(sets.select("node", "shingles"), "node"), threshold))
+    meetings = _meetings(_visits(prefixes, threshold), prefixes, sets)
+    missing = _links(_search(meetings, threshold))
     components = connected_components(missing.union(components))
 
     own = F.struct(id_rank(F.col("doc_id")).alias("rank"), "key", "doc_id")
@@ -133,7 +177,10 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         .select("high", "low", "size", F.explode("shingles").alias("shingle"))
         .where(F.col("shingle") <= last_hash)
         .groupBy("shingle")
-        .agg(*[F.min(name).alias(name) for name in ("high", "low", "size")], F.max("high").alias("top"))
+        .agg(
+            *[F.min(name).alias(name) for name in ("high", "low", "size")],
+            F.max("high").alias("top"),
+        )
     )
     private = owners.where("high = top").groupBy("high", "low", "size").count()
     proven = private.where(F.col("size") - F.col("count") < _least_overlap(threshold))
@@ -141,14 +188,20 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _distinct_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """One `node` per text, with its smallest `doc_id`, and its `shingles` if it `may_link`."""
-    texts = docs.select("doc_id", fingerprint(whole_text()).alias("key"), whole_text().alias("text"))
+    """One `node` per text: its `copies`, smallest `doc_id`, and `shingles` if it `may_link`."""
+    texts = docs.select(
+        "doc_id", fingerprint(whole_text()).alias("key"), whole_text().alias("text")
+    )
     unless_alone = F.when(F.col("size").isNull(), F.col("text")).otherwise("")
     distinct = (
         texts.groupBy("key")
-        .agg(F.min("doc_id").cast("long").alias("doc_id"), F.first("text").alias("text"))
+        .agg(
+            F.min("doc_id").cast("long").alias("doc_id"),
+            F.first("text").alias("text"),
+            F.count("*").alias("copies"),
+        )
         .join(_loners(texts, width, threshold), "key", "left")
-        .select("key", "doc_id", "size", _shingles(unless_alone, width))
+        .select("key", "doc_id", "copies", "size", _shingles(unless_alone, width))
     )
     summary = {
         "size": F.coalesce("size", F.size("shingles")),
@@ -162,21 +215,24 @@ def _tiles_needed() -> Column:
     return F.ceil(F.sum(F.col("size") + _LOAD_PER_SET) / TILE_LOAD).alias("tiles")
 
 
-def _first_seats(sets: DataFrame) -> DataFrame:
+def _first_seats(texts: DataFrame) -> DataFrame:
     """Each set in the `tile` of its lowest hash, and on a `side` of its own.
 
     A hash with too many sets is split over several tiles. Its sets then take a second `seat` by
     their next hash, which is split in another way and so ties the pieces together.
     """
+    sets = texts.where("may_link").withColumns(dict.fromkeys(("component", "side"), F.col("node")))
     tiles = sets.agg(_tiles_needed()).first().tiles or 1
-    seats = sets.select("node", "size", "shingles", F.posexplode("lowest").alias("seat", "hash"))
-    crowded = stored(seats.groupBy("hash").agg(_tiles_needed()).where("tiles > 1"), "crowded-hashes")
+    seats = sets.select("*", F.posexplode("lowest").alias("seat", "hash"))
+    crowded = stored(
+        seats.groupBy("hash").agg(_tiles_needed()).where("tiles > 1"), "crowded-hashes"
+    )
     piece = F.pmod(F.xxhash64("hash", "node"), F.col("tiles"))
     return (
         join_lookup(seats, crowded, "hash", "left")
         .where("seat = 0 OR tiles > 1")
         .withColumn("tile", F.pmod(F.xxhash64("hash", piece), F.lit(tiles)))
-        .selectExpr("tile", "seat", "node", "size", "shingles", "node AS component", "node AS side")
+        .select("tile", "seat", "side", "component", "node", "size", "copies", "shingles")
     )
 
 
@@ -254,9 +310,9 @@ def _visits(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(visits.drop("count"), "visits")
 
 
-def _meetings(visits: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _meetings(visits: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     """Visitors on one `side` and hosts on the other. A tile with many visitors is repeated."""
-    hosts, lanes = prefixes.select(*visits.columns).distinct(), visits.groupBy("tile").agg(_tiles_needed())
+    lanes = visits.groupBy("tile").agg(_tiles_needed())
 
     def seated(rows: DataFrame, lane: Column, side: int) -> DataFrame:
         placed = join_spread(rows, lanes, "tile").withColumn("lane", lane)
@@ -265,4 +321,6 @@ def _meetings(visits: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     every_lane = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     one_lane = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    return seated(hosts, every_lane, 0).union(seated(visits, one_lane, 1))
+    hosts = seated(prefixes.select(*visits.columns).distinct(), every_lane, 0)
+    everybody = hosts.union(seated(visits, one_lane, 1))
+    return everybody.join(sets.select("node", "copies", "shingles"), "node")

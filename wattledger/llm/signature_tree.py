@@ -5,6 +5,7 @@ sizes. The tree is traversed against itself, and a pair of nodes is dropped as s
 overlap that two of their sets could have is too small, or all their sets are already connected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +21,7 @@ _RUN_WORDS = 2**18
 
 @dataclass(frozen=True)
 class Level:
-    """The nodes at one height. `hidden` is the most tokens of a set that share a bit with another."""
+    """The nodes at one height. `hidden` is the most by which a set's tokens outnumber its bits."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -67,11 +68,22 @@ def build_levels(sets: list[np.ndarray]) -> list[Level]:
 def connect(
     sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
-    """Merge the `labels` of all sets on different `sides` whose Jaccard index reaches `threshold`.
+    """The `labels` after merging those of all `similar_pairs`."""
+    labels = labels.copy()
+    for pair in similar_pairs(sets, labels, sides, threshold):
+        merge_labels(labels, np.array(pair))
+    return labels
+
 
-    Each set is a sorted array. The tree prunes best if the sets come in order of size.
+def similar_pairs(
+    sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """The pairs that differ in label and in side, and whose Jaccard index reaches `threshold`.
+
+    Each set is a sorted array, and the tree prunes best if they come in order of size. Labels that
+    the caller merges along the way prune the rest of the traversal.
     """
-    levels, labels = build_levels(sets), labels.copy()
+    levels = build_levels(sets)
     run = max(_RUN_WORDS // levels[0].bitmaps.shape[1], 1)
     pending = [(len(levels) - 1, np.zeros((1, 2), np.int64))]
     while pending:
@@ -84,8 +96,7 @@ def connect(
             continue
         for a, b in pairs.tolist():
             if labels[a] != labels[b] and _verify(sets[a], sets[b], threshold):
-                merge_labels(labels, np.array([a, b]))
-    return labels
+                yield a, b
 
 
 def _is_similar(overlap, both_sizes, threshold: Fraction):
