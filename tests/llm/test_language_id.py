@@ -55,7 +55,9 @@ def test_cross_entropy_follows_the_textbook(spark, as_on_large_tables, rng, orde
     texts = [prose(rng, 12) for _ in range(80)]
     probes = [prose(rng, 9), "", prose(rng, 9, "south"), "ы"]
     shouted = pa.array([f"\n{probe.upper().replace(' ', ', 42 ')}!" for probe in probes])
-    entropies, symbols = kneser_ney.cross_entropies(shouted, models_of(spark, texts, order, 10**6), order)
+    entropies, symbols = kneser_ney.cross_entropies(
+        shouted, models_of(spark, texts, order, 10**6), order
+    )
     assert symbols[1] == 0
     for row in (0, 2, 3):
         assert entropies[0, row] == pytest.approx(textbook_entropy(texts, probes[row], order))
@@ -86,7 +88,9 @@ def test_texts_in_an_unknown_language_are_rejected(spark, identifier):
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(documents(spark, enumerate([None, "", "12 + 3 😀", "\u0301"])))
     assert set(identifier.models) == set(SYLLABLES)
-    assert bag(found, "lang_pred", "score", "cross_entropy", "rejected") == [("und", 0, None, True)] * 4
+    assert bag(found, "lang_pred", "score", "cross_entropy", "rejected") == [
+        ("und", 0, None, True)
+    ] * 4
 
 
 def test_without_labels_nothing_is_learned_and_no_prose_rejected(spark):

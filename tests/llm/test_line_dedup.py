@@ -46,6 +46,17 @@ def test_a_very_long_line_is_compared_whole(spark, rng):
 
 
 def test_rows_that_share_an_id(spark):
-    rows = [(1, "same\nsame"), (1, "same\nsame"), (2, "tie\nleft"), (2, "tie\nright"), (None, "tie")]
-    texts = [text for _, text in bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")]
-    assert texts in (["same", "same", "left", "tie\nright", ""], ["same", "same", "right", "tie\nleft", ""])
+    rows = [
+        (1, "same\nsame"),
+        (1, "same\nsame"),
+        (2, "tie\nleft"),
+        (2, "tie\nright"),
+        (None, "tie"),
+    ]
+    texts = [
+        text for _, text in bag(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    ]
+    assert texts in (
+        ["same", "same", "left", "tie\nright", ""],
+        ["same", "same", "right", "tie\nleft", ""],
+    )

@@ -15,8 +15,7 @@ LONGEST = 40
 def rows(rng) -> list[tuple]:
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, LONGEST)) for _ in range(900))]
     sources = rng.choices(["web", "books", "Zines", None], [6, 2, 1, 1], k=len(texts))
-    listed = [(own or None, text, rng.choice("ab"), source) for own, (text, source) in enumerate(zip(texts, sources))]
-    return listed
+    return list(zip([None, *range(1, len(texts))], texts, [None] * len(texts), sources))
 
 
 def test_excess_over_the_cap_is_reshared_by_weight():
@@ -41,7 +40,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, as_on_lar
     assert Counter(row[0] for row in mixed) == Counter({row.doc_id: row.copies for row in report})
     assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in report)
 
-    again = plan_mix(take_inventory(documents(spark, rows[::-1]).repartition(5)), {"source": targets})
+    again = plan_mix(
+        take_inventory(documents(spark, rows[::-1]).repartition(5)), {"source": targets}
+    )
     assert bag(again.apply(docs)) == mixed
 
 
@@ -52,7 +53,9 @@ def test_two_groupings_are_balanced_at_once(spark, max_copies):
     targets = {"source": {"x": 400, "y": 600}, "lang": {"a": 450, "b": 550}}
     mix = plan_mix(take_inventory(documents(spark, rows), ["source", "lang"]), targets, max_copies)
     xa, xb, ya, yb = (rate for _, rate in bag(mix.cells, "cell", "rate"))
-    assert (600 * xa + 100 * xb, 200 * ya + 100 * yb, 600 * xa + 200 * ya) == pytest.approx((400, 600, 450))
+    assert (600 * xa + 100 * xb, 200 * ya + 100 * yb, 600 * xa + 200 * ya) == pytest.approx(
+        (400, 600, 450)
+    )
     # Below the cap the least relative entropy makes rates a product of one factor per grouping.
     assert yb == pytest.approx(min(xb * ya / xa, max_copies))
     assert (yb == 3) == (max_copies == 3)

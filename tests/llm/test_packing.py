@@ -25,7 +25,10 @@ def encoders(spark, request) -> tuple[Encoder, Tokenizer]:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1), st.booleans())
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1),
+    st.booleans(),
+)
 def test_remembered_words_give_the_tokenizers_ids(encoders, texts, forgets):
     encoder, tokenizer = encoders
     with pytest.MonkeyPatch.context() as patch:
@@ -36,7 +39,9 @@ def test_remembered_words_give_the_tokenizers_ids(encoders, texts, forgets):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 33).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top)))))
+@given(
+    st.integers(1, 33).flatmap(lambda top: st.tuples(st.just(top), st.lists(st.integers(1, top))))
+)
 def test_the_tree_finds_the_tightest_window(case):
     capacity, lengths = case
     filled = []

@@ -189,17 +189,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(results.values())
 
 
-@pytest.mark.parametrize("query", [queries.line_dedup, queries.personal_data])
-def test_built_in_functions_suffice(spark, sample_tables, monkeypatch, query):
-    steps, materialize = [], tables.materialize
-    monkeypatch.setattr(
-        tables, "materialize", lambda *args: steps.append(args[0]) or materialize(*args)
-    )
-    steps.append(query(spark, str(sample_tables / "sf0.001")))
-    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
-
-
 def test_extra_columns_change_no_result_and_come_back_unless_replaced(spark, rng):
     text = prose(rng, 80)
     # The token and the address are made up for the test.

@@ -26,7 +26,13 @@ def corpus_with_passages(rng, window: int) -> list[tuple]:
     texts += [edited(rng, original, rng.randint(0, 8)) for _ in range(25)]
     texts += [rng.choice(["ha ", "ho hum "]) * rng.randint(1, 2 * window) for _ in range(12)]
     ids = rng.sample(range(-9, 900), len(texts))
-    return [*zip(ids, texts), (None, original), (None, texts[20]), (ids[30], texts[30]), (ids[31], texts[32])]
+    return [
+        *zip(ids, texts),
+        (None, original),
+        (None, texts[20]),
+        (ids[30], texts[30]),
+        (ids[31], texts[32]),
+    ]
 
 
 @pytest.mark.parametrize("window", [50, 7, 1])
@@ -37,8 +43,15 @@ def test_removals_equal_brute_force(spark, as_on_large_tables, rng, window):
 
 
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
-    rows = [(1, "a b c d e f"), (2, " x\ty\nb c  d e f\nz, a b!\n"), (3, "p q r p q r"), (4, "A B C")]
-    found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 3).collect()}
+    rows = [
+        (1, "a b c d e f"),
+        (2, " x\ty\nb c  d e f\nz, a b!\n"),
+        (3, "p q r p q r"),
+        (4, "A B C"),
+    ]
+    found = {
+        row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), 3).collect()
+    }
     assert found[2].text == " x\ty\nz, a b!\n"
     assert bag(found[2].repeats) == [(2, 7, 1)]
     assert [(own, found[own].text) for own in (1, 3, 4)] == [rows[0], *rows[2:]]
@@ -47,7 +60,9 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
 def test_very_long_texts_are_compared_whole(spark, rng):
     text = prose(rng, 150_000)
     rows = [(1, text), (2, edited(rng, text, 40)), (3, "la " * 20_000), (4, "la " * 30_000)]
-    assert outcome(remove_repeated_passages(documents(spark, rows))) == bag(brute_force.kept_words(rows, 50))
+    assert outcome(remove_repeated_passages(documents(spark, rows))) == bag(
+        brute_force.kept_words(rows, 50)
+    )
 
 
 @settings(deadline=None)

@@ -62,5 +62,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every child has one edge in all, so that its parent is its component's root."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    degrees = ends.groupBy("node").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("n"))
-    return degrees.where("is_child AND n > 1").count() == 0
+    faults = ends.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("fault"))
+    return faults.where("fault").count() == 0

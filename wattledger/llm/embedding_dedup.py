@@ -82,7 +82,9 @@ def near_duplicate_vectors(
     distinct = (
         vectors.where(usable)
         .groupBy(F.struct("label", F.size("embedding").alias("length")).alias("group"), "embedding")
-        .agg(F.min(key).alias("key"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .agg(
+            F.min(key).alias("key"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+        )
     )
     nodes = stored_with_serial(distinct, "node", "distinct-vectors")
     findings = _recompute(_screen(_tiled_codes(nodes, block_rows), threshold), nodes, threshold)
@@ -117,16 +119,22 @@ def _tiled_codes(nodes: DataFrame, block_rows: int) -> DataFrame:
     coded = (
         join_spread(nodes, groups, "group")
         .select("node", "name", "blocks", "embedding")
-        .mapInArrow(encode, "node long, name long, blocks long, codes binary, scale double, error double")
+        .mapInArrow(
+            encode, "node long, name long, blocks long, codes binary, scale double, error double"
+        )
     )
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    tile = F.struct("name", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+    tile = F.struct(
+        "name", F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
+    )
     return coded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         tile.alias("tile"), (block > other).alias("is_high"), "node", "codes", "scale", "error"
     )
 
 
-def _doubtful(tile: pa.Table, rounded: Quantised, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+def _doubtful(
+    tile: pa.Table, rounded: Quantised, threshold: float
+) -> Iterator[tuple[int, np.ndarray]]:
     """For a tile with its low block first: each row that may link with later rows, and those."""
     blocks = tile["tile"][0].as_py()
     low_rows = len(tile) - np.count_nonzero(tile["is_high"].to_numpy())
@@ -167,7 +175,9 @@ def _recompute(seats: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
         return pa.table({"node": tile["node"], "links": links, "root": roots}).filter(links > 0)
 
     originals = seats.join(nodes.select("node", "embedding", "copies"), "node")
-    findings = originals.groupBy("tile").applyInArrow(recompute_tile, "node long, links long, root long")
+    findings = originals.groupBy("tile").applyInArrow(
+        recompute_tile, "node long, links long, root long"
+    )
     return stored(findings, "tile-links")
 
 

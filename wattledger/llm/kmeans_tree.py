@@ -53,7 +53,9 @@ def fit_tree(sample: np.ndarray, branching: int, leaf_rows: int) -> Node:
         used = np.unique(nearest)
         parts = [rows[nearest == choice] for choice in used]
         reaches = [_reach(part, centre) for part, centre in zip(parts, centres[used])]
-        children = [split(part) if leaf_rows < len(part) < len(rows) else next(leaves) for part in parts]
+        children = [
+            split(part) if leaf_rows < len(part) < len(rows) else next(leaves) for part in parts
+        ]
         return Node(centres[used], np.array(reaches), tuple(children))
 
     return split(np.unique(sample, axis=0))

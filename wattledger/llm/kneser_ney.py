@@ -117,7 +117,7 @@ def chances(grams: np.ndarray, models: Sequence[CharacterModel]) -> np.ndarray:
 
 
 def _symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' symbols with `order - 1` spaces around each, their offsets, and who has letters."""
+    """Symbols with `order - 1` spaces around each text, their offsets, and which have a letter."""
     strings = texts.to_pylist()
     starts = offsets_of([len(string) + 1 for string in strings])[:-1]
     codes = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)

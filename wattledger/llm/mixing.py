@@ -66,14 +66,18 @@ class Mix:
         return rows.join(F.broadcast(self.cells), "cell").withColumn("copies", copies)
 
 
-def take_inventory(docs: DataFrame, columns: Sequence[str] = ("source",), seed: int = 0) -> Inventory:
+def take_inventory(
+    docs: DataFrame, columns: Sequence[str] = ("source",), seed: int = 0
+) -> Inventory:
     """Measure `docs`. Values of the grouping `columns` are taken as text, and null is one of them.
 
     A null text has size 0. Every row counts; rows that agree in `doc_id` and `text` draw the same
     lot, null ids included. Other columns are ignored.
     """
     lots = [value.alias(name) for name, value in _lots(columns, seed).items()]
-    documents = stored(docs.select("doc_id", *lots, word_count(whole_text()).alias("size")), "sizes")
+    documents = stored(
+        docs.select("doc_id", *lots, word_count(whole_text()).alias("size")), "sizes"
+    )
     cells = stored(documents.groupBy("cell").agg(F.sum("size").alias("size")), "cells")
     if cells.count() > MAX_CELLS:
         raise InputError(f"{', '.join(columns)} form more than {MAX_CELLS} groups; coarsen them")

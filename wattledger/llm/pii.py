@@ -5,6 +5,7 @@ selects the redactions. Spans that pass a strict check are redacted whatever the
 are compiled to SQL, so detection is one projection of built-in functions, without any shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +49,8 @@ class Detector:
         chosen = F.filter(
             scored, lambda span: span["certain"] | (span["log_odds"] >= thresholds[span["kind"]])
         )
-        found = carry(docs, candidates=candidates(whole_text())).withColumn("spans", _reported(chosen))
-        spans = F.col("spans")
+        proposed = carry(docs, candidates=candidates(whole_text()))
+        found, spans = proposed.withColumn("spans", _reported(chosen)), F.col("spans")
         return deliver(found, spans=spans, redacted=redacted(F.col("row.text"), spans))
 
 
@@ -58,8 +59,9 @@ def train_detector(
 ) -> Detector:
     """Learn from rows of `text` and all its true `spans`, each with `start`, `end` and `kind`.
 
-    At most `max_candidates` proposed spans are used, chosen by hash. Those of a quarter of the texts
-    are held out to calibrate the thresholds, where a miss costs as much as `miss_cost` false alarms.
+    At most `max_candidates` proposed spans are used, chosen by hash. Those of a quarter of the
+    texts are held out to calibrate the thresholds, where a miss costs as much as `miss_cost` false
+    alarms.
     """
 
     def is_same(truth: Column) -> Column:
@@ -81,7 +83,8 @@ def train_detector(
     trees = fit_trees(features[~held_out], labels[~held_out])
     log_odds = trees.log_odds(features)
     by_kind = (held_out & (kinds == kind) for kind in range(len(KINDS)))
-    return Detector(trees, tuple(_threshold(log_odds[own], labels[own], miss_cost) for own in by_kind))
+    thresholds = [_threshold(log_odds[own], labels[own], miss_cost) for own in by_kind]
+    return Detector(trees, tuple(thresholds))
 
 
 def _threshold(log_odds: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
@@ -93,15 +96,17 @@ def _threshold(log_odds: np.ndarray, labels: np.ndarray, miss_cost: float) -> fl
     return float(cuts[np.lexsort((np.abs(cuts - ideal), miss_cost * misses + alarms))[0]])
 
 
-def _reported(chosen: Column) -> Column:
-    def by(*keys: Column, span: Column) -> Column:
-        return F.struct(*keys, span.alias("span"))
+def _sorted(spans: Column, key: Callable[[Column], tuple[Column, ...]]) -> Column:
+    keyed = F.transform(spans, lambda span: F.struct(*key(span), span.alias("span")))
+    return F.sort_array(keyed)["span"]
+
 
+def _reported(chosen: Column) -> Column:
     def outermost(spans: Column) -> Column:
-        return let(
-            covered_before(spans),
-            lambda ends: F.filter(spans, lambda span, at: span["certain"] | (span["end"] > ends[at])),
-        )
+        def sticking_out(ends: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["certain"] | (span["end"] > ends[at]))
+
+        return let(covered_before(spans), sticking_out)
 
     def shown(span: Column) -> Column:
         return F.struct(
@@ -112,6 +117,6 @@ def _reported(chosen: Column) -> Column:
             (1 / (1 + F.exp(-span["log_odds"]))).alias("score"),
         )
 
-    widest_first = F.transform(chosen, lambda s: by(s["start"], -s["end"], ~s["certain"], span=s))
-    kept = let(F.sort_array(widest_first)["span"], outermost)
-    return F.sort_array(F.transform(kept, lambda s: by(s["start"], s["kind"], span=shown(s))))["span"]
+    widest_first = _sorted(chosen, lambda span: (span["start"], -span["end"], ~span["certain"]))
+    kept = let(widest_first, outermost)
+    return F.transform(_sorted(kept, lambda span: (span["start"], span["kind"])), shown)

@@ -38,7 +38,9 @@ def _digits(value: Column) -> Column:
 
 
 def _has_octets(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) <= 255)
+    return F.forall(
+        F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) <= 255
+    )
 
 
 def _is_card(value: Column) -> Column:
@@ -80,7 +82,10 @@ GENERATORS = {
         Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_octets),
         Generator("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
         Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
-        Generator("card", r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{9,15}+|(?:[\x20.-][0-9]{4,6}+){2,3}+)(?![0-9])"),
+        Generator(
+            "card",
+            r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{9,15}+|(?:[\x20.-][0-9]{4,6}+){2,3}+)(?![0-9])",
+        ),
         Generator("phone", r"[(0-9](?<![0-9(].)[0-9]{1,4}+\)?+(?:[\x20./-]?[0-9]){4,10}+(?![0-9])"),
     ),
 }

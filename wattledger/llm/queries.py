@@ -40,7 +40,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     remainder = F.crc32(F.col("doc_id").cast("string")) % 5
     docs = read_table(spark, folder, "documents").withColumn("held_out", remainder.eqNullSafe(0))
     identified = train_identifier(docs.where(remainder != 0)).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,9 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def source_targets(inventory: mixing.Inventory) -> mixing.Amounts:
     """All words of the corpus, shared among its sources by `SOURCE_WEIGHTS` in turn."""
     sizes = inventory.sizes("source")
-    return mixing.capped_targets(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sum(sizes.values()))
+    return mixing.capped_targets(
+        sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), sum(sizes.values())
+    )
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

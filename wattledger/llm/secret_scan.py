@@ -92,7 +92,9 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     if reach < 1:
         raise InputError("reach must be at least 1")
     found = docs.select(
-        fingerprint(whole_text()).alias("key"), map_texts(_parts, whole_text(), _PARTS).alias("parts")
+        fingerprint(whole_text()).alias("key"), map_texts(
+            _parts, whole_text(), _PARTS
+        ).alias("parts")
     )
     parts = stored(found.select("key", F.inline("parts")).distinct(), "credential-parts")
     rows = carry(docs, key=fingerprint(whole_text()))
@@ -110,7 +112,9 @@ def _parts(texts: pa.Array) -> pa.Array:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern.regex)).to_pylist():
             hits = filter(pattern.accepts, regex.finditer(texts[row].as_py()))
             found[row] += [(*hit.span(group), number) for hit in hits]
-    scoped = [_with_scopes(text.as_py(), parts) if parts else [] for text, parts in zip(texts, found)]
+    scoped = [
+        _with_scopes(text.as_py(), parts) if parts else [] for text, parts in zip(texts, found)
+    ]
     return pa.array(scoped, pa.list_(_PART_TYPE))
 
 
@@ -131,7 +135,9 @@ def _in_bins(parts: DataFrame, width: int, margin: int) -> DataFrame:
 
 def _reported_spans(parts: DataFrame, reach: int) -> DataFrame:
     """The interval join. Bins make it an equi-join in which a part meets only its surroundings."""
-    parts = parts.withColumns({name: _of_pattern(name) for name in ("kind", "is_secret", "certain")})
+    parts = parts.withColumns(
+        {name: _of_pattern(name) for name in ("kind", "is_secret", "certain")}
+    )
     others = _in_bins(parts, reach, 0).select(
         "key", "scope", "bin", F.struct("start", "end", "is_secret", "certain").alias("other")
     )

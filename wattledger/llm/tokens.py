@@ -23,7 +23,9 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_BLANK = np.isin(np.arange(256), list(string.whitespace.encode()))
 # A byte-level vocabulary spells unprintable bytes, in their order, with the characters from 256 on.
 _UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_SPELLING = [
+    256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -41,8 +43,9 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
-    A byte-level tokenizer splits a text into words before it merges bytes. Texts are cut where it is
-    sure to split, and only parts not seen before are encoded. Other tokenizers get the texts uncut.
+    A byte-level tokenizer splits a text into words before it merges bytes. Texts are cut where it
+    is sure to split, and only parts not seen before are encoded. Other tokenizers get the texts
+    uncut.
     """
 
     def __init__(self, definition: str) -> None:
@@ -93,7 +96,9 @@ class Encoder:
                     is_cut[edges[row] : edges[row + 1]] = False
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
-        parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+        parts = pa.Array.from_buffers(
+            texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content]
+        )
         return parts, np.searchsorted(cuts, bounds)
 
 
