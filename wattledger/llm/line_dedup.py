@@ -27,7 +27,7 @@ from wattledger.llm.tables import (
     stored,
     whole_text,
 )
-from wattledger.operators.skew import join_spread
+from wattledger.operators.skew import join_lookup, join_spread
 
 MAX_EDITS = 1
 # Lengths are rounded down to this step, so that few lines need halves for two lengths.
@@ -51,7 +51,9 @@ def remove_repeated_lines(docs: DataFrame, min_edit_length: int | None = 20) ->
     distinct = stored(
         lines.select("key", "place", halves.alias("halves"))
         .groupBy("key")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n"), F.min("halves").alias("halves")),
+        .agg(
+            F.min("place").alias("first"), F.count("*").alias("n"), F.min("halves").alias("halves")
+        ),
         "distinct-lines",
     )
     edited = _edited_lines(_shared_blocks(_suspects(docs, distinct)))
@@ -119,7 +121,7 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     found = (
-        texts.join(numbers, "doc")
+        join_lookup(texts, numbers, "doc")
         .select("doc", F.inline(let(F.split("text", "\n"), picked)))
         .select(F.struct("doc", "number").alias("first"), "line")
     )
@@ -142,10 +144,14 @@ def _shared_blocks(suspects: DataFrame) -> DataFrame:
         heads, tails = F.col("head_hashes"), F.col("tail_hashes")
         around = F.slice(heads, 1, at), F.slice(tails, at + 2, F.size(tails))
         block = F.concat(F.left(F.col("heads")[at], length - shorter), own)
-        return F.struct(fingerprint(shorter, at, *around).alias("surroundings"), block.alias("block"))
+        return F.struct(
+            fingerprint(shorter, at, *around).alias("surroundings"), block.alias("block")
+        )
 
     ends = cut(F.left(line, shorter)).alias("heads"), cut(F.right(line, shorter)).alias("tails")
-    hashes = [F.expr(f"transform({end}s, x -> xxhash64(x)) AS {end}_hashes") for end in ("head", "tail")]
+    hashes = [
+        F.expr(f"transform({end}s, x -> xxhash64(x)) AS {end}_hashes") for end in ("head", "tail")
+    ]
     blocks = (
         suspects.withColumn("length", F.length(line))
         .withColumn("shorter", F.explode(F.array(length, length - 1)))
