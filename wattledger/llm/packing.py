@@ -21,7 +21,7 @@ from wattledger.operators.ordering import with_row_number
 
 POOL_PIECES = 100_000
 _ID_BYTES = 4
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 2 * 2**20
 
 
 def cut_documents(
@@ -47,10 +47,14 @@ def cut_documents(
                 doc_ids = doc_ids[len(texts) :]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
+    )
 
 
-def place_pieces(pieces: DataFrame, length: int = 1024, pool_pieces: int = POOL_PIECES) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, length: int = 1024, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
     """Add the `sequence_id` and `offset` of each piece, given the `length` that it was cut for.
 
     The layout depends on the pieces alone, not on their partitioning. Equal pieces go to different
@@ -90,7 +94,9 @@ def assemble_sequences(placed: DataFrame, length: int = 1024, padding_id: int =
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length)
     padding = F.lit(padding_id.to_bytes(_ID_BYTES, "little"))
     ids = F.rpad(content, padded.cast("int") * _ID_BYTES, padding)
-    return sequences.select("sequence_id", ids.alias("ids"), "n_tokens", F.col("parts.piece").alias("pieces"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), "n_tokens", F.col("parts.piece").alias("pieces")
+    )
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, length: int) -> pa.RecordBatch:
