@@ -99,3 +99,11 @@ def row_hashes(grams: np.ndarray) -> np.ndarray:
         hashes += column
         hashes *= _MULTIPLIER
     return hashes.view(np.int64)
+
+
+def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of `symbols`, in constant time per span."""
+    inverse = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
+    rising, falling = (np.full(len(symbols), base).cumprod() for base in (_MULTIPLIER, inverse))
+    prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * rising)])
+    return ((prefixes[ends] - prefixes[starts]) * falling[starts]).view(np.int64)

@@ -3,9 +3,10 @@
 Winnowing (Schleimer et al., 2003) gives every window of words an anchor: its short run of words
 with the smallest hash. Equal windows have equal anchors, and neighbouring windows mostly share one.
 
-1. Anchors that occur in several documents are seeds. Only the words around seeds are fetched.
-2. Each seed is joined to the earliest occurrence of its anchor, so that a passage in a million
-   documents makes a million pairs. The match is extended word by word in both directions.
+1. An anchor that occurs in several documents is a seed. Each occurrence is joined to the earliest
+   only, so that a passage in a million documents makes a million pairs.
+2. The match is extended in both directions, over all windows that the anchor serves. Mostly one
+   hash of those words settles that. Otherwise they are fetched and compared one by one.
 3. A window that the match does not reach may still be shared with some other earlier document. It
    becomes a seed of full length and is joined in the same way, which makes the result exact.
 4. Overlapping matches are merged into maximal repeats.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
 from wattledger.llm.arrays import let
-from wattledger.llm.batches import map_texts, row_hashes, sliding, word_hashes
+from wattledger.llm.batches import map_texts, row_hashes, sliding, span_hashes, word_hashes
 from wattledger.llm.tables import (
     carry,
     deliver,
@@ -34,8 +35,10 @@ from wattledger.llm.tables import (
 )
 from wattledger.operators.skew import join_spread
 
-# An anchor serves the `windows` that begin at `start` and after, and lies `lead` words in.
-_ANCHORS = "array<struct<anchor: long, start: int, windows: int, lead: int>>"
+# An anchor serves `windows` consecutive windows from `start` on, and lies `lead` words into the
+# first. `passage` is a hash of all their words.
+_SEED = "anchor long, start int, windows int, lead int"
+_ANCHORS = f"array<struct<{_SEED}, passage long>>"
 _SEED_ROWS = 4_096
 
 
@@ -53,9 +56,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise InputError("min_words must be at least 1")
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    extended = stored(_extend(_seeds(texts, min_words), min_words), "extended-seeds")
-    matches = extended.where(F.col("end") - F.col("start") >= min_words).drop("unreached")
-    repeats = _merged(matches.unionByName(_whole_window_matches(extended, min_words)))
+    seeds = _seeds(texts, min_words)
+    end = F.col("start") + F.col("windows") + min_words - 1
+    settled = seeds.where("is_settled").select("doc", "start", end.alias("end"), "source_id")
+    unsettled = _with_words(seeds.where("NOT is_settled"), texts, min_words)
+    extended = stored(_extend(unsettled, min_words), "extended-seeds")
+    long_enough = extended.where(F.col("end") - F.col("start") >= min_words).drop("unreached")
+    repeats = _merged(settled.union(long_enough).union(_whole_window_matches(extended, min_words)))
     joined = carry(docs, doc=document_key()).join(stored(repeats, "repeats"), "doc", "left")
     text, found = F.col("row.text").cast("string"), F.coalesce("repeats", F.array())
     return deliver(
@@ -76,12 +83,13 @@ def winnow(texts: pa.Array, window: int) -> pa.Array:
     text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(chosen)]
     starts = np.flatnonzero(np.arange(len(chosen)) + window <= offsets[text_of + 1])
     heads = np.flatnonzero(np.diff(chosen[starts], prepend=-1))
-    first = starts[heads]
+    first, windows = starts[heads], np.diff(heads, append=len(starts))
     anchors = {
         "anchor": hashes[chosen[first]],
         "start": (first - offsets[text_of[first]]).astype(np.int32),
-        "windows": np.diff(heads, append=len(starts)).astype(np.int32),
+        "windows": windows.astype(np.int32),
         "lead": (chosen[first] - first).astype(np.int32),
+        "passage": span_hashes(words, first, first + windows + window - 1),
     }
     bounds = pa.array(np.searchsorted(first, offsets), pa.int32())
     return pa.ListArray.from_arrays(bounds, pa.record_batch(anchors).to_struct_array())
@@ -98,16 +106,35 @@ def _leftmost_minima(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _seeds(texts: DataFrame, window: int) -> DataFrame:
-    """Each occurrence of an anchor that several ids have, with the `words` of its windows."""
+    """The occurrences of anchors that several ids have.
+
+    One `is_settled` if its whole passage equals the earliest's. That earliest occurrence is listed
+    only if another one has to be compared with it.
+    """
     found = map_texts(partial(winnow, window=window), F.col("text"), _ANCHORS).alias("anchors")
     anchors = stored(texts.select("doc", found), "anchors").select("doc", F.inline("anchors"))
-    is_shared = (F.min("doc.rank") < F.max("doc.rank")).alias("is_shared")
-    shared = anchors.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor")
+    sources = anchors.groupBy("anchor").agg(
+        F.min("doc.rank").alias("source_id"),
+        F.max("doc.rank").alias("last_id"),
+        F.min_by("passage", "doc.rank").alias("source_passage"),
+        (F.min("passage") < F.max("passage")).alias("varies"),
+    )
+    seeds = (
+        join_spread(anchors, sources.where("source_id < last_id"), "anchor")
+        .withColumn("is_settled", F.expr("source_id < doc.rank AND passage = source_passage"))
+        .where("is_settled OR varies")
+        .select("doc", "anchor", "start", "windows", "lead", "source_id", "is_settled")
+    )
+    return stored(seeds, "seeds")
+
+
+def _with_words(seeds: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The seeds with the `words` of their passages."""
     seed = F.struct("anchor", "start", "windows", "lead")
-    wanted = join_spread(anchors, shared, "anchor").groupBy("doc").agg(F.collect_set(seed).alias("seeds"))
-    seeded = texts.join(stored(wanted, "seed-places"), "doc")
-    schema = "doc struct<rank: long, hash: long>, anchor long, start int, windows int, lead int"
-    return stored(seeded.mapInArrow(partial(_read_seeds, window=window), f"{schema}, words string"), "seeds")
+    wanted = stored(seeds.groupBy("doc").agg(F.collect_set(seed).alias("seeds")), "seed-places")
+    schema = f"doc struct<rank: long, hash: long>, {_SEED}, words string"
+    worded = texts.join(wanted, "doc").mapInArrow(partial(_read_seeds, window=window), schema)
+    return stored(worded, "seed-words")
 
 
 def _read_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -202,7 +229,9 @@ def _merged(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "end", "source_id")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     repeat = F.struct(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id")
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("source_id").alias("source_id"),
     )
     return (
         matches.distinct()
