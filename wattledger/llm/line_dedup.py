@@ -8,7 +8,7 @@ A line has as many variants as characters, and nearly all of them are its own. T
 leave out those that cannot have a partner, so that lines of any length are affordable:
 
 1. One edit leaves the first or the last half of a line intact. A line that shares neither with
-   another line has no neighbour, and its text is not fetched.
+   another line of nearly its length has no neighbour, and its text is not fetched.
 2. One edit falls into one block of a line and leaves all around it intact. Deletions are made only
    in blocks whose surroundings another line shares.
 """
@@ -47,15 +47,7 @@ def remove_repeated_lines(docs: DataFrame, min_edit_length: int | None = 20) ->
     becomes empty. Input columns stay, except that the outputs replace any of their name.
     """
     lines = _lines(docs)
-    halves = F.when(F.length("line") >= F.lit(min_edit_length), _half_keys(F.col("line")))
-    distinct = stored(
-        lines.select("key", "place", halves.alias("halves"))
-        .groupBy("key")
-        .agg(
-            F.min("place").alias("first"), F.count("*").alias("n"), F.min("halves").alias("halves")
-        ),
-        "distinct-lines",
-    )
+    distinct = _distinct_lines(lines, min_edit_length)
     edited = _edited_lines(_shared_blocks(_suspects(docs, distinct)))
     repeated = distinct.where("n > 1").select("key", "first")
     verdicts = stored(repeated.join(edited, "key", "full"), "line-verdicts")
@@ -84,34 +76,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select(document_key().alias("doc"), whole_text().alias("text"))
         .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .where(F.col("raw").rlike(r"\S"))
         .select(F.struct("doc", "number").alias("place"), _trimmed(F.col("raw")).alias("line"))
+        .where("line != ''")
         .withColumn("key", fingerprint(F.col("line")))
     )
 
 
-def _half_keys(line: Column) -> Column:
+def _half_keys(line: Column, length: Column) -> Column:
     """Hashes of both ends, as cut for a neighbour of the same length and for a shorter one."""
 
-    def ends(length: Column) -> Column:
-        half = F.floor(length / _LENGTH_STEP).cast("int") * (_LENGTH_STEP // 2)
+    def ends(common: Column) -> Column:
+        half = F.floor(common / _LENGTH_STEP).cast("int") * (_LENGTH_STEP // 2)
         return F.array(F.xxhash64(F.left(line, half)), F.xxhash64(F.right(line, half), half))
 
-    length = F.length(line)
     shorter = F.when(length % _LENGTH_STEP == 0, ends(length - 1)).otherwise(F.array())
     return F.concat(ends(length), shorter)
 
 
-def _with_company(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` another row has too."""
-    shared = rows.groupBy(key).count().where("count > 1").select(key)
-    return join_spread(rows, shared, key)
+def _distinct_lines(lines: DataFrame, min_edit_length: int | None) -> DataFrame:
+    """Each `key` with its `first` place, its number `n`, and the `halves` if it may be edited."""
+    line, length = F.col("line"), F.col("length")
+    halves = F.when(length >= F.lit(min_edit_length), _half_keys(line, length))
+    measured = lines.withColumn("length", F.length(line))
+    described = measured.withColumns({"first": F.col("place"), "halves": halves})
+    least = [F.min(name).alias(name) for name in ("first", "length", "halves")]
+    return stored(described.groupBy("key").agg(*least, F.count("*").alias("n")), "distinct-lines")
+
+
+def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose `keys` another row has too."""
+    shared = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    return join_spread(rows, shared, list(keys))
 
 
 def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The text of the distinct lines that share a half, read where they `first` occur."""
-    halves = distinct.select("first", F.explode("halves").alias("half"))
-    wanted = _with_company(halves, "half").groupBy("first.doc")
+    halves = distinct.select("first", "length", F.explode("halves").alias("half"))
+    shorter = F.explode(F.array("length", F.col("length") - 1))
+    alike = stored(_with_company(halves, "half"), "shared-halves").withColumn("shorter", shorter)
+    wanted = _with_company(alike, "half", "shorter").groupBy("first.doc")
     numbers = stored(wanted.agg(F.collect_set("first.number").alias("numbers")), "suspect-places")
 
     def picked(lines: Column) -> Column:
