@@ -6,6 +6,7 @@ first and travels only to their shards. How many leaves it visits is calibrated:
 until the true neighbours of trial queries, found by brute force, are reached often enough.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +24,12 @@ from wattledger.operators.ordering import top_per_group
 from wattledger.operators.skew import shard_hot_keys
 
 # The number of vector components that one task holds of the index, and again of the queries.
-SHARD_VALUES = 2**21
+SHARD_VALUES = 2**20
+# The most components in the sample that the tree is fitted on.
+SAMPLE_VALUES = 2**23
 _SCORES_AT_ONCE = 2**21
 _QUERIES_AT_ONCE = 256
+_STOPS = pa.map_(pa.int64(), pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
@@ -33,25 +37,25 @@ class Layout:
     """The tree, and where each leaf `starts` in a row of all vectors that is cut into shards."""
 
     tree: Node
-    starts: np.ndarray
+    starts: list[int]
     shard_rows: int
 
-    def itinerary(self, direction: np.ndarray, visits: int, least_rows: int) -> dict[int, list[int]]:
-        """The best `visits` leaves by shard, and more if they hold fewer than `least_rows`."""
-        leaves_by_shard = {}
+    def itinerary(self, direction: np.ndarray, visits: int, rows: int) -> dict[int, list[int]]:
+        """The best `visits` leaves by shard, and more if they hold fewer than `rows` vectors."""
+        leaves_by_shard, starts, size = defaultdict(list), self.starts, self.shard_rows
         for leaf in self.tree.best_bins(direction):
-            if visits <= 0 and least_rows <= 0:
+            start, end = starts[leaf], starts[leaf + 1]
+            for shard in range(start // size, (end - 1) // size + 1):
+                leaves_by_shard[shard].append(leaf)
+            visits, rows = visits - 1, rows - (end - start)
+            if visits <= 0 and rows <= 0:
                 break
-            start, end = self.starts[leaf : leaf + 2].tolist()
-            for shard in range(start // self.shard_rows, (end - 1) // self.shard_rows + 1):
-                leaves_by_shard.setdefault(shard, []).append(leaf)
-            visits, least_rows = visits - 1, least_rows - (end - start)
         return leaves_by_shard
 
 
 @dataclass(frozen=True)
 class Index:
-    """All `vectors`, each with its `leaf` and the `part` that is its shard, as a table in the checkpoint folder."""
+    """A stored table of all `vectors`, each with its `leaf` and the `part` that is its shard."""
 
     layout: Layout
     vectors: DataFrame
@@ -88,8 +92,9 @@ class Index:
         located = self.vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id")
         true_leaves = dict(located.agg(F.collect_list("leaf")).collect())
         recalls = []
-        for query in sample.where(F.col("vec_id").isin(list(true_leaves))).orderBy("vec_id").collect():
-            turns = np.argsort(list(self.layout.tree.best_bins(unit_rows(np.array([query.embedding]))[0])))
+        for query in sample.where(F.col("vec_id").isin(list(true_leaves))).collect():
+            (direction,) = unit_rows(np.array([query.embedding]))
+            turns = np.argsort(list(self.layout.tree.best_bins(direction)))
             reached = np.bincount(turns[true_leaves[query.vec_id]], minlength=self.leaves).cumsum()
             recalls.append(reached / reached[-1])
         if not recalls:
@@ -110,7 +115,7 @@ class Index:
                     some = batch.slice(top, _QUERIES_AT_ONCE)
                     directions = unit_rows(as_matrix(some["embedding"]))
                     stops = [layout.value.itinerary(own, visits, least_rows) for own in directions]
-                    yield some.append_column("stops", pa.array(stops, pa.map_(pa.int64(), pa.list_(pa.int32()))))
+                    yield some.append_column("stops", pa.array(stops, _STOPS))
 
         planned = queries.withColumn("stops", F.lit(None).cast("map<long, array<int>>")).schema
         return queries.mapInArrow(plan, planned).select(
@@ -119,7 +124,7 @@ class Index:
 
 
 def build_index(
-    vectors: DataFrame, branching: int = 16, leaf_rows: int = 64, sample_rows: int = 100_000
+    vectors: DataFrame, branching: int = 16, leaf_rows: int = 128, sample_rows: int = 100_000
 ) -> Index:
     """Index the `embedding` of every `vec_id`. The tree is fitted on at most `sample_rows` of them.
 
@@ -133,10 +138,12 @@ def build_index(
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     length = commonest.length if commonest else 1
     rows = _one_per_id(_usable(vectors), length)
+    wanted = min(sample_rows, max(SAMPLE_VALUES // length, 1))
     # Thinning by hash first spares every task from sending a full sample of its own.
-    every = max(commonest["count"] // (2 * sample_rows), 1) if commonest else 1
-    sample = _sample(rows.where(F.hash("vec_id") % every == 0), sample_rows).toArrow()["embedding"]
-    tree = fit_tree(as_matrix(sample) if len(sample) else np.zeros((1, length)), branching, leaf_rows)
+    every = max(commonest["count"] // (2 * wanted), 1) if commonest else 1
+    sample = _sample(rows.where(F.hash("vec_id") % every == 0), wanted).toArrow()["embedding"]
+    matrix = as_matrix(sample) if len(sample) else np.zeros((1, length))
+    tree = fit_tree(matrix, branching, leaf_rows)
     shared = share(vectors.sparkSession, tree)
 
     @F.arrow_udf("int")
@@ -147,11 +154,12 @@ def build_index(
     sizes = np.zeros(len(list(tree.best_bins(np.zeros(length)))), np.int64)
     for leaf, size in filed.groupBy("leaf").count().collect():
         sizes[leaf] = size
-    layout = Layout(tree, offsets_of(sizes), max(SHARD_VALUES // length, 1))
+    layout = Layout(tree, offsets_of(sizes).tolist(), max(SHARD_VALUES // length, 1))
     extents = pa.table({"leaf": np.arange(len(sizes)), "start": layout.starts[:-1], "size": sizes})
     place = F.col("start") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
     placed = filed.join(F.broadcast(vectors.sparkSession.createDataFrame(extents)), "leaf")
-    return Index(layout, placed.select(*filed.columns, F.floor(place / layout.shard_rows).alias("part")))
+    part = F.floor(place / layout.shard_rows).alias("part")
+    return Index(layout, placed.select(*filed.columns, part))
 
 
 def nearest_neighbours(
