@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
 from wattledger.model.features import SEED
+from wattledger.model.tuning import MATCH_COUNTS
 from wattledger.plans import cleaning, estimation, incremental, refresh, reports, training
 from wattledger.plans.dataset import EnergyData
+from wattledger.plans.refit import refit_with_revisions
 from wattledger.queries.catalog import QUERIES
 from wattledger.queries.prices import CUSTOMER_SECTORS, price_series
 from wattledger.schemas import FACTS_SCHEMA, GENERATION_YEARS, PANEL_SCHEMA, PRICE_YEARS, YearRange
@@ -57,6 +59,7 @@ OPTIONS = {
     "--run": {"required": True, "help": "name of this run; repeat it to resume"},
     "--through": {"type": int, "help": "last year of arrival to load"},
     "--months": {"type": int, "default": estimation.SIMILAR_MONTHS, "help": "months to match"},
+    "--counts": {"type": int, "nargs": "+", "default": MATCH_COUNTS, "help": "months to try"},
     "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
     "--max-files": {"type": int, "help": "most input files per batch"},
     "--sectors": {"nargs": "+", "default": CUSTOMER_SECTORS, "help": "as written in the prices"},
@@ -164,6 +167,25 @@ def what_if(spark: SparkSession, args: Namespace) -> DataFrame:
     return estimation.estimate_scenarios(typed, trained, Store.at(spark, args.output), args.months)
 
 
+def tune_months(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find how many similar months estimate held-out prices best, as a guide for --months."""
+    facts = read_export(Folder(spark, args.facts), FACTS_SCHEMA)
+    store = Store.at(spark, args.output)
+    return reports.write_match_count_errors(facts, store, args.counts, args.seed).where("is_best")
+
+
+def refit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit a trained model to the revised prices, and show how the what-if estimates move."""
+    trained, store = Store.at(spark, args.trained), Store.at(spark, args.output)
+    return refit_with_revisions(_raw_data(spark, args), trained, store, args.seed)
+
+
+def demand(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store how each customer sector moved yearly sales, by state and over all states."""
+    prices = Store.at(spark, args.cleaned).read("clean_prices")
+    return reports.write_sector_demand(prices, Store.at(spark, args.output))
+
+
 def refresh_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, train and estimate as one chain that can resume after a stop."""
     store = Store.at(spark, args.output)
@@ -237,6 +259,9 @@ COMMANDS = {
     dashboard: ("--panel", "--output"),
     estimate: ("--input", "--trained", "--output", "--months"),
     what_if: ("requests", "--trained", "--output", "--months"),
+    tune_months: ("--facts", "--output", "--counts", "--seed"),
+    refit: ("--input", "--trained", "--output", "--seed", *YEARS),
+    demand: ("--cleaned", "--output"),
     refresh_all: ("--input", "--output", "--run", *YEARS),
     load_batches: ("--input", "--output", "--through", *YEARS),
     apply_revisions: ("--input", "--output", *YEARS),

@@ -11,6 +11,7 @@ from wattledger.schemas import (
     PRICE_YEARS,
     STATE_MONTH,
     TARGET_SECTORS,
+    TARGETS,
     YearRange,
 )
 
@@ -117,3 +118,19 @@ def revised_fact_prices(
         )
         .where(F.abs(F.col("old_price") - F.col("new_price")) > _SAME_PRICE)
     )
+
+
+def revised_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """`priced_history` with the `revised_fact_prices` put in.
+
+    A month that gains its first price becomes a fact, with the others as 0. A month whose changes
+    leave it no price stops being one.
+    """
+    new_prices = changes.groupBy(*STATE_MONTH).agg(
+        *[F.expr(f"max(if(target = '{t}', new_price, null)) AS new_{t}") for t in TARGETS],
+        F.lit(True).alias("is_revised"),
+    )
+    merged = {t: F.coalesce(f"new_{t}", t, F.lit(0.0)) for t in TARGETS}
+    has_price = F.greatest(*merged.values()) > 0
+    prices = {t: F.when(F.isnull("is_revised"), F.col(t)).when(has_price, merged[t]) for t in merged}
+    return history.join(new_prices, STATE_MONTH, "left").withColumns(prices).select(history.columns)

@@ -26,7 +26,8 @@ _BLOCK_ROWS = 512
 Kernel = Callable[[np.ndarray, np.ndarray], month_matching.Matches]
 
 
-def _matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+def as_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The `features` of `rows` as the columns of a matrix of doubles."""
     return np.column_stack([rows[name].to_numpy() for name in features]).astype(float, copy=False)
 
 
@@ -54,7 +55,7 @@ def _search(
         if not requested.num_rows or not months.num_rows:
             return arrow_schema.empty_table()
         months = months.sort_by("date")
-        wanted, offered = _matrix(requested, features), _matrix(months, features)
+        wanted, offered = as_matrix(requested, features), as_matrix(months, features)
         starts = range(0, len(wanted), _BLOCK_ROWS)
         found = [kernel(wanted[start : start + _BLOCK_ROWS], offered) for start in starts]
         chosen, scores = (np.concatenate(part) for part in zip(*found, strict=True))

@@ -1,5 +1,6 @@
-"""Report jobs: the exploratory study, the model study and the dashboard's feeds."""
+"""Report jobs: studies of generation, demand, the model and the search, and dashboard feeds."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from wattledger.model import evaluation
 from wattledger.model.features import SEED, split_train_test
 from wattledger.model.price_model import fit_price_model
-from wattledger.operators import costs, national, profiling, states
+from wattledger.model.tuning import MATCH_COUNTS, match_count_errors
+from wattledger.operators import costs, demand, national, profiling, states
 from wattledger.operators.panel import zero_filled
-from wattledger.schemas import MEASURES
+from wattledger.schemas import MEASURES, PRICE_KEY
 from wattledger.scratch import materialize
 from wattledger.sources.store import Store, run_together
 
@@ -97,3 +99,30 @@ def write_dashboard_feeds(panel: DataFrame, store: Store) -> DataFrame:
     )
     stored = store.write_all({"series_feed": series, "season_feed": season})
     return stored["series_feed"].unionByName(stored["season_feed"])
+
+
+def write_sector_demand(prices: DataFrame, store: Store) -> DataFrame:
+    """Store `state_demand` and `national_demand` from the clean prices, and return both together.
+
+    Rows that disagree on a month's sales count in neither and go to `quarantine/sales`.
+    """
+    monthly = materialize(demand.monthly_sales(prices), "monthly-sales")
+    # Once stored, the usual handful of disputed keys is known to be small enough to broadcast.
+    disputed = materialize(monthly.where(F.isnull("sales_gwh")).select(*PRICE_KEY), "disputed")
+    yearly = materialize(demand.yearly_sales(monthly), "yearly-sales")
+    stored = store.write_all(
+        {
+            "state_demand": demand.state_demand(yearly),
+            "national_demand": demand.national_demand(yearly),
+            "quarantine/sales": demand.conflicting_sales(prices, disputed),
+        }
+    )
+    return stored["state_demand"].unionByName(stored["national_demand"])
+
+
+def write_match_count_errors(
+    facts: DataFrame, store: Store, counts: Iterable[int] = MATCH_COUNTS, seed: int = SEED
+) -> DataFrame:
+    """Store and return the `match_count_errors`, by which to set the what-if job's `months`."""
+    errors = match_count_errors(split_train_test(facts, seed), counts)
+    return store.write("match_count_errors", errors)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import generation, panel, profiling
+from wattledger.operators import changes, generation, panel, profiling
 from wattledger.operators.plant_lines import rejected_lines
 from wattledger.plans.dataset import EnergyData
 from wattledger.queries.support import scratch_store
@@ -75,3 +75,9 @@ def plant_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many plants and states report each fuel per year, to spot missing deliveries."""
     return profiling.reporting_counts(EnergyData.at(spark, data_dir).lines)
+
+
+def plant_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly change by fuel, split into plants that entered, left or carried on."""
+    data = EnergyData.at(spark, data_dir)
+    return changes.plant_turnover(data.lines, data.years)

@@ -83,3 +83,26 @@ FROM (SELECT *, {_LINE_MWH} AS mwh, pop_2000 + pop_2010 + pop_2020 IS NOT NULL A
       FROM ({CLEAN_GENERATION}) LEFT JOIN census USING (state))
 GROUP BY ALL
 """
+
+_PLANT_KINDS = ("entering", "leaving", "continuing")
+
+PLANT_TURNOVER = f"""
+WITH plants AS (
+    SELECT state, fuel_category, plant_id, year, sum({_LINE_MWH}) AS mwh
+    FROM ({CLEAN_GENERATION}) JOIN (SELECT line_id, plant_id FROM generation_raw) USING (line_id)
+    WHERE state IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT coalesce(a.state, b.state) AS state,
+        coalesce(a.fuel_category, b.fuel_category) AS fuel_category,
+        coalesce(b.year, a.year + 1) AS year, coalesce(b.mwh, 0) - coalesce(a.mwh, 0) AS change,
+        CASE WHEN coalesce(a.plant_id, b.plant_id) IS NULL THEN 'unassigned'
+             WHEN a.year IS NULL THEN 'entering' WHEN b.year IS NULL THEN 'leaving'
+             ELSE 'continuing' END AS kind
+    FROM plants a FULL JOIN plants b ON a.state = b.state AND a.fuel_category = b.fuel_category
+        AND a.plant_id IS NOT DISTINCT FROM b.plant_id AND a.year + 1 = b.year)
+SELECT state, fuel_category, year,
+    {for_each("count(*) FILTER (kind = '@') AS @_plants", _PLANT_KINDS)},
+    {for_each("sum(if(kind = '@', change, 0)) AS @_mwh", (*_PLANT_KINDS, "unassigned"))},
+    sum(change) AS change_mwh
+FROM compared WHERE year BETWEEN 2002 AND 2023 GROUP BY ALL
+"""

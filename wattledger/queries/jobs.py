@@ -7,9 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans import cleaning, estimation, refresh, reports, training
+from wattledger.plans import cleaning, estimation, refit, refresh, reports, training
 from wattledger.plans.dataset import EnergyData
-from wattledger.queries.support import scratch_store, stored_panel_and_facts, train_and_reload
+from wattledger.queries.support import (
+    scratch_store,
+    stored_panel_and_facts,
+    train_and_reload,
+    train_and_save,
+)
 from wattledger.scratch import materialize
 from wattledger.sources.store import run_together
 
@@ -83,3 +88,23 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "refresh")
     refresh.refresh_everything(EnergyData.at(spark, data_dir), store, run="first")
     return refresh.summarize_refresh(store)
+
+
+def sector_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return how each customer sector moved yearly sales, by state and over all."""
+    prices = EnergyData.at(spark, data_dir).prices
+    return reports.write_sector_demand(prices, scratch_store(spark, "demand"))
+
+
+def match_count_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test on the facts' CSV export how well 1 to 20 similar months estimate held-out prices."""
+    store = scratch_store(spark, "tuning")
+    training.export_facts(EnergyData.at(spark, data_dir).facts, store)
+    return reports.write_match_count_errors(training.exported_facts(store), store)
+
+
+def revision_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit a saved model to the revised prices and return how each what-if estimate moves."""
+    data, store = EnergyData.at(spark, data_dir), scratch_store(spark, "refit")
+    train_and_save(data, store / "trained")
+    return refit.refit_with_revisions(data, store / "trained", store / "refitted")

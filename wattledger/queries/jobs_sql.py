@@ -2,9 +2,12 @@
 
 from wattledger.queries import trends_sql
 from wattledger.queries.generation_sql import FUEL_MONTHLY, STATE_ANNUAL, STATE_MONTHLY
-from wattledger.queries.prices_sql import CLEAN_PRICES
-from wattledger.queries.sql_text import for_each
-from wattledger.schemas import FUELS
+from wattledger.queries.model_sql import SPLIT_TRAIN_TEST
+from wattledger.queries.panel_sql import STATE_MONTH_FACTS
+from wattledger.queries.prices_sql import AGREED_SALES, CLEAN_PRICES
+from wattledger.queries.scenarios_sql import closest_among
+from wattledger.queries.sql_text import for_each, stacked
+from wattledger.schemas import FEATURES, FUELS, TARGETS
 
 _FUEL_SUM = for_each("coalesce(@, 0)", FUELS, " + ")
 
@@ -41,3 +44,44 @@ FROM ({trends_sql.GENERATION_SERIES})
 UNION ALL
 SELECT 'season', fuel, '', printf('%02d', month), peak_ratio FROM ({trends_sql.SEASONAL_PEAK_RATIO})
 """
+
+SECTOR_DEMAND_JOB = f"""
+WITH agreed AS (
+    SELECT * FROM ({AGREED_SALES})
+    WHERE sector IN ('commercial', 'industrial', 'residential', 'transportation', 'other')),
+paired AS (
+    SELECT unnest(['state', 'all']) AS scope, unnest([b.state, '']) AS state,
+        year(b.date)::INT AS year, b.sector, b.sales, a.sales AS earlier
+    FROM agreed b LEFT JOIN agreed a
+        ON a.state = b.state AND a.sector = b.sector AND a.date + INTERVAL 1 YEAR = b.date)
+SELECT scope, state, year, sector, count(*) AS readings, sum(sales) AS sales_gwh,
+    count(earlier) AS pairs, sum(sales - earlier) AS change_gwh,
+    change_gwh / nullif(sum(earlier), 0) AS growth,
+    change_gwh / nullif(sum(sum(earlier)) OVER (PARTITION BY scope, state, year), 0) AS contribution
+FROM paired GROUP BY scope, state, year, sector
+"""
+
+_HELD_OUT_PAIRS = f"""
+SELECT s.month_id AS scenario_id, m.*, {for_each("s.@ AS asked_@", FEATURES)}
+FROM priced s JOIN priced m ON s.state = m.state WHERE s.is_test AND NOT m.is_test
+"""
+
+MATCH_COUNT_TUNING_JOB = f"""
+WITH priced AS MATERIALIZED (
+    SELECT *, state || '|' || date AS month_id
+    FROM ({STATE_MONTH_FACTS}) JOIN ({SPLIT_TRAIN_TEST}) USING (state, date)
+    WHERE {for_each("@ > 0", TARGETS, " AND ")}),
+prices AS ({stacked("SELECT month_id, '@' AS target, @ AS price FROM priced", TARGETS)}),
+matches AS (
+    SELECT *, unnest(range(match_rank, 21))::INT AS match_count
+    FROM ({closest_among(_HELD_OUT_PAIRS, 20)})),
+errors AS (
+    SELECT scenario_id, match_count, own.target, avg(other.price) - max(own.price) AS miss
+    FROM matches JOIN prices own ON own.month_id = scenario_id
+        JOIN prices other ON other.month_id = state || '|' || date AND other.target = own.target
+    GROUP BY ALL)
+SELECT *,
+    row_number() OVER (PARTITION BY target ORDER BY round(rmse, 9), match_count) = 1 AS is_best
+FROM (SELECT match_count, target, count(*) AS test_rows, sqrt(avg(miss * miss)) AS rmse
+      FROM errors GROUP BY ALL)
+"""

@@ -18,6 +18,11 @@ PRICE_LEVELS = "SELECT year AS level_year, adj FROM inflation WHERE isfinite(adj
 
 CLEAN_PRICES = f"SELECT {CLEAN_COLUMNS} FROM prices_raw {DATED_STATE_ROWS}"
 
+AGREED_SALES = f"""
+SELECT state, date, sector, max(sales_gwh) AS sales FROM ({CLEAN_PRICES})
+WHERE sales_gwh >= 0 GROUP BY ALL HAVING count(DISTINCT sales_gwh) = 1
+"""
+
 PRICE_AREAS = """
 SELECT state_description AS area_name, count(*) AS row_count,
     min(year) AS first_year, max(year) AS last_year, shorthand AS state

@@ -53,7 +53,8 @@ SELECT scenario_id, match_rank, state, date, population, distance FROM ({_NEARES
 """
 
 
-def _closest_among(pairs: str) -> str:
+def closest_among(pairs: str, count: int = 5) -> str:
+    """Each scenario's best months among `pairs` of its `asked_` features and a month's own."""
     statistics = "avg(@) AS mean_@, if(max(@) - min(@) < 1e-6, NULL, stddev_samp(@)) AS std_@"
     return f"""
 WITH pairs AS MATERIALIZED ({pairs}),
@@ -70,7 +71,7 @@ correlated AS (
 SELECT scenario_id, row_number() OVER (
     PARTITION BY scenario_id ORDER BY round(r, 9) DESC NULLS LAST, date)::INT AS match_rank,
     state, date, r
-FROM correlated QUALIFY match_rank <= 5
+FROM correlated QUALIFY match_rank <= {count}
 """
 
 
@@ -81,7 +82,7 @@ JOIN ({STATE_MONTH_FACTS}) USING (state, date)
 """
 
 
-CLOSEST_MONTHS = _closest_among(_PAIRS)
-CLOSEST_MONTHS_PREFILTERED = _closest_among(_NEAREST_PAIRS)
+CLOSEST_MONTHS = closest_among(_PAIRS)
+CLOSEST_MONTHS_PREFILTERED = closest_among(_NEAREST_PAIRS)
 MATCHED_MONTH_PRICES = _with_facts(CLOSEST_MONTHS)
 PREFILTERED_MONTH_PRICES = _with_facts(CLOSEST_MONTHS_PREFILTERED)

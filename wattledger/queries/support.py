@@ -23,8 +23,13 @@ def stored_panel_and_facts(data: EnergyData) -> tuple[DataFrame, DataFrame]:
     return history.drop(*TARGETS), only_facts(history)
 
 
-def train_and_reload(data: EnergyData, store: Store) -> Trained:
-    """Save a fitted model and both exports, and load them as a separate job would."""
+def train_and_save(data: EnergyData, store: Store) -> None:
+    """Save a fitted model and both exports."""
     panel, facts = stored_panel_and_facts(data)
     save_trained(fit_price_model(split_train_test(facts)), panel, facts, store)
+
+
+def train_and_reload(data: EnergyData, store: Store) -> Trained:
+    """`train_and_save`, then load the outputs as a separate job would."""
+    train_and_save(data, store)
     return Trained.load(store)

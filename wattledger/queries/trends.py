@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import costs, national, states
+from wattledger.operators import changes, costs, demand, national, states
 from wattledger.operators.clustering import cluster_fuel_mixes
 from wattledger.operators.panel import panel_totals
 from wattledger.plans.dataset import EnergyData
@@ -123,3 +123,14 @@ def sector_cost_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_shift_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's real price moved with the green share of its generation."""
     return costs.green_shift_price_impact(EnergyData.at(spark, data_dir).facts)
+
+
+def generation_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly generation by fuel as trend, season and remainder."""
+    return changes.generation_decomposition(EnergyData.at(spark, data_dir).panel)
+
+
+def state_self_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly generation, and its green part, against the electricity sold there."""
+    data = EnergyData.at(spark, data_dir)
+    return demand.state_self_supply(data.state_monthly, data.prices)

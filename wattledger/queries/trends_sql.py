@@ -1,6 +1,8 @@
 """The exploratory queries in DuckDB's SQL, over views named after the input tables."""
 
+from wattledger.queries.generation_sql import STATE_MONTHLY
 from wattledger.queries.panel_sql import FILLED_PANEL, STATE_MONTH_FACTS
+from wattledger.queries.prices_sql import AGREED_SALES
 from wattledger.queries.sql_text import ALL_FUELS, GREEN, for_each
 from wattledger.schemas import FUELS, TARGETS
 
@@ -159,3 +161,34 @@ FROM (SELECT state, {GREEN} / {ALL_FUELS} AS x, all_sectors AS y
       FROM ({STATE_MONTH_FACTS}) WHERE all_sectors > 0 AND {ALL_FUELS} > 0)
 GROUP BY state
 """
+
+GENERATION_DECOMPOSITION = f"""
+WITH series AS MATERIALIZED (
+    {GENERATION_SERIES} UNION ALL SELECT 'total', state, date, {ALL_FUELS} FROM ({FILLED_PANEL})),
+trends AS (
+    SELECT state, fuel, (date + to_months(step))::DATE AS date,
+        sum(mwh / if(abs(step) = 6, 24, 12)) AS trend
+    FROM (SELECT *, unnest(range(-6, 7))::INT AS step FROM series)
+    GROUP BY ALL HAVING count(*) = 13),
+means AS (
+    SELECT state, fuel, month(date) AS month, avg(mwh - trend) AS mean
+    FROM series JOIN trends USING (state, fuel, date) GROUP BY ALL),
+seasons AS (
+    SELECT state, fuel, month, mean - avg(mean) OVER own AS seasonal FROM means
+    WINDOW own AS (PARTITION BY state, fuel) QUALIFY count(*) OVER own = 12)
+SELECT state, fuel, date, mwh, trend, seasonal, mwh - seasonal AS adjusted_mwh,
+    adjusted_mwh - trend AS remainder
+FROM (SELECT *, month(date) AS month FROM series)
+    LEFT JOIN trends USING (state, fuel, date) LEFT JOIN seasons USING (state, fuel, month)
+"""
+
+STATE_SELF_SUPPLY = f"""
+SELECT state, year(date)::INT AS year, count(*)::INT AS months, sum({ALL_FUELS}) AS generated_mwh,
+    1000 * sum(sales) AS sold_mwh, generated_mwh - sold_mwh AS surplus_mwh,
+    generated_mwh / nullif(sold_mwh, 0) AS self_supply,
+    sum({GREEN}) / nullif(sold_mwh, 0) AS green_cover,
+    (count(*) FILTER (1000 * sales - {ALL_FUELS} > 0.0001))::INT AS deficit_months
+FROM (SELECT state, date, {for_each("coalesce(@, 0) AS @", FUELS)} FROM ({STATE_MONTHLY}))
+    JOIN ({AGREED_SALES}) USING (state, date)
+WHERE sector = 'all sectors' GROUP BY state, year(date)
+"""
