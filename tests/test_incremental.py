@@ -9,6 +9,7 @@ from tests.builders import line, utc, write_inputs
 from tests.catalog import SQL
 from tests.compare import assert_same_rows, run_sql
 from tests.dirty_tables import FUEL_TYPES
+from wattledger.errors import InputError
 from wattledger.plans import incremental
 from wattledger.plans.dataset import EnergyData
 from wattledger.schemas import FUELS
@@ -65,6 +66,13 @@ def test_later_lines_of_a_loaded_year_count(spark, tmp_path, store, offer_earlie
     assert incremental.annual_table(store).locations() == written
 
 
+def test_lines_without_a_time_of_arrival_are_refused(spark, tmp_path, store):
+    undated = [line(2022, "VL", "NG", received_at=None)]
+    inputs = write_inputs(tmp_path / "in", generation_raw=undated, fuel_types=FUEL_TYPES)
+    with pytest.raises(InputError, match="received_at"):
+        incremental.load_yearly_batches(EnergyData.at(spark, inputs), store)
+
+
 def test_a_stop_between_ledger_and_merge_loses_no_line(spark, tmp_path, store):
     def stop(*_):
         raise RuntimeError("stopped")
