@@ -60,6 +60,8 @@ def test_seasons_skip_the_early_years_at_the_scan(spark, tables):
         ("standardized_history", 2),
         ("state_per_capita_change", 2),
         ("state_seasonal_peaks", 2),
+        ("generation_decomposition", 2),
+        ("plant_turnover", 2),
         ("state_month_facts", 4),
     ],
 )

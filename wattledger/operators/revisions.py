@@ -131,6 +131,6 @@ def revised_history(history: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(True).alias("is_revised"),
     )
     merged = {t: F.coalesce(f"new_{t}", t, F.lit(0.0)) for t in TARGETS}
-    has_price = F.greatest(*merged.values()) > 0
-    prices = {t: F.when(F.isnull("is_revised"), F.col(t)).when(has_price, merged[t]) for t in merged}
+    is_untouched, has_price = F.isnull("is_revised"), F.greatest(*merged.values()) > 0
+    prices = {t: F.when(is_untouched, F.col(t)).when(has_price, merged[t]) for t in TARGETS}
     return history.join(new_prices, STATE_MONTH, "left").withColumns(prices).select(history.columns)

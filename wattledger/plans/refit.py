@@ -67,8 +67,8 @@ def refit_with_revisions(
     check_unique_key(inflation, "year")
 
     old = Trained.load(trained)
-    panel = old.history.drop(*TARGETS)
-    cleaned = revisions.clean_revisions(data.input("price_revisions"), state_codes, data.price_years)
+    panel, raw = old.history.drop(*TARGETS), data.input("price_revisions")
+    cleaned = revisions.clean_revisions(raw, state_codes, data.price_years)
     changes = revisions.revised_fact_prices(cleaned, inflation, panel, old.history)
     changes = store.write("changed_prices", changes)
     facts = materialize(only_facts(revisions.revised_history(old.history, changes)), "facts")

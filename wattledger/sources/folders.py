@@ -27,6 +27,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def is_same(self, other: "Folder") -> bool:
+        """Whether both name one place, once scheme, working folder and slashes are filled in."""
+        (own_system, own), (other_system, others) = self._hadoop(), other._hadoop()
+        return own_system.makeQualified(own).equals(other_system.makeQualified(others))
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         file_system, path = self._hadoop()
