@@ -91,14 +91,10 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     """
     if reach < 1:
         raise InputError("reach must be at least 1")
-    found = docs.select(
-        fingerprint(whole_text()).alias("key"), map_texts(
-            _parts, whole_text(), _PARTS
-        ).alias("parts")
-    )
+    key = fingerprint(whole_text())
+    found = docs.select(key.alias("key"), map_texts(_parts, whole_text(), _PARTS).alias("parts"))
     parts = stored(found.select("key", F.inline("parts")).distinct(), "credential-parts")
-    rows = carry(docs, key=fingerprint(whole_text()))
-    joined = join_spread(rows, _reported_spans(parts, reach), "key", "left")
+    joined = join_spread(carry(docs, key=key), _reported_spans(parts, reach), "key", "left")
     spans = F.coalesce("spans", F.array())
     return deliver(joined, spans=spans, redacted=redacted(F.col("row.text"), spans))
 

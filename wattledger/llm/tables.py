@@ -1,8 +1,9 @@
 """What the operators share: how rows are identified, carried along and kept between steps."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.scratch import materialize
@@ -66,19 +67,26 @@ def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder, then free the shuffle files that made them.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
 
     Left alone, those files would fill the executors' disks until some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES) == "true":
-        return materialize(rows, purpose)
-    settings.set(_FREE_SHUFFLES, "true")
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, "false")
+        spark.conf.set(_FREE_SHUFFLES, "false")
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to the shared checkpoint folder, then free the shuffle files that made them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
 
 
 def stored_with_serial(rows: DataFrame, name: str, purpose: str) -> DataFrame:
