@@ -109,6 +109,17 @@ def test_each_csv_file_may_have_its_own_line_ends(spark, tmp_path):
     assert_same_rows(read_export(Folder(spark, str(tmp_path)), PANEL_SCHEMA), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    text = HEADER + CSV_ROW * 99 + CSV_ROW.replace("VL", '"a,""b"""')
+    (tmp_path / "panel.csv").write_bytes(text.replace("\n", line_end).encode())
+    panel = read_export(Folder(spark, str(tmp_path)), PANEL_SCHEMA)
+    assert panel.select(F.spark_partition_id()).distinct().count() > 2
+    states = ["VL"] * 99 + ['a,"b"']
+    assert_same_rows(panel, [(state, date(2001, 1, 1), *range(1, 9)) for state in states])
+
+
 def test_csv_with_another_header_is_refused_at_once(spark, tmp_path):
     (tmp_path / "panel.csv").write_text(SWAPPED_HEADER + CSV_ROW)
     with pytest.raises(InputError, match="has the header"):

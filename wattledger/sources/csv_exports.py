@@ -1,6 +1,7 @@
 """CSV exports for other tools, written so that reading them back loses nothing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.errors import InputError
@@ -30,10 +31,24 @@ def read_export(folder: Folder, schema: StructType) -> DataFrame:
     One header is checked at once. Any other file whose header differs from the schema, and any
     value of the wrong type, fails the job that reads it. Each file may end its lines in its own
     way.
+
+    An export comes in many files and is read file by file. A plain file may be of any size, so it
+    is split among tasks, unless a scan finds a line break inside a quoted value.
     """
-    paths = StoredTable(folder).locations() or [folder.existing_path()]
-    first_line, header = folder.spark.read.text(paths).first(), ",".join(schema.names)
+    exported = StoredTable(folder).locations()
+    paths = exported or [folder.existing_path()]
+    lines = folder.spark.read.text(paths)
+    first_line, header = lines.first(), ",".join(schema.names)
     if first_line is not None and first_line.value != header:
         raise InputError(f"{folder.path} has the header {first_line.value!r}, not {header!r}")
+    by_file = bool(exported) or not _has_one_row_per_line(lines, header)
     reader = folder.spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(paths, multiLine=by_file, enforceSchema=False, mode="FAILFAST")
+
+
+def _has_one_row_per_line(lines: DataFrame, header: str) -> bool:
+    """Whether every file has the header, and no line of it ends inside quotes."""
+    is_closed = F.regexp_count("value", F.lit('"')) % 2 == 0
+    is_simple = F.bool_and(is_closed) & F.bool_or(F.col("value") == header)
+    files = lines.groupBy("_metadata.file_path").agg(is_simple.alias("is_simple"))
+    return files.where("NOT is_simple").isEmpty()
