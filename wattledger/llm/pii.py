@@ -66,8 +66,10 @@ def train_detector(
 
     def is_same(truth: Column) -> Column:
         shared = F.least("end", truth["end"]) - F.greatest("start", truth["start"])
-        spanned = F.greatest("end", truth["end"]) - F.least("start", truth["start"])
-        return (truth["kind"] == F.lit(list(KINDS))[F.col("kind")]) & (4 * shared >= 3 * spanned)
+        covers = 4 * shared >= 3 * (truth["end"] - truth["start"])
+        # A span that runs on into its neighbour would redact that too, and hide the right one.
+        stays_inside = F.col("end") - F.col("start") - shared <= 1
+        return (truth["kind"] == F.lit(list(KINDS))[F.col("kind")]) & covers & stays_inside
 
     sample = (
         examples.select(whole_text().alias("text"), "spans", F.xxhash64(whole_text()).alias("hash"))

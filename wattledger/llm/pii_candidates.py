@@ -75,6 +75,13 @@ GENERATORS = {
     r"[\[(](?i:at)[\])]": (
         Generator("email", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     ),
+    # The strict pattern runs on into any number that follows. This one stops at the next space.
+    r"\+[0-9]": (
+        Generator(
+            "phone",
+            r"\+[0-9]{1,3}+[\x20.-]?+(?:\([0-9]{1,4}+\)\x20?+)?+(?:[.-]?[0-9]){6,12}+(?![0-9])",
+        ),
+    ),
     f":{_HEXTET}:": (
         Generator("ip", rf"(?<![\w:])[0-9A-Fa-f]{{1,4}}+(?::{_HEXTET}){{2,7}}+(?![\w:])"),
     ),
@@ -145,6 +152,8 @@ def _format_features(value: Column) -> list[Column]:
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         F.call_function("luhn_check", _digits(value)),
+        _is_card(value),
+        value.startswith("+") & _is_phone(value),
         value.rlike(r"^\(?0"),
         value.rlike("^(19|20)[0-9]{2}"),
         value.rlike(rf"(?i)\.({_FILE_ENDINGS})$"),

@@ -19,16 +19,22 @@ _GROUPED, _UNGROUPED = ("#### #### #### ####", "####-####-####-####"), ("#######
 _MISTYPED_CARDS = _GROUPED + _UNGROUPED
 _PHONES = ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0## #### ####", "0# ## ## ## ##")
 _REFERENCES = ("order ", "invoice no. ", "tracking number ", "serial: ", "ticket ", "id=", "ref ")
+# Harmless numbers that stand right beside a value, so that one run of digits covers both.
+_OTHERS = ("7351902846120937", "300.412.7.9051")
+_AFTER_OTHERS = tuple(f"W {number} " for number in _OTHERS)
+_BEFORE_OTHERS = tuple(f" {number} W" for number in _OTHERS)
 # Each case: the kind or none for a look-alike; its values; what stands before; what stands after.
 _CASES = (
     ("email", ("W.W@W.com", "W##@mail.W.org"), (*_PLAIN, "email: ", "write to "), _ENDS),
     ("email", ("W [at] W [dot] com", "W.W(at)W.org"), (*_PLAIN, "contact "), _ENDS),
     ("ip", ("O.O.O.O", "2HHH:HHH:HHHH::HH:HHHH"), (*_PLAIN, "IP: ", "client "), _ENDS),
     ("ip", ("HHHH:HHHH:HHHH:H:HHH:HHHH:HHHH:HHHH",), (*_PLAIN, "address "), _ENDS),
-    ("card", (*_CARDS, "N###.####.####.###C"), (*_PLAIN, "card ", "Visa: "), (*_ENDS, " ##/##")),
+    ("card", (*_CARDS, "N###.####.####.###C"), (*_PLAIN, "card ", "Visa: "), (*_ENDS, ", 12/27")),
+    ("card", _CARDS[:1], ("W ", *_AFTER_OTHERS), (" W", ". W", *_BEFORE_OTHERS)),
     ("card", _GROUPED, _PLAIN, _ENDS),
     ("card", (*_MISTYPED_CARDS, "4###########C"), ("card ", "Visa ", "credit card number "), _ENDS),
     ("phone", ("+1 (###) ###-####", "+N# ## #### ####"), (*_PLAIN, "call "), _ENDS),
+    ("phone", ("+1 (###) ###-####", "+N# ###-###-####", "+N##########"), _PLAIN, _BEFORE_OTHERS),
     ("phone", (*_PHONES, "0###/######"), (*_PLAIN, "call me on ", "Tel. ", "fax: "), _ENDS),
     ("phone", ("N#########", "N##-####", "N## ### ###"), ("call ", "phone: ", "mobile "), _ENDS),
     (None, (*_MISTYPED_CARDS, "N#########", "N##-N##-####", "N##-####"), _REFERENCES, _ENDS),
@@ -102,14 +108,9 @@ def _filled(template: Column) -> Column:
 
 
 def _with_check_digit(value: Column) -> Column:
-    completions = F.transform(
-        F.sequence(F.lit(0), F.lit(9)), lambda digit: F.replace(
-            value, F.lit("C"), digit.cast("string")
-        )
-    )
-    valid = F.filter(
-        completions, lambda card: F.call_function(
-            "luhn_check", F.regexp_replace(card, "[^0-9]", "")
-        )
-    )
-    return F.when(value.endswith("C"), valid[0]).otherwise(value)
+    def is_valid(card: Column) -> Column:
+        return F.call_function("luhn_check", F.regexp_replace(card, "[^0-9]", ""))
+
+    digits = F.lit(list("0123456789"))
+    completions = F.transform(digits, lambda digit: F.replace(value, F.lit("C"), digit))
+    return F.when(value.endswith("C"), F.filter(completions, is_valid)[0]).otherwise(value)
