@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import SYLLABLES, bag, documents, prose
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, documents, prose
 from wattledger.llm import kneser_ney
 from wattledger.llm.language_id import train_identifier
 
@@ -63,15 +63,32 @@ def test_cross_entropy_follows_the_textbook(spark, as_on_large_tables, rng, orde
         assert entropies[0, row] == pytest.approx(textbook_entropy(texts, probes[row], order))
 
 
-def test_a_pruned_model_is_still_a_distribution(spark, rng):
-    (model,) = models_of(spark, [prose(rng, 500)], 3, 150)
-    assert 0 < len(model.shares.keys) <= 150
+def test_a_model_beyond_the_broadcast_is_whole_and_a_distribution(spark, rng):
+    text = prose(rng, 500)
+    (model,) = models_of(spark, [text], 3, 150)
+    padded = f"  {text}  "
+    counted = {padded[end - n : end] for end in range(3, len(padded) + 1) for n in (1, 2, 3)}
+    assert len(model.shares.keys) == len(counted) > 150
     for context in ("ka", " v", "??"):
         grams = np.tile(np.array([*map(ord, context), 0], np.uint32), (0x10FFFF, 1))
         grams[:, 2] = np.arange(1, 0x110000)
         assert kneser_ney.chances(grams, [model]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [0, 400])
+def test_the_size_of_the_broadcast_changes_no_result(spark, as_on_large_tables, rng, max_grams):
+    rows = labelled(rng, 150)
+    others = [*enumerate(ODD_TEXTS), (None, prose(rng, 200_000)), *labelled(rng, 20), rows[0]]
+    training, docs = documents(spark, rows), documents(spark, rows + others)
+    narrow = train_identifier(training, max_grams=max_grams)
+    found, expected = (
+        own.identify(docs).withColumn("text", F.md5("text"))
+        for own in (narrow, train_identifier(training))
+    )
+    assert bag(found) == bag(expected)
+    assert sum(len(model.shares.keys) for model in narrow.models.common.values()) <= max_grams
+
+
 def test_unseen_texts_are_identified_and_kept(spark, identifier, rng):
     rows = [*labelled(rng, 500), (None, prose(rng, 400_000, "east"), "east")]
     found = identifier.identify(documents(spark, rows)).drop("text").collect()

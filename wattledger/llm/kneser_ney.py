@@ -2,31 +2,27 @@
 
 Spark counts the n-grams of all texts and derives continuation counts, context totals and the
 statistics behind the discounts. A finished model is two sorted arrays of hashes with their weights.
+Every n-gram is kept: the commonest in memory, to be broadcast, and the rest in a table.
 Models see letters and marks in lower case; anything between them is one space.
 """
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.llm.batches import offsets_of, row_hashes, sliding, text_slices
+from wattledger.llm.batches import map_texts, offsets_of, row_hashes, sliding, text_slices
 from wattledger.llm.tables import stored
 
 MAX_LANGUAGES = 2_000
 _CODE_POINTS = 0x110000
 _SPACE = ord(" ")
-_COUNT_BITS = 64
-_RULES = pa.schema(
-    {"lang": pa.string(), "length": pa.int32(), "least": pa.int32(), "discount": pa.float64()}
-)
 
 
 @dataclass(frozen=True)
@@ -38,9 +34,17 @@ class HashArray:
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         """The weight of each key, by binary search."""
+        if not len(self.keys):
+            return np.full(len(keys), default)
         at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.weights[at], default)
 
+    def plus(self, keys: np.ndarray, weights: np.ndarray) -> "HashArray":
+        """A copy with further keys, which may repeat among themselves."""
+        keys, rows = np.unique(keys, return_index=True)
+        at = np.searchsorted(self.keys, keys)
+        return HashArray(np.insert(self.keys, at, keys), np.insert(self.weights, at, weights[rows]))
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -50,6 +54,33 @@ class CharacterModel:
     backoffs: HashArray
 
 
+@dataclass(frozen=True)
+class Models(Mapping[str, CharacterModel]):
+    """The `common` weights of every language, and a table of the `rest` if there are more.
+
+    The table has `lang`, `key`, `is_context` and `weight`. A key is common in all languages or in
+    none. Looking up a language collects its whole model.
+    """
+
+    common: dict[str, CharacterModel]
+    rest: DataFrame | None
+
+    def __getitem__(self, lang: str) -> CharacterModel:
+        own = {lang: self.common[lang]}
+        if self.rest is not None:
+            own = extended(own, self.rest.where(F.col("lang") == lang).toArrow())
+        return own[lang]
+
+    def __contains__(self, lang: object) -> bool:
+        return lang in self.common
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.common)
+
+    def __len__(self) -> int:
+        return len(self.common)
+
+
 def count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """From `lang`, `fold` and `text`, the `count` of each `gram` by language and fold."""
 
@@ -74,23 +105,61 @@ def count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("lang", "fold", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each language in `counts`, with at most `max_grams` n-grams in all of them.
+def estimate(counts: DataFrame, order: int, max_grams: int) -> Models:
+    """A model of all n-grams for each language in `counts`. At most `max_grams` are in memory."""
+    return next(estimate_each(counts, [F.lit(True)], order, max_grams))
+
+
+def estimate_each(
+    counts: DataFrame, selections: Sequence[Column], order: int, max_grams: int
+) -> Iterator[Models]:
+    """`estimate` for each selection of the rows of `counts`. They share one set of shuffles."""
+    parts = range(len(selections))
+    grams = stored(_adjusted_counts(counts, selections, order), "gram-counts")
+    rules = _rules(grams, parts, order)
+    weights = _weights(grams, counts.sparkSession.createDataFrame(rules), parts, order)
+    if fits := sum(rules["grams"].to_pylist()) <= max_grams:
+        weights, is_common = stored(weights, "weights"), F.lit(True)
+    else:
+        # A key has at most two rows for each language.
+        uses = F.sum("uses").over(Window.partitionBy("key"))
+        weights = stored(weights.withColumn("magnitude", F.length(F.bin(uses))), "weights")
+        is_common = F.col("magnitude") > _overflowing_magnitude(weights, max_grams)
+    nothing = HashArray(np.empty(0, np.int64), np.empty(0))
+    for part in parts:
+        languages = sorted({rule["lang"] for rule in rules.to_pylist() if rule[f"seen{part}"]})
+        empty = dict.fromkeys(languages, CharacterModel(nothing, nothing))
+        own = weights.where(F.col(f"weight{part}").isNotNull())
+        columns = ["lang", "key", "is_context", F.col(f"weight{part}").alias("weight")]
+        common = extended(empty, own.where(is_common).select(columns).toArrow())
+        yield Models(common, None if fits else own.where(~is_common).select(columns))
+
+
+def extended(models: dict[str, CharacterModel], rows: pa.Table) -> dict[str, CharacterModel]:
+    """`models` with the weights in `rows` added, which have the columns of `Models.rest`."""
+    keys, weights, is_context = (rows[name].to_numpy() for name in ("key", "weight", "is_context"))
+    coded = rows["lang"].combine_chunks().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
+    result = dict(models)
+    for lang, own in zip(coded.dictionary.to_pylist(), groups):
+        grams, contexts = own[~is_context[own]], own[is_context[own]]
+        result[lang] = CharacterModel(
+            models[lang].shares.plus(keys[grams], weights[grams]),
+            models[lang].backoffs.plus(keys[contexts], weights[contexts]),
+        )
+    return result
 
-    Where there are more, the rarest hand their probability to the shorter context, so that every
-    distribution still sums to 1.
-    """
-    grams = stored(_adjusted_counts(counts, order), "gram-counts")
-    rules = counts.sparkSession.createDataFrame(_rules(grams, order, max_grams))
-    share = (F.col("count") - F.col("discount")) / F.col("total")
-    kept = (
-        grams.join(F.broadcast(rules), ["lang", "length"])
-        .where("magnitude >= least")
-        .select("lang", F.reverse("gram").alias("backwards"), share.alias("share"))
-        .toArrow()
-    )
-    languages = sorted(kept["lang"].unique().to_pylist())
-    return {lang: _model(kept.filter(pc.equal(kept["lang"], lang)), order) for lang in languages}
+
+def missing_keys(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> np.ndarray:
+    """The distinct keys that scoring `texts` looks up, and that none of `models` has."""
+    grams, _ = _distinct_grams(_symbols(texts, order)[0], order)
+    spans = [grams[:, start:stop] for start in range(order) for stop in (order - 1, order)]
+    keys = np.sort(pa.array(np.concatenate([row_hashes(span) for span in spans])).unique())
+    for model in models:
+        for known in (model.shares, model.backoffs):
+            keys = keys[np.isnan(known.get(keys, np.nan))]
+    return keys
 
 
 def cross_entropies(
@@ -146,54 +215,74 @@ def _distinct_grams(symbols: np.ndarray, order: int) -> tuple[np.ndarray, np.nda
     return np.ascontiguousarray(grams[example]), which
 
 
-def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
-    """Grams of every length. Shorter ones count the different symbols that they follow."""
+def _adjusted_counts(counts: DataFrame, selections: Sequence[Column], order: int) -> DataFrame:
+    """Grams of every length, with their `uses` in all texts and a count for each selection.
+
+    Shorter ones count the different symbols that they follow.
+    """
     length = F.col("length")
-    suffixes = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order)))).select(
-        "lang",
-        "length",
-        "count",
-        F.right("gram", length + 1).alias("longer"),
-        F.right("gram", length).alias("gram"),
+    selected = {
+        f"count{part}": F.when(selection, F.col("count")).otherwise(0)
+        for part, selection in enumerate(selections)
+    }
+    sums = [F.sum(name).alias(name) for name in ("uses", *selected)]
+    whole = counts.withColumns({"uses": F.col("count"), **selected}).groupBy("lang", "gram")
+    longer = (
+        whole.agg(*sums)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+        .groupBy("lang", "length", F.right("gram", length + 1).alias("longer"))
+        .agg(*sums)
     )
-    count = F.when(length == order, F.sum("count")).otherwise(F.count_distinct("longer"))
+    adjusted = [
+        F.sum(F.when(length == order, F.col(name)).otherwise(F.least(name, F.lit(1)))).alias(name)
+        for name in selected
+    ]
+    suffixes = longer.groupBy("lang", "length", F.right("longer", length).alias("gram"))
+    return suffixes.agg(F.sum("uses").alias("uses"), *adjusted)
+
+
+def _rules(grams: DataFrame, parts: range, order: int) -> pa.Table:
+    """By language and length: the `grams`, and each selection's number of them and discount."""
+    columns = [F.count("*").alias("grams")]
+    for part in parts:
+        count = F.col(f"count{part}")
+        # Ney's estimate, with one added to both counts so that it lies strictly between 0 and 1.
+        once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
+        columns.append((once / (once + 2 * twice)).alias(f"discount{part}"))
+        columns.append(F.count_if(count > 0).alias(f"seen{part}"))
+    found = grams.groupBy("lang", "length").agg(*columns).limit(MAX_LANGUAGES * order + 1).toArrow()
+    if len(found) > MAX_LANGUAGES * order:
+        raise InputError(f"lang has more than {MAX_LANGUAGES} values")
+    return found
+
+
+def _weights(grams: DataFrame, rules: DataFrame, parts: range, order: int) -> DataFrame:
+    """The share of each gram and the back-off of each context: null where a selection lacks it."""
     # A context has at most one row for each letter of the alphabet.
-    context = Window.partitionBy("lang", F.left("gram", length - 1))
-    return (
-        suffixes.groupBy("lang", "length", "gram")
-        .agg(count.alias("count"))
-        .withColumns({"total": F.sum("count").over(context), "magnitude": F.length(F.bin("count"))})
+    context = Window.partitionBy("lang", "context")
+    shares, backoffs = [], []
+    for part in parts:
+        count, discount = F.nullif(F.col(f"count{part}"), F.lit(0)), F.col(f"discount{part}")
+        shares.append(((count - discount) / F.sum(count).over(context)).alias(f"weight{part}"))
+        backoffs.append((F.max(discount) * F.count(count) / F.sum(count)).alias(f"weight{part}"))
+    ruled = grams.join(F.broadcast(rules), ["lang", "length"]).withColumn(
+        "context", F.left("gram", F.col("length") - 1)
     )
+    of_grams = ruled.select("lang", "gram", F.lit(False).alias("is_context"), "uses", *shares)
+    of_contexts = ruled.groupBy("lang", "context").agg(F.lit(True), F.sum("uses"), *backoffs)
 
+    def hashes(backwards: pa.Array) -> pa.Array:
+        padded = backwards.to_numpy(zero_copy_only=False).astype(f"<U{order}")
+        return pa.array(row_hashes(padded.view(np.uint32).reshape(-1, order)[:, ::-1]))
 
-def _rules(grams: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """By language and gram length, the `discount` and the `least` magnitude of count that fits."""
-    bands = grams.groupBy("lang", "length", "magnitude").agg(
-        F.count("*").alias("grams"), F.count_if(F.col("count") == 2).alias("twice")
-    )
-    sizes = F.map_from_entries(F.collect_list(F.struct("magnitude", "grams"))).alias("sizes")
-    tables = bands.groupBy("lang", "length").agg(sizes, F.sum("twice").alias("twice"))
-    found = tables.orderBy("lang", "length").take(MAX_LANGUAGES * order + 1)
-    if len(found) > MAX_LANGUAGES * order:
-        raise InputError(f"lang has more than {MAX_LANGUAGES} values")
-    return pa.Table.from_pylist([_rule(table, max_grams // len(found)) for table in found], _RULES)
-
-
-def _rule(table: Row, room: int) -> dict:
-    least = _COUNT_BITS
-    while least > 1 and (room := room - table.sizes.get(least - 1, 0)) >= 0:
-        least -= 1
-    # Ney's estimate, with one added to both counts so that it lies strictly between 0 and 1.
-    once, twice = table.sizes.get(1, 0) + 1, table.twice + 1
-    discount = once / (once + 2 * twice)
-    return {"lang": table.lang, "length": table.length, "least": least, "discount": discount}
-
-
-def _model(kept: pa.Table, order: int) -> CharacterModel:
-    backwards = kept["backwards"].to_numpy().astype(f"<U{order}")
-    grams = backwards.view(np.uint32).reshape(-1, order)[:, ::-1]
-    keys, rows = np.unique(row_hashes(grams), return_index=True)
-    shares = kept["share"].to_numpy()[rows]
-    contexts, context_of = np.unique(row_hashes(grams[rows, :-1]), return_inverse=True)
-    backoffs = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
-    return CharacterModel(HashArray(keys, shares), HashArray(contexts, backoffs))
+    key = map_texts(hashes, F.reverse("gram"), "long")
+    return of_grams.union(of_contexts).withColumn("key", key).drop("gram")
+
+
+def _overflowing_magnitude(weights: DataFrame, room: int) -> int:
+    """From the commonest down, the first magnitude whose n-grams find no `room`."""
+    bands = weights.where(~F.col("is_context")).groupBy("magnitude").count().collect()
+    for magnitude, grams in sorted(bands, reverse=True):
+        if (room := room - grams) < 0:
+            return magnitude
+    return 0

@@ -5,18 +5,28 @@ its own language. How much is calibrated on labelled texts, with models that wer
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import InputError
-from wattledger.llm.batches import map_texts, share
-from wattledger.llm.kneser_ney import CharacterModel, count_grams, cross_entropies, estimate
-from wattledger.llm.tables import carry, deliver, stored, whole_text
+from wattledger.llm.batches import SLICE_BYTES, map_texts, offsets_of, share, text_slices
+from wattledger.llm.kneser_ney import (
+    CharacterModel,
+    Models,
+    count_grams,
+    cross_entropies,
+    estimate_each,
+    extended,
+    missing_keys,
+)
+from wattledger.llm.tables import carry, deliver, stored, stored_with_serial, whole_text
 
 UNDETERMINED = "und"
 _FOLDS = 5
@@ -31,7 +41,7 @@ _VERDICT = "struct<lang: string, entropy: double, posterior: double, symbols: lo
 class LanguageIdentifier:
     """The models, each language's `typical` cross-entropy, and the `limit` of excess over it."""
 
-    models: dict[str, CharacterModel]
+    models: Models
     order: int
     typical: dict[str, float] = field(default_factory=dict)
     limit: float = math.inf
@@ -44,7 +54,7 @@ class LanguageIdentifier:
         all other texts are `und` too, but not rejected. Of languages that tie, the first by name
         wins. Input columns stay, except that the outputs replace any of their name.
         """
-        judged = carry(docs, verdict=_verdict(docs.sparkSession, self.models, self.order))
+        judged = _judged(docs, self.models, self.order)
         verdict = F.col("verdict")
         is_foreign = F.coalesce(_excess(verdict, self.typical) > self.limit, F.lit(False))
         return deliver(
@@ -61,8 +71,9 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang` and a letter. Repeats all count.
 
-    About `reject_rate` of unseen texts in a known language will be rejected. The models hold at
-    most `max_grams` n-grams of up to `order` characters, at no more than 32 bytes each.
+    About `reject_rate` of unseen texts in a known language will be rejected. The models keep every
+    n-gram of up to `order` characters. At most `max_grams` are broadcast, at about 32 bytes each or
+    less. Any others are joined to the texts, which costs shuffles but changes no result.
     """
     if order < 2 or not 0 < reject_rate < 1:
         raise InputError("order must be at least 2, and reject_rate between 0 and 1")
@@ -73,32 +84,73 @@ def train_identifier(
         whole_text().alias("text"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = stored(count_grams(labelled, order), "grams")
-    trial = estimate(counts.where("fold > 0"), order, max_grams)
-    unseen = labelled.where("fold = 0").select(
-        "lang", _verdict(docs.sparkSession, trial, order).alias("verdict")
-    )
+    models, trial = estimate_each(counts, [F.lit(True), F.col("fold") > 0], order, max_grams)
+    unseen = _judged(labelled.where("fold = 0"), trial, order).select("row.lang", "verdict")
     typical, limit = _calibrate(stored(unseen.where("verdict.lang = lang"), "trial"), reject_rate)
-    return LanguageIdentifier(estimate(counts, order, max_grams), order, typical, limit)
-
-
-def _verdict(spark: SparkSession, models: dict[str, CharacterModel], order: int) -> Column:
-    names, shared = list(models), share(spark, list(models.values()))
-
-    def judge(texts: pa.Array) -> pa.Array:
-        entropies, symbols = cross_entropies(texts, shared.value, order)
-        if not names:
-            entropies = np.zeros((1, len(texts)))
-        lowest, unknown = entropies.min(axis=0), (symbols == 0) | (not names)
-        posterior = 1 / np.exp2((lowest - entropies) * symbols).sum(axis=0)
-        columns = {
-            "lang": pa.array(names, pa.string()).take(pa.array(entropies.argmin(0), mask=unknown)),
-            "entropy": pa.array(lowest, mask=unknown),
-            "posterior": pa.array(posterior, mask=unknown),
-            "symbols": pa.array(symbols),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    return map_texts(judge, whole_text(), _VERDICT)
+    return LanguageIdentifier(models, order, typical, limit)
+
+
+def _judged(docs: DataFrame, models: Models, order: int) -> DataFrame:
+    """Carry `docs`, with the `verdict` on each text."""
+    if models.rest is not None:
+        return _judged_by_join(docs, models, order)
+    shared = share(docs.sparkSession, models.common)
+    verdict = map_texts(lambda texts: _verdicts(texts, shared.value, order), whole_text(), _VERDICT)
+    return carry(docs, verdict=verdict)
+
+
+def _judged_by_join(docs: DataFrame, models: Models, order: int) -> DataFrame:
+    """Each block of texts fetches the weights that it needs beyond the broadcast ones."""
+    shared = share(docs.sparkSession, models.common)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch["block"].unique():
+                texts = batch["text"].filter(pc.equal(batch["block"], block))
+                keys = missing_keys(texts, list(shared.value.values()), order)
+                yield pa.record_batch({"asker": pa.repeat(block, len(keys)), "key": keys})
+
+    def judge(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        whole = extended(shared.value, fetched) if len(fetched) else shared.value
+        verdicts = _verdicts(block["text"].combine_chunks(), whole, order)
+        return pa.table({"serial": block["serial"], "verdict": verdicts})
+
+    rows = stored_with_serial(carry(docs, block=_block()), "serial", "blocks")
+    texts = rows.select("serial", "block", "row.text").withColumn("text", whole_text())
+    fetched = texts.mapInArrow(ask, "asker long, key long").join(models.rest, "key")
+    blocks = texts.groupBy("block").cogroup(fetched.groupBy("asker"))
+    verdicts = blocks.applyInArrow(judge, f"serial long, verdict {_VERDICT}")
+    return rows.join(stored(verdicts, "verdicts"), "serial").select("row", "verdict")
+
+
+def _block() -> Column:
+    """A number that consecutive rows share until they hold about `SLICE_BYTES` of text."""
+
+    @F.arrow_udf("long")
+    def within_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        offsets = [0]
+        for sizes in batches:
+            offsets = offsets[-1] + offsets_of(sizes.to_numpy())
+            yield pa.array(offsets[:-1] // SLICE_BYTES)
+
+    partition = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return partition + within_partition.asNondeterministic()(F.octet_length(whole_text()) + 1)
+
+
+def _verdicts(texts: pa.Array, models: dict[str, CharacterModel], order: int) -> pa.Array:
+    names = list(models)
+    entropies, symbols = cross_entropies(texts, list(models.values()), order)
+    if not names:
+        entropies = np.zeros((1, len(texts)))
+    lowest, unknown = entropies.min(axis=0), (symbols == 0) | (not names)
+    posterior = 1 / np.exp2((lowest - entropies) * symbols).sum(axis=0)
+    columns = {
+        "lang": pa.array(names, pa.string()).take(pa.array(entropies.argmin(0), mask=unknown)),
+        "entropy": pa.array(lowest, mask=unknown),
+        "posterior": pa.array(posterior, mask=unknown),
+        "symbols": pa.array(symbols),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _excess(verdict: Column, typical: dict[str, float]) -> Column:
