@@ -102,6 +102,20 @@ def test_texts_in_an_unknown_language_are_rejected(spark, identifier):
     assert all(row.rejected and row.lang_pred in SYLLABLES for row in found)
 
 
+def test_a_rare_language_lets_no_unknown_script_through(spark, rng):
+    def outside_the_first_fold(lang: str, count: int) -> list:
+        docs = documents(spark, [(None, prose(rng, 60, lang), lang) for _ in range(20)])
+        return docs.where(F.xxhash64("text") % 5 != 0).take(count)
+
+    rows = [(None, prose(rng, 60), "north") for _ in range(200)]
+    rows += outside_the_first_fold("south", 6) + outside_the_first_fold("east", 1)
+    trained = train_identifier(documents(spark, rows))
+    probes = ["这是一句没有学过的话", "αυτή η γλώσσα είναι άγνωστη", rows[-1].text]
+    found = trained.identify(documents(spark, enumerate(probes)))
+    assert bag(found, "doc_id", "rejected") == [(0, True), (1, True), (2, False)]
+    assert set(trained.typical) == {"north", "south"}
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(documents(spark, enumerate([None, "", "12 + 3 😀", "\u0301"])))
     assert set(identifier.models) == set(SYLLABLES)

@@ -1,12 +1,14 @@
 """Language identification: the character model with the lowest cross-entropy wins.
 
 A text is rejected if even that model finds it much more surprising than it finds unseen texts of
-its own language. How much is calibrated on labelled texts, with models that were not shown them.
+its own language. How much is calibrated on all labelled texts: each of five folds is judged by
+models of the other four.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -39,12 +41,16 @@ _VERDICT = "struct<lang: string, entropy: double, posterior: double, symbols: lo
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models, each language's `typical` cross-entropy, and the `limit` of excess over it."""
+    """The models, each language's `typical` cross-entropy, and the `limit` of excess over it.
+
+    A language without a typical cross-entropy of its own is held to the `pooled` one of all others.
+    """
 
     models: Models
     order: int
     typical: dict[str, float] = field(default_factory=dict)
     limit: float = math.inf
+    pooled: float | None = None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its posterior `score`, its `cross_entropy` in bits, and `rejected`.
@@ -56,7 +62,8 @@ class LanguageIdentifier:
         """
         judged = _judged(docs, self.models, self.order)
         verdict = F.col("verdict")
-        is_foreign = F.coalesce(_excess(verdict, self.typical) > self.limit, F.lit(False))
+        excess = _excess(verdict, self.typical, self.pooled)
+        is_foreign = F.coalesce(excess > self.limit, F.lit(False))
         return deliver(
             judged,
             lang_pred=F.coalesce(verdict["lang"], F.lit(UNDETERMINED)),
@@ -77,17 +84,21 @@ def train_identifier(
     """
     if order < 2 or not 0 < reject_rate < 1:
         raise InputError("order must be at least 2, and reject_rate between 0 and 1")
-    # Folds go by text, so that no calibration text has a copy among those counted for the trial.
+    # Folds go by text, so that no calibration text has a copy among those counted for its trial.
     labelled = docs.select(
         F.col("lang").cast("string").alias("lang"),
         F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)).alias("fold"),
         whole_text().alias("text"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = stored(count_grams(labelled, order), "grams")
-    models, trial = estimate_each(counts, [F.lit(True), F.col("fold") > 0], order, max_grams)
-    unseen = _judged(labelled.where("fold = 0"), trial, order).select("row.lang", "verdict")
-    typical, limit = _calibrate(stored(unseen.where("verdict.lang = lang"), "trial"), reject_rate)
-    return LanguageIdentifier(models, order, typical, limit)
+    selections = [F.lit(True), *(F.col("fold") != fold for fold in range(_FOLDS))]
+    models, *trials = estimate_each(counts, selections, order, max_grams)
+    folds = [
+        _judged(labelled.where(F.col("fold") == fold), trial, order).select("row.lang", "verdict")
+        for fold, trial in enumerate(trials)
+    ]
+    unseen = stored(reduce(DataFrame.union, folds).where("verdict.lang = lang"), "trial")
+    return LanguageIdentifier(models, order, *_calibrate(unseen, reject_rate))
 
 
 def _judged(docs: DataFrame, models: Models, order: int) -> DataFrame:
@@ -153,24 +164,31 @@ def _verdicts(texts: pa.Array, models: dict[str, CharacterModel], order: int) ->
     return pa.record_batch(columns).to_struct_array()
 
 
-def _excess(verdict: Column, typical: dict[str, float]) -> Column:
+def _excess(verdict: Column, typical: dict[str, float], pooled: float | None) -> Column:
     """Cross-entropy above the typical one, scaled to have one spread at every length of text."""
     by_language = F.map_from_arrays(F.lit(list(typical)), F.lit(list(typical.values())))
-    expected = F.try_element_at(by_language.cast("map<string, double>"), verdict["lang"])
+    own = F.try_element_at(by_language.cast("map<string, double>"), verdict["lang"])
+    expected = F.coalesce(own, F.lit(pooled))
     spread = F.sqrt(F.try_divide(F.lit(1), verdict["symbols"]) + 1 / _SETTLED_SYMBOLS)
     return (F.try_divide(verdict["entropy"], expected) - 1) / spread
 
 
-def _calibrate(unseen: DataFrame, reject_rate: float) -> tuple[dict[str, float], float]:
-    """The limit is the observed quantile, or a normal curve's where that is more lenient."""
+def _calibrate(
+    unseen: DataFrame, reject_rate: float
+) -> tuple[dict[str, float], float, float | None]:
+    """The typical cross-entropies, the limit and the pooled cross-entropy.
+
+    The limit is the observed quantile, or a normal curve's where that is more lenient.
+    """
     mean = F.sum(F.col("verdict.entropy") * F.col("verdict.symbols")) / F.sum("verdict.symbols")
     typical = dict(unseen.groupBy("lang").agg(F.round(mean, 6)).collect())
-    excess = F.round(_excess(F.col("verdict"), typical), 2)
+    (pooled,) = unseen.agg(F.round(mean, 6)).first()
+    excess = F.round(_excess(F.col("verdict"), typical, pooled), 2)
     # Counting by hundredths makes the quantile exact and keeps the table small at any size.
     histogram = unseen.groupBy(F.least(excess, F.lit(1_000.0))).count().collect()
     values, counts = np.reshape(sorted(histogram), (-1, 2)).T
     if counts.sum() < _LEAST_CALIBRATION_TEXTS:
-        return typical, math.inf
+        return typical, math.inf, pooled
     observed = values[np.searchsorted(np.cumsum(counts), (1 - reject_rate) * counts.sum())] + 0.01
     normal = NormalDist().inv_cdf(1 - reject_rate) * np.average(values**2, weights=counts) ** 0.5
-    return typical, float(max(observed, normal))
+    return typical, float(max(observed, normal)), pooled
