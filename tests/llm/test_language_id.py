@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, documents, prose
-from wattledger.llm import kneser_ney
+from wattledger.llm import kneser_ney, language_id
 from wattledger.llm.language_id import train_identifier
 
 
@@ -116,6 +116,22 @@ def test_a_rare_language_lets_no_unknown_script_through(spark, rng):
     assert set(trained.typical) == {"north", "south"}
 
 
+def test_fewer_labels_widen_the_limit_but_still_reject(spark, rng):
+    rows = [(None, prose(rng, 60), "north") for _ in range(200)]
+    probes = documents(spark, enumerate([prose(rng, 60), prose(rng, 60, "east")]))
+    few, some, many = (train_identifier(documents(spark, rows[:count])) for count in (5, 19, 200))
+    for trained in (few, some, many):
+        assert bag(trained.identify(probes), "doc_id", "rejected") == [(0, False), (1, True)]
+    assert many.limit < some.limit < few.limit
+
+
+@pytest.mark.parametrize(
+    ("freedom", "expected"), [(1, 318.309), (2, 22.327), (19, 3.579), (1e10, 3.090)]
+)
+def test_student_limits_follow_the_printed_tables(freedom, expected):
+    assert language_id._student_limit(0.001, freedom) == pytest.approx(expected, abs=1e-3)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     found = identifier.identify(documents(spark, enumerate([None, "", "12 + 3 😀", "\u0301"])))
     assert set(identifier.models) == set(SYLLABLES)

@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,8 @@ from wattledger.llm.tables import carry, deliver, stored, stored_with_serial, wh
 
 UNDETERMINED = "und"
 _FOLDS = 5
-# Fewer calibration texts than this say too little about the spread to reject anything by it.
-_LEAST_CALIBRATION_TEXTS = 20
+# The spread of the excess before any text is seen: a symbol's surprise varies by about its mean.
+_PRIOR_SPREAD = 1.0
 # From about this many symbols on, texts differ more by their subject than by chance.
 _SETTLED_SYMBOLS = 1_000
 _VERDICT = "struct<lang: string, entropy: double, posterior: double, symbols: long>"
@@ -78,9 +77,14 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang` and a letter. Repeats all count.
 
-    About `reject_rate` of unseen texts in a known language will be rejected. The models keep every
-    n-gram of up to `order` characters. At most `max_grams` are broadcast, at about 32 bytes each or
-    less. Any others are joined to the texts, which costs shuffles but changes no result.
+    About `reject_rate` of unseen texts in a known language will be rejected. One rule sets the
+    limit at every size: it follows Student's t, so it widens smoothly as calibration texts get
+    fewer. Those are the texts whose language the other folds predict. If there is none at all, no
+    cross-entropy is known to be typical, and only texts without a letter are rejected.
+
+    The models keep every n-gram of up to `order` characters. At most `max_grams` go into a
+    broadcast, at about 32 bytes each or less. Any others are joined to the texts, which costs
+    shuffles but changes no result.
     """
     if order < 2 or not 0 < reject_rate < 1:
         raise InputError("order must be at least 2, and reject_rate between 0 and 1")
@@ -178,17 +182,29 @@ def _calibrate(
 ) -> tuple[dict[str, float], float, float | None]:
     """The typical cross-entropies, the limit and the pooled cross-entropy.
 
-    The limit is the observed quantile, or a normal curve's where that is more lenient.
+    The limit is the observed quantile, or that of Student's t where that is more lenient.
     """
     mean = F.sum(F.col("verdict.entropy") * F.col("verdict.symbols")) / F.sum("verdict.symbols")
     typical = dict(unseen.groupBy("lang").agg(F.round(mean, 6)).collect())
     (pooled,) = unseen.agg(F.round(mean, 6)).first()
+    if pooled is None:
+        return typical, math.inf, pooled
     excess = F.round(_excess(F.col("verdict"), typical, pooled), 2)
     # Counting by hundredths makes the quantile exact and keeps the table small at any size.
     histogram = unseen.groupBy(F.least(excess, F.lit(1_000.0))).count().collect()
     values, counts = np.reshape(sorted(histogram), (-1, 2)).T
-    if counts.sum() < _LEAST_CALIBRATION_TEXTS:
-        return typical, math.inf, pooled
     observed = values[np.searchsorted(np.cumsum(counts), (1 - reject_rate) * counts.sum())] + 0.01
-    normal = NormalDist().inv_cdf(1 - reject_rate) * np.average(values**2, weights=counts) ** 0.5
-    return typical, float(max(observed, normal)), pooled
+    # Each typical value uses up one text. The prior counts as one, so the spread is never 0.
+    freedom = counts.sum() - len(typical) + 1
+    spread = math.sqrt((counts @ values**2 + _PRIOR_SPREAD**2) / freedom)
+    return typical, float(max(observed, spread * _student_limit(reject_rate, freedom))), pooled
+
+
+def _student_limit(tail: float, freedom: float) -> float:
+    """The value that Student's t exceeds with probability `tail`."""
+    # With t = sqrt(freedom) * tan(angle), the density goes with cos(angle) ** (freedom - 1).
+    reach = min(math.pi / 2, 12 / math.sqrt(freedom))
+    angles = np.linspace(reach, -reach, 100_001)
+    masses = np.cumsum(np.cos((angles[:-1] + angles[1:]) / 2) ** (freedom - 1))
+    angle = np.interp(tail * masses[-1], np.append(0, masses), angles)
+    return math.sqrt(freedom) * math.tan(angle)
