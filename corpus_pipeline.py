@@ -1,4 +1,4 @@
-"""From raw documents to a layout of training sequences, in five stages.
+"""From raw documents to padded training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns of `documents`. Run as a script, it writes the sequences.
@@ -15,7 +15,7 @@ from wattledger.llm.language_id import train_identifier
 from wattledger.llm.line_dedup import remove_repeated_lines
 from wattledger.llm.mixing import plan_mix, take_inventory
 from wattledger.llm.packing import assemble_sequences, cut_documents, place_pieces
-from wattledger.llm.queries import TOKENIZER, packed_pieces, read_table, source_targets
+from wattledger.llm.queries import TOKENIZER, read_table, source_targets
 from wattledger.llm.tables import WORD, carry, deliver, freeing_shuffles, stored
 from wattledger.llm.tokens import tokenizer_file
 from wattledger.session import build_session
@@ -49,9 +49,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(inventory, {"source": source_targets(inventory)}).apply(docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in sequences of 1024 tokens."""
-    return packed_pieces(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Pack every copy of every document into sequences of at most 1024 tokens.
+
+    One row per `sequence_id`: its padded `ids`, its `n_tokens`, and where its `pieces` lie.
+    """
+    pieces = cut_documents(docs, tokenizer or tokenizer_file(TOKENIZER))
+    return assemble_sequences(place_pieces(pieces))
 
 
 STAGES = [
@@ -100,8 +106,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
     tokenizer = args.tokenizer or tokenizer_file(TOKENIZER)
     kept = Store.at(spark, args.stages) if args.stages else None
-    pieces = cut_documents(_after(STAGES[:-1], spark, args.input, kept), tokenizer)
-    assemble_sequences(place_pieces(pieces)).write.parquet(args.output)
+    docs = _after(STAGES[:-1], spark, args.input, kept)
+    pack_sequences(spark, docs, args.input, tokenizer).write.parquet(args.output)
 
 
 if __name__ == "__main__":

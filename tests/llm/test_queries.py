@@ -170,16 +170,33 @@ def test_digests_of_the_words_that_stay(results, texts):
     assert bag(results[queries.substring_dedup]) == bag(expected)
 
 
+def test_the_last_stage_gives_padded_sequences_of_token_ids(spark):
+    tokenizer = Tokenizer.from_str(read_tokenizer(spark, tokenizer_file(queries.TOKENIZER)))
+    a, b, c, d = tokenizer.encode(" a b c d", add_special_tokens=False).ids
+    rows = [(1, " a" * 1723), (2, " b" * 599), (2, " b" * 599), (3, " c" * 511), (None, " d" * 299)]
+    sequences = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "unused").collect()
+    expected = [
+        (1024, [a] * 1024),
+        (1000, [a] * 699 + [0] + [d] * 299 + [0] + [0] * 24),
+        *[(600, [b] * 599 + [0] + [0] * 424)] * 2,
+        (512, [c] * 511 + [0]),
+    ]
+    found = [(row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences]
+    assert bag(found) == bag(expected)
+
+
 def test_the_pipeline_packs_distinct_documents_up_to_three_times(results, docs):
-    copies = Counter(row.doc_id for row in results[corpus_pipeline.run] if row.start == 0)
+    pieces = [piece for row in results[corpus_pipeline.run] for piece in row.pieces]
+    copies = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert 1 < max(copies.values()) <= 3
     assert len(docs) / 2 < len(copies) == len({docs[doc_id]["text"] for doc_id in copies})
 
 
 def test_the_script_writes_the_tokens_that_the_pipeline_places(results, folder, tmp_path):
     corpus_pipeline.main(["--input", str(folder), "--output", str(tmp_path / "out")])
-    written = pq.read_table(tmp_path / "out")["n_tokens"].to_numpy()
-    assert written.sum() == sum(row.length for row in results[corpus_pipeline.run])
+    written, rows = pq.read_table(tmp_path / "out").to_pydict(), results[corpus_pipeline.run]
+    assert sum(written["n_tokens"]) == sum(piece.length for row in rows for piece in row.pieces)
+    assert bag(zip(written["sequence_id"], written["ids"])) == bag(row[:2] for row in rows)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
@@ -235,7 +252,8 @@ def test_each_stage_takes_effect_on_an_awkward_table(spark, rng):
         assert docs.dtypes == schema
         assert docs.where("n_chars != length(text) OR size != 'size'").isEmpty()
         docs = tables.stored(stage(spark, docs, "unused"), name)
-        heads = docs.where("start = 0") if name == "sequence_packing" else docs
+        is_packed = name == "sequence_packing"
+        heads = docs.select(F.inline("pieces")).where("start = 0") if is_packed else docs
         ids[name] = Counter(row.doc_id for row in heads.select("doc_id").collect())
     kept = Counter([None, *range(100, 220)])
     assert ids["language_id"] == kept + Counter([105, 300, 301, 302])

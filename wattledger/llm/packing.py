@@ -61,7 +61,9 @@ def place_pieces(
     pools in turn, so that copies of a document neither crowd a task nor gather in one sequence.
     Sequence ids are unique but not consecutive.
     """
-    numbered = stored_with_serial(pieces, "serial", "pieces")
+    # Token ids take far less room under Zstandard than under the default codec.
+    options = {"compression": "zstd"} if "ids" in pieces.columns else {}
+    numbered = stored_with_serial(pieces, "serial", "pieces", **options)
     pools = -(-numbered.count() // pool_pieces) or 1
     tickets = numbered.select("serial", "length", F.xxhash64(*pieces.columns).alias("ticket"))
     dealt = with_row_number(tickets, [], ["ticket", "serial"], "turn")
@@ -84,9 +86,12 @@ def assemble_sequences(placed: DataFrame, length: int = 1024, padding_id: int =
     """One row per `sequence_id`: its padded `ids`, its `n_tokens`, and where its `pieces` lie.
 
     A sequence whose tokens number a power of two fits a shorter batch as it is, and is not padded.
+    A piece of the full `length` is a sequence already, so only shorter ones are shuffled together.
     """
     piece = F.struct("offset", "length", "doc_id", "start").alias("piece")
-    sequences = placed.groupBy("sequence_id").agg(
+    is_full = F.col("length") == length
+    full, shorter = placed.where(is_full), placed.where(~is_full)
+    sequences = shorter.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct(piece, "ids"))).alias("parts"),
     )
@@ -94,9 +99,10 @@ def assemble_sequences(placed: DataFrame, length: int = 1024, padding_id: int =
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length)
     padding = F.lit(padding_id.to_bytes(_ID_BYTES, "little"))
     ids = F.rpad(content, padded.cast("int") * _ID_BYTES, padding)
-    return sequences.select(
+    joined = sequences.select(
         "sequence_id", ids.alias("ids"), "n_tokens", F.col("parts.piece").alias("pieces")
     )
+    return joined.union(full.select("sequence_id", "ids", "length", F.array(piece)))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, length: int) -> pa.RecordBatch:

@@ -83,12 +83,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, "false")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write `rows` to the shared checkpoint folder, then free the shuffle files that made them."""
     with freeing_shuffles(rows.sparkSession):
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, **options)
 
 
-def stored_with_serial(rows: DataFrame, name: str, purpose: str) -> DataFrame:
+def stored_with_serial(rows: DataFrame, name: str, purpose: str, **options: str) -> DataFrame:
     """`stored`, with a unique number for each row. Once written, no retry can change it."""
-    return stored(rows.withColumn(name, F.monotonically_increasing_id()), purpose)
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()), purpose, **options)

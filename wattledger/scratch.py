@@ -45,10 +45,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return run / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and return a scan of it."""
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
+    """Compute `rows` once into a scratch table, with Parquet `options`, and return a scan of it."""
     path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
